@@ -1,0 +1,59 @@
+"""Reading input tables with their declared schemas."""
+
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from barloom.functions.expressions import derive, literal
+from barloom.schemas import TableSpec
+from barloom.sources.files import Folder
+
+
+class SchemaError(ValueError):
+    """A stored table does not have its declared layout."""
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """A folder in which each table is a Parquet file or directory called ``<table>.parquet``."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: TableSpec) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
+    def has(self, table: TableSpec) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{table.name}.parquet")
+
+    def read(self, table: TableSpec) -> DataFrame:
+        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+
+    def read_or_empty(self, table: TableSpec) -> DataFrame:
+        return self.read(table) if self.has(table) else small_frame(self.spark, table.ddl)
+
+    def read_strictly(self, table: TableSpec) -> DataFrame:
+        """Refuse missing or mistyped columns at once, and nulls in required columns as they are read."""
+        stored = dict(self.spark.read.option("mergeSchema", True).parquet(self.path(table)).dtypes)
+        faults = [
+            f"{column} is {stored.get(column, 'missing')}, expected {kind}"
+            for column, kind in table.types.items()
+            if stored.get(column) != kind
+        ]
+        if faults:
+            raise SchemaError(f"{table.name}: {'; '.join(faults)}")
+        guards = {
+            column: f"coalesce({column}, raise_error({literal(f'{table.name}.{column} holds a null')}))"
+            for column in table.required
+        }
+        return derive(self.read(table), **guards)
+
+
+def small_frame(spark: SparkSession, ddl: str, rows: Iterable[Mapping] = ()) -> DataFrame:
+    """A few literal rows as a frame of known size that needs no Python worker. Omitted fields are null."""
+    schema = StructType.fromDDL(ddl)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
