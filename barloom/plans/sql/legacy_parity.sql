@@ -1,9 +1,7 @@
 WITH old_rows AS (
-    SELECT date, ticker, data_source AS _source, ingested_at AS _loaded_at,
-        struct_pack(open := nullif(open, 'NaN'), high := nullif(high, 'NaN'), low := nullif(low, 'NaN'),
-            close := nullif(close, 'NaN'), adj_close := nullif(adj_close, 'NaN'), volume := volume,
-            dividend := nullif(dividend, 'NaN'), split_ratio := nullif(split_ratio, 'NaN')) AS content
-    FROM legacy_prices
+    WITH raw_prices AS (SELECT * RENAME (data_source AS _source, ingested_at AS _loaded_at) FROM legacy_prices)
+    SELECT *, struct_pack(open, high, low, close, adj_close, volume, dividend, split_ratio) AS content
+    FROM {{price_versions}}
 ), held AS (
     SELECT date, ticker, _source, _loaded_at, list(content) AS contents FROM ordered_versions GROUP BY ALL
 )
