@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs import daily, digest, facts, ingest, migrate, seeds, transform
+from barloom.jobs import daily, digest, facts, housekeeping, ingest, migrate, seeds, transform
 from barloom.jobs.checks import CHECK_RESULTS, ChecksFailed
 from barloom.operators.deliveries import freshness
 from barloom.operators.staging import stage_prices, stage_tickers
@@ -18,7 +18,7 @@ from barloom.plans.catalog import QUERIES
 from barloom.schemas import PROVIDER_RESPONSES, RAW_PRICES, RAW_TICKERS, TableSpec
 from barloom.session import build_session
 from barloom.settings import Settings
-from barloom.sources.tables import Inputs
+from barloom.sources.inputs import Inputs
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming import prices, responses, tickers
 from barloom.streaming.landing import read_landing
@@ -46,13 +46,9 @@ class _Run:
     @cached_property
     def warehouse(self) -> Warehouse:
         warehouse = Warehouse(self.spark, self.settings.paths.warehouse)
-        warehouse.adopt_raw_tables(self.inputs)
+        self.inputs.link_into(warehouse)
         return warehouse
 
-    @property
-    def benchmark_map(self) -> DataFrame:
-        return transform.read_benchmark_map(self.warehouse, self.inputs)
-
 
 def _ingest(run: _Run) -> bool:
     """Load the provider's responses into the raw tables; fails if any ticker does."""
@@ -71,13 +67,13 @@ def _migrate(run: _Run) -> bool:
 
 def _build(run: _Run) -> bool:
     """Bring the marts up to date and check them."""
-    transform.run_transform(run.warehouse, run.benchmark_map, run.now(), run.settings, full_refresh=run.args.full_refresh)
+    transform.run_transform(run.warehouse, run.now(), run.settings, full_refresh=run.args.full_refresh)
     return True
 
 
 def _check(run: _Run) -> bool:
     """Run the declared checks; fails if any does."""
-    failed = transform.check_warehouse(run.warehouse, run.benchmark_map, run.now(), run.settings)
+    failed = transform.check_warehouse(run.warehouse, run.now(), run.settings)
     run.warehouse.read(CHECK_RESULTS).orderBy("status", "kind", "relation", "target").show(100, truncate=False)
     return not failed
 
@@ -159,8 +155,8 @@ def _stream(run: _Run) -> bool:
 
 
 def _query(run: _Run) -> bool:
-    """Run a ready-made query on the inputs, and show its first rows or write all of them."""
-    result = QUERIES[run.args.name](run.spark, run.inputs.folder)
+    """Run a ready-made query on the current tables, and show its first rows or write all of them."""
+    result = QUERIES[run.args.name](run.spark, run.warehouse.folder.uri)
     if run.args.output:
         result.write.parquet(run.args.output)
     else:
@@ -168,6 +164,13 @@ def _query(run: _Run) -> bool:
     return True
 
 
+def _consolidate(run: _Run) -> bool:
+    """Merge the small parts that loads and streams have appended to the tables."""
+    for table in run.warehouse.tables():
+        print(f"{table}: {housekeeping.consolidate(run.warehouse, table)} parts merged")
+    return True
+
+
 def _superseded(run: _Run) -> bool:
     """List the warehouse folders that no table uses any more."""
     print(*run.warehouse.superseded_folders(), sep="\n")
@@ -194,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser
 
-    for handler in (_daily, _migrate, _check, _freshness, _archive, _repair, _superseded):
+    for handler in (_daily, _migrate, _check, _freshness, _archive, _repair, _consolidate, _superseded):
         command(handler)
     mode = command(_ingest).add_mutually_exclusive_group(required=True)
     mode.add_argument("--daily", action="store_true", help="continue after each ticker's last stored date")

@@ -62,12 +62,14 @@ class Fact:
 
         A merge replaces and adds rows by key and deletes none. Only the months from ``since`` on are rewritten.
         """
-        rows = source.selectExpr(*BAR_KEY, *self.columns(settings)) if self.columns else source
-        # Gathering comes before unpivoting, while there is still only one row per bar to shuffle.
-        rows = rows.where(f"date >= {literal(since)}") if since else gathered_by_month(rows)
-        rows = unpivot_signals(rows, self.columns(settings)) if self.is_long else rows
+        rows = source.where(f"date >= {literal(since)}") if since else source
+        if self.is_long:
+            rows = unpivot_signals(rows, self.columns(settings))
+        elif self.columns:
+            rows = rows.selectExpr(*BAR_KEY, *self.columns(settings))
         if since is None:
-            return warehouse.draft_table(self.name, rows, BY_MONTH)
+            # Signals were gathered by date for ranking, so only bars need another shuffle to fill their files.
+            return warehouse.draft_table(self.name, rows if self.columns else gathered_by_month(rows), BY_MONTH)
         months = [month for month in warehouse.parts(self.name) if int(month) >= int(month_part(since))]
         stored = warehouse.read(self.name, months)
         recent = _upserted(stored.where(f"date >= {literal(since)}"), rows, self.key)

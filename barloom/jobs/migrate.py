@@ -15,8 +15,9 @@ from barloom.jobs.concurrency import side_by_side
 from barloom.operators import legacy
 from barloom.schemas import LEGACY_PRICES, LEGACY_TICKERS, RAW_PRICES, RAW_TICKERS, TableSpec
 from barloom.settings import Settings
+from barloom.sources.inputs import Inputs
+from barloom.sources.literals import small_frame
 from barloom.sources.scratch import materialize
-from barloom.sources.tables import Inputs, small_frame
 from barloom.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)

@@ -5,17 +5,20 @@ from functools import partial
 from barloom.jobs.checks import ChecksFailed, run_checks
 from barloom.jobs.concurrency import side_by_side
 from barloom.operators.expectations import BENCHMARK_MAP_CHECKS
-from barloom.schemas import BENCHMARK_MAP, RAW_PRICES, RAW_TICKERS
+from barloom.operators.sizing import spread_if_small
+from barloom.schemas import BENCHMARK_MAP, RAW_PRICES, RAW_TICKERS, TableSpec
+from barloom.sources.inputs import Inputs
 from barloom.sources.seeds import SEED_TABLES, read_seed, write_seed
-from barloom.sources.tables import Inputs
 from barloom.sources.warehouse import Warehouse
 
 
 def export_seeds(inputs: Inputs, folder: str) -> None:
     """Write prices, metadata and the benchmark map to ``<folder>/<table>.csv``, which must not exist yet."""
-    tables = (RAW_PRICES, RAW_TICKERS, BENCHMARK_MAP)
-    writes = [partial(write_seed, inputs.read(table), f"{folder}/{table.name}.csv") for table in tables]
-    side_by_side(inputs.spark, *writes)
+
+    def export(table: TableSpec) -> None:
+        write_seed(spread_if_small(inputs.read(table)), f"{folder}/{table.name}.csv")
+
+    side_by_side(inputs.spark, *(partial(export, table) for table in (RAW_PRICES, RAW_TICKERS, BENCHMARK_MAP)))
 
 
 def load_seeds(warehouse: Warehouse, folder: str) -> None:

@@ -15,17 +15,14 @@ from barloom.operators.history import first_snapshot
 from barloom.operators.layers import mart_signal_names, signal_groups, signal_relations
 from barloom.operators.market import Market
 from barloom.operators.marts import ticker_dimension
-from barloom.operators.quality import Check
-from barloom.operators.sizing import slices_per_date
+from barloom.operators.quality import Check, Relations
 from barloom.operators.staging import stage_prices, stage_tickers
 from barloom.schemas import BENCHMARK_MAP, RAW_PRICES, RAW_TICKERS
 from barloom.settings import Settings, SignalSettings
-from barloom.sources.scratch import materialize
-from barloom.sources.tables import Inputs
+from barloom.sources.scratch import materialize, short_lived_scratch
 from barloom.sources.warehouse import Draft, Warehouse
 
 BREADTH = "fct_market_breadth"
-_ALL_SIGNALS = "all_signals"
 
 # The checked relations that each table is made from.
 _MADE_FROM = {
@@ -39,34 +36,29 @@ _MADE_FROM = {
 MART_TABLES = tuple(_MADE_FROM)
 
 
-def read_benchmark_map(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """The map that was loaded as a seed, or else the one among the inputs."""
-    return warehouse.read(BENCHMARK_MAP.name) if warehouse.has(BENCHMARK_MAP.name) else inputs.read(BENCHMARK_MAP)
-
-
 def derive_layers(
-    warehouse: Warehouse, benchmark_map: DataFrame, now: datetime, settings: SignalSettings = SignalSettings()
+    warehouse: Warehouse, now: datetime, settings: SignalSettings = SignalSettings()
 ) -> dict[str, DataFrame]:
-    """Every relation of a full build by name. Bars and signals are computed once; the rest are views of them."""
-    raw_prices = warehouse.read_or_empty(RAW_PRICES)
-    bars = materialize(stage_prices(raw_prices), "bars")
-    market = Market(bars, benchmark_map, settings, slices_per_date(bars))
-    signals = materialize(market.signals(mart_signal_names(settings)), "signals")
-    tickers = stage_tickers(warehouse.read_or_empty(RAW_TICKERS))
-    return signal_relations(signals, settings) | {
-        "raw_prices": raw_prices,
-        "sector_etf_map": benchmark_map,
-        "stg_prices": bars,
-        "stg_tickers": tickers,
-        _ALL_SIGNALS: signals,
-        DAILY_PRICES.name: bars,
-        DIMENSION: ticker_dimension(first_snapshot(tickers, now), benchmark_map, settings.default_benchmark),
-    }
+    """Every relation of a full build by name. What several of them need is computed once, in scratch space."""
+    raw_prices, benchmark_map = warehouse.read_or_empty(RAW_PRICES), warehouse.read_or_empty(BENCHMARK_MAP)
+
+    def from_prices() -> dict[str, DataFrame]:
+        bars = materialize(stage_prices(raw_prices), "bars")
+        signals = Market(bars, benchmark_map, settings, staged=True).signals(mart_signal_names(settings))
+        views = signal_relations(materialize(signals, "signals"), settings)
+        return views | {RAW_PRICES.name: raw_prices, "stg_prices": bars, DAILY_PRICES.name: bars}
+
+    def from_tickers() -> dict[str, DataFrame]:
+        tickers = materialize(stage_tickers(warehouse.read_or_empty(RAW_TICKERS)), "tickers")
+        mapped = ticker_dimension(first_snapshot(tickers, now), benchmark_map, settings.default_benchmark)
+        return {BENCHMARK_MAP.name: benchmark_map, "stg_tickers": tickers, DIMENSION: materialize(mapped, "dimension")}
+
+    priced, described = side_by_side(warehouse.spark, from_prices, from_tickers)
+    return priced | described
 
 
 def run_transform(
     warehouse: Warehouse,
-    benchmark_map: DataFrame,
     now: datetime,
     settings: Settings = Settings(),
     *,
@@ -79,36 +71,41 @@ def run_transform(
     tables made from the failing relation and raises ``ChecksFailed``. A full refresh rebuilds the facts but keeps
     the snapshot, whose history cannot be recomputed.
     """
-    layers = derive_layers(warehouse, benchmark_map, now, settings.signals)
-    default_benchmark = settings.signals.default_benchmark
-
-    def draft_fact(fact: Fact) -> list[Draft]:
-        since = None if full_refresh else fact.merge_start(warehouse, settings.marts)
-        return [fact.draft(warehouse, layers[_ALL_SIGNALS if fact.columns else "stg_prices"], since, settings.signals)]
-
-    written = side_by_side(
-        warehouse.spark,
-        *(partial(draft_fact, fact) for fact in (DAILY_SIGNALS, RETURNS, DAILY_PRICES)),
-        lambda: [warehouse.draft_table(BREADTH, layers[BREADTH])],
-        lambda: draft_dimension(warehouse, layers["stg_tickers"], benchmark_map, now, default_benchmark),
-    )
-    drafts = {draft.table: draft for group in written for draft in group}
     checks = declared_checks(now.date(), settings) if checks is None else checks
-    as_written = layers | {table: warehouse.preview(draft) for table, draft in drafts.items()}
-    failed = run_checks(warehouse, as_written, checks) if checks else []
+    with short_lived_scratch(warehouse.spark):
+        layers = derive_layers(warehouse, now, settings.signals)
+        drafts = _draft_marts(warehouse, layers, now, settings, full_refresh)
+        as_written = layers | {draft.table: warehouse.preview(draft) for draft in drafts}
+        failed = run_checks(warehouse, as_written, checks) if checks else []
 
     unsound = {check.relation for check in failed} if settings.run.strict else set()
-    held_back = [table for table in drafts if _MADE_FROM[table] & unsound]
-    warehouse.publish(*(draft for table, draft in drafts.items() if table not in held_back))
+    held_back = [table for table, sources in _MADE_FROM.items() if sources & unsound]
+    warehouse.publish(*(draft for draft in drafts if draft.table not in held_back))
     if unsound:
         raise ChecksFailed(failed, held_back)
     return failed
 
 
-def check_warehouse(
-    warehouse: Warehouse, benchmark_map: DataFrame, now: datetime, settings: Settings = Settings()
-) -> list[Check]:
+def _draft_marts(
+    warehouse: Warehouse, layers: Relations, now: datetime, settings: Settings, full_refresh: bool
+) -> list[Draft]:
+    def draft_fact(fact: Fact) -> Draft:
+        since = None if full_refresh else fact.merge_start(warehouse, settings.marts)
+        return fact.draft(warehouse, layers[RETURNS.name if fact.columns else "stg_prices"], since, settings.signals)
+
+    tickers, benchmark_map = layers["stg_tickers"], layers[BENCHMARK_MAP.name]
+    *from_prices, from_tickers = side_by_side(
+        warehouse.spark,
+        *(partial(draft_fact, fact) for fact in (DAILY_SIGNALS, RETURNS, DAILY_PRICES)),
+        lambda: warehouse.draft_table(BREADTH, layers[BREADTH]),
+        lambda: draft_dimension(warehouse, tickers, benchmark_map, now, settings.signals.default_benchmark),
+    )
+    return [*from_prices, *from_tickers]
+
+
+def check_warehouse(warehouse: Warehouse, now: datetime, settings: Settings = Settings()) -> list[Check]:
     """Run the declared checks without changing a checked table. Marts that are not stored yet are derived."""
-    layers = derive_layers(warehouse, benchmark_map, now, settings.signals)
     stored = {table: warehouse.read(table) for table in MART_TABLES if warehouse.has(table)}
-    return run_checks(warehouse, layers | stored, declared_checks(now.date(), settings))
+    with short_lived_scratch(warehouse.spark):
+        layers = derive_layers(warehouse, now, settings.signals)
+        return run_checks(warehouse, layers | stored, declared_checks(now.date(), settings))

@@ -36,8 +36,9 @@ class Chain:
 
     def _in_one_piece(self, versions: DataFrame, value: str, name: str) -> DataFrame:
         chain = self._window(self.keys, [self.time, *self.ties])
-        linked = {name: f"lag({value}) OVER ({chain})", "_repeat": f"row_number() OVER ({chain}) > rank() OVER ({chain})"}
-        return derive(versions, **linked).where("NOT _repeat").drop("_repeat")
+        repeat = f"row_number() OVER ({chain}) > rank() OVER ({chain})"
+        linked = derive(versions, **{name: f"lag({value}) OVER ({chain})"}, _repeat=repeat)
+        return linked.where("NOT _repeat").drop("_repeat")
 
     def _in_segments(self, versions: DataFrame, value: str, name: str) -> DataFrame:
         """Link versions within each hour, then let only the hours' first versions meet to close the gaps."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import aggregate, derive, literal, project
 from barloom.operators.market import Market
 from barloom.operators.series import centred, limited
+from barloom.operators.sizing import broadcast_if_small
 
 # A component this much weaker than the strongest is rounding noise, not part of the matrix's rank.
 _RANK_TOLERANCE = 1e-12
@@ -16,7 +17,8 @@ _RANK_TOLERANCE = 1e-12
 
 def benchmark_regressions(market: Market, min_observations: int = 63) -> DataFrame:
     """Each ticker's least-squares line of its daily returns on its benchmark's, and how much it explains."""
-    paired = market.with_benchmark_returns(market.signals(["return_1d"]), ["return_1d"])
+    funds = broadcast_if_small(market.benchmark_returns(["return_1d"]))
+    paired = market.signals(["return_1d", "benchmark"]).join(funds, ["date", "benchmark"])
     observed = paired.selectExpr("ticker", "benchmark", "return_1d AS y", "benchmark_return_1d AS x")
     moments = aggregate(
         observed.where("ticker <> benchmark AND x IS NOT NULL AND y IS NOT NULL"),
@@ -47,7 +49,7 @@ def factor_exposures(series: DataFrame, count: int = 3) -> DataFrame:
     strengths, vectors = np.linalg.eigh(gram)
     factors = []
     for number, (strength, vector) in enumerate(zip(strengths[::-1][:count], vectors.T[::-1]), 1):
-        if strength > strengths[-1] * _RANK_TOLERANCE:
+        if strength > max(strengths[-1], _RANK_TOLERANCE) * _RANK_TOLERANCE:
             # Centring the weights has the same effect on a dot product as centring each series.
             weights = (vector - vector.mean()) * np.sign(vector[np.abs(vector).argmax()])
             listed = ", ".join(map(literal, weights))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from barloom.operators.market import RELATIVE_RETURNS, rank_names, return_names, signal_names
 from barloom.operators.marts import market_breadth, return_fact_columns, unpivot_signals
-from barloom.schemas import BAR_KEY
 from barloom.settings import SignalSettings
 
 
@@ -27,14 +26,11 @@ def mart_signal_names(settings: SignalSettings = SignalSettings()) -> list[str]:
 
 
 def signal_relations(signals: DataFrame, settings: SignalSettings = SignalSettings()) -> dict[str, DataFrame]:
-    """The intermediate relations and the signal marts as views of a frame of ``mart_signal_names``."""
-    available = set(signals.columns)
-    groups = signal_groups(settings) | {"fct_returns": return_fact_columns(settings)}
-    views = {
-        name: signals.selectExpr(*BAR_KEY, *(column for column in columns if column in available))
-        for name, columns in groups.items()
-    }
-    return views | {
+    """The intermediate relations and the signal marts, given a frame of ``mart_signal_names``.
+
+    The frame itself stands for each relation that only selects some of its columns.
+    """
+    return dict.fromkeys([*signal_groups(settings), "fct_returns"], signals) | {
         "fct_daily_signals": unpivot_signals(signals, signal_names(settings)),
         "fct_market_breadth": market_breadth(signals),
     }

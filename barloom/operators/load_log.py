@@ -97,9 +97,9 @@ def _traced_writes(load_log: DataFrame, raw_prices: DataFrame) -> DataFrame:
     Writes and starts are laid on one timeline per ticker and minute and swept backwards, so no write is ever
     paired with more than one load. A start also appears in the minute before if it can reach into it.
     """
-    slots = ", ".join(time_slot(moment, _SLOT_SECONDS) for moment in ("moment", f"(moment - {_START_DELAY})"))
-    starts = _listed_tickers(load_log, "load_id", "started_at AS moment")
-    starts = starts.selectExpr("*", f"explode(array_distinct(array({slots}))) AS slot")
+    slots = ", ".join(time_slot(moment, _SLOT_SECONDS) for moment in (f"started_at - {_START_DELAY}", "started_at"))
+    slotted = load_log.selectExpr("*", f"explode(sequence({slots})) AS slot")
+    starts = _listed_tickers(slotted, "load_id", "started_at AS moment", "slot")
     writes = aggregate(raw_prices, ["ticker", "_loaded_at AS moment"], written="count(*)")
     timeline = union_all([starts, derive(writes, slot=time_slot("moment", _SLOT_SECONDS))])
     backwards = "PARTITION BY ticker, slot ORDER BY moment DESC, load_id DESC NULLS LAST ROWS UNBOUNDED PRECEDING"

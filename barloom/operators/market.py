@@ -1,18 +1,17 @@
 """Signals that compare tickers with each other, and the one entry point to all signals."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.expressions import derive, literal, project
-from barloom.functions.rolling import WHOLE_SERIES
 from barloom.operators.ranking import with_cuts_below, with_standing
-from barloom.operators.signals import bars_needed_since, ticker_signals
-from barloom.operators.sizing import broadcast_if_small, slices_per_date
+from barloom.operators.signals import bars_needed_for_last, bars_needed_since, ticker_signals
+from barloom.operators.sizing import broadcast_if_small, measured, slices_per_date, spread_if_small
 from barloom.operators.staging import stage_prices
 from barloom.schemas import BAR_KEY
 from barloom.settings import DEFAULT_BENCHMARK, SignalSettings
@@ -52,67 +51,81 @@ def with_benchmark(frame: DataFrame, benchmark_map: DataFrame, default: str = DE
 
 @dataclass(frozen=True)
 class Market:
-    """Clean bars with all that is needed to compute any signal from them.
+    """Prices with all that is needed to compute any signal from them.
 
-    ``slices`` is the number of tasks that share the ranking of one date; ``from_raw`` measures it.
+    The prices are raw versions, unless ``staged`` says that they are clean bars already.
     """
 
-    bars: DataFrame
+    prices: DataFrame
     benchmark_map: DataFrame | None = None
     settings: SignalSettings = SignalSettings()
-    slices: int = 1
+    staged: bool = False
+
+    @cached_property
+    def bars(self) -> DataFrame:
+        return spread_if_small(self.prices) if self.staged else stage_prices(self.prices)
 
-    @classmethod
-    def from_raw(
-        cls,
-        raw_prices: DataFrame,
-        benchmark_map: DataFrame | None = None,
-        settings: SignalSettings = SignalSettings(),
-    ) -> Market:
-        return cls(stage_prices(raw_prices), benchmark_map, settings, slices_per_date(raw_prices))
+    @cached_property
+    def slices(self) -> int:
+        """The number of tasks that share the ranking of one date."""
+        return slices_per_date(self.prices)
 
     def signals(self, names: Sequence[str], since: date | None = None) -> DataFrame:
         """One row per bar with its date, ticker and the named columns.
 
-        Besides all that ``ticker_signals`` offers, these are momentum_rank_<n>d, benchmark and
-        relative_return_<n>d. With ``since`` only rows from that date on are computed, with unchanged values.
+        Besides all that ``ticker_signals`` offers, these are momentum_rank_<n>d, benchmark and the two
+        relative returns. With ``since`` only rows from that date on are computed, with unchanged values.
         """
-        bars = bars_needed_since(self.bars, since, self.settings) if since else self.bars
-        own = ticker_signals(bars, _own_inputs(names), self.settings)
+        own = self._own(bars_needed_since(self.bars, since, self.settings) if since else self.bars, names)
         return self._compared(own.where(f"date >= {literal(since)}") if since else own, names)
 
     def latest_signals(self, names: Sequence[str]) -> DataFrame:
-        """The rows of ``signals`` on the last date that has any of the named signals."""
-        inputs = _own_inputs(names)
-        own = ticker_signals(self.bars, inputs, self.settings).where(has_signal(inputs))
-        final = derive(own, _last_date=f"max(date) OVER ({WHOLE_SERIES})").where("date = _last_date")
-        final = materialize(final, "final-signals")
-        latest = final.selectExpr("max(date)").first()[0]
+        """The rows of ``signals`` on the last date that has any signal, computed from each ticker's last bars.
+
+        Only a series too short for an RSI can end in a bar without signals, so only there do other bars count.
+        """
+        own_signals = [name for name in signal_names(self.settings) if name == _own_input(name)]
+        tail = bars_needed_for_last(self.bars, self.settings)
+        own = self._own(tail, [*own_signals, *names, "bars_left", "bar_count"])
+        final = materialize(own.where(f"bars_left = 0 OR bar_count <= {self.settings.rsi_period}"), "final-signals")
+        latest = final.where(has_signal(own_signals)).selectExpr("max(date)").first()[0]
         return self._compared(final.where(f"date = {literal(latest)}"), names)
 
-    def with_benchmark_returns(self, frame: DataFrame, returns: Sequence[str]) -> DataFrame:
-        """Add the ``benchmark`` and its returns of the same date as ``benchmark_<return>``.
+    def benchmark_returns(self, returns: Sequence[str]) -> DataFrame:
+        """One row per date and ``benchmark`` with its returns as ``benchmark_<return>``.
 
-        The few benchmarks' returns are computed apart, so that the other tickers need no shuffle to meet them.
+        The few benchmarks are staged apart, so that the other tickers need no shuffle to meet them.
         """
-        default = self.settings.default_benchmark
-        fallback = self.bars.sparkSession.range(1).selectExpr(literal(default))
+        fallback = self.prices.sparkSession.sql(f"VALUES ({literal(self.settings.default_benchmark)})")
         benchmarks = self.benchmark_map.selectExpr("benchmark AS ticker").union(fallback).distinct()
-        their_bars = self.bars.join(broadcast_if_small(benchmarks), "ticker", "left_semi")
-        renamed = {"benchmark": "ticker"} | {f"benchmark_{name}": name for name in returns}
-        their_returns = project(ticker_signals(their_bars, returns, self.settings), "date", **renamed)
-        mapped = with_benchmark(frame, self.benchmark_map, default)
-        return mapped.join(broadcast_if_small(their_returns), ["date", "benchmark"], "left")
+        funds = replace(self, prices=self.prices.join(broadcast_if_small(benchmarks), "ticker", "left_semi"))
+        renamed = {f"benchmark_{name}": name for name in returns}
+        return project(funds.signals(returns), "date", benchmark="ticker", **renamed)
+
+    def _own(self, bars: DataFrame, names: Sequence[str]) -> DataFrame:
+        """What the named signals need from each ticker alone, gathered while the rows lie by ticker."""
+        inputs = [_own_input(name) for name in names]
+        if {"benchmark", *RELATIVE_RETURNS} & set(names):
+            bars = with_benchmark(bars, self.benchmark_map, self.settings.default_benchmark)
+            inputs.append("benchmark")
+        return ticker_signals(bars, inputs, self.settings)
 
     def _compared(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
-        ranks = {name: _own_input(name) for name in names if name.startswith("momentum_rank_")}
-        relatives = {name: _own_input(name) for name in names if name.startswith("relative_")}
-        if ranks:
-            frame = with_standing(frame, ["date"], list(ranks.values()), self.slices)
+        ranks = {name: _own_input(name) for name in names if name in rank_names(self.settings)}
+        relatives = {name: _own_input(name) for name in names if name in RELATIVE_RETURNS}
+
+        def ranked(rows: DataFrame) -> DataFrame:
+            return with_standing(rows, ["date"], list(ranks.values()), self.slices) if ranks else rows
+
         if relatives:
-            frame = self.with_benchmark_returns(frame, list(relatives.values()))
-        elif "benchmark" in names:
-            frame = with_benchmark(frame, self.benchmark_map, self.settings.default_benchmark)
+            funds, is_small = measured(self.benchmark_returns(list(relatives.values())))
+            # A join that shuffles comes first, so that ranking always leaves the rows gathered by date.
+            if is_small:
+                frame = ranked(frame).join(F.broadcast(funds), ["date", "benchmark"], "left")
+            else:
+                frame = ranked(frame.join(funds, ["date", "benchmark"], "left"))
+        else:
+            frame = ranked(frame)
         formulas = {name: f"{own}_below / greatest({own}_count - 1, 1)" for name, own in ranks.items()}
         formulas |= {name: f"{own} - benchmark_{own}" for name, own in relatives.items()}
         return project(frame, *BAR_KEY, **{name: formulas.get(name, name) for name in names})
@@ -123,10 +136,6 @@ def _own_input(name: str) -> str:
     return name.replace("momentum_rank_", "return_").removeprefix("relative_")
 
 
-def _own_inputs(names: Iterable[str]) -> list[str]:
-    return list(dict.fromkeys(_own_input(name) for name in names if name != "benchmark"))
-
-
 def approximate_ranks(signals: DataFrame, column: str) -> DataFrame:
     """Each non-null value's rank on its date to within 0.005, without sorting or shuffling by date."""
     halvings = 8

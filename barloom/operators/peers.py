@@ -172,8 +172,8 @@ def _connected_rows(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cell_centres(series: DataFrame, cells: int, tickers: int, min_members: int) -> np.ndarray:
-    """At most ``cells`` centres, learned from a hash sample. Cells too small to supply enough peers are dropped."""
-    sample = series.where(f"pmod(xxhash64(ticker), {tickers}) < {cells * _TRAINING_SERIES_PER_CELL}")
+    """At most ``cells`` centres, learned from a sample. Cells too small to supply enough peers are dropped."""
+    sample = series.sample(min(1.0, cells * _TRAINING_SERIES_PER_CELL / tickers), seed=0)
     mean = "aggregate(series, 0D, (total, value) -> total + value) / size(series)"
     deviations = F.expr(f"zip_with(series, array_repeat({mean}, size(series)), (value, mean) -> value - mean)")
     k_means = KMeans(k=cells, distanceMeasure="cosine", maxIter=8, initMode="random", seed=0)

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import aggregate, derive, project
+from barloom.functions.rolling import SERIES
+from barloom.operators.sizing import spread_if_small
 from barloom.operators.staging import HAS_PRICES, PRICE_VERSION_ORDER, newest, without_nan
 
 # Tie-breakers after adj_close cannot change the price that wins.
 _PRICE_ORDER = PRICE_VERSION_ORDER[: PRICE_VERSION_ORDER.index("adj_close") + 1]
+_IN_TURN = f"{SERIES}, known_from"
 
 
 def signals_as_first_known(
@@ -38,14 +41,14 @@ def _beliefs(raw_prices: DataFrame, deadline_hours: int) -> DataFrame:
     ``settled`` if it came on time and was never withdrawn, so that every later date sees some price for it.
     """
     shifted = f"_loaded_at - INTERVAL '{deadline_hours}' HOUR - INTERVAL '0.000001' SECOND"
-    dated = derive(without_nan(raw_prices), known_from=f"greatest(date, date_add(CAST({shifted} AS DATE), 1))")
+    known_from = f"greatest(date, date_add(CAST({shifted} AS DATE), 1))"
+    dated = derive(without_nan(spread_if_small(raw_prices)), known_from=known_from)
     daily = newest(dated, ["ticker", "date", "known_from"], _PRICE_ORDER)
     priced = project(daily, "ticker", "date", "known_from", price=f"if({HAS_PRICES}, adj_close, NULL)")
-    bar = "PARTITION BY ticker, date ORDER BY known_from"
-    withdrawn = f"bool_or(price IS NULL) OVER ({bar} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    withdrawn = f"bool_or(price IS NULL) OVER ({SERIES} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
     beliefs = derive(
-        priced.repartition("ticker"),
-        known_until=f"lead(known_from) OVER ({bar})",
+        priced,
+        known_until=f"if(lead(date) OVER ({_IN_TURN}) = date, lead(known_from) OVER ({_IN_TURN}), NULL)",
         settled=f"known_from = date AND NOT {withdrawn}",
     )
     return beliefs.where("price IS NOT NULL")
@@ -57,9 +60,8 @@ def _known_prices(beliefs: DataFrame, depth: int) -> DataFrame:
     Every settled bar starts a stretch. As each stretch holds a known price, ``depth`` stretches always reach
     back far enough, whatever gaps, late loads and withdrawals lie between.
     """
-    so_far = "PARTITION BY ticker ORDER BY date, known_from ROWS UNBOUNDED PRECEDING"
     stretches = aggregate(
-        derive(beliefs, stretch=f"sum(int(settled)) OVER ({so_far})"),
+        derive(beliefs, stretch=f"sum(int(settled)) OVER ({_IN_TURN} ROWS UNBOUNDED PRECEDING)"),
         ["ticker", "stretch"],
         first_date="min(date)",
         on_time="collect_list(if(known_from = date, date, NULL))",

@@ -2,16 +2,17 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.expressions import aggregate, any_of, derive, literal, one_of, present, project, union_all
+from barloom.functions.expressions import aggregate, any_of, derive, literal, one_of, project, union_all
 from barloom.functions.rolling import earlier
+from barloom.operators.sizing import broadcast_if_small, measured
 from barloom.operators.staging import without_nan
-from barloom.sources.tables import small_frame
+from barloom.sources.literals import small_frame
 
 Relations = Mapping[str, DataFrame]
 CHECK_KEY = ("kind", "relation", "target")
@@ -55,12 +56,17 @@ def unique(relation: str, *key: str, usual_endings: Sequence[str] = ()) -> Check
 
 
 def known_ticker(relation: str, column: str, dimension: str) -> Check:
-    def unknown(relations: Relations) -> DataFrame:
-        known = relations[dimension].selectExpr("ticker AS _known")
-        named = relations[relation].where(f"{column} IS NOT NULL")
-        return named.join(known, F.expr(f"{column} = _known"), "left_anti")
+    return Check("relationships", relation, column, lambda found: orphans(found[relation], column, found[dimension]))
 
-    return Check("relationships", relation, column, unknown)
+
+def orphans(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
+    """The rows whose column names a ticker that the dimension lacks. The rows themselves are not shuffled."""
+    named = rows.where(f"{column} IS NOT NULL")
+    known, is_small = measured(dimension.selectExpr(f"ticker AS {column}"))
+    if is_small:
+        return named.join(F.broadcast(known), column, "left_anti")
+    unknown = named.select(column).distinct().join(known, column, "left_anti")
+    return named.join(broadcast_if_small(unknown), column, "left_semi")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], usual_endings: Sequence[str] = ()) -> DataFrame:
@@ -98,22 +104,31 @@ def calendar_gaps(bars: DataFrame, max_days: int) -> DataFrame:
 def find_offenders(relations: Relations, checks: Iterable[Check]) -> DataFrame:
     """Every check's offending rows as JSON, with the ``copies`` of repeated keys.
 
-    All the row conditions on one relation share a single scan of it.
+    Several relations may be one and the same frame. All row conditions on a frame share one scan of it, and
+    checks that differ only in their relation's name are evaluated once.
     """
-    as_json = "to_json(struct(*), map('ignoreNullFields', 'false')) AS offender"
-    findings, conditions = [], defaultdict(list)
+    passes = defaultdict(list)
     for check in checks:
-        if callable(check.test):
-            copies = "copies" if check.kind == "unique" else "1L AS copies"
-            findings.append(check.offenders(relations).selectExpr(*check.labels, as_json, copies))
-        else:
-            conditions[check.relation].append(check)
-    for relation, shared in conditions.items():
-        suspects = without_nan(relations[relation]).where(any_of(check.test for check in shared))
-        failed = present(f"if({check.test}, struct({', '.join(check.labels)}), NULL)" for check in shared)
-        described = suspects.selectExpr(f"{failed} AS failed", as_json)
-        findings.append(described.selectExpr("inline(failed)", "offender", "1L AS copies"))
-    return union_all(findings)
+        search = (check.kind, check.target) if callable(check.test) else None
+        passes[id(relations[check.relation]), search].append(check)
+    return union_all(_one_pass(relations, shared) for shared in passes.values())
+
+
+def _one_pass(relations: Relations, checks: Sequence[Check]) -> DataFrame:
+    first = checks[0]
+    conditions = ["true" if callable(check.test) else check.test for check in checks]
+    search = first if callable(first.test) else replace(first, test=any_of(conditions))
+    described = project(
+        search.offenders(relations),
+        "*",
+        offender="to_json(struct(*), map('ignoreNullFields', 'false'))",
+        _copies="copies" if first.kind == "unique" else "1L",
+    )
+    verdicts = ", ".join(
+        f"struct({condition} AS fails, {', '.join(check.labels)})" for check, condition in zip(checks, conditions)
+    )
+    judged = described.selectExpr(f"inline(array({verdicts}))", "offender", "_copies AS copies")
+    return judged.where("fails").drop("fails")
 
 
 def check_report(checks: Iterable[Check], offenders: DataFrame) -> DataFrame:

@@ -98,13 +98,15 @@ def top_tickers(frame: DataFrame, keys: Sequence[str], order: str, limit: int, t
     Each group runs in as many heats as there are shuffle partitions; only the heats' winners meet in one task.
     """
     heats = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heat = f"PARTITION BY {', '.join(keys)}, pmod(xxhash64(ticker), {heats}) ORDER BY {order}"
+    heat = f"PARTITION BY {', '.join(keys)}, _heat ORDER BY {order}"
     final = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
     winners = derive(
-        frame, _place=f"row_number() OVER ({heat})", _entrants=f"count(*) OVER ({heat} {_ALL_ROWS})"
+        derive(frame, _heat=f"pmod(xxhash64(ticker), {heats})"),
+        _place=f"row_number() OVER ({heat})",
+        _entrants=f"count(*) OVER ({heat} {_ALL_ROWS})",
     ).where(f"_place <= {limit}")
     results = {
         "position": f"row_number() OVER ({final})",
         total: f"sum(if(_place = 1, _entrants, 0)) OVER ({final} {_ALL_ROWS})",
     }
-    return derive(winners, **results).where(f"position <= {limit}").drop("_place", "_entrants")
+    return derive(winners, **results).where(f"position <= {limit}").drop("_heat", "_place", "_entrants")

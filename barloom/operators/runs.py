@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import aggregate, derive, literal
 from barloom.functions.rolling import SERIES_SO_FAR, earlier
 from barloom.operators.sizing import broadcast_if_small
-from barloom.sources.tables import small_frame
+from barloom.sources.literals import small_frame
 
 _EXTENT = {"start_date": "min(date)", "end_date": "max(date)"}
 _LENGTH = "int(count(*))"

@@ -64,7 +64,7 @@ def _commonest_other_label(stocks: DataFrame) -> str:
     return f"if(known_sector = {literal(first)}, {literal(without_own)}, {literal(first)})"
 
 
-def held_out_accuracy(inferred: DataFrame) -> DataFrame:
-    """One row with the number of labelled stocks and the share whose label was recovered."""
+def held_out_accuracy(inferred: DataFrame, *keys: str) -> DataFrame:
+    """The number of labelled stocks and the share whose label was recovered, overall or per key."""
     labelled = inferred.where("known_sector IS NOT NULL")
-    return project(labelled, labelled="count(*)", accuracy="avg(int(inferred_sector <=> known_sector))")
+    return aggregate(labelled, keys, labelled="count(*)", accuracy="avg(int(inferred_sector <=> known_sector))")

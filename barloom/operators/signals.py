@@ -6,7 +6,7 @@ lockstep, so that together they need one shuffle, one sort and one window operat
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import zip_longest
 
@@ -22,6 +22,7 @@ Steps = list[dict[str, str]]
 
 _BARS_PER_YEAR = 252
 _BAR_NO = {"bar_no": f"row_number() OVER ({SERIES})"}
+_BAR_COUNT = {"bar_count": f"count(*) OVER ({WHOLE_SERIES})"}
 _CHANGE = {"_change": f"adj_close - {earlier('adj_close')}"}
 
 
@@ -35,7 +36,7 @@ def _position(_: SignalSettings) -> Steps:
 
 
 def _length(_: SignalSettings) -> Steps:
-    return [{"bar_count": f"count(*) OVER ({WHOLE_SERIES})"}]
+    return [_BAR_COUNT]
 
 
 def _returns(settings: SignalSettings) -> Steps:
@@ -136,19 +137,23 @@ def bars_needed_since(bars: DataFrame, since: date, settings: SignalSettings = S
     """Drop the bars that no signal from ``since`` on can reach, and tickers that ended before."""
     marked = derive(
         bars,
-        _bars_before=f"count(if(date < {literal(since)}, 1, NULL)) OVER ({WHOLE_SERIES}) - row_number() OVER ({SERIES})",
+        _number=_BAR_NO["bar_no"],
+        _earlier=f"count(if(date < {literal(since)}, 1, NULL)) OVER ({WHOLE_SERIES})",
         _last_date=f"max(date) OVER ({WHOLE_SERIES})",
     )
-    needed = f"_bars_before < {settings.warmup_bars} AND _last_date >= {literal(since)}"
-    return marked.where(needed).drop("_bars_before", "_last_date")
+    needed = f"_earlier - _number < {settings.warmup_bars} AND _last_date >= {literal(since)}"
+    return marked.where(needed).selectExpr(*bars.columns)
+
+
+def bars_needed_for_last(bars: DataFrame, settings: SignalSettings = SignalSettings()) -> DataFrame:
+    """Keep only the bars that the signals of a ticker's last bar reach, with its ``bar_count`` and ``bars_left``."""
+    counted = derive(bars, **_BAR_COUNT, bars_left=f"{_BAR_COUNT['bar_count']} - {_BAR_NO['bar_no']}")
+    return counted.where(f"bars_left <= {settings.warmup_bars}")
 
 
 def latest_ticker_signals(
-    bars: DataFrame, names: Iterable[str], settings: SignalSettings = SignalSettings()
+    bars: DataFrame, names: Sequence[str], settings: SignalSettings = SignalSettings()
 ) -> DataFrame:
-    """The named columns of each ticker's last bar, computed from no more bars than they need."""
-    names = list(names)
-    counted = derive(bars, bar_count=f"count(*) OVER ({WHOLE_SERIES})", _number=f"row_number() OVER ({SERIES})")
-    tail = counted.where(f"bar_count - _number <= {settings.warmup_bars}")
-    signals = ticker_signals(tail, [*names, "bar_count", "_number"], settings)
-    return signals.where("_number = bar_count").selectExpr("ticker", "date", *names)
+    """The named columns of each ticker's last bar."""
+    signals = ticker_signals(bars_needed_for_last(bars, settings), [*names, "bars_left"], settings)
+    return signals.where("bars_left = 0").selectExpr("ticker", "date", *names)

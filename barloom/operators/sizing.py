@@ -10,6 +10,7 @@ from barloom.sources.scratch import materialize
 ROWS_PER_TASK = 2_000_000
 BYTES_PER_TASK = 128 * 2**20
 BROADCAST_BYTES = 16 * 2**20
+_LEAST_BYTES_PER_TASK = 128 * 2**10
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -22,6 +23,19 @@ def fits_one_task(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= BYTES_PER_TASK
 
 
+def spread_if_small(frame: DataFrame) -> DataFrame:
+    """Deal a small frame out to the cores by ticker, and leave a larger one as it is.
+
+    A small input comes in too few splits to keep the cores busy, and even its hottest ticker is no burden. One
+    early shuffle then serves all later steps per ticker or per bar.
+    """
+    size = estimated_bytes(frame)
+    if size > BYTES_PER_TASK / 4:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(min(cores, size // _LEAST_BYTES_PER_TASK + 1), "ticker")
+
+
 def slices_per_date(prices: DataFrame) -> int:
     """Into how many tasks the tickers of one date must be split. Raw prices answer from a single column."""
     if fits_one_task(prices):
@@ -30,12 +44,24 @@ def slices_per_date(prices: DataFrame) -> int:
     return max(1, math.ceil(tickers / ROWS_PER_TASK))
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
+def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Prepare the side of a join that is expected, but not guaranteed, to be small.
 
-    Unless the estimate settles it, the side is written out and measured. If it is too large after all it joins
-    by shuffle, and as a plain scan it lets adaptive execution split the other side's hot keys.
+    If it is too large after all it joins by shuffle, and as a plain scan it lets adaptive execution split the
+    other side's hot keys.
     """
-    if estimated_bytes(frame) > BROADCAST_BYTES:
-        frame = materialize(frame, "join-side")
-    return F.broadcast(frame) if estimated_bytes(frame) <= BROADCAST_BYTES else frame
+    side, is_small = measured(side)
+    return F.broadcast(side) if is_small else side
+
+
+def prefiltered(frame: DataFrame, wanted: DataFrame, condition: str) -> DataFrame:
+    """Drop the rows that match none of ``wanted`` if that takes no shuffle, and otherwise keep them all."""
+    wanted, is_small = measured(wanted)
+    return frame.join(F.broadcast(wanted), F.expr(condition), "left_semi") if is_small else frame
+
+
+def measured(side: DataFrame) -> tuple[DataFrame, bool]:
+    """A frame and whether it may be broadcast. Unless the estimate settles that, it is written out to see."""
+    if estimated_bytes(side) > BROADCAST_BYTES:
+        side = materialize(side, "join-side")
+    return side, estimated_bytes(side) <= BROADCAST_BYTES

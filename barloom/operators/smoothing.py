@@ -48,7 +48,8 @@ def _smoothed_moves(moves: DataFrame, columns: list[str], period: int) -> DataFr
 def _per_bar(series: DataFrame, **first_bars: int) -> DataFrame:
     """Back to one row per bar, given the place among the dates at which each array begins."""
     bars = series.selectExpr("*", "posexplode(dates) AS (bar, date)")
-    return project(bars, "date", "ticker", **{name: f"get({name}, bar - {first})" for name, first in first_bars.items()})
+    values = {name: f"get({name}, bar - {first})" for name, first in first_bars.items()}
+    return project(bars, "date", "ticker", **values)
 
 
 def smoothed_rsi(bars: DataFrame, period: int = 14) -> DataFrame:
@@ -63,7 +64,9 @@ def directional_index(bars: DataFrame, period: int = 14) -> DataFrame:
     """Trend strength: both directional indicators and the average directional index, from adjusted prices."""
     usable = bars.where("high IS NOT NULL AND low IS NOT NULL AND close > 0")
     adjusted = derive(usable, high="high * (adj_close / close)", low="low * (adj_close / close)")
-    steps = derive(adjusted, up=f"high - {earlier('high')}", down=f"{earlier('low')} - low", previous=earlier("adj_close"))
+    steps = derive(
+        adjusted, up=f"high - {earlier('high')}", down=f"{earlier('low')} - low", previous=earlier("adj_close")
+    )
     moves = derive(
         steps,
         plus="if(up > down AND up > 0, up, 0D)",

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import aggregate, literal, struct_of
-from barloom.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS, PROVENANCE, TICKER_ATTRIBUTES
+from barloom.operators.sizing import spread_if_small
+from barloom.schemas import BAR_VALUES, PRICE_COLUMNS, PROVENANCE, TICKER_ATTRIBUTES
 
 # Versions from oldest to newest. The columns after the load time only make ties independent of row order.
 PRICE_VERSION_ORDER = ("_loaded_at", "_source", *BAR_VALUES)
@@ -38,7 +39,8 @@ def known_at(versions: DataFrame, moment: datetime | None) -> DataFrame:
 
 def newest_prices(raw_prices: DataFrame) -> DataFrame:
     """The newest version of each bar across sources, uncleaned."""
-    return newest(without_nan(raw_prices), BAR_KEY[::-1], PRICE_VERSION_ORDER).selectExpr(*PRICE_COLUMNS)
+    versions = without_nan(spread_if_small(raw_prices))
+    return newest(versions, ["ticker", "date"], PRICE_VERSION_ORDER).selectExpr(*PRICE_COLUMNS)
 
 
 def stage_prices(raw_prices: DataFrame) -> DataFrame:

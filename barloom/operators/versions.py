@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import aggregate, derive, literal, one_of, project, struct_of
 from barloom.operators.chains import Chain
+from barloom.operators.sizing import prefiltered
 from barloom.operators.staging import without_nan
 from barloom.schemas import BAR_VALUES, PRICE_COLUMNS
 
-_BAR_CHAIN = Chain(["ticker", "date", "_source"], "_loaded_at", ties=BAR_VALUES)
-_CONTENT = struct_of(BAR_VALUES)
+_BAR_CHAIN = Chain(["ticker", "date", "_source"], "_loaded_at", ties=["content"])
 
 
 def _changed_versions(raw_prices: DataFrame) -> DataFrame:
-    """Each source's first version of a bar and every later one that differs from the one ``before``."""
-    linked = _BAR_CHAIN.with_preceding(without_nan(raw_prices), _CONTENT, "before")
-    return linked.where(f"NOT (before <=> {_CONTENT})")
+    """Each source's first version of a bar and every later one whose ``content`` differs from the one ``before``."""
+    content = struct_of(column if column == "volume" else f"nanvl({column}, NULL) AS {column}" for column in BAR_VALUES)
+    linked = _BAR_CHAIN.with_preceding(derive(raw_prices, content=content), "content", "before")
+    return linked.where("NOT (before <=> content)")
 
 
 def compact_versions(raw_prices: DataFrame) -> DataFrame:
@@ -31,10 +32,10 @@ def restatements(raw_prices: DataFrame) -> DataFrame:
         first_date="min(date)",
         last_date="max(date)",
         **{
-            f"{column}_changes": f"count_if(NOT ({column} <=> before.{column}))"
+            f"{column}_changes": f"count_if(NOT (content.{column} <=> before.{column}))"
             for column in ("close", "adj_close", "volume")
         },
-        max_adj_shift="max(abs(try_divide(adj_close - before.adj_close, before.adj_close)))",
+        max_adj_shift="max(abs(try_divide(content.adj_close - before.adj_close, before.adj_close)))",
     )
 
 
@@ -42,16 +43,16 @@ def compare_feeds(raw_prices: DataFrame, main: str, alternative: str, tolerance:
     """Coverage and closing-price gaps of two feeds per ticker, over the dates that the alternative spans."""
     # Tie-breakers after the close cannot change which close wins, so they are not read.
     version = struct_of(["_loaded_at", "open", "high", "low", "close"])
+    covered = raw_prices.where(f"_source = {literal(alternative)}").selectExpr("ticker AS covered").distinct()
     closes = aggregate(
-        without_nan(raw_prices.where(one_of("_source", [main, alternative]))),
+        without_nan(prefiltered(raw_prices.where(one_of("_source", [main, alternative])), covered, "ticker = covered")),
         ["ticker", "date"],
         main=f"max(if(_source = {literal(main)}, {version}, NULL)).close",
         alt=f"max(if(_source = {literal(alternative)}, {version}, NULL)).close",
     )
     quotes = project(closes, "ticker", "date", main="if(main > 0, main, NULL)", alt="if(alt > 0, alt, NULL)")
-    quoted = raw_prices.where(f"_source = {literal(alternative)}").select("ticker").distinct()
     spanned = derive(
-        quotes.join(quoted, "ticker", "left_semi"),
+        quotes,
         first_date="min(if(alt IS NULL, NULL, date)) OVER (PARTITION BY ticker)",
         last_date="max(if(alt IS NULL, NULL, date)) OVER (PARTITION BY ticker)",
         gap="abs(alt - main) / main",

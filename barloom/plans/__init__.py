@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a folder (of input tables, or a warehouse) and returns a DataFrame.
 
 A query never changes its inputs. One that runs a job does so in a trial warehouse in scratch space and returns
 what the job wrote, so any job can be rehearsed on real data without consequences.

@@ -85,3 +85,8 @@ def sector_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled, accuracy = sector_model.held_out_accuracy(inferred).first()
     log.info("sector inference: accuracy %s on %d held-out labels", accuracy, labelled)
     return inferred
+
+
+def sector_inference_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known sector, how often its label is recovered when held out: how far to trust an inferred sector."""
+    return sector_model.held_out_accuracy(sector_inference(spark, data_dir), "known_sector")

@@ -8,8 +8,8 @@ from barloom.operators.market import Market
 from barloom.operators.staging import known_at, stage_prices, stage_tickers
 from barloom.schemas import BENCHMARK_MAP, RAW_PRICES, RAW_TICKERS, TableSpec
 from barloom.settings import RunSettings, Settings
+from barloom.sources.inputs import Inputs
 from barloom.sources.scratch import scratch_folder
-from barloom.sources.tables import Inputs
 from barloom.sources.warehouse import Warehouse
 
 # Queries never read the clock, so that their results can be reproduced. Each takes these as keyword arguments.
@@ -39,12 +39,12 @@ def read_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_market(spark: SparkSession, data_dir: str, moment: datetime | None = None) -> Market:
     """The market as known at a moment, by default from all versions. Without a map, no ticker is mapped."""
     inputs = Inputs(spark, data_dir)
-    return Market.from_raw(known_at(inputs.read(RAW_PRICES), moment), inputs.read_or_empty(BENCHMARK_MAP))
+    return Market(known_at(inputs.read(RAW_PRICES), moment), inputs.read_or_empty(BENCHMARK_MAP))
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:
-    """A new warehouse in scratch space: empty, or starting from the raw tables in a folder."""
+    """A new warehouse in scratch space: empty, or starting from the tables in a folder."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     if data_dir:
-        warehouse.adopt_raw_tables(Inputs(spark, data_dir))
+        Inputs(spark, data_dir).link_into(warehouse)
     return warehouse

@@ -8,9 +8,9 @@ from barloom import schemas
 from barloom.jobs import ingest, migrate, seeds
 from barloom.operators import legacy, loading, provider, summaries, universe
 from barloom.plans.context import BACKFILL_SINCE, NOW, read, trial_warehouse
+from barloom.sources.inputs import Inputs
 from barloom.sources.scratch import scratch_folder
 from barloom.sources.seeds import SEED_TABLES
-from barloom.sources.tables import Inputs
 
 
 def universe_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,13 @@ def ingest_daily(spark: SparkSession, data_dir: str, *, now: datetime = NOW) ->
     return ingest.ticker_outcomes(warehouse, ingest.run_ingest(warehouse, Inputs(spark, data_dir), now, daily=True))
 
 
+def load_summary(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Run the daily load, and return its status and its counts of tickers and rows as one row."""
+    warehouse = trial_warehouse(spark, data_dir)
+    ingest.run_ingest(warehouse, Inputs(spark, data_dir), now, daily=True)
+    return ingest.summarize_outcomes(warehouse.read(ingest.LOAD_OUTCOMES))
+
+
 def ingest_backfill(
     spark: SparkSession, data_dir: str, *, now: datetime = NOW, since: date = BACKFILL_SINCE
 ) -> DataFrame:

@@ -6,30 +6,25 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.expressions import aggregate, project, union_all
-from barloom.jobs.checks import CHECK_RESULTS, run_checks
+from barloom.jobs.checks import CHECK_OFFENDERS, CHECK_RESULTS, run_checks
 from barloom.jobs.transform import check_warehouse, derive_layers
 from barloom.operators import anomalies, quality
 from barloom.operators.bars import adjustment_breaks
 from barloom.operators.deliveries import HAS_NEGATIVE_VALUE, NON_NEGATIVE_COLUMNS
 from barloom.operators.expectations import RAW_PRICE_CHECKS, declared_checks
 from barloom.plans.context import NOW, read, read_bars, trial_warehouse
-from barloom.schemas import BAR_KEY, BENCHMARK_MAP, RAW_PRICES
+from barloom.schemas import BAR_KEY, RAW_PRICES
 from barloom.settings import QualitySettings
-from barloom.sources.warehouse import Warehouse
 
 
 def _checks(kind: str) -> list[quality.Check]:
     return [check for check in (*RAW_PRICE_CHECKS, *declared_checks(NOW.date())) if check.kind == kind]
 
 
-def _layers(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
-    return derive_layers(warehouse, read(warehouse.spark, data_dir, BENCHMARK_MAP), NOW)
-
-
 def _report(spark: SparkSession, data_dir: str, kind: str, figures: Sequence[str]) -> DataFrame:
     """Run the checks of one kind, storing their offending rows, and report on each."""
     warehouse, checks = trial_warehouse(spark, data_dir), _checks(kind)
-    layers = _layers(warehouse, data_dir)
+    layers = derive_layers(warehouse, NOW)
     run_checks(warehouse, layers, checks)
     sized = warehouse.read(CHECK_RESULTS).join(quality.relation_sizes(layers, checks), "relation")
     return sized.selectExpr("relation", "target", "rows_checked", *figures)
@@ -37,18 +32,27 @@ def _report(spark: SparkSession, data_dir: str, kind: str, figures: Sequence[str
 
 def _offending_values(spark: SparkSession, data_dir: str, kind: str, name: str) -> DataFrame:
     """The values that the checks of one kind object to, with their row counts."""
-    layers = _layers(trial_warehouse(spark, data_dir), data_dir)
-    values = union_all(check.offenders(layers).selectExpr(*check.labels, f"{check.target} AS {name}") for check in _checks(kind))
+    layers = derive_layers(trial_warehouse(spark, data_dir), NOW)
+    values = union_all(
+        check.offenders(layers).selectExpr(*check.labels, f"{check.target} AS {name}") for check in _checks(kind)
+    )
     return aggregate(values, ["relation", "target", name], row_count="count(*)")
 
 
 def data_quality_suite(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Run all 44 declared checks, store their offending rows, and report which fail."""
     warehouse = trial_warehouse(spark, data_dir)
-    check_warehouse(warehouse, read(spark, data_dir, BENCHMARK_MAP), now)
+    check_warehouse(warehouse, now)
     return warehouse.read(CHECK_RESULTS).drop("surplus_rows")
 
 
+def dq_offending_rows(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Every row that one of the declared checks objects to, as JSON: the work list behind a failed suite."""
+    warehouse = trial_warehouse(spark, data_dir)
+    check_warehouse(warehouse, now)
+    return warehouse.read(CHECK_OFFENDERS)
+
+
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in the required columns of every layer."""
     return _report(spark, data_dir, "not_null", ["violations"])
@@ -71,7 +75,7 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes, signals and breadth shares outside their possible ranges."""
-    layers = _layers(trial_warehouse(spark, data_dir), data_dir)
+    layers = derive_layers(trial_warehouse(spark, data_dir), NOW)
     offenders = union_all(
         project(check.offenders(layers), "*", *check.labels, value=f"double({check.target})")
         for check in _checks("accepted_range")

@@ -8,7 +8,7 @@ from barloom.functions.expressions import union_all
 from barloom.operators import deliveries, load_log, versions
 from barloom.plans.context import NOW, read, trial_warehouse
 from barloom.schemas import BAR_KEY, LOAD_LOG, RAW_PRICES, RAW_TICKERS
-from barloom.sources.tables import Inputs
+from barloom.sources.inputs import Inputs
 
 
 def raw_layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- Every rule on every bar that has its signal, and whether it fires.
-SELECT date, ticker, rule_no, rule, value, coalesce(value <= at_most, false) OR coalesce(value >= at_least, false) AS fires
+SELECT date, ticker, rule_no, rule, value,
+    coalesce(value <= at_most, false) OR coalesce(value >= at_least, false) AS fires
 FROM fct_daily_signals JOIN (VALUES
     (1, 'golden_cross', 'golden_cross', NULL, 1e0),
     (2, 'death_cross', 'death_cross', NULL, 1e0),

@@ -1,5 +1,6 @@
 WITH trending AS (
-    SELECT *, ['down', 'flat', 'up'][2 + sign(ma_fast - ma_slow)] AS trend FROM moving_averages WHERE ma_slow IS NOT NULL
+    SELECT *, ['down', 'flat', 'up'][2 + sign(ma_fast - ma_slow)] AS trend
+    FROM moving_averages WHERE ma_slow IS NOT NULL
 ), numbered AS (
     SELECT *, max(date) OVER (PARTITION BY ticker) AS last_date, row_number() OVER (PARTITION BY ticker ORDER BY date)
         - row_number() OVER (PARTITION BY ticker, trend ORDER BY date) AS spell

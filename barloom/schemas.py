@@ -12,6 +12,10 @@ TICKER_ATTRIBUTES = ("name", "sector", "industry", "asset_type", "groups")
 GROUP_SEPARATOR = "|"
 
 
+class SchemaError(ValueError):
+    """A table does not have its declared layout."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, its column types in order, and the columns that may never be null."""
@@ -64,7 +68,6 @@ LOAD_LOG = TableSpec(
     },
     required=("load_id", "mode", "started_at", "status"),
 )
-RAW_TABLES = (RAW_PRICES, RAW_TICKERS, LOAD_LOG)
 
 PROVIDER_RESPONSES = TableSpec(
     "provider_responses",
@@ -104,3 +107,17 @@ LEGACY_PRICES = TableSpec("legacy_prices", _BAR | {"data_source": "string", "ing
 LEGACY_TICKERS = TableSpec(
     "legacy_tickers", _INSTRUMENT | {"added_at": "timestamp_ntz", "updated_at": "timestamp_ntz"}
 )
+
+INPUT_TABLES = (
+    RAW_PRICES,
+    RAW_TICKERS,
+    LOAD_LOG,
+    PROVIDER_RESPONSES,
+    PROVIDER_INFO,
+    NEWS_ITEMS,
+    UNIVERSE_GROUPS,
+    UNIVERSE_BENCHMARKS,
+    BENCHMARK_MAP,
+    LEGACY_PRICES,
+    LEGACY_TICKERS,
+)

@@ -8,6 +8,12 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The signal windows generate more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A date's tickers are ranked in memory rather than through a spillable sorter each.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
+    # Unpivoted rows go straight to their months' files instead of being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # The application has one user, and generated code compiles faster without a class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

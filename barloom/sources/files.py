@@ -1,12 +1,11 @@
 """Small-file and folder access through Hadoop, so that it works wherever Spark itself can write."""
 
-from __future__ import annotations
-
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -14,13 +13,13 @@ class Folder:
     """A folder on any Hadoop file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._path_class = self._hadoop("Path")
         root = self._path_class(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._fs.makeQualified(root).toString()
-        if self.uri.startswith("file:"):
-            # The plain local file system leaves no checksum files beside reports.
+        if is_instance_of(self._gateway, self._fs, self._hadoop("ChecksumFileSystem")):
+            # The plain file system underneath leaves no checksum files beside reports.
             self._fs = self._fs.getRawFileSystem()
 
     def __truediv__(self, name: str) -> str:
@@ -51,18 +50,18 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name):
+        if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):
             self._fs.delete(self._path(draft), False)
             raise FileExistsError(self / name)
-        self.move(draft, name)
 
     def move(self, source: str, target: str) -> None:
         """Give a file a new name, taking the place of a file that has that name."""
         old, new = self._path(source), self._path(target)
         if not self._fs.rename(old, new):
-            # Distributed file systems refuse to rename onto an existing file.
-            file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-            file_util.copy(self._fs, old, self._fs, new, True, True, self._fs.getConf())
+            # Distributed file systems rename onto an existing file only when told to.
+            overwrite = self._gateway.new_array(self._hadoop("Options$Rename"), 1)
+            overwrite[0] = self._hadoop("Options$Rename").OVERWRITE
+            self._hadoop("FileContext").getFileContext(new.toUri(), self._fs.getConf()).rename(old, new, overwrite)
 
     def make_session_folder(self, label: str) -> str:
         """Create a uniquely named subfolder that goes away when the application ends; return its URI."""
@@ -81,6 +80,9 @@ class Folder:
         finally:
             self._fs.delete(self._path(name), True)
 
+    def _hadoop(self, class_name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def _glob(self, pattern: str):
         root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
         return self._fs.globStatus(self._path_class(f"{root}/{pattern}")) or []

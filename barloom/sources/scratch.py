@@ -1,14 +1,19 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sources.files import Folder
 
+_short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+
+def _checkpoint_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -16,7 +21,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every node can reach")
         root = tempfile.mkdtemp(prefix="barloom-")
         context.setCheckpointDir(root)
-    return Folder(spark, root).make_session_folder(f"barloom-{label}")
+    return Folder(spark, root)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder under ``spark.checkpoint.dir``, which lasts at most until the application ends."""
+    if root := _short_lived_root.get():
+        return f"{root}/{label}-{uuid4().hex}"
+    return _checkpoint_folder(spark).make_session_folder(f"barloom-{label}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends. No frame over them may outlive it."""
+    checkpoints = _checkpoint_folder(spark)
+    with checkpoints.staging_area() as name:
+        token = _short_lived_root.set(checkpoints / name)
+        try:
+            yield
+        finally:
+            _short_lived_root.reset(token)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

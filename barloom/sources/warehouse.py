@@ -3,32 +3,42 @@
 A table is a set of named parts (a month, a load), each an ordinary Parquet folder that is never changed once
 written. A job writes new folders, may inspect them, and publishes them all at once by adding one small JSON
 index of the current folders. A job that stops earlier has changed nothing and can simply be run again.
-Each table expects one writer at a time.
 """
 
-from __future__ import annotations
-
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.expressions import derive
-from barloom.schemas import RAW_TABLES, TableSpec
+from barloom.schemas import SchemaError, TableSpec
 from barloom.sources.files import Folder
-from barloom.sources.tables import Inputs, SchemaError, small_frame
+from barloom.sources.literals import small_frame
+
+
+class WriteConflict(RuntimeError):
+    """Another job changed the same part of a table first. Nothing was published; run the job again."""
 
 
 @dataclass(frozen=True)
 class Draft:
-    """The next state of one table: written, readable, but not published yet."""
+    """A state of one table: its Parquet folders by part name, and the published ones that it started from."""
 
     table: str
     ddl: str
-    parts: Mapping[str, str]
+    parts: dict[str, str]
+    base: dict[str, str] = field(default_factory=dict)
+
+    def applied_to(self, published: dict[str, str]) -> dict[str, str]:
+        """The published parts with this draft's changes, keeping what others have changed meanwhile."""
+        mine, theirs = ({part for part, _ in parts.items() ^ self.base.items()} for parts in (self.parts, published))
+        if mine & theirs:
+            raise WriteConflict(f"{self.table}: parts {sorted(mine & theirs)} have changed since they were read")
+        kept = {part: path for part, path in published.items() if part not in mine}
+        return kept | {part: path for part, path in self.parts.items() if part in mine}
 
 
 class Warehouse:
@@ -46,6 +56,11 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(self._current()["tables"])
 
+    def published(self, table: str) -> Draft:
+        if not self.has(table):
+            raise LookupError(f"{self.folder.uri} has no table {table}")
+        return Draft(table, **self._index["tables"][table])
+
     def parts(self, table: str) -> dict[str, str]:
         """The table's Parquet folders by part name; none if the table does not exist."""
         return dict(self._current()["tables"].get(table, {}).get("parts", {}))
@@ -56,10 +71,7 @@ class Warehouse:
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A published table, or only the named parts of it."""
-        stored = self._current()["tables"].get(table)
-        if stored is None:
-            raise LookupError(f"{self.folder.uri} has no table {table}")
-        return self.preview(Draft(table, **stored), parts)
+        return self.preview(self.published(table), parts)
 
     def read_or_empty(self, table: TableSpec) -> DataFrame:
         return self.read(table.name) if self.has(table.name) else small_frame(self.spark, table.ddl)
@@ -73,40 +85,32 @@ class Warehouse:
 
     def draft_table(self, table: str, rows: DataFrame, part_by: str | None = None) -> Draft:
         """Write the table's whole new content, split into parts by a SQL expression if one is given."""
+        base = self.parts(table)
         parts = self._write_parts(table, rows, part_by) if part_by else {"all": self._write(table, rows)}
-        return Draft(table, _ddl(rows), parts)
+        return Draft(table, _ddl(rows), parts, base)
 
-    def draft_part(self, table: str, part: str, rows: DataFrame) -> Draft:
-        """Write one more part, or a new edition of the part with that name."""
-        kept = self._parts_beside(table, rows)
-        return Draft(table, _ddl(rows), kept | {part: self._write(table, rows)})
+    def draft_part(self, table: str, part: str, rows: DataFrame, replaced: Iterable[str] = ()) -> Draft:
+        """Write one more part or a new edition of one, in the place of any ``replaced`` parts."""
+        base, kept = self._parts_beside(table, rows, replaced)
+        return Draft(table, _ddl(rows), kept | {part: self._write(table, rows)}, base)
 
     def draft_parts(self, table: str, replaced: Iterable[str], rows: DataFrame, part_by: str) -> Draft:
         """Write rows that take the place of the ``replaced`` parts. Other parts are not touched."""
-        kept = self._parts_beside(table, rows)
-        for part in replaced:
-            kept.pop(part, None)
-        return Draft(table, _ddl(rows), kept | self._write_parts(table, rows, part_by))
+        base, kept = self._parts_beside(table, rows, replaced)
+        return Draft(table, _ddl(rows), kept | self._write_parts(table, rows, part_by), base)
 
     def publish(self, *drafts: Draft, progress: Mapping[str, int] | None = None) -> None:
         """Make the drafts the current tables, all together."""
         with self._lock:
             current = self._current()
-            tables = {draft.table: {"ddl": draft.ddl, "parts": draft.parts} for draft in drafts}
-            index = {"tables": current["tables"] | tables, "progress": current["progress"] | (progress or {})}
+            tables = dict(current["tables"])
+            for draft in drafts:
+                parts = draft.applied_to(tables.get(draft.table, {}).get("parts", {}))
+                tables[draft.table] = {"ddl": draft.ddl, "parts": parts}
+            index = {"tables": tables, "progress": {**current["progress"], **(progress or {})}}
             self.folder.create_text(_index_name(self._next), json.dumps(index, indent=1))
             self._index, self._next = index, self._next + 1
 
-    def adopt_raw_tables(self, inputs: Inputs) -> None:
-        """Start each missing raw table from the one among the inputs, which is neither copied nor changed."""
-        drafts = [
-            Draft(table.name, table.ddl, {"adopted": Folder(self.spark, inputs.path(table)).uri})
-            for table in RAW_TABLES
-            if not self.has(table.name) and inputs.has(table)
-        ]
-        if drafts:
-            self.publish(*drafts)
-
     def superseded_folders(self) -> list[str]:
         """Folders that no current table uses, for a retention job to expire while no writer is running."""
         used = {path.split("/part=")[0] for table in self.tables() for path in self.parts(table).values()}
@@ -119,11 +123,12 @@ class Warehouse:
                 self._next += 1
             return self._index
 
-    def _parts_beside(self, table: str, rows: DataFrame) -> dict[str, str]:
-        stored = self._current()["tables"].get(table)
-        if stored and stored["ddl"] != _ddl(rows):
+    def _parts_beside(self, table: str, rows: DataFrame, replaced: Iterable[str]) -> tuple[dict, dict]:
+        """All published parts, and those that are to stay beside the new rows."""
+        stored = self._current()["tables"].get(table, {"ddl": _ddl(rows), "parts": {}})
+        if stored["ddl"] != _ddl(rows):
             raise SchemaError(f"{table} holds ({stored['ddl']}), not ({_ddl(rows)}); rebuild it in full")
-        return dict(stored["parts"]) if stored else {}
+        return stored["parts"], {part: stored["parts"][part] for part in stored["parts"].keys() - set(replaced)}
 
     def _write(self, table: str, rows: DataFrame) -> str:
         path = self.folder / f"tables/{table}/{uuid4().hex}"

@@ -22,4 +22,7 @@ def replay(rows: DataFrame, table: TableSpec, batches: int = 3) -> DataFrame:
     folder = Folder(spark, scratch_folder(spark, "replay"))
     project(rows, "*", lot=f"pmod(xxhash64(*), {batches})").write.partitionBy("lot").parquet(folder / "landing")
     files = folder.count("landing/lot=*/part-*")
+    if not files:
+        # An empty table still makes one batch, so that the stream creates its tables.
+        rows.write.parquet(folder / "landing/empty")
     return read_landing(spark, folder / "landing", table, max(1, math.ceil(files / batches)))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.sources.scratch import short_lived_scratch
 from barloom.sources.warehouse import Draft, Warehouse
 
 # Takes a batch and its number, and writes the tables' next states.
@@ -29,7 +30,8 @@ def start_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         applied = warehouse.progress(name)
         if applied is None or batch_id > applied:
-            warehouse.publish(*handle(batch, batch_id), progress={name: batch_id})
+            with short_lived_scratch(warehouse.spark):
+                warehouse.publish(*handle(batch, batch_id), progress={name: batch_id})
         elif batch_id == applied:
             # Stateful operators commit only what has been read.
             batch.write.format("noop").mode("append").save()

@@ -133,6 +133,7 @@ def _responses() -> list[dict]:
     def with_volume(volume: float) -> dict:
         return {"2025-06-27": [1.0] * 5 + [volume]}
 
+    bad_stamps = [None, "", "2025-02-29", "2025-6-27 00", " 2025-06-27", "2025", "0000-01-01"]
     stored_twice = response("FLAT", {"2025-06-26": [0.1] * 5 + [0.0] * 3, "2025-06-25": 0.1, "2025-06-27": 0.1})
     return [
         response("R-OK", {"2025-06-27T23:30:00-05:00": 2.0, "2025-06-28": 2.0, "2019-12-31": 2.0, "2024-02-29": None}),
@@ -147,7 +148,7 @@ def _responses() -> list[dict]:
         response("R-CASE", {"2025-06-27": 1.0}, [field.replace("Low", "low") for field in FIELDS]),
         *(
             response(f"R-DATE-{number}", {"2025-06-27": 1.0, stamp: 1.0})
-            for number, stamp in enumerate([None, "", "2025-02-29", "2025-6-27 00", " 2025-06-27", "2025", "0000-01-01"])
+            for number, stamp in enumerate(bad_stamps)
         ),
         *(response(f"R-VOLUME-{volume}", with_volume(volume)) for volume in (0.5, 2.0**63, float("inf"), NAN, -7.0)),
         stored_twice | {"bars": stored_twice["bars"] * 2},

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom import schemas
 from barloom.operators.staging import stage_prices
-from barloom.sources.tables import small_frame
+from barloom.sources.literals import small_frame
 
-TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.TableSpec)}
+TABLES = {table.name: table for table in schemas.INPUT_TABLES}
 FIELDS = ("Open", "High", "Low", "Close", "Adj Close", "Volume", "Dividends", "Stock Splits")
 
 _ARROW_TYPES = {

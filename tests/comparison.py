@@ -28,13 +28,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _sorted_rows(table: pa.Table, columns: list[str]) -> list[tuple]:
     def rank(value):
-        return (0, 0) if value is None else (1, repr(value) if isinstance(value, list) else value)
+        if value is None or _is_nan(value):
+            return 0, repr(value)
+        return 1, repr(value) if isinstance(value, list) else value
 
     rows = zip(*(table[column].to_pylist() for column in columns))
     return sorted(rows, key=lambda row: tuple(map(rank, row)))
 
 
+def _is_nan(value) -> bool:
+    return isinstance(value, float) and math.isnan(value)
+
+
 def _agree(got, wanted) -> bool:
+    if _is_nan(got):
+        return _is_nan(wanted)
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-9)
     return got == wanted

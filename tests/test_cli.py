@@ -30,7 +30,7 @@ def _command(root: Path, *words: str, now=evening(24)) -> int:
     return main(["--config", str(root / "settings.toml"), "--now", now.isoformat(), *words])
 
 
-@pytest.mark.parametrize("words", [["ingest"], ["ingest", "--daily", "--since", "2024-01-01"], ["query", "nothing"], []])
+@pytest.mark.parametrize("words", [["ingest"], ["ingest", "--daily", "--since", "2024-01-01"], ["query", "none"], []])
 def test_wrong_calls_exit_with_2(tmp_path, words):
     with pytest.raises(SystemExit) as stop:
         _command(tmp_path, *words)
@@ -58,7 +58,8 @@ def test_a_daily_run_that_stopped_before_its_digest_can_simply_run_again(spark,
 
 
 def test_a_partial_load_fails_the_run_before_any_mart_is_built(spark, tmp_path):
-    write_inputs(tmp_path / "inputs", **HEALTHY | {"provider_responses": [response("A", {}, error_message="timed out")]})
+    failing = {"provider_responses": [response("A", {}, error_message="timed out")]}
+    write_inputs(tmp_path / "inputs", **HEALTHY | failing)
     assert _command(tmp_path, "ingest", "--since", "2024-01-01") == 1
     assert _command(tmp_path, "daily") == 1
     assert not Warehouse(spark, str(tmp_path / "warehouse")).has("fct_daily_prices")

@@ -7,7 +7,7 @@ from barloom.jobs.ingest import run_ingest, ticker_outcomes
 from barloom.jobs.migrate import run_migration
 from barloom.operators.load_log import failing_tickers, reconcile_loads
 from barloom.operators.universe import resolve_universe
-from barloom.sources.tables import Inputs
+from barloom.sources.inputs import Inputs
 from tests.builders import day, described, evening, frame, group, price, response, tuples, write_inputs
 
 NOW = evening(3)
@@ -38,9 +38,10 @@ def test_a_load_needs_exactly_one_mode(warehouse, inputs, mode):
 
 
 def test_a_daily_load_continues_each_ticker_audits_itself_and_is_harmless_to_repeat(warehouse, inputs):
-    warehouse.adopt_raw_tables(inputs)
+    inputs.link_into(warehouse)
     report = run_ingest(warehouse, inputs, NOW, daily=True)
-    assert (report.tickers_total, report.tickers_processed, report.tickers_skipped, report.tickers_failed) == (5, 3, 1, 1)
+    assert (report.tickers_total, report.tickers_processed) == (5, 3)
+    assert (report.tickers_skipped, report.tickers_failed) == (1, 1)
     assert tuples(ticker_outcomes(warehouse, report), "ticker", "outcome", "rows_appended", "metadata_appended") == [
         ("BROKEN", "failed", 0, False),
         ("DONE", "skipped", 0, False),
@@ -49,7 +50,8 @@ def test_a_daily_load_continues_each_ticker_audits_itself_and_is_harmless_to_rep
         ("SILENT", "processed", 0, True),
     ]
     (entry,) = warehouse.read("load_log").collect()
-    assert (entry.mode, entry.status, entry.rows_appended, entry.error_message) == ("daily", "partial", 3, "BROKEN: timed out")
+    assert (entry.mode, entry.status, entry.rows_appended) == ("daily", "partial", 3)
+    assert entry.error_message == "BROKEN: timed out"
     tracked = ["BROKEN", "DONE", "NEW", "OLD", "SILENT"]
     assert json.loads(entry.metadata) == {"since": None, "today": "2024-01-04", "tickers": tracked}
 
@@ -63,7 +65,7 @@ def test_a_daily_load_continues_each_ticker_audits_itself_and_is_harmless_to_rep
 
 
 def test_a_backfill_appends_only_new_and_restated_bars(warehouse, inputs):
-    warehouse.adopt_raw_tables(inputs)
+    inputs.link_into(warehouse)
     first = run_ingest(warehouse, inputs, NOW, since=day(0))
     again = run_ingest(warehouse, inputs, NOW.replace(hour=23), since=day(0))
     assert (first.rows_appended, first.rows_unchanged, again.rows_appended, again.rows_unchanged) == (4, 1, 0, 5)
@@ -113,7 +115,7 @@ def test_without_an_old_store_a_migration_does_nothing(warehouse, inputs):
 def test_a_migration_copies_what_is_missing_once_and_keeps_its_provenance(spark, warehouse, tmp_path):
     old_prices = [_old("A", volume=1), _old("B", data_source="tape"), _old("B", data_source="tape")]
     inputs = Inputs(spark, write_inputs(tmp_path, legacy_prices=old_prices, raw_prices=[price("A", 0)]))
-    warehouse.adopt_raw_tables(inputs)
+    inputs.link_into(warehouse)
     first, again = run_migration(warehouse, inputs, NOW), run_migration(warehouse, inputs, NOW)
     assert (first.rows_copied, first.safe_to_retire, again.rows_copied) == (2, True, 0)
     stored = tuples(warehouse.read("raw_prices"), "ticker", "volume", "_source", "_loaded_at")

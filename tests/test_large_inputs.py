@@ -8,10 +8,11 @@ import pytest
 
 from barloom.operators import sizing
 from barloom.operators.components import connected_components
+from barloom.operators.quality import orphans
 from barloom.operators.ranking import exact_medians, top_tickers, with_standing
 from barloom.operators.versions import compact_versions
 from barloom.plans.catalog import QUERIES, plain_sql
-from barloom.sources.tables import small_frame
+from barloom.sources.literals import small_frame
 from tests.builders import evening, frame, price, tuples
 from tests.comparison import assert_same_rows, run_sql
 
@@ -83,6 +84,12 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert dict(tuples(connected_components(links, "a", "b"), "node", "anchor")) == expected
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_orphans_are_found_against_a_dimension_too_large_to_broadcast(spark):
+    rows = small_frame(spark, "fund string", [{"fund": fund} for fund in ("A", "a", "a", None)])
+    assert tuples(orphans(rows, "fund", small_frame(spark, "ticker string", [{"ticker": "A"}]))) == [("a",), ("a",)]
+
+
 def test_only_a_side_of_checked_size_is_broadcast(spark, monkeypatch):
     def is_hinted(side) -> bool:
         return "broadcast" in sizing.broadcast_if_small(side)._jdf.queryExecution().analyzed().toString()
@@ -95,7 +102,16 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, monkeypatch):
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize(
-    "name", ["fct_returns", "sector_rotation", "restatement_history", "bars_with_dim_as_of", "legacy_parity"]
+    "name",
+    [
+        "bars_with_dim_as_of",
+        "fct_returns",
+        "ingest_backfill",
+        "legacy_parity",
+        "realized_volatility",
+        "restatement_history",
+        "sector_rotation",
+    ],
 )
 def test_queries_agree_with_their_plain_sql_when_nothing_counts_as_small(spark, sample_dir, name):
     assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(plain_sql(name), sample_dir))

@@ -1,18 +1,24 @@
 import pytest
 
+from barloom.functions.expressions import aggregate
 from barloom.jobs.checks import CHECK_OFFENDERS, CHECK_RESULTS, ChecksFailed
 from barloom.jobs.facts import DAILY_PRICES, repair_price_drift, update_fact
 from barloom.jobs.transform import run_transform
 from barloom.operators.history import advance_snapshot, first_snapshot
 from barloom.operators.market import Market
-from barloom.operators.quality import repeated_keys
-from barloom.sources.tables import Inputs, small_frame
+from barloom.operators.quality import CHECK_KEY, repeated_keys
+from barloom.plans.catalog import plain_sql
+from barloom.plans.quality import dq_offending_rows
+from barloom.sources.inputs import Inputs
+from barloom.sources.literals import small_frame
 from tests.builders import bars_of, day, described, evening, frame, price, series, tuples, write_inputs
+from tests.comparison import assert_same_rows, run_sql
 
 
 def test_a_merge_heals_seven_days_and_a_repair_heals_the_rest(spark, warehouse):
     def update(versions: list[dict], **options) -> dict:
-        return dict(tuples(update_fact(warehouse, DAILY_PRICES, Market(bars_of(spark, versions)), **options), "date", "close"))
+        market = Market(frame(spark, "raw_prices", versions))
+        return dict(tuples(update_fact(warehouse, DAILY_PRICES, market, **options), "date", "close"))
 
     assert update([]) == {}
     update([price("A", number, 1.0) for number in (0, 32, 33, 39, 40)])
@@ -62,7 +68,8 @@ def test_a_snapshot_takes_groups_as_a_list_or_as_text(spark):
 
 def test_counting_usual_key_endings_side_by_side_finds_the_same_repeats(spark):
     endings = ["a", "a", "a", "b", "odd", "odd", "other", None, None]
-    rows = small_frame(spark, "id int, name string", [{"id": 1, "name": name} for name in endings] + [{"name": "b"}] * 2)
+    keys = [{"id": 1, "name": name} for name in endings] + [{"name": "b"}] * 2
+    rows = small_frame(spark, "id int, name string", keys)
     expected = [(None, "b", 2), (1, None, 2), (1, "a", 3), (1, "odd", 2)]
     assert tuples(repeated_keys(rows, ["id", "name"])) == expected
     assert tuples(repeated_keys(rows, ["id", "name"], usual_endings=["a", "b"])) == expected
@@ -70,11 +77,17 @@ def test_counting_usual_key_endings_side_by_side_finds_the_same_repeats(spark):
 
 def test_a_failed_check_holds_back_only_the_tables_made_from_its_relation(spark, warehouse, tmp_path):
     prices = series("MKTWIDE", range(1, 9)) + [price("MKTWIDE", 8, volume=-5)]
-    warehouse.adopt_raw_tables(Inputs(spark, write_inputs(tmp_path, raw_prices=prices, raw_tickers=[described("MKTWIDE")])))
+    Inputs(spark, write_inputs(tmp_path, raw_prices=prices, raw_tickers=[described("MKTWIDE")])).link_into(warehouse)
     with pytest.raises(ChecksFailed) as verdict:
-        run_transform(warehouse, frame(spark, "sector_etf_map", []), evening(9))
+        run_transform(warehouse, evening(9))
     assert {check.kind for check in verdict.value.failed} == {"accepted_range", "negative_values"}
     assert not any(table.startswith("fct_") for table in warehouse.tables())
     assert warehouse.has("dim_tickers") and warehouse.has("tickers_snapshot")
     assert warehouse.read(CHECK_RESULTS).count() == 44
     assert tuples(warehouse.read(CHECK_OFFENDERS), "get_json_object(offender, '$.volume')") == [("-5",)] * 2
+
+
+def test_the_offending_rows_add_up_to_the_suites_violations(spark, sample_dir):
+    counted = aggregate(dq_offending_rows(spark, sample_dir), CHECK_KEY, violations="count(offender)")
+    failing = f"SELECT * EXCLUDE (status) FROM ({plain_sql('data_quality_suite')}) WHERE violations > 0"
+    assert_same_rows(counted, run_sql(failing, sample_dir))

@@ -7,10 +7,10 @@ from barloom.operators import peers
 from barloom.operators.anomalies import score_bars
 from barloom.operators.clustering import PROFILE_FEATURES, with_cluster
 from barloom.operators.factors import factor_exposures
-from barloom.operators.sector_model import held_out_accuracy, infer_sectors
+from barloom.operators.sector_model import infer_sectors
 from barloom.plans import analytics, quality
 from barloom.plans.catalog import plain_sql
-from barloom.sources.tables import small_frame
+from barloom.sources.literals import small_frame
 from tests.builders import bars_of, day, described, frame, price, series, tuples
 from tests.comparison import assert_same_rows, run_sql
 
@@ -22,7 +22,8 @@ def _series_frame(spark, matrix: np.ndarray):
 
 def _themed_returns(tickers: int, themes: int, noise: float) -> np.ndarray:
     random = np.random.default_rng(tickers)
-    return 0.01 * (random.normal(size=(themes, 63))[np.arange(tickers) % themes] + noise * random.normal(size=(tickers, 63)))
+    shared = random.normal(size=(themes, 63))[np.arange(tickers) % themes]
+    return 0.01 * (shared + noise * random.normal(size=(tickers, 63)))
 
 
 def _correlations(matrix: np.ndarray) -> np.ndarray:
@@ -32,7 +33,8 @@ def _correlations(matrix: np.ndarray) -> np.ndarray:
 
 
 def _recent_series(data_dir: str):
-    return run_sql(plain_sql("recent_series"), data_dir).to_pandas().pivot(index="ticker", columns="date", values="value")
+    cells = run_sql(plain_sql("recent_series"), data_dir).to_pandas()
+    return cells.pivot(index="ticker", columns="date", values="value")
 
 
 def test_small_tiles_find_the_same_peers_and_clusters_as_one_large_tile(spark):
@@ -48,7 +50,8 @@ def test_small_tiles_find_the_same_peers_and_clusters_as_one_large_tile(spark):
 
     tiled = peers.comovement_groups(returns, benchmark_map, tile_size=7)
     assert_same_rows(tiled, peers.comovement_groups(returns, benchmark_map))
-    assert [links for _, links in tuples(tiled, "ticker", "links")] == [*(_correlations(matrix[:58]) >= 0.8).sum(axis=1), 0, 0]
+    degrees = (_correlations(matrix[:58]) >= 0.8).sum(axis=1)
+    assert [links for _, links in tuples(tiled, "ticker", "links")] == [*degrees, 0, 0]
 
 
 def test_searching_a_few_cells_finds_nearly_all_close_peers(spark):
@@ -123,15 +126,17 @@ def test_clusters_of_the_sample_market_are_good(spark, market_dir):
     _assert_as_good_as_restarted_k_means(analytics.ticker_clusters(spark, market_dir).toPandas())
 
 
-@pytest.mark.parametrize(("momenta", "clusters"), [([], 0), ([1, 1, 2, 2, 3, 3], 3), ([0, 1e-4, 2e-4, 3e-4, 50, 50], 5)])
+@pytest.mark.parametrize(
+    ("momenta", "clusters"), [([], 0), ([1, 1, 2, 2, 3, 3], 3), ([0, 1e-4, 2e-4, 3e-4, 50, 50], 5)]
+)
 def test_there_are_fewer_clusters_only_with_fewer_distinct_points(spark, momenta, clusters):
     clustered = with_cluster(_profiles(spark, [(momentum, 0.1, 7) for momentum in momenta]))
     assert {cluster for cluster, in tuples(clustered, "cluster")} == set(range(clusters))
 
 
 def test_sectors_are_recovered_from_held_out_labels(spark, market_dir):
-    labelled, accuracy = held_out_accuracy(analytics.sector_inference(spark, market_dir)).first()
-    assert labelled >= 50 and accuracy > 0.7
+    sectors = analytics.sector_inference_accuracy(spark, market_dir).toPandas()
+    assert sectors.labelled.sum() >= 50 and np.average(sectors.accuracy, weights=sectors.labelled) > 0.7
 
 
 def test_a_stocks_own_label_never_decides_its_sector(spark):
@@ -169,6 +174,7 @@ def test_planted_errors_are_found_and_a_lasting_move_is_not(spark):
 
 def test_every_sample_bar_is_scored_and_few_are_suspect(spark, market_dir):
     scored = quality.bad_bar_scores(spark, market_dir)
-    bars, finite, suspects = scored.selectExpr("count(*)", "count_if(score BETWEEN 0 AND 1e9)", "count_if(suspect)").first()
+    counted = scored.selectExpr("count(*)", "count_if(score BETWEEN 0 AND 1e9)", "count_if(suspect)")
+    bars, finite, suspects = counted.first()
     assert bars == finite == len(run_sql(plain_sql("stg_prices"), market_dir))
     assert 0 < suspects < bars / 200

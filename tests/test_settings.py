@@ -25,7 +25,7 @@ def test_the_example_file_spells_out_the_defaults():
 
 @pytest.mark.parametrize(
     "text",
-    ["[signal]", "[signals]\nfast = 3", "[signals]\nfast_ma = '50'", "[signals]\nfast_ma = 1", "[signals]\nhorizons = [5]"],
+    ["[signal]", "signals.fast = 3", "signals.fast_ma = '50'", "signals.fast_ma = 1", "signals.horizons = [5]"],
 )
 def test_unknown_mistyped_and_impossible_settings_are_refused(tmp_path, text):
     with pytest.raises(ValueError):

@@ -33,7 +33,7 @@ def _walk(seed: int, length: int = 110) -> list[float]:
 
 def _market(spark, rows: list[dict]) -> Market:
     benchmark_map = frame(spark, "sector_etf_map", [{"ticker": "A", "benchmark": "B"}])
-    return Market(bars_of(spark, rows), benchmark_map, SHORT)
+    return Market(frame(spark, "raw_prices", rows), benchmark_map, SHORT)
 
 
 def _by_hand(prices: list[float], volumes: list[int]) -> dict:
@@ -124,7 +124,8 @@ def test_the_long_and_the_wide_form_hold_the_same_signals(spark):
     assert_same_rows(pivot_signals(unpivot_signals(signals, names), names), numeric_signals(signals, names))
 
 
-def test_all_own_signals_share_one_shuffle_by_ticker(spark):
+@pytest.mark.usefixtures("as_if_huge")
+def test_after_staging_all_own_signals_share_one_shuffle_by_ticker(spark):
     names = [name for name in signal_names() if not name.startswith(("momentum", "relative"))]
     plan = ticker_signals(bars_of(spark, series("A", [1, 2])), names)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
@@ -146,5 +147,6 @@ def test_first_known_signals_ignore_restatements_and_take_in_late_bars_once_know
 
 def test_wilder_smoothing_starts_with_a_mean_and_then_recurses(spark):
     smoothed = smoothed_rsi(bars_of(spark, series("A", [10, 12, 11, 15]) + series("SHORT", [1])), period=2)
-    assert tuples(smoothed.where("ticker = 'A'"), "avg_gain", "avg_loss") == [(None, None)] * 2 + [(1, 0.5), (2.5, 0.25)]
+    averages = tuples(smoothed.where("ticker = 'A'"), "avg_gain", "avg_loss")
+    assert averages == [(None, None), (None, None), (1, 0.5), (2.5, 0.25)]
     assert tuples(smoothed.where("ticker = 'SHORT'"), "wilder_rsi") == [(None,)]

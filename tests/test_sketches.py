@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from barloom.functions.expressions import project
 from barloom.operators.market import approximate_ranks
 from barloom.operators.summaries import monthly_quantiles
 from barloom.plans import raw_layer, signals
@@ -12,7 +13,7 @@ from tests.comparison import run_sql
 def _wide_market(spark):
     """20,000 tickers on two dates: a third tie at 0, some have no value, and the rest have heavy tails."""
     value = "CASE WHEN id % 3 = 0 THEN 0D WHEN id % 50 = 1 THEN NULL ELSE tan(xxhash64(id) / 6e18) END"
-    return spark.range(40_000).selectExpr("DATE '2024-01-31' + int(id % 2) AS date", "string(id) AS ticker", f"{value} AS x")
+    return project(spark.range(40_000), date="DATE '2024-01-31' + int(id % 2)", ticker="string(id)", x=value)
 
 
 def _assert_ranks_are_close(ranked, column: str) -> None:
@@ -51,8 +52,10 @@ def test_quantiles_on_a_wide_market(spark):
 
 
 def test_quantiles_of_all_signals_on_the_sample(spark, sample_dir):
-    grouped = f"SELECT signal_name, date_trunc('month', date)::DATE, list(value) FROM ({plain_sql('fct_daily_signals')})"
-    exact = {(name, month): values for name, month, values in map(dict.values, run_sql(f"{grouped} GROUP BY ALL", sample_dir).to_pylist())}
+    fact = plain_sql("fct_daily_signals")
+    grouped = f"SELECT signal_name, date_trunc('month', date)::DATE AS month, list(value) AS held FROM ({fact})"
+    groups = run_sql(f"{grouped} GROUP BY ALL", sample_dir).to_pylist()
+    exact = {(row["signal_name"], row["month"]): row["held"] for row in groups}
     summaries = signals.approx_signal_quantiles(spark, sample_dir).collect()
     assert sorted(summary[:2] for summary in summaries) == sorted(exact)
     for summary in summaries:

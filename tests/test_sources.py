@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -6,13 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from barloom.jobs.checks import ChecksFailed
+from barloom.jobs.concurrency import side_by_side
+from barloom.jobs.housekeeping import consolidate
 from barloom.jobs.seeds import export_seeds, load_seeds
-from barloom.schemas import BENCHMARK_MAP, RAW_PRICES
+from barloom.schemas import BENCHMARK_MAP, RAW_PRICES, SchemaError
 from barloom.sources.documents import write_dated_markdown
-from barloom.sources.scratch import scratch_folder
+from barloom.sources.inputs import Inputs
+from barloom.sources.literals import small_frame
+from barloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from barloom.sources.seeds import read_seed
-from barloom.sources.tables import Inputs, SchemaError, small_frame
-from barloom.sources.warehouse import Warehouse
+from barloom.sources.warehouse import Warehouse, WriteConflict
 from tests.builders import day, described, frame, price, tuples, write_inputs
 
 
@@ -39,12 +43,25 @@ def test_replacing_parts_leaves_other_parts_and_earlier_readers_alone(spark, tmp
     assert untouched.removesuffix("/part=0") in warehouse.superseded_folders()
 
 
-def test_writers_of_different_tables_do_not_undo_each_other(spark, warehouse):
+def test_writers_of_different_parts_both_succeed_and_of_the_same_part_do_not(spark, warehouse):
     other = Warehouse(spark, warehouse.folder.uri)
-    mine, theirs = warehouse.draft_table("mine", spark.range(1)), other.draft_table("theirs", spark.range(1))
-    other.publish(theirs)
+    mine, rival = (warehouse.draft_part("numbers", part, spark.range(1)) for part in ("mine", "theirs"))
+    other.publish(other.draft_part("numbers", "theirs", spark.range(7, 8)))
     warehouse.publish(mine)
-    assert other.tables() == ["mine", "theirs"]
+    with pytest.raises(WriteConflict):
+        warehouse.publish(rival)
+    assert tuples(other.read("numbers")) == [(0,), (7,)]
+
+
+def test_consolidating_keeps_the_rows_and_the_link_and_a_warehouse_serves_as_inputs(spark, warehouse, tmp_path):
+    Inputs(spark, write_inputs(tmp_path / "in", raw_prices=[price("A", 0)])).link_into(warehouse)
+    for number in (1, 2, 3):
+        loaded = frame(spark, "raw_prices", [price("A", number)])
+        warehouse.publish(warehouse.draft_part("raw_prices", f"load-{number}", loaded))
+    assert (consolidate(warehouse, "raw_prices"), consolidate(warehouse, "raw_prices")) == (3, 0)
+    assert len(warehouse.parts("raw_prices")) == 2
+    stored = Inputs(spark, warehouse.folder.uri).read_strictly(RAW_PRICES)
+    assert tuples(stored, "date") == [(day(number),) for number in range(4)]
 
 
 def test_a_part_with_other_columns_is_refused(spark, warehouse):
@@ -59,6 +76,14 @@ def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert configured.removeprefix("file:") in folder
 
 
+def test_short_lived_scratch_removes_only_what_its_block_made(spark):
+    lasting = materialize(spark.range(1), "lasting")
+    with short_lived_scratch(spark):
+        (passing,) = side_by_side(spark, lambda: materialize(spark.range(1), "passing").inputFiles())
+    assert lasting.count() == 1
+    assert passing and not any(Path(file.removeprefix("file:")).exists() for file in passing)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

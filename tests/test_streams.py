@@ -53,7 +53,8 @@ def test_a_withdrawn_bar_stays_away_when_older_versions_arrive_later(warehouse,
     deliver(prices.follow_latest_prices, "raw_prices", [price("A", 0, None, _loaded_at=evening(9))])
     stragglers = [price("A", 0, 7.0, _loaded_at=evening(5)), price("A", 40, 8.0, _loaded_at=evening(41))]
     deliver(prices.follow_latest_prices, "raw_prices", stragglers)
-    assert tuples(warehouse.read(prices.LATEST_PRICES), "date", "ticker", "close") == [(day(40), "A", 8), (day(40), "B", 10)]
+    latest = tuples(warehouse.read(prices.LATEST_PRICES), "date", "ticker", "close")
+    assert latest == [(day(40), "A", 8), (day(40), "B", 10)]
 
 
 def test_a_ticker_that_loses_all_its_bars_leaves_the_board(warehouse, deliver):
@@ -73,7 +74,8 @@ def test_alerts_are_raised_revised_and_withdrawn_by_corrections_to_earlier_bars(
     names = frame(spark, "raw_tickers", [described("A")])
     deliver(prices.follow_volume_alerts, "raw_prices", [*series("A", [1] * 20), price("A", 20, volume=3000)], names)
     for later, volume in [(21, 3000), (22, 50_000)]:
-        deliver(prices.follow_volume_alerts, "raw_prices", [price("A", 0, volume=volume, _loaded_at=evening(later))], names)
+        correction = price("A", 0, volume=volume, _loaded_at=evening(later))
+        deliver(prices.follow_volume_alerts, "raw_prices", [correction], names)
     log = tuples(warehouse.read(prices.VOLUME_ALERT_LOG), "batch_id", "event", "avg_volume_prior", "name")
     assert log == [(0, "raised", 1000, "A Inc"), (1, "revised", 1100, "A Inc"), (2, "withdrawn", 1100, "A Inc")]
     assert warehouse.read(prices.VOLUME_ALERTS).isEmpty()
