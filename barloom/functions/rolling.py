@@ -22,7 +22,7 @@ def earlier(column: str, bars: int = 1) -> str:
 class Trailing:
     """The last ``size`` values of a column, the current one included. Null unless all of them exist.
 
-    Derive ``sum_blocks`` (or ``stddev_blocks``) first, then use ``sum`` (or ``stddev``) in a later step.
+    On rows with a ``bar_no``, derive ``sum_blocks`` (or ``stddev_blocks``), then ``sum`` (or ``stddev``) from those.
     """
 
     column: str
@@ -30,12 +30,13 @@ class Trailing:
 
     @property
     def sum_blocks(self) -> dict[str, str]:
-        complete = f"{self._over_block('count')} = {self._block}"
-        return {self._name("sum"): f"if({complete}, {self._over_block('sum')}, NULL)"}
+        # A sum skips nulls but not NaN, which finds incomplete blocks without counting their values.
+        total = f"sum(coalesce({self.column}, double('NaN'))) {self._over_block}"
+        return {self._name("sum"): f"if(bar_no >= {self._block}, nanvl({total}, NULL), NULL)"}
 
     @property
     def stddev_blocks(self) -> dict[str, str]:
-        return self.sum_blocks | {self._name("variance"): self._over_block("var_pop")}
+        return self.sum_blocks | {self._name("variance"): f"var_pop({self.column}) {self._over_block}"}
 
     @property
     def sum(self) -> str:
@@ -58,11 +59,12 @@ class Trailing:
     def _block(self) -> int:
         return next(n for n in range(1, self.size + 1) if n * n >= self.size and self.size % n == 0)
 
+    @property
+    def _over_block(self) -> str:
+        return f"OVER ({SERIES} ROWS {self._block - 1} PRECEDING)"
+
     def _name(self, statistic: str) -> str:
         return f"_{self.column}_{statistic}_{self._block}"
 
-    def _over_block(self, function: str) -> str:
-        return f"{function}({self.column}) OVER ({SERIES} ROWS {self._block - 1} PRECEDING)"
-
     def _blocks(self, statistic: str) -> list[str]:
         return [earlier(self._name(statistic), bars) for bars in range(0, self.size, self._block)]

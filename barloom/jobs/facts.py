@@ -1,12 +1,12 @@
 """The daily facts: stored by month, and kept up to date by merging their last few days."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.expressions import derive, literal, project, struct_of
+from barloom.functions.expressions import derive, literal, one_of, project, struct_of
 from barloom.operators.bars import price_drift
 from barloom.operators.market import Market, signal_names
 from barloom.operators.marts import return_fact_columns, unpivot_signals
@@ -28,6 +28,12 @@ def months_of(rows: DataFrame) -> list[str]:
     return [str(row[0]) for row in rows.selectExpr(BY_MONTH).distinct().collect()]
 
 
+def from_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
+    """The rows of these month parts. The plain date bound lets a scan skip older files."""
+    year, month = divmod(min(map(int, months), default=101), 100)
+    return rows.where(f"date >= {literal(date(year, month, 1))} AND {one_of(BY_MONTH, map(int, months))}")
+
+
 def gathered_by_month(rows: DataFrame) -> DataFrame:
     """Bring each month's rows together for well-sized files. A large month is shared among many tasks."""
     return derive(rows, _month=BY_MONTH).hint("rebalance", "_month").drop("_month")
@@ -102,7 +108,7 @@ def update_fact(
     A merge never sees restatements or late history from before its days; a full refresh does.
     """
     since = None if full_refresh else fact.merge_start(warehouse, settings)
-    source = market.signals(fact.columns(market.settings), since) if fact.columns else market.bars
+    source = market.signals(fact.columns(market.settings), since) if fact.columns else market.bars()
     warehouse.publish(fact.draft(warehouse, source, since, market.settings))
     return warehouse.read(fact.name)
 

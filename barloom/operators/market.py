@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from barloom.functions.expressions import derive, literal, project
 from barloom.operators.ranking import with_cuts_below, with_standing
-from barloom.operators.signals import bars_needed_for_last, bars_needed_since, ticker_signals
+from barloom.operators.signals import bars_needed_for_last, bars_needed_since, last_value_needed, ticker_signals
 from barloom.operators.sizing import broadcast_if_small, measured, slices_per_date, spread_if_small
 from barloom.operators.staging import stage_prices
-from barloom.schemas import BAR_KEY
+from barloom.schemas import BAR_KEY, BAR_VALUES
 from barloom.settings import DEFAULT_BENCHMARK, SignalSettings
 from barloom.sources.scratch import materialize
 
@@ -53,7 +53,8 @@ def with_benchmark(frame: DataFrame, benchmark_map: DataFrame, default: str = DE
 class Market:
     """Prices with all that is needed to compute any signal from them.
 
-    The prices are raw versions, unless ``staged`` says that they are clean bars already.
+    The prices are raw versions, unless ``staged`` says that they are clean bars already. Only the benchmark and
+    the relative returns need the map.
     """
 
     prices: DataFrame
@@ -61,9 +62,9 @@ class Market:
     settings: SignalSettings = SignalSettings()
     staged: bool = False
 
-    @cached_property
-    def bars(self) -> DataFrame:
-        return spread_if_small(self.prices) if self.staged else stage_prices(self.prices)
+    def bars(self, up_to: str = BAR_VALUES[-1]) -> DataFrame:
+        """The clean bars, with at least their values ``up_to`` the given one."""
+        return spread_if_small(self.prices) if self.staged else stage_prices(self.prices, up_to)
 
     @cached_property
     def slices(self) -> int:
@@ -76,7 +77,8 @@ class Market:
         Besides all that ``ticker_signals`` offers, these are momentum_rank_<n>d, benchmark and the two
         relative returns. With ``since`` only rows from that date on are computed, with unchanged values.
         """
-        own = self._own(bars_needed_since(self.bars, since, self.settings) if since else self.bars, names)
+        bars = self.bars(up_to=last_value_needed(names))
+        own = self._own(bars_needed_since(bars, since, self.settings) if since else bars, names)
         return self._compared(own.where(f"date >= {literal(since)}") if since else own, names)
 
     def latest_signals(self, names: Sequence[str]) -> DataFrame:
@@ -85,7 +87,7 @@ class Market:
         Only a series too short for an RSI can end in a bar without signals, so only there do other bars count.
         """
         own_signals = [name for name in signal_names(self.settings) if name == _own_input(name)]
-        tail = bars_needed_for_last(self.bars, self.settings)
+        tail = bars_needed_for_last(self.bars(), self.settings)
         own = self._own(tail, [*own_signals, *names, "bars_left", "bar_count"])
         final = materialize(own.where(f"bars_left = 0 OR bar_count <= {self.settings.rsi_period}"), "final-signals")
         latest = final.where(has_signal(own_signals)).selectExpr("max(date)").first()[0]

@@ -38,7 +38,7 @@ def benchmark_peers(
     return best.join(benchmark_map, "ticker").selectExpr("ticker", "peer", "benchmark", "position", "correlation")
 
 
-def approximate_peers(series: DataFrame, count: int = 5, cell_size: int = 512, probes: int = 32) -> DataFrame:
+def approximate_peers(series: DataFrame, count: int = 5, cell_size: int = 512, probes: int = 16) -> DataFrame:
     """Each ticker's nearly best peers in the whole universe, with their true correlations.
 
     K-means sorts the series into cells, and each ticker searches only the ``probes`` nearest ones. A universe

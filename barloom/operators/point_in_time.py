@@ -5,10 +5,8 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import aggregate, derive, project
 from barloom.functions.rolling import SERIES
 from barloom.operators.sizing import spread_if_small
-from barloom.operators.staging import HAS_PRICES, PRICE_VERSION_ORDER, newest, without_nan
+from barloom.operators.staging import HAS_PRICES, LOAD_ORDER, newest, values_up_to, without_nan
 
-# Tie-breakers after adj_close cannot change the price that wins.
-_PRICE_ORDER = PRICE_VERSION_ORDER[: PRICE_VERSION_ORDER.index("adj_close") + 1]
 _IN_TURN = f"{SERIES}, known_from"
 
 
@@ -43,7 +41,7 @@ def _beliefs(raw_prices: DataFrame, deadline_hours: int) -> DataFrame:
     shifted = f"_loaded_at - INTERVAL '{deadline_hours}' HOUR - INTERVAL '0.000001' SECOND"
     known_from = f"greatest(date, date_add(CAST({shifted} AS DATE), 1))"
     dated = derive(without_nan(spread_if_small(raw_prices)), known_from=known_from)
-    daily = newest(dated, ["ticker", "date", "known_from"], _PRICE_ORDER)
+    daily = newest(dated, ["ticker", "date", "known_from"], [*LOAD_ORDER, *values_up_to("adj_close")])
     priced = project(daily, "ticker", "date", "known_from", price=f"if({HAS_PRICES}, adj_close, NULL)")
     withdrawn = f"bool_or(price IS NULL) OVER ({SERIES} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
     beliefs = derive(

@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import derive, literal, project
 from barloom.functions.rolling import SERIES, SERIES_SO_FAR, WHOLE_SERIES, Trailing, earlier
 from barloom.operators.trailing_percentile import with_trailing_percentile
-from barloom.schemas import BAR_KEY
+from barloom.schemas import BAR_KEY, BAR_VALUES
 from barloom.settings import SignalSettings
 
 Steps = list[dict[str, str]]
 
 _BARS_PER_YEAR = 252
-_BAR_NO = {"bar_no": f"row_number() OVER ({SERIES})"}
-_BAR_COUNT = {"bar_count": f"count(*) OVER ({WHOLE_SERIES})"}
-_CHANGE = {"_change": f"adj_close - {earlier('adj_close')}"}
+_BAR_NO = f"row_number() OVER ({SERIES})"
+_BAR_COUNT = f"count(*) OVER ({WHOLE_SERIES})"
 
 
 def strength_index(gain: str, loss: str) -> str:
@@ -31,12 +30,8 @@ def strength_index(gain: str, loss: str) -> str:
     return f"if({loss} = 0, 100D, 100 - 100 / (1 + {gain} / {loss}))"
 
 
-def _position(_: SignalSettings) -> Steps:
-    return [_BAR_NO]
-
-
 def _length(_: SignalSettings) -> Steps:
-    return [_BAR_COUNT]
+    return [{"bar_count": _BAR_COUNT}]
 
 
 def _returns(settings: SignalSettings) -> Steps:
@@ -48,7 +43,7 @@ def _trend(settings: SignalSettings) -> Steps:
     fast, slow = Trailing("adj_close", settings.fast_ma), Trailing("adj_close", settings.slow_ma)
     last_move = f"max(if(_change = 0, NULL, bar_no)) OVER ({SERIES_SO_FAR})"
     return [
-        _BAR_NO | _CHANGE,
+        {"_change": f"adj_close - {earlier('adj_close')}"},
         fast.sum_blocks | slow.sum_blocks | {"_flat_bars": f"bar_no - {last_move} + 1"},
         # The mean of a flat window is the price itself; a summed mean could be off enough to fake a cross.
         {
@@ -104,7 +99,14 @@ def _volume(settings: SignalSettings) -> Steps:
     ]
 
 
-_FAMILIES = (_position, _length, _returns, _trend, _rsi, _zscore, _volatility, _volume)
+_FAMILIES = (_length, _returns, _trend, _rsi, _zscore, _volatility, _volume)
+
+
+def last_value_needed(names: Iterable[str]) -> str:
+    """The last of a bar's values that any of the named columns is made from."""
+    from_volume = set().union(*_volume(SignalSettings()))
+    sources = {"adj_close", *("volume" if name in from_volume else name for name in names)}
+    return [value for value in BAR_VALUES if value in sources][-1]
 
 
 def ticker_signals(bars: DataFrame, names: Iterable[str], settings: SignalSettings = SignalSettings()) -> DataFrame:
@@ -122,7 +124,7 @@ def ticker_signals(bars: DataFrame, names: Iterable[str], settings: SignalSettin
         return with_trailing_percentile(series, "realized_vol", size, "vol_percentile").selectExpr(*BAR_KEY, *names)
 
     missing = set(names) - set(bars.columns)
-    chosen = []
+    chosen = [[{"bar_no": _BAR_NO}]]
     for steps in (family(settings) for family in _FAMILIES):
         supplied = missing & set().union(*steps)
         if supplied:
@@ -137,7 +139,7 @@ def bars_needed_since(bars: DataFrame, since: date, settings: SignalSettings = S
     """Drop the bars that no signal from ``since`` on can reach, and tickers that ended before."""
     marked = derive(
         bars,
-        _number=_BAR_NO["bar_no"],
+        _number=_BAR_NO,
         _earlier=f"count(if(date < {literal(since)}, 1, NULL)) OVER ({WHOLE_SERIES})",
         _last_date=f"max(date) OVER ({WHOLE_SERIES})",
     )
@@ -147,7 +149,7 @@ def bars_needed_since(bars: DataFrame, since: date, settings: SignalSettings = S
 
 def bars_needed_for_last(bars: DataFrame, settings: SignalSettings = SignalSettings()) -> DataFrame:
     """Keep only the bars that the signals of a ticker's last bar reach, with its ``bar_count`` and ``bars_left``."""
-    counted = derive(bars, **_BAR_COUNT, bars_left=f"{_BAR_COUNT['bar_count']} - {_BAR_NO['bar_no']}")
+    counted = derive(bars, bar_count=_BAR_COUNT, bars_left=f"{_BAR_COUNT} - {_BAR_NO}")
     return counted.where(f"bars_left <= {settings.warmup_bars}")
 
 

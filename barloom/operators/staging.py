@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import aggregate, literal, struct_of
 from barloom.operators.sizing import spread_if_small
-from barloom.schemas import BAR_VALUES, PRICE_COLUMNS, PROVENANCE, TICKER_ATTRIBUTES
+from barloom.schemas import BAR_KEY, BAR_VALUES, PROVENANCE, TICKER_ATTRIBUTES
 
-# Versions from oldest to newest. The columns after the load time only make ties independent of row order.
-PRICE_VERSION_ORDER = ("_loaded_at", "_source", *BAR_VALUES)
-TICKER_VERSION_ORDER = ("_loaded_at", "_source", *TICKER_ATTRIBUTES, "benchmark")
+# Versions from oldest to newest. The source, and after it the content, only make ties independent of row order.
+LOAD_ORDER = ("_loaded_at", "_source")
+TICKER_VERSION_ORDER = (*LOAD_ORDER, *TICKER_ATTRIBUTES, "benchmark")
 
 HAS_PRICES = "close IS NOT NULL AND adj_close IS NOT NULL"
 _CLEANED = {"dividend": "coalesce(dividend, 0D)", "split_ratio": "if(split_ratio <> 0, split_ratio, 1D)"}
@@ -37,20 +37,26 @@ def known_at(versions: DataFrame, moment: datetime | None) -> DataFrame:
     return versions.where(f"_loaded_at <= {literal(moment)}") if moment else versions
 
 
-def newest_prices(raw_prices: DataFrame) -> DataFrame:
+def values_up_to(last: str) -> tuple[str, ...]:
+    """A bar's values up to the given one. Later ones only break ties among versions that agree in these."""
+    return BAR_VALUES[: BAR_VALUES.index(last) + 1]
+
+
+def newest_prices(raw_prices: DataFrame, up_to: str = BAR_VALUES[-1]) -> DataFrame:
     """The newest version of each bar across sources, uncleaned."""
-    versions = without_nan(spread_if_small(raw_prices))
-    return newest(versions, ["ticker", "date"], PRICE_VERSION_ORDER).selectExpr(*PRICE_COLUMNS)
+    values = values_up_to(up_to)
+    chosen = newest(without_nan(spread_if_small(raw_prices)), ["ticker", "date"], [*LOAD_ORDER, *values])
+    return chosen.selectExpr(*BAR_KEY, *values, *PROVENANCE)
 
 
-def stage_prices(raw_prices: DataFrame) -> DataFrame:
-    """One clean bar per date and ticker.
+def stage_prices(raw_prices: DataFrame, up_to: str = BAR_VALUES[-1]) -> DataFrame:
+    """One clean bar per date and ticker. Values after ``up_to`` are neither read nor shuffled.
 
     Cleaning follows the choice of version: a newest version without prices withdraws the bar instead of
     letting an older one return.
     """
-    priced = newest_prices(raw_prices).where(HAS_PRICES)
-    return priced.selectExpr(*(f"{_CLEANED.get(column, column)} AS {column}" for column in PRICE_COLUMNS))
+    priced = newest_prices(raw_prices, up_to).where(HAS_PRICES)
+    return priced.selectExpr(*(f"{_CLEANED.get(column, column)} AS {column}" for column in priced.columns))
 
 
 def newest_tickers(raw_tickers: DataFrame) -> DataFrame:

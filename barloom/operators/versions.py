@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import aggregate, derive, literal, one_of, project, struct_of
 from barloom.operators.chains import Chain
 from barloom.operators.sizing import prefiltered
-from barloom.operators.staging import without_nan
+from barloom.operators.staging import values_up_to, without_nan
 from barloom.schemas import BAR_VALUES, PRICE_COLUMNS
 
 _BAR_CHAIN = Chain(["ticker", "date", "_source"], "_loaded_at", ties=["content"])
@@ -41,8 +41,7 @@ def restatements(raw_prices: DataFrame) -> DataFrame:
 
 def compare_feeds(raw_prices: DataFrame, main: str, alternative: str, tolerance: float = 0.005) -> DataFrame:
     """Coverage and closing-price gaps of two feeds per ticker, over the dates that the alternative spans."""
-    # Tie-breakers after the close cannot change which close wins, so they are not read.
-    version = struct_of(["_loaded_at", "open", "high", "low", "close"])
+    version = struct_of(["_loaded_at", *values_up_to("close")])
     covered = raw_prices.where(f"_source = {literal(alternative)}").selectExpr("ticker AS covered").distinct()
     closes = aggregate(
         without_nan(prefiltered(raw_prices.where(one_of("_source", [main, alternative])), covered, "ticker = covered")),

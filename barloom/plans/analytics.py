@@ -37,29 +37,29 @@ def trend_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars and volume spikes rolled up to one row per ticker and month."""
-    return monthly_bars(read_bars(spark, data_dir))
+    return monthly_bars(read_bars(spark, data_dir, up_to="volume"))
 
 
 def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of trading days that each tracked ticker lacks, to request them again."""
     tracked = tracked_tickers(read(spark, data_dir, UNIVERSE_GROUPS))
-    return runs.missing_runs(read_bars(spark, data_dir), tracked, DEFAULT_BENCHMARK)
+    return runs.missing_runs(read_bars(spark, data_dir, up_to="adj_close"), tracked, DEFAULT_BENCHMARK)
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's five closest peers by recent daily returns among those that share its benchmark."""
-    series = recent_return_series(read_bars(spark, data_dir))
+    series = recent_return_series(read_bars(spark, data_dir, up_to="adj_close"))
     return peers.benchmark_peers(series, read(spark, data_dir, BENCHMARK_MAP))
 
 
 def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the five most correlated tickers of each ticker in the whole universe."""
-    return peers.approximate_peers(recent_return_series(read_bars(spark, data_dir)))
+    return peers.approximate_peers(recent_return_series(read_bars(spark, data_dir, up_to="adj_close")))
 
 
 def comovement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers that move together, directly or through others, so that one move is not read as many flags."""
-    series = recent_return_series(read_bars(spark, data_dir))
+    series = recent_return_series(read_bars(spark, data_dir, up_to="adj_close"))
     return peers.comovement_groups(series, read(spark, data_dir, BENCHMARK_MAP))
 
 
@@ -70,17 +70,17 @@ def benchmark_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three common moves that explain most of recent returns, and each ticker's exposure to them."""
-    return factors.factor_exposures(recent_return_series(read_bars(spark, data_dir)))
+    return factors.factor_exposures(recent_return_series(read_bars(spark, data_dir, up_to="adj_close")))
 
 
 def ticker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of instruments with similar momentum, volatility and liquidity."""
-    return clustering.with_cluster(clustering.ticker_profiles(read_bars(spark, data_dir)))
+    return clustering.with_cluster(clustering.ticker_profiles(read_bars(spark, data_dir, up_to="volume")))
 
 
 def sector_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's sector as its price moves suggest it. The accuracy on held-out labels goes to the log."""
-    inferred = sector_model.infer_sectors(read_bars(spark, data_dir), read_tickers(spark, data_dir))
+    inferred = sector_model.infer_sectors(read_bars(spark, data_dir, up_to="adj_close"), read_tickers(spark, data_dir))
     inferred = materialize(inferred, "inferred-sectors")
     labelled, accuracy = sector_model.held_out_accuracy(inferred).first()
     log.info("sector inference: accuracy %s on %d held-out labels", accuracy, labelled)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.market import Market
 from barloom.operators.staging import known_at, stage_prices, stage_tickers
-from barloom.schemas import BENCHMARK_MAP, RAW_PRICES, RAW_TICKERS, TableSpec
+from barloom.schemas import BAR_VALUES, BENCHMARK_MAP, RAW_PRICES, RAW_TICKERS, TableSpec
 from barloom.settings import RunSettings, Settings
 from barloom.sources.inputs import Inputs
 from barloom.sources.scratch import scratch_folder
@@ -28,8 +28,8 @@ def read(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     return Inputs(spark, data_dir).read(table)
 
 
-def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_prices(read(spark, data_dir, RAW_PRICES))
+def read_bars(spark: SparkSession, data_dir: str, up_to: str = BAR_VALUES[-1]) -> DataFrame:
+    return stage_prices(read(spark, data_dir, RAW_PRICES), up_to)
 
 
 def read_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

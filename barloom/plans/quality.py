@@ -96,7 +96,7 @@ def dq_negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes of more than five calendar days between a ticker's consecutive bars."""
-    return quality.calendar_gaps(read_bars(spark, data_dir), QualitySettings().max_gap_days)
+    return quality.calendar_gaps(read_bars(spark, data_dir, up_to="adj_close"), QualitySettings().max_gap_days)
 
 
 def adjustment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +106,4 @@ def adjustment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each bar departs from what is normal for its ticker, and in which respect."""
-    return anomalies.score_bars(read_bars(spark, data_dir))
+    return anomalies.score_bars(read_bars(spark, data_dir, up_to="volume"))

@@ -81,12 +81,12 @@ def point_in_time_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wilder_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relative strength index with Wilder's smoothing over each ticker's whole history."""
-    return smoothing.smoothed_rsi(read_bars(spark, data_dir))
+    return smoothing.smoothed_rsi(read_bars(spark, data_dir, up_to="adj_close"))
 
 
 def adx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend strength: the 14-bar average directional index and its two directional indicators."""
-    return smoothing.directional_index(read_bars(spark, data_dir))
+    return smoothing.directional_index(read_bars(spark, data_dir, up_to="adj_close"))
 
 
 def approx_momentum_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ restated and withdrawn bars give exactly the batch results.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.functions.expressions import aggregate, one_of, project, struct_of
-from barloom.jobs.facts import BY_MONTH, gathered_by_month, months_of
+from barloom.functions.expressions import aggregate, project, struct_of
+from barloom.jobs.facts import BY_MONTH, from_months, gathered_by_month, months_of
 from barloom.operators.deliveries import daily_faults
 from barloom.operators.marts import BREADTH_SIGNALS, BREADTH_TALLIES, breadth_shares, breadth_tallies
 from barloom.operators.signals import latest_ticker_signals, ticker_signals
@@ -27,26 +27,23 @@ VOLUME_ALERT_LOG = "volume_alert_log"
 LOAD_MONITOR = "load_monitor"
 
 _BREADTH_TALLIES = "live_breadth_tallies"
-_BOARD_COLUMNS = (
-    *("adj_close", "bar_count", "return_21d", "return_252d", "ma_fast", "ma_slow"),
-    *("rsi", "zscore", "realized_vol", "vol_percentile", "volume_ratio"),
-)
+_BOARD_SIGNALS = ("ma_fast", "ma_slow", "rsi", "zscore", "realized_vol", "vol_percentile", "volume_ratio")
 _ALERT_FIGURES = ("volume", "avg_volume_prior", "volume_ratio")
 _ALERT_DETAILS = (*_ALERT_FIGURES, "name", "sector")
 
 
 def _series(versions: DataFrame) -> DataFrame:
     """Clean bars from remembered versions. These are few per bar, so one shuffle serves staging and windows."""
-    return stage_prices(versions.repartition("ticker"))
+    return stage_prices(versions.repartition("ticker"), up_to="volume")
 
 
 def follow_latest_prices(warehouse: Warehouse, versions: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep the table of current clean bars. Only the months that a batch touches are rewritten."""
 
     def handle(batch: DataFrame, batch_id: int) -> list[Draft]:
-        arrival = remember(warehouse, LATEST_PRICES, batch, batch_id, newest_prices)
+        arrival = remember(warehouse, LATEST_PRICES, batch, batch_id, newest_prices, gathered_by_month)
         months = months_of(arrival.rows)
-        bars = stage_prices(arrival.after.where(one_of(BY_MONTH, map(int, months))))
+        bars = stage_prices(from_months(arrival.after, months))
         if warehouse.has(LATEST_PRICES):
             bars = bars.unionByName(warehouse.read(LATEST_PRICES, months).join(arrival.tickers, "ticker", "left_anti"))
         return [arrival.memory, warehouse.draft_parts(LATEST_PRICES, months, gathered_by_month(bars), BY_MONTH)]
@@ -58,10 +55,11 @@ def follow_signal_board(
     warehouse: Warehouse, versions: DataFrame, settings: Settings = Settings(), *, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per ticker with the signals of its latest bar."""
+    columns = ["adj_close", "bar_count", "return_21d", f"return_{max(settings.signals.horizons)}d", *_BOARD_SIGNALS]
 
     def handle(batch: DataFrame, batch_id: int) -> list[Draft]:
         arrival = remember(warehouse, SIGNAL_BOARD, batch, batch_id, newest_prices)
-        board = latest_ticker_signals(_series(arrival.after), _BOARD_COLUMNS, settings.signals)
+        board = latest_ticker_signals(_series(arrival.after), columns, settings.signals)
         return [arrival.memory, arrival.draft_for_tickers(SIGNAL_BOARD, board)]
 
     return start_stream(warehouse, SIGNAL_BOARD, versions, handle, every=every)

@@ -38,9 +38,17 @@ class Arrival:
 
 
 def remember(
-    warehouse: Warehouse, stream: str, batch: DataFrame, batch_id: int, newest: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    stream: str,
+    batch: DataFrame,
+    batch_id: int,
+    newest: Callable[[DataFrame], DataFrame],
+    arranged: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Arrival:
-    """Add a batch to a stream's memory. ``newest`` drops the versions that can never matter again."""
+    """Add a batch to a stream's memory.
+
+    ``newest`` drops the versions that can never matter again, and ``arranged`` lays out the merged parts' files.
+    """
     table, part = f"{stream}_versions", f"batch-{batch_id}"
     appended = warehouse.draft_part(table, part, newest(batch))
     rows = warehouse.preview(appended, [part])
@@ -49,6 +57,7 @@ def remember(
     def of_tickers(parts: set[str]) -> DataFrame:
         return warehouse.preview(appended, parts).join(tickers, "ticker", "left_semi")
 
-    parts = set(appended.parts)
-    memory = warehouse.draft_table(table, newest(warehouse.preview(appended))) if len(parts) > MAX_PARTS else appended
+    parts, memory = set(appended.parts), appended
+    if len(parts) > MAX_PARTS:
+        memory = warehouse.draft_table(table, arranged(newest(warehouse.preview(appended))))
     return Arrival(warehouse, memory, rows, tickers, of_tickers(parts - {part}), of_tickers(parts))

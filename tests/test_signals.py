@@ -114,7 +114,7 @@ def test_computing_only_the_last_days_gives_the_very_same_values(spark):
     assert tuples(market.signals(names, since=day(100))) == [row for row in whole if row[0] >= day(100)]
     assert tuples(market.latest_signals(names)) == [row for row in whole if row[0] == day(112)]
     last_percentiles = {row[1]: row[2 + names.index("vol_percentile")] for row in whole}
-    board = latest_ticker_signals(market.bars, ["vol_percentile"], SHORT)
+    board = latest_ticker_signals(market.bars(), ["vol_percentile"], SHORT)
     assert dict(tuples(board, "ticker", "vol_percentile")) == last_percentiles
 
 
