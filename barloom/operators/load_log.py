@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import aggregate, derive, project, union_all
-from barloom.functions.payloads import parse_object
+from barloom.functions.payloads import parse_object, well_formed
 from barloom.functions.times import seconds_between, time_slot
 
-_LISTED = f"array_distinct(array_compact({parse_object('metadata', 'tickers array<string>')}.tickers))"
+_METADATA = parse_object(well_formed("metadata"), "tickers array<string>")
+_LISTED = f"array_distinct(array_compact({_METADATA}.tickers))"
 _STATUS_COUNTS = {"succeeded": "success", "partial": "partial", "errored": "error", "running": "running"}
 _LOGGED_COUNTS = ("rows_appended", "rows_unchanged", "tickers_failed")
 

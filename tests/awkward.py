@@ -174,7 +174,7 @@ def _news() -> list[dict]:
         {"content": "text", "title": "flat after all", "providerPublishTime": -1},
         {"content": [{"title": "in a list"}], "title": "true", "providerPublishTime": True},
         {"content": {"title": "nested", "provider": "no object", "pubDate": 5}, "publisher": "ignored"},
-        {"content": {"title": "sixth", "provider": {"displayName": "Desk"}, "pubDate": ""}},
+        {"content": {"title": "sixth €", "provider": {"displayName": "Börse \U0001f4c8"}, "pubDate": ""}},
         {"content": None, "title": "null content", "providerPublishTime": 1e300},
         {"title": ""},
         {"title": {"text": "an object"}},
@@ -183,7 +183,7 @@ def _news() -> list[dict]:
         "title",
     ]
     broken = [None, "", '{"title": "cut', '{"title": "cut later", "content": {', '{"title": "x"} y', "{'title': 'x'}"]
-    payloads = [*broken, *map(json.dumps, items)]
+    payloads = [*broken, *(json.dumps(item, ensure_ascii=escaped) for escaped in (True, False) for item in items)]
     return [
         {"ticker": ticker, "item_no": number, "payload": payload}
         for ticker in ("FLAT", "abc")

@@ -12,6 +12,14 @@ from barloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_rows
 from tests.builders import TABLES, write_inputs
 
+_JVM_OPTIONS = (
+    # The tests run many tiny jobs, for which the optimizing compiler costs more than it saves.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Shows up any text that passes through the default character set, which is often ASCII on cluster nodes.
+    "-Dfile.encoding=US-ASCII",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -22,8 +30,7 @@ def spark() -> Iterator[SparkSession]:
             # A zone with daylight saving shows up any expression that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            # The tests run many tiny jobs, for which the optimizing compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("OFF")
