@@ -165,8 +165,8 @@ def _query(run: _Run) -> bool:
 
 
 def _consolidate(run: _Run) -> bool:
-    """Merge the small parts that loads and streams have appended to the tables."""
-    for table in run.warehouse.tables():
+    """Merge the small parts that loads and streams have appended to some tables."""
+    for table in run.args.tables:
         print(f"{table}: {housekeeping.consolidate(run.warehouse, table)} parts merged")
     return True
 
@@ -197,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser
 
-    for handler in (_daily, _migrate, _check, _freshness, _archive, _repair, _consolidate, _superseded):
+    for handler in (_daily, _migrate, _check, _freshness, _archive, _repair, _superseded):
         command(handler)
     mode = command(_ingest).add_mutually_exclusive_group(required=True)
     mode.add_argument("--daily", action="store_true", help="continue after each ticker's last stored date")
@@ -208,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     one_digest.add_argument("--narrative", type=Path, help="Markdown file to use as the narrative")
     for handler in (_export_seeds, _load_seeds):
         command(handler).add_argument("folder")
+    command(_consolidate).add_argument("tables", nargs="+", metavar="table", help="such as raw_prices or load_log")
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("folder")

@@ -17,7 +17,7 @@ from barloom.schemas import LEGACY_PRICES, LEGACY_TICKERS, RAW_PRICES, RAW_TICKE
 from barloom.settings import Settings
 from barloom.sources.inputs import Inputs
 from barloom.sources.literals import small_frame
-from barloom.sources.scratch import materialize
+from barloom.sources.scratch import materialize, short_lived_scratch
 from barloom.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def run_migration(
     old_prices = legacy.as_raw_prices(inputs.read(LEGACY_PRICES))
     old_tickers = legacy.as_raw_tickers(inputs.read_or_empty(LEGACY_TICKERS), settings.load.source)
     audit = LoadAudit(warehouse, "migration", now)
-    with audit.running(scope):
+    with short_lived_scratch(warehouse.spark), audit.running(scope):
         prices, tickers = side_by_side(
             warehouse.spark,
             partial(_copy, warehouse, RAW_PRICES, old_prices, legacy.PRICE_IDENTITY, audit.load_id),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import aggregate, derive
 from barloom.functions.times import time_slot
 from barloom.operators import sizing
+from barloom.sources.scratch import materialize
 
 _SEGMENT_SECONDS = 3600
 
@@ -29,7 +30,10 @@ class Chain:
         if sizing.fits_one_task(versions):
             return self._in_one_piece(versions, value, name)
         counts = aggregate(versions, ["ticker"], versions="count(*)")
-        crowded = sizing.broadcast_if_small(counts.where(f"versions > {sizing.ROWS_PER_TASK}").select("ticker"))
+        crowded = materialize(counts.where(f"versions > {sizing.ROWS_PER_TASK}"), "crowded-tickers")
+        if crowded.isEmpty():
+            return self._in_one_piece(versions, value, name)
+        crowded = sizing.broadcast_if_small(crowded)
         calm = self._in_one_piece(versions.join(crowded, "ticker", "left_anti"), value, name)
         busy = self._in_segments(versions.join(crowded, "ticker", "left_semi").distinct(), value, name)
         return calm.unionByName(busy)

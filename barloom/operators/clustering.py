@@ -50,7 +50,9 @@ def with_cluster(profiles: DataFrame, features: Sequence[str] = PROFILE_FEATURES
 
 
 def _standardized(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
-    moments = profiles.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in features)).first()
+    moments = profiles.selectExpr(
+        *(f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in features)
+    ).first()
     scaled = {
         f"_{name}": f"({name} - {literal(mean)}) / {literal(spread)}" if spread else "0D"
         for name, (mean, spread) in zip(features, moments)

@@ -26,8 +26,8 @@ def benchmark_regressions(market: Market, min_observations: int = 63) -> DataFra
         observations="count(*)",
         mean_x="avg(x)",
         mean_y="avg(y)",
-        beta="try_divide(covar_pop(x, y), var_pop(x))",
-        reverse_beta="try_divide(covar_pop(x, y), var_pop(y))",
+        beta="if(min(x) < max(x), try_divide(covar_pop(x, y), var_pop(x)), NULL)",
+        reverse_beta="if(min(y) < max(y), try_divide(covar_pop(x, y), var_pop(y)), NULL)",
     )
     return project(
         moments.where(f"observations >= {min_observations}"),

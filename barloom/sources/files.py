@@ -30,7 +30,11 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
-        return sorted(match.getPath().toString().removeprefix(self / "") for match in self._glob(pattern))
+        return [self._name(match) for match in self._glob(pattern)]
+
+    def find_last(self, pattern: str) -> str | None:
+        matches = self._glob(pattern)
+        return self._name(matches[-1]) if matches else None
 
     def count(self, pattern: str) -> int:
         return len(self._glob(pattern))
@@ -52,7 +56,7 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):
             self._fs.delete(self._path(draft), False)
-            raise FileExistsError(self / name)
+            raise (FileExistsError if self.exists(name) else OSError)(f"cannot create {self / name}")
 
     def move(self, source: str, target: str) -> None:
         """Give a file a new name, taking the place of a file that has that name."""
@@ -87,5 +91,8 @@ class Folder:
         root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
         return self._fs.globStatus(self._path_class(f"{root}/{pattern}")) or []
 
+    def _name(self, status) -> str:
+        return status.getPath().toString().removeprefix(self / "")
+
     def _path(self, name: str):
         return self._path_class(self / name)

@@ -7,6 +7,7 @@ index of the current folders. A job that stops earlier has changed nothing and c
 
 import json
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from threading import RLock
 from uuid import uuid4
@@ -47,8 +48,8 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self._lock = RLock()
         self._index: dict = {"tables": {}, "progress": {}}
-        published = self.folder.find("index-*.json")
-        self._next = int(published[-1].removeprefix("index-").removesuffix(".json")) if published else 1
+        latest = self.folder.find_last("index-*.json")
+        self._next = int(latest.removeprefix("index-").removesuffix(".json")) if latest else 1
 
     def has(self, table: str) -> bool:
         return table in self._current()["tables"]
@@ -101,15 +102,18 @@ class Warehouse:
 
     def publish(self, *drafts: Draft, progress: Mapping[str, int] | None = None) -> None:
         """Make the drafts the current tables, all together."""
-        with self._lock:
-            current = self._current()
-            tables = dict(current["tables"])
-            for draft in drafts:
-                parts = draft.applied_to(tables.get(draft.table, {}).get("parts", {}))
-                tables[draft.table] = {"ddl": draft.ddl, "parts": parts}
-            index = {"tables": tables, "progress": {**current["progress"], **(progress or {})}}
-            self.folder.create_text(_index_name(self._next), json.dumps(index, indent=1))
-            self._index, self._next = index, self._next + 1
+        while True:
+            with self._lock, suppress(FileExistsError):
+                current = self._current()
+                tables = dict(current["tables"])
+                for draft in drafts:
+                    parts = draft.applied_to(tables.get(draft.table, {}).get("parts", {}))
+                    tables[draft.table] = {"ddl": draft.ddl, "parts": parts}
+                index = {"tables": tables, "progress": {**current["progress"], **(progress or {})}}
+                # If another application takes this number first, the drafts are applied to its index instead.
+                self.folder.create_text(_index_name(self._next), json.dumps(index, indent=1))
+                self._index, self._next = index, self._next + 1
+                return
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current table uses, for a retention job to expire while no writer is running."""

@@ -16,7 +16,7 @@ from barloom.operators.staging import newest_prices, stage_prices
 from barloom.schemas import BAR_KEY
 from barloom.settings import Settings
 from barloom.sources.warehouse import Draft, Warehouse
-from barloom.streaming.runner import start_stream
+from barloom.streaming.runner import start_stream, state_partitions
 from barloom.streaming.versions import remember
 
 LATEST_PRICES = "latest_prices"
@@ -27,6 +27,7 @@ VOLUME_ALERT_LOG = "volume_alert_log"
 LOAD_MONITOR = "load_monitor"
 
 _BREADTH_TALLIES = "live_breadth_tallies"
+_MONITOR_STATE_PARTITIONS = 4
 _BOARD_SIGNALS = ("ma_fast", "ma_slow", "rsi", "zscore", "realized_vol", "vol_percentile", "volume_ratio")
 _ALERT_FIGURES = ("volume", "avg_volume_prior", "volume_ratio")
 _ALERT_DETAILS = (*_ALERT_FIGURES, "name", "sector")
@@ -132,4 +133,5 @@ def follow_load_faults(
         return [warehouse.draft_table(LOAD_MONITOR, counts)]
 
     counts = daily_faults(versions, settings.marts)
-    return start_stream(warehouse, LOAD_MONITOR, counts, handle, every=every, output_mode="complete")
+    with state_partitions(versions.sparkSession, _MONITOR_STATE_PARTITIONS):
+        return start_stream(warehouse, LOAD_MONITOR, counts, handle, every=every, output_mode="complete")

@@ -1,8 +1,9 @@
 """Feeding a stream's batches to a warehouse exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.sources.scratch import short_lived_scratch
@@ -41,3 +42,15 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
     return writer.option("checkpointLocation", warehouse.folder / f"streams/{name}").start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that start in this block so many state stores, instead of one per shuffle partition."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

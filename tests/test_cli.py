@@ -10,7 +10,7 @@ from barloom.jobs import daily
 from barloom.jobs.checks import ChecksFailed
 from barloom.settings import RunSettings
 from barloom.sources.warehouse import Warehouse
-from tests.builders import evening, group, price, response, tuples, write_inputs
+from tests.builders import described, evening, group, price, response, series, tuples, write_inputs
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -94,3 +94,21 @@ def test_a_stage_is_retried_twice_unless_the_data_is_at_fault(monkeypatch, caplo
     logged = [record.getMessage() for record in caplog.records if record.levelno == logging.ERROR]
     assert len(logged) == attempts and all("transform" in line and repr(error) in line for line in logged)
     assert [delay for delay in delays if delay > 60] == [120, 240][: attempts - 1]
+
+
+def test_an_offline_build_from_seeds_can_be_repaired_and_archived(spark, tmp_path, capsys):
+    prices = series("MKTWIDE", [number**2 for number in range(1, 8)])
+    write_inputs(tmp_path / "inputs", raw_prices=prices, raw_tickers=[described("MKTWIDE")], sector_etf_map=[])
+    seeds = str(tmp_path / "seeds")
+    for words in (["export-seeds", seeds], ["load-seeds", seeds], ["build", "--full-refresh"], ["repair"], ["archive"]):
+        assert _command(tmp_path, *words) == 0
+    assert tuples(Warehouse(spark, str(tmp_path / "warehouse")).read("dim_tickers"), "groups") == [("core",)]
+    assert sorted(path.name for path in (tmp_path / "digests").iterdir()) == ["2024-01-06.md", "2024-01-07.md"]
+    assert _command(tmp_path, "consolidate", "raw_prices") == _command(tmp_path, "superseded") == 0
+    assert "tables/check_results/" in capsys.readouterr().out
+
+
+def test_a_stream_catches_up_with_its_landing_folder(spark, tmp_path):
+    write_inputs(tmp_path / "landing", raw_prices=[price("A", 0)])
+    assert _command(tmp_path, "stream", "latest-prices", str(tmp_path / "landing")) == 0
+    assert Warehouse(spark, str(tmp_path / "warehouse")).read("latest_prices").count() == 1

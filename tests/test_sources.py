@@ -53,6 +53,20 @@ def test_writers_of_different_parts_both_succeed_and_of_the_same_part_do_not(spa
     assert tuples(other.read("numbers")) == [(0,), (7,)]
 
 
+def test_losing_the_race_for_an_index_number_loses_no_table(spark, warehouse, monkeypatch):
+    other = Warehouse(spark, warehouse.folder.uri)
+    theirs = other.draft_table("theirs", spark.range(1))
+
+    def overtaken(name: str, text: str) -> None:
+        monkeypatch.undo()
+        other.publish(theirs)
+        warehouse.folder.create_text(name, text)
+
+    monkeypatch.setattr(warehouse.folder, "create_text", overtaken)
+    warehouse.publish(warehouse.draft_table("mine", spark.range(1)))
+    assert other.tables() == ["mine", "theirs"]
+
+
 def test_consolidating_keeps_the_rows_and_the_link_and_a_warehouse_serves_as_inputs(spark, warehouse, tmp_path):
     Inputs(spark, write_inputs(tmp_path / "in", raw_prices=[price("A", 0)])).link_into(warehouse)
     for number in (1, 2, 3):
