@@ -1,6 +1,7 @@
 """The command line. A command exits with 0 on success, 1 if the data is at fault, and 2 if it was called wrongly."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -156,7 +157,11 @@ def _stream(run: _Run) -> bool:
 
 def _query(run: _Run) -> bool:
     """Run a ready-made query on the current tables, and show its first rows or write all of them."""
-    result = QUERIES[run.args.name](run.spark, run.warehouse.folder.uri)
+    query, now = QUERIES[run.args.name], run.now()
+    offered = {"settings": run.settings, "now": now, "today": now.date()}
+    offered |= {name: getattr(run.args, name) for name in ("since", "moment") if getattr(run.args, name)}
+    accepted = offered.keys() & inspect.signature(query).parameters.keys()
+    result = query(run.spark, run.warehouse.folder.uri, **{name: offered[name] for name in accepted})
     if run.args.output:
         result.write.parquet(run.args.output)
     else:
@@ -215,6 +220,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; by default catch up once")
     query = command(_query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--since", type=date.fromisoformat, help="the first date, for queries about a backfill")
+    query.add_argument("--moment", type=_utc_moment, help="the past moment, for queries that look back to one")
     query.add_argument("--output", help="new folder to write the result to as Parquet")
     return parser
 

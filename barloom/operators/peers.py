@@ -8,6 +8,7 @@ arithmetic of an exact search still grows with the square of a pool; ``approxima
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,13 @@ _MAX_CELLS = 4096
 _TRAINING_SERIES_PER_CELL = 64
 
 
+class _Side(NamedTuple):
+    """A tile's seekers or candidates: their sorted names, and their series centred and scaled to length 1."""
+
+    tickers: pa.Array
+    directions: np.ndarray
+
+
 def benchmark_peers(
     series: DataFrame, benchmark_map: DataFrame, count: int = 5, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -64,12 +72,12 @@ def comovement_groups(
     A tile reports each ticker's number of links, and in place of the links one anchor that it is connected to.
     """
 
-    def link(seekers: pa.Array, candidates: pa.Array, correlations: np.ndarray) -> pa.Table:
+    def link(seekers: _Side, candidates: _Side, correlations: np.ndarray) -> pa.Table:
         linked = correlations >= threshold
         anchors = np.concatenate(_connected_rows(linked | np.isneginf(correlations)))
-        links = np.concatenate([linked.sum(axis=1), np.zeros(len(candidates), np.int64)])
-        members = pa.concat_arrays([seekers, candidates])
-        found = {"ticker": members, "anchor": seekers.take(np.maximum(anchors, 0)), "links": links}
+        links = np.concatenate([linked.sum(axis=1), np.zeros(len(candidates.tickers), np.int64)])
+        members = pa.concat_arrays([seekers.tickers, candidates.tickers])
+        found = {"ticker": members, "anchor": seekers.tickers.take(np.maximum(anchors, 0)), "links": links}
         return pa.table(found).filter(anchors >= 0)
 
     members = _by_benchmark(series, benchmark_map)
@@ -102,21 +110,23 @@ def _unit_rows(rows: np.ndarray) -> np.ndarray:
 def _compare_tiles(
     seekers: DataFrame,
     candidates: DataFrame,
-    summarize: Callable[[pa.Array, pa.Array, np.ndarray], pa.Table],
+    summarize: Callable[[_Side, _Side, np.ndarray], pa.Table],
     schema: str,
     tile_size: int,
 ) -> DataFrame:
-    """Apply ``summarize`` to each tile's sorted tickers and correlations, in which a ticker's own is -inf."""
+    """Apply ``summarize`` to each tile's two sides and their correlations, in which a ticker's own is -inf."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(list(batches)).sort_by("ticker")
-        asking, offered = tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"]))
-        if len(asking) and len(offered):
-            names = asking["ticker"].combine_chunks(), offered["ticker"].combine_chunks()
-            correlations = _unit_rows(centred(asking["series"])) @ _unit_rows(centred(offered["series"])).T
-            own_column = pc.index_in(*names).fill_null(-1).to_numpy()
+        halves = tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"]))
+        if all(map(len, halves)):
+            asking, offered = (
+                _Side(half["ticker"].combine_chunks(), _unit_rows(centred(half["series"]))) for half in halves
+            )
+            correlations = asking.directions @ offered.directions.T
+            own_column = pc.index_in(asking.tickers, offered.tickers).fill_null(-1).to_numpy()
             correlations[own_column >= 0, own_column[own_column >= 0]] = -np.inf
-            yield from summarize(*names, correlations).to_batches()
+            yield from summarize(asking, offered, correlations).to_batches()
 
     members = derive(seekers, seeks="true").unionByName(derive(candidates, seeks="false"))
     grids = aggregate(
@@ -140,14 +150,16 @@ def _compare_tiles(
 
 
 def _best_peers(seekers: DataFrame, candidates: DataFrame, count: int, tile_size: int) -> DataFrame:
-    def best(tickers: pa.Array, peers: pa.Array, correlations: np.ndarray) -> pa.Table:
-        rows = np.arange(len(tickers))
+    def best(asking: _Side, offered: _Side, correlations: np.ndarray) -> pa.Table:
+        rows = np.arange(len(correlations))
         remaining = correlations.round(_RANKED_DECIMALS)
         picks = []
         for _ in range(count):
             # The first of equal values wins, and the peers are sorted by name.
             columns = remaining.argmax(axis=1)
-            pick = {"ticker": tickers, "peer": peers.take(columns), "correlation": correlations[rows, columns]}
+            # Unlike a matrix product, this sum has the same last digits in both directions and in any tile.
+            correlation = (asking.directions * offered.directions[columns]).sum(axis=1).clip(-1, 1)
+            pick = {"ticker": asking.tickers, "peer": offered.tickers.take(columns), "correlation": correlation}
             picks.append(pa.table(pick).filter(np.isfinite(remaining[rows, columns])))
             remaining[rows, columns] = -np.inf
         return pa.concat_tables(picks)
@@ -155,7 +167,7 @@ def _best_peers(seekers: DataFrame, candidates: DataFrame, count: int, tile_size
     found = _compare_tiles(seekers, candidates, best, "ticker string, peer string, correlation double", tile_size)
     order = f"round(correlation, {_RANKED_DECIMALS}) DESC, peer"
     ranked = derive(found, position=f"row_number() OVER (PARTITION BY ticker ORDER BY {order})")
-    return derive(ranked.where(f"position <= {count}"), correlation="greatest(-1D, least(1D, correlation))")
+    return ranked.where(f"position <= {count}")
 
 
 def _connected_rows(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,39 +11,39 @@ from barloom.operators.series import recent_return_series
 from barloom.operators.universe import tracked_tickers
 from barloom.plans.context import read, read_bars, read_market, read_tickers
 from barloom.schemas import BENCHMARK_MAP, UNIVERSE_GROUPS
-from barloom.settings import DEFAULT_BENCHMARK
+from barloom.settings import Settings
 from barloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_breadth(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Daily breadth per sector, set against the whole market's."""
-    signals = read_market(spark, data_dir).signals(BREADTH_SIGNALS)
+    signals = read_market(spark, data_dir, settings).signals(BREADTH_SIGNALS)
     return sectors.breadth_by_sector(signals, read_tickers(spark, data_dir))
 
 
-def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_rotation(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Sectors ranked by momentum at each month's end, and how their order changes."""
-    market = read_market(spark, data_dir)
+    market = read_market(spark, data_dir, settings)
     return sectors.monthly_sector_ranks(market.signals(["return_21d"]), read_tickers(spark, data_dir), market.slices)
 
 
-def trend_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_spells(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each ticker's uptrends and downtrends between crosses, with their length and return."""
     names = ["adj_close", "ma_fast", "ma_slow", "bar_no", "bar_count"]
-    return runs.trend_runs(read_market(spark, data_dir).signals(names))
+    return runs.trend_runs(read_market(spark, data_dir, settings).signals(names))
 
 
-def monthly_ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_ticker_summary(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Daily bars and volume spikes rolled up to one row per ticker and month."""
-    return monthly_bars(read_bars(spark, data_dir, up_to="volume"))
+    return monthly_bars(read_bars(spark, data_dir, up_to="volume"), settings.signals)
 
 
-def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_plan(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The ranges of trading days that each tracked ticker lacks, to request them again."""
-    tracked = tracked_tickers(read(spark, data_dir, UNIVERSE_GROUPS))
-    return runs.missing_runs(read_bars(spark, data_dir, up_to="adj_close"), tracked, DEFAULT_BENCHMARK)
+    tracked = tracked_tickers(read(spark, data_dir, UNIVERSE_GROUPS), settings.load.local_overlay)
+    return runs.missing_runs(read_bars(spark, data_dir, up_to="adj_close"), tracked, settings.signals.default_benchmark)
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +63,9 @@ def comovement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.comovement_groups(series, read(spark, data_dir, BENCHMARK_MAP))
 
 
-def benchmark_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_fit(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Alpha, beta and explained variance of each ticker against its benchmark."""
-    return factors.benchmark_regressions(read_market(spark, data_dir))
+    return factors.benchmark_regressions(read_market(spark, data_dir, settings))
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +73,10 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.factor_exposures(recent_return_series(read_bars(spark, data_dir, up_to="adj_close")))
 
 
-def ticker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_clusters(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Five groups of instruments with similar momentum, volatility and liquidity."""
-    return clustering.with_cluster(clustering.ticker_profiles(read_bars(spark, data_dir, up_to="volume")))
+    profiles = clustering.ticker_profiles(read_bars(spark, data_dir, up_to="volume"), settings.signals)
+    return clustering.with_cluster(profiles)
 
 
 def sector_inference(spark: SparkSession, data_dir: str) -> DataFrame:

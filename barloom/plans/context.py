@@ -1,5 +1,6 @@
 """What the ready-made queries share: their inputs, a trial warehouse, and the moments that they run at."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.operators.market import Market
 from barloom.operators.staging import known_at, stage_prices, stage_tickers
 from barloom.schemas import BAR_VALUES, BENCHMARK_MAP, RAW_PRICES, RAW_TICKERS, TableSpec
-from barloom.settings import RunSettings, Settings
+from barloom.settings import Settings
 from barloom.sources.inputs import Inputs
 from barloom.sources.scratch import scratch_folder
 from barloom.sources.warehouse import Warehouse
@@ -20,8 +21,10 @@ PAST_MOMENT = datetime(2025, 4, 1)
 EARLIER_RUNS = (datetime(2025, 6, 1), datetime(2025, 6, 15))
 SNAPSHOT_TIMES = (datetime(2024, 7, 2), datetime(2024, 11, 1), datetime(2025, 3, 1), START_OF_TODAY)
 
-# A rehearsal reports a partial load or a failed check and goes on, and does not wait between retries.
-REHEARSAL = Settings(run=RunSettings(strict=False, retry_delay_seconds=0.0))
+
+def rehearsal(settings: Settings) -> Settings:
+    """The settings for a trial run: it reports faults in the data and goes on, and does not wait between retries."""
+    return replace(settings, run=replace(settings.run, strict=False, retry_delay_seconds=0.0))
 
 
 def read(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
@@ -36,10 +39,10 @@ def read_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_tickers(read(spark, data_dir, RAW_TICKERS))
 
 
-def read_market(spark: SparkSession, data_dir: str, moment: datetime | None = None) -> Market:
+def read_market(spark: SparkSession, data_dir: str, settings: Settings, moment: datetime | None = None) -> Market:
     """The market as known at a moment, by default from all versions. Without a map, no ticker is mapped."""
     inputs = Inputs(spark, data_dir)
-    return Market(known_at(inputs.read(RAW_PRICES), moment), inputs.read_or_empty(BENCHMARK_MAP))
+    return Market(known_at(inputs.read(RAW_PRICES), moment), inputs.read_or_empty(BENCHMARK_MAP), settings.signals)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:

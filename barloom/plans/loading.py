@@ -8,23 +8,29 @@ from barloom import schemas
 from barloom.jobs import ingest, migrate, seeds
 from barloom.operators import legacy, loading, provider, summaries, universe
 from barloom.plans.context import BACKFILL_SINCE, NOW, read, trial_warehouse
+from barloom.settings import Settings
 from barloom.sources.inputs import Inputs
 from barloom.sources.scratch import scratch_folder
 from barloom.sources.seeds import SEED_TABLES
 
 
-def universe_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+def universe_resolve(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The tracked tickers with their groups and loader benchmark, with and without the local overlay."""
-    return ingest.read_universe(Inputs(spark, data_dir))
+    return ingest.read_universe(Inputs(spark, data_dir), settings)
 
 
 def load_plan(
-    spark: SparkSession, data_dir: str, *, today: date = NOW.date(), since: date = BACKFILL_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = Settings(),
+    *,
+    today: date = NOW.date(),
+    since: date = BACKFILL_SINCE,
 ) -> DataFrame:
     """The dates that a daily load and a backfill would request for each tracked ticker."""
-    tracked = universe.tracked_tickers(read(spark, data_dir, schemas.UNIVERSE_GROUPS))
+    tracked = universe.tracked_tickers(read(spark, data_dir, schemas.UNIVERSE_GROUPS), settings.load.local_overlay)
     stored = read(spark, data_dir, schemas.RAW_PRICES)
-    daily, backfill = (loading.plan_requests(tracked, stored, today, start) for start in (None, since))
+    daily, backfill = (loading.plan_requests(tracked, stored, today, start, settings.load) for start in (None, since))
     return daily.unionByName(backfill)
 
 
@@ -39,32 +45,45 @@ def normalize_provider_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return provider.normalize_bars(provider.validate_responses(read(spark, data_dir, schemas.PROVIDER_RESPONSES)))
 
 
-def ticker_version_sync(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def ticker_version_sync(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, now: datetime = NOW
+) -> DataFrame:
     """Append metadata versions for new and regrouped tickers, and return them."""
     inputs, warehouse = Inputs(spark, data_dir), trial_warehouse(spark, data_dir)
-    warehouse.publish(ingest.draft_ticker_versions(warehouse, inputs, ingest.read_universe(inputs), "sync", now))
+    tracked = ingest.read_universe(inputs, settings)
+    warehouse.publish(ingest.draft_ticker_versions(warehouse, inputs, tracked, "sync", now, settings))
     return warehouse.read(schemas.RAW_TICKERS.name, ["sync"])
 
 
-def ingest_daily(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def ingest_daily(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, now: datetime = NOW
+) -> DataFrame:
     """Run the daily load, and return what it did for each tracked ticker."""
     warehouse = trial_warehouse(spark, data_dir)
-    return ingest.ticker_outcomes(warehouse, ingest.run_ingest(warehouse, Inputs(spark, data_dir), now, daily=True))
+    report = ingest.run_ingest(warehouse, Inputs(spark, data_dir), now, settings, daily=True)
+    return ingest.ticker_outcomes(warehouse, report)
 
 
-def load_summary(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def load_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, now: datetime = NOW
+) -> DataFrame:
     """Run the daily load, and return its status and its counts of tickers and rows as one row."""
     warehouse = trial_warehouse(spark, data_dir)
-    ingest.run_ingest(warehouse, Inputs(spark, data_dir), now, daily=True)
+    ingest.run_ingest(warehouse, Inputs(spark, data_dir), now, settings, daily=True)
     return ingest.summarize_outcomes(warehouse.read(ingest.LOAD_OUTCOMES))
 
 
 def ingest_backfill(
-    spark: SparkSession, data_dir: str, *, now: datetime = NOW, since: date = BACKFILL_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = Settings(),
+    *,
+    now: datetime = NOW,
+    since: date = BACKFILL_SINCE,
 ) -> DataFrame:
     """Run a backfill, and return the price versions that it found worth storing."""
     warehouse = trial_warehouse(spark, data_dir)
-    report = ingest.run_ingest(warehouse, Inputs(spark, data_dir), now, since=since)
+    report = ingest.run_ingest(warehouse, Inputs(spark, data_dir), now, settings, since=since)
     return warehouse.read(schemas.RAW_PRICES.name, [report.load_id])
 
 
@@ -74,16 +93,19 @@ def legacy_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy.parity_problems(inputs.read(schemas.LEGACY_PRICES), inputs.read(schemas.RAW_PRICES))
 
 
-def migrate_legacy(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def migrate_legacy(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, now: datetime = NOW
+) -> DataFrame:
     """Copy the old store into the raw tables, and return the rejected, present and copied rows per ticker."""
     warehouse = trial_warehouse(spark, data_dir)
-    migrate.run_migration(warehouse, Inputs(spark, data_dir), now)
+    migrate.run_migration(warehouse, Inputs(spark, data_dir), now, settings)
     return warehouse.read(migrate.MIGRATION_COUNTS)
 
 
-def seed_csv_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_csv_build(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Export the inputs as CSV seeds, load them back, and return what the loaded tables hold per ticker."""
     folder, warehouse = scratch_folder(spark, "seeds"), trial_warehouse(spark)
     seeds.export_seeds(Inputs(spark, data_dir), folder)
     seeds.load_seeds(warehouse, folder)
-    return summaries.ticker_inventory(*(warehouse.read(table.name) for table in SEED_TABLES))
+    loaded = [warehouse.read(table.name) for table in SEED_TABLES]
+    return summaries.ticker_inventory(*loaded, settings.signals.default_benchmark)

@@ -14,71 +14,76 @@ from barloom.operators.deliveries import HAS_NEGATIVE_VALUE, NON_NEGATIVE_COLUMN
 from barloom.operators.expectations import RAW_PRICE_CHECKS, declared_checks
 from barloom.plans.context import NOW, read, read_bars, trial_warehouse
 from barloom.schemas import BAR_KEY, RAW_PRICES
-from barloom.settings import QualitySettings
+from barloom.settings import Settings
 
 
-def _checks(kind: str) -> list[quality.Check]:
-    return [check for check in (*RAW_PRICE_CHECKS, *declared_checks(NOW.date())) if check.kind == kind]
+def _checks(kind: str, settings: Settings) -> list[quality.Check]:
+    return [check for check in (*RAW_PRICE_CHECKS, *declared_checks(NOW.date(), settings)) if check.kind == kind]
 
 
-def _report(spark: SparkSession, data_dir: str, kind: str, figures: Sequence[str]) -> DataFrame:
+def _report(spark: SparkSession, data_dir: str, settings: Settings, kind: str, figures: Sequence[str]) -> DataFrame:
     """Run the checks of one kind, storing their offending rows, and report on each."""
-    warehouse, checks = trial_warehouse(spark, data_dir), _checks(kind)
-    layers = derive_layers(warehouse, NOW)
+    warehouse, checks = trial_warehouse(spark, data_dir), _checks(kind, settings)
+    layers = derive_layers(warehouse, NOW, settings.signals)
     run_checks(warehouse, layers, checks)
     sized = warehouse.read(CHECK_RESULTS).join(quality.relation_sizes(layers, checks), "relation")
     return sized.selectExpr("relation", "target", "rows_checked", *figures)
 
 
-def _offending_values(spark: SparkSession, data_dir: str, kind: str, name: str) -> DataFrame:
+def _offending_values(spark: SparkSession, data_dir: str, settings: Settings, kind: str, name: str) -> DataFrame:
     """The values that the checks of one kind object to, with their row counts."""
-    layers = derive_layers(trial_warehouse(spark, data_dir), NOW)
+    layers = derive_layers(trial_warehouse(spark, data_dir), NOW, settings.signals)
     values = union_all(
-        check.offenders(layers).selectExpr(*check.labels, f"{check.target} AS {name}") for check in _checks(kind)
+        check.offenders(layers).selectExpr(*check.labels, f"{check.target} AS {name}")
+        for check in _checks(kind, settings)
     )
     return aggregate(values, ["relation", "target", name], row_count="count(*)")
 
 
-def data_quality_suite(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def data_quality_suite(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, now: datetime = NOW
+) -> DataFrame:
     """Run all 44 declared checks, store their offending rows, and report which fail."""
     warehouse = trial_warehouse(spark, data_dir)
-    check_warehouse(warehouse, now)
+    check_warehouse(warehouse, now, settings)
     return warehouse.read(CHECK_RESULTS).drop("surplus_rows")
 
 
-def dq_offending_rows(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def dq_offending_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, now: datetime = NOW
+) -> DataFrame:
     """Every row that one of the declared checks objects to, as JSON: the work list behind a failed suite."""
     warehouse = trial_warehouse(spark, data_dir)
-    check_warehouse(warehouse, now)
+    check_warehouse(warehouse, now, settings)
     return warehouse.read(CHECK_OFFENDERS)
 
 
-def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_not_null(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The nulls in the required columns of every layer."""
-    return _report(spark, data_dir, "not_null", ["violations"])
+    return _report(spark, data_dir, settings, "not_null", ["violations"])
 
 
-def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_unique(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The repeated keys and surplus rows of every layer."""
-    return _report(spark, data_dir, "unique", ["violations", "surplus_rows"])
+    return _report(spark, data_dir, settings, "unique", ["violations", "surplus_rows"])
 
 
-def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_accepted_values(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Instrument classes and signal names outside their accepted lists."""
-    return _offending_values(spark, data_dir, "accepted_values", "bad_value")
+    return _offending_values(spark, data_dir, settings, "accepted_values", "bad_value")
 
 
-def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_relationships(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Fact tickers and benchmarks that the instrument dimension does not know."""
-    return _offending_values(spark, data_dir, "relationships", "missing_ticker")
+    return _offending_values(spark, data_dir, settings, "relationships", "missing_ticker")
 
 
-def dq_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_accepted_range(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Volumes, signals and breadth shares outside their possible ranges."""
-    layers = derive_layers(trial_warehouse(spark, data_dir), NOW)
+    layers = derive_layers(trial_warehouse(spark, data_dir), NOW, settings.signals)
     offenders = union_all(
         project(check.offenders(layers), "*", *check.labels, value=f"double({check.target})")
-        for check in _checks("accepted_range")
+        for check in _checks("accepted_range", settings)
     )
     return offenders.selectExpr("relation", "target", *BAR_KEY, "value")
 
@@ -94,9 +99,9 @@ def dq_negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bars(spark, data_dir).where(HAS_NEGATIVE_VALUE).selectExpr(*BAR_KEY, *NON_NEGATIVE_COLUMNS)
 
 
-def dq_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_calendar_gaps(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Holes of more than five calendar days between a ticker's consecutive bars."""
-    return quality.calendar_gaps(read_bars(spark, data_dir, up_to="adj_close"), QualitySettings().max_gap_days)
+    return quality.calendar_gaps(read_bars(spark, data_dir, up_to="adj_close"), settings.quality.max_gap_days)
 
 
 def adjustment_audit(spark: SparkSession, data_dir: str) -> DataFrame:

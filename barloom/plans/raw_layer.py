@@ -8,6 +8,7 @@ from barloom.functions.expressions import union_all
 from barloom.operators import deliveries, load_log, versions
 from barloom.plans.context import NOW, read, trial_warehouse
 from barloom.schemas import BAR_KEY, LOAD_LOG, RAW_PRICES, RAW_TICKERS
+from barloom.settings import Settings
 from barloom.sources.inputs import Inputs
 
 
@@ -29,9 +30,11 @@ def approx_raw_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.approximate_coverage(read(spark, data_dir, RAW_PRICES))
 
 
-def source_freshness(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, now: datetime = NOW
+) -> DataFrame:
     """Whether prices are still arriving, for the whole table and for each ticker."""
-    return deliveries.freshness(read(spark, data_dir, RAW_PRICES), now)
+    return deliveries.freshness(read(spark, data_dir, RAW_PRICES), now, settings.quality)
 
 
 def load_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def raw_version_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_disagreement(
-    spark: SparkSession, data_dir: str, *, main: str = "main_feed", alternative: str = "alt_feed"
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, alternative: str = "alt_feed"
 ) -> DataFrame:
-    """How two feeds differ per ticker, in coverage and in the closing price."""
-    return versions.compare_feeds(read(spark, data_dir, RAW_PRICES), main, alternative)
+    """How another feed differs from the loader's own per ticker, in coverage and in the closing price."""
+    return versions.compare_feeds(read(spark, data_dir, RAW_PRICES), settings.load.source, alternative)

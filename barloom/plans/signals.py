@@ -13,10 +13,11 @@ from barloom.operators.staging import known_at, stage_prices
 from barloom.operators.summaries import monthly_quantiles
 from barloom.plans.context import PAST_MOMENT, read, read_bars, read_market, read_tickers
 from barloom.schemas import RAW_PRICES
+from barloom.settings import Settings
 
 
-def _signal_group(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
-    return read_market(spark, data_dir).signals(signal_groups()[group])
+def _signal_group(spark: SparkSession, data_dir: str, settings: Settings, group: str) -> DataFrame:
+    return read_market(spark, data_dir, settings).signals(signal_groups(settings.signals)[group])
 
 
 def stg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,44 +35,45 @@ def prices_as_known_at(spark: SparkSession, data_dir: str, *, moment: datetime =
     return stage_prices(known_at(read(spark, data_dir, RAW_PRICES), moment))
 
 
-def returns_multi_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_multi_horizon(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Simple returns over 1, 5, 21, 63 and 252 bars."""
-    return _signal_group(spark, data_dir, "returns_multi_horizon")
+    return _signal_group(spark, data_dir, settings, "returns_multi_horizon")
 
 
-def momentum_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def momentum_ranks(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each return's rank from 0 to 1 among all tickers on its date, for four horizons."""
-    return _signal_group(spark, data_dir, "momentum_ranks")
+    return _signal_group(spark, data_dir, settings, "momentum_ranks")
 
 
-def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_averages(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The 50- and 200-bar averages, the trend state, and golden and death crosses."""
-    return _signal_group(spark, data_dir, "moving_averages")
+    return _signal_group(spark, data_dir, settings, "moving_averages")
 
 
-def rsi_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_zscore(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The simple-average relative strength index, and the price's z-score within its last 20 bars."""
-    return _signal_group(spark, data_dir, "rsi_zscore")
+    return _signal_group(spark, data_dir, settings, "rsi_zscore")
 
 
-def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_volatility(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Annualized 20-bar volatility, and its percentile within the ticker's own past year."""
-    return _signal_group(spark, data_dir, "realized_volatility")
+    return _signal_group(spark, data_dir, settings, "realized_volatility")
 
 
-def volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_stats(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each bar's volume against the average of the 20 before it, with spikes marked."""
-    return _signal_group(spark, data_dir, "volume_stats")
+    return _signal_group(spark, data_dir, settings, "volume_stats")
 
 
-def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_strength(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each ticker's 21- and 63-bar return in excess of its benchmark's."""
-    return _signal_group(spark, data_dir, "relative_strength")
+    return _signal_group(spark, data_dir, settings, "relative_strength")
 
 
-def signals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def signals_wide(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The long signal fact with one row per bar and a column per signal, for screening."""
-    return numeric_signals(read_market(spark, data_dir).signals(signal_names()), signal_names())
+    names = signal_names(settings.signals)
+    return numeric_signals(read_market(spark, data_dir, settings).signals(names), names)
 
 
 def point_in_time_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +91,12 @@ def adx(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.directional_index(read_bars(spark, data_dir, up_to="adj_close"))
 
 
-def approx_momentum_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_momentum_ranks(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """21-bar momentum ranks from quantile sketches, for universes where exact ranking costs too much."""
-    return approximate_ranks(read_market(spark, data_dir).signals(["return_21d"]), "return_21d")
+    return approximate_ranks(read_market(spark, data_dir, settings).signals(["return_21d"]), "return_21d")
 
 
-def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_signal_quantiles(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each signal's monthly distribution over all tickers, to tune the digest's thresholds by."""
-    return monthly_quantiles(read_market(spark, data_dir).signals(signal_names()), signal_names())
+    names = signal_names(settings.signals)
+    return monthly_quantiles(read_market(spark, data_dir, settings).signals(names), names)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.plans.context import NOW, read, read_tickers, trial_warehouse
 from barloom.schemas import PROVIDER_RESPONSES, RAW_PRICES, RAW_TICKERS, TableSpec
+from barloom.settings import Settings
 from barloom.streaming import prices, responses, tickers
 from barloom.streaming.landing import replay
 
@@ -14,10 +15,12 @@ def _replayed(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame
     return replay(read(spark, data_dir, table), table)
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, now: datetime = NOW
+) -> DataFrame:
     """Load the provider's responses batch by batch, and return each one's verdict and row counts."""
     warehouse, landing = trial_warehouse(spark, data_dir), _replayed(spark, data_dir, PROVIDER_RESPONSES)
-    responses.follow_responses(warehouse, landing, lambda: now).awaitTermination()
+    responses.follow_responses(warehouse, landing, lambda: now, settings).awaitTermination()
     return warehouse.read(responses.RESPONSE_OUTCOMES).drop("error", "load_id")
 
 
@@ -28,24 +31,24 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(prices.LATEST_PRICES)
 
 
-def stream_signal_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_signal_board(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each ticker's latest trend, momentum, volatility and volume signals, kept up from the stream."""
     warehouse = trial_warehouse(spark)
-    prices.follow_signal_board(warehouse, _replayed(spark, data_dir, RAW_PRICES)).awaitTermination()
+    prices.follow_signal_board(warehouse, _replayed(spark, data_dir, RAW_PRICES), settings).awaitTermination()
     return warehouse.read(prices.SIGNAL_BOARD)
 
 
-def stream_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_market_breadth(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Daily breadth kept up from the stream, with past dates corrected as versions arrive."""
     warehouse = trial_warehouse(spark)
-    prices.follow_market_breadth(warehouse, _replayed(spark, data_dir, RAW_PRICES)).awaitTermination()
+    prices.follow_market_breadth(warehouse, _replayed(spark, data_dir, RAW_PRICES), settings).awaitTermination()
     return warehouse.read(prices.LIVE_BREADTH)
 
 
-def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_volume_alerts(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The volume-spike alerts that still stand once all corrections have streamed in."""
     warehouse, versions = trial_warehouse(spark), _replayed(spark, data_dir, RAW_PRICES)
-    prices.follow_volume_alerts(warehouse, versions, read_tickers(spark, data_dir)).awaitTermination()
+    prices.follow_volume_alerts(warehouse, versions, read_tickers(spark, data_dir), settings).awaitTermination()
     return warehouse.read(prices.VOLUME_ALERTS)
 
 
@@ -56,8 +59,8 @@ def stream_ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tickers.TICKER_HISTORY)
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_monitor(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Late, future-dated, empty and negative versions per load day and source, counted as they arrive."""
     warehouse = trial_warehouse(spark)
-    prices.follow_load_faults(warehouse, _replayed(spark, data_dir, RAW_PRICES)).awaitTermination()
+    prices.follow_load_faults(warehouse, _replayed(spark, data_dir, RAW_PRICES), settings).awaitTermination()
     return warehouse.read(prices.LOAD_MONITOR)

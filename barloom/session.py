@@ -4,22 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+_AT_START = {
     # The signal windows generate more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A date's tickers are ranked in memory rather than through a spillable sorter each.
-    "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
-    # Unpivoted rows go straight to their months' files instead of being sorted first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # The application has one user, and generated code compiles faster without a class loader per session.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_UNLESS_CONFIGURED = {
+    "spark.sql.session.timeZone": "UTC",
+    # A date's tickers are ranked in memory rather than through a spillable sorter each.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
+    # Unpivoted rows go straight to their months' files instead of being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("barloom").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``.
+
+    The settings here only affect speed; the library gives the same results in any session.
+    """
+    builder = SparkSession.builder.appName("barloom").config(map={**_AT_START, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in _UNLESS_CONFIGURED.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -10,7 +10,7 @@ from barloom.jobs import daily
 from barloom.jobs.checks import ChecksFailed
 from barloom.settings import RunSettings
 from barloom.sources.warehouse import Warehouse
-from tests.builders import described, evening, group, price, response, series, tuples, write_inputs
+from tests.builders import day, described, evening, group, price, response, series, tuples, write_inputs
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -26,7 +26,7 @@ HEALTHY = {
 
 def _command(root: Path, *words: str, now=evening(24)) -> int:
     paths = "\n".join(f"{name} = '{root / name}'" for name in ("inputs", "warehouse", "digests"))
-    (root / "settings.toml").write_text(f"[paths]\n{paths}\n[run]\nretries = 0")
+    (root / "settings.toml").write_text(f"[paths]\n{paths}\n[run]\nretries = 0\n[load]\ndefault_start = 2024-01-01")
     return main(["--config", str(root / "settings.toml"), "--now", now.isoformat(), *words])
 
 
@@ -76,10 +76,15 @@ def test_a_failed_check_fails_the_check_command(tmp_path):
     assert _command(tmp_path, "check") == 1
 
 
-def test_a_query_can_be_written_out(spark, tmp_path):
-    write_inputs(tmp_path / "inputs", raw_prices=[price("A", 0)] * 2)
-    assert _command(tmp_path, "query", "stg_prices", "--output", str(tmp_path / "bars")) == 0
-    assert spark.read.parquet(str(tmp_path / "bars")).count() == 1
+def test_a_query_runs_with_the_commands_settings_and_time(spark, tmp_path):
+    write_inputs(tmp_path / "inputs", raw_prices=[price("A", 0)], universe_groups=[group("core", ["A", "NEW"])])
+    assert _command(tmp_path, "query", "load_plan", "--since", "2024-01-11", "--output", str(tmp_path / "plan")) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "plan")), "ticker", "mode", "start_date", "end_date") == [
+        ("A", "backfill", day(10), day(24)),
+        ("A", "daily", day(1), day(24)),
+        ("NEW", "backfill", day(10), day(24)),
+        ("NEW", "daily", day(0), day(24)),
+    ]
 
 
 @pytest.mark.parametrize(("error", "attempts"), [(OSError("flaky"), 3), (ChecksFailed([]), 1)])
