@@ -20,6 +20,7 @@ from barloom.schemas import PROVIDER_RESPONSES, RAW_PRICES, RAW_TICKERS, TableSp
 from barloom.session import build_session
 from barloom.settings import Settings
 from barloom.sources.inputs import Inputs
+from barloom.sources.universe_file import read_universe_file
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming import prices, responses, tickers
 from barloom.streaming.landing import read_landing
@@ -40,16 +41,17 @@ class _Run:
     def now(self) -> datetime:
         return self.args.now or datetime.now(UTC).replace(tzinfo=None)
 
-    @cached_property
-    def inputs(self) -> Inputs:
-        return Inputs(self.spark, self.settings.paths.inputs)
-
     @cached_property
     def warehouse(self) -> Warehouse:
         warehouse = Warehouse(self.spark, self.settings.paths.warehouse)
-        self.inputs.link_into(warehouse)
+        Inputs(self.spark, self.settings.paths.inputs).link_into(warehouse)
         return warehouse
 
+    @cached_property
+    def inputs(self) -> Inputs:
+        """The input tables as the warehouse sees them: its own where it has some, else the linked ones."""
+        return Inputs(self.spark, self.warehouse.folder.uri)
+
 
 def _ingest(run: _Run) -> bool:
     """Load the provider's responses into the raw tables; fails if any ticker does."""
@@ -61,7 +63,8 @@ def _ingest(run: _Run) -> bool:
 
 def _migrate(run: _Run) -> bool:
     """Copy the old store into the raw tables; fails unless every price row arrives."""
-    report = migrate.run_migration(run.warehouse, run.inputs, run.now(), run.settings)
+    old_store = Inputs(run.spark, run.settings.paths.inputs)
+    report = migrate.run_migration(run.warehouse, old_store, run.now(), run.settings)
     print(report)
     return report.status != "error"
 
@@ -117,7 +120,7 @@ def _repair(run: _Run) -> bool:
 
 
 def _export_seeds(run: _Run) -> bool:
-    """Write prices, metadata and the benchmark map from the inputs as CSV."""
+    """Write the raw prices, raw metadata and benchmark map as CSV."""
     seeds.export_seeds(run.inputs, run.args.folder)
     return True
 
@@ -128,6 +131,13 @@ def _load_seeds(run: _Run) -> bool:
     return True
 
 
+def _load_universe(run: _Run) -> bool:
+    """Replace the universe by that of a YAML file and its private sibling."""
+    tables = read_universe_file(run.spark, run.args.file)
+    run.warehouse.publish(*(run.warehouse.draft_table(name, rows) for name, rows in tables.items()))
+    return True
+
+
 def _stream(run: _Run) -> bool:
     """Follow the Parquet files that land in a folder."""
     warehouse, settings, pace = run.warehouse, run.settings, {"every": run.args.every}
@@ -213,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     one_digest.add_argument("--narrative", type=Path, help="Markdown file to use as the narrative")
     for handler in (_export_seeds, _load_seeds):
         command(handler).add_argument("folder")
+    command(_load_universe).add_argument("file", type=Path)
     command(_consolidate).add_argument("tables", nargs="+", metavar="table", help="such as raw_prices or load_log")
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)

@@ -73,7 +73,7 @@ def run_migration(
         entry = derive(
             scope,
             status=literal(status),
-            rows_appended=f"try_cast({copied} AS INT)",
+            rows_appended=literal(copied),
             rows_unchanged="0",
             tickers_failed="0",
             error_message=literal(f"{missing} legacy price rows are missing from raw_prices" if missing else None),

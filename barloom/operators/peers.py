@@ -27,7 +27,7 @@ from barloom.sources.scratch import materialize
 TILE_SIZE = 2048
 _RANKED_DECIMALS = 9
 _MAX_CELLS = 4096
-_TRAINING_SERIES_PER_CELL = 64
+_TRAINING_SERIES_PER_CELL = 32
 
 
 class _Side(NamedTuple):
@@ -188,7 +188,7 @@ def _cell_centres(series: DataFrame, cells: int, tickers: int, min_members: int)
     sample = series.sample(min(1.0, cells * _TRAINING_SERIES_PER_CELL / tickers), seed=0)
     mean = "aggregate(series, 0D, (total, value) -> total + value) / size(series)"
     deviations = F.expr(f"zip_with(series, array_repeat({mean}, size(series)), (value, mean) -> value - mean)")
-    k_means = KMeans(k=cells, distanceMeasure="cosine", maxIter=8, initMode="random", seed=0)
+    k_means = KMeans(k=cells, distanceMeasure="cosine", maxIter=4, initMode="random", seed=0)
     model = k_means.fit(sample.select(array_to_vector(deviations).alias("features")))
     centres = np.array(model.clusterCenters())
     sizes = np.array(model.summary.clusterSizes[: len(centres)])

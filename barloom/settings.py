@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date
 from pathlib import Path
 
@@ -19,11 +19,24 @@ class PathSettings:
     digests: str = "data/digests"
 
 
+@dataclass(frozen=True)
+class RemoteSettings:
+    """How an outside service is called."""
+
+    concurrent_calls: int = 8
+    attempts: int = 3
+    retry_delay_seconds: float = 2.0
+
+
 @dataclass(frozen=True)
 class LoadSettings:
+    """``client`` names a ``module:function`` that fetches bars; without one, responses are read from a table."""
+
     source: str = "main_feed"
     default_start: date = date(2020, 1, 1)
     local_overlay: bool = True
+    client: str = ""
+    calls: RemoteSettings = RemoteSettings()
 
 
 @dataclass(frozen=True)
@@ -89,6 +102,7 @@ class DigestSettings:
     max_tickers: int = 15
     headlines_per_ticker: int = 5
     narrator: str = ""
+    calls: RemoteSettings = RemoteSettings()
 
 
 @dataclass(frozen=True)
@@ -124,7 +138,7 @@ def _overridden(section, overrides: dict):
         if name not in known:
             raise ValueError(f"unknown setting {name!r}; expected one of {sorted(known)}")
         default = getattr(section, name)
-        if isinstance(value, dict) and isinstance(section, Settings):
+        if isinstance(value, dict) and is_dataclass(default):
             value = _overridden(default, value)
         elif isinstance(value, list):
             value = tuple(value)

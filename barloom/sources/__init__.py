@@ -1 +1 @@
-"""Reading and writing: declared tables, CSV seeds, the warehouse, scratch space and report files."""
+"""Reading and writing: input tables, seeds, universe files, outside services, the warehouse and reports."""

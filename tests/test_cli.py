@@ -117,3 +117,14 @@ def test_a_stream_catches_up_with_its_landing_folder(spark, tmp_path):
     write_inputs(tmp_path / "landing", raw_prices=[price("A", 0)])
     assert _command(tmp_path, "stream", "latest-prices", str(tmp_path / "landing")) == 0
     assert Warehouse(spark, str(tmp_path / "warehouse")).read("latest_prices").count() == 1
+
+
+def test_a_universe_file_and_its_private_sibling_replace_the_universe(spark, tmp_path):
+    pytest.importorskip("yaml")
+    write_inputs(tmp_path / "inputs", universe_groups=[group("old", ["GONE"])])
+    (tmp_path / "universe.yaml").write_text("groups: {core: {tickers: [ON, 0700]}, held: {tickers: [X]}}")
+    (tmp_path / "universe.local.yaml").write_text("groups: {held: {tickers: [ON]}}\nsector_etf_map: {ON: FUND}")
+    assert _command(tmp_path, "load-universe", str(tmp_path / "universe.yaml")) == 0
+    assert _command(tmp_path, "query", "universe_resolve", "--output", str(tmp_path / "tracked")) == 0
+    tracked = tuples(spark.read.parquet(str(tmp_path / "tracked")), "ticker", "groups", "benchmark")
+    assert tracked == [("0700", ["core"], "MKTWIDE"), ("ON", ["core", "held"], "FUND")]

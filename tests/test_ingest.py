@@ -1,16 +1,22 @@
 import json
+from collections import Counter
+from datetime import date
 
+import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from barloom.jobs import audit, ingest
 from barloom.jobs.ingest import run_ingest, ticker_outcomes
 from barloom.jobs.migrate import run_migration
 from barloom.operators.load_log import failing_tickers, reconcile_loads
 from barloom.operators.universe import resolve_universe
+from barloom.settings import LoadSettings, RemoteSettings, Settings
 from barloom.sources.inputs import Inputs
-from tests.builders import day, described, evening, frame, group, price, response, tuples, write_inputs
+from tests.builders import FIELDS, day, described, evening, frame, group, price, response, tuples, write_inputs
 
 NOW = evening(3)
+_CALLS = Counter()
 
 
 @pytest.fixture
@@ -95,6 +101,29 @@ def test_a_huge_load_is_logged_in_several_rows_that_the_audit_reports_understand
     assert set(tuples(reconcile_loads(log, warehouse.read("raw_prices")), "verdict")) == {("match",)}
 
 
+def made_up_client(ticker: str, first: date, last: date) -> pd.DataFrame:
+    """Stands in for a provider. Every first call fails, and the answers come in differing layouts."""
+    _CALLS[ticker] += 1
+    if _CALLS[ticker] == 1 or ticker in ("BROKEN", "DONE"):
+        raise TimeoutError(f"no answer on attempt {_CALLS[ticker]}")
+    if ticker == "SILENT":
+        return pd.DataFrame()
+    stamps = pd.date_range(last if ticker == "NEW" else first, last, tz="Asia/Tokyo", name="Date")
+    bars = pd.DataFrame({field: 7.0 for field in FIELDS[:5]} | {"Volume": pd.NA}, stamps).astype({"Volume": "Int64"})
+    return bars.set_axis(pd.MultiIndex.from_product([bars.columns, [ticker]]), axis=1) if ticker == "NEW" else bars
+
+
+def test_a_client_is_asked_for_the_planned_dates_and_retried(warehouse, inputs, request):
+    # Executors cannot import the tests, so the client travels with the task.
+    cloudpickle.register_pickle_by_value(request.module)
+    inputs.link_into(warehouse)
+    load = LoadSettings(client=f"{__name__}:made_up_client", calls=RemoteSettings(retry_delay_seconds=0.0))
+    report = run_ingest(warehouse, inputs, NOW, Settings(load=load), daily=True)
+    appended = tuples(warehouse.read("raw_prices", [report.load_id]), "ticker", "date", "close", "volume", "dividend")
+    assert appended == [(ticker, day(n), 7.0, None, None) for ticker, n in [("NEW", 3), ("OLD", 2), ("OLD", 3)]]
+    assert tuples(warehouse.read("load_log"), "error_message") == [("BROKEN: no answer on attempt 3",)]
+
+
 def test_the_local_layer_replaces_whole_groups_and_can_be_switched_off(spark):
     groups = frame(spark, "universe_groups", [group("held", ["A", "B"]), group("held", ["B", "C"], "local")])
     benchmarks = frame(spark, "universe_benchmarks", [{"ticker": "B", "layer": "local", "benchmark": "FUND"}])
