@@ -12,6 +12,7 @@ from barloom.jobs.housekeeping import consolidate
 from barloom.jobs.seeds import export_seeds, load_seeds
 from barloom.schemas import BENCHMARK_MAP, RAW_PRICES, SchemaError
 from barloom.sources.documents import write_dated_markdown
+from barloom.sources.files import Folder
 from barloom.sources.inputs import Inputs
 from barloom.sources.literals import small_frame
 from barloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
@@ -159,3 +160,12 @@ def test_dated_markdown_replaces_only_its_own_files(spark, tmp_path):
     write_dated_markdown(small_frame(spark, "as_of date, markdown string", documents), str(tmp_path))
     written = {path.name: path.read_bytes().decode() for path in tmp_path.iterdir()}
     assert written == {"2024-01-01.md": "# 📰\r\n\n", "2024-01-02.md": "two\n", "notes.md": "mine"}
+
+
+def test_a_file_is_replaced_even_where_a_plain_rename_refuses(spark, tmp_path, monkeypatch):
+    (tmp_path / "new").write_text("new")
+    (tmp_path / "report.md").write_text("old")
+    folder = Folder(spark, str(tmp_path))
+    monkeypatch.setattr(folder, "_fs", SimpleNamespace(rename=lambda *_: False, getConf=folder._fs.getConf))
+    folder.move("new", "report.md")
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"report.md": "new"}
