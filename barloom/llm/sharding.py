@@ -71,10 +71,13 @@ class _Splitters:
 
     @property
     def range_no(self) -> str:
-        """How many splitters are at or before ``position``, by binary search."""
+        """How many splitters are at or before ``position``, by binary search.
+
+        As a generator it is evaluated once per row and only after the array has been folded into a constant.
+        """
         steps = ", ".join(str(2**power) for power in range(self.size.bit_length(), -1, -1))
         passed = f"try_element_at({self.array}, found + step) <= position"
-        return f"aggregate(array({steps}), 0, (found, step) -> if({passed}, found + step, found))"
+        return f"explode(array(aggregate(array({steps}), 0, (found, step) -> if({passed}, found + step, found))))"
 
     def extended(self, positions: DataFrame) -> "_Splitters":
         merged = aggregate(positions, [], merged=f"sort_array(concat({self.array}, collect_list(position)))")
