@@ -1,29 +1,44 @@
 """Groups of instruments with similar momentum, volatility and liquidity.
 
-K-means with restarts would scan the tickers hundreds of times. Here one scan boils them down to a bounded grid,
-the restarts compete on that grid, and Lloyd's passes over all tickers finish the winner. Nothing depends on how
-the rows are partitioned, so reruns give the same groups.
+Several k-means++ runs advance side by side, so that one pass over all tickers serves them all, and the weaker
+ones drop out on the way. Nothing depends on how the rows are partitioned, so reruns give the same groups.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from barloom.functions.expressions import aggregate, derive, literal, project, struct_of
+from barloom.functions.expressions import aggregate, derive, literal, project
 from barloom.operators.signals import ticker_signals
 from barloom.settings import SignalSettings
 from barloom.sources.scratch import materialize
 
 PROFILE_FEATURES = ("momentum", "volatility", "liquidity")
+MAX_PASSES = 300
 
-_GRID_STEPS = 8
-_GRID_CELLS = 10_000
-_RESTARTS = 30
-_MAX_PASSES = 50
+_RUNS = 24
+_PASSES_FOR_ALL_RUNS = 3
 _SETTLED_SHARE = 0.01
 # Sums differ in their last digits with the order of their terms; rounding keeps that out of the result.
 _DECIMALS = 10
+_SAME_POINT = 10.0 ** (2 - 2 * _DECIMALS)
+
+Centres = Sequence[Sequence[float]]
+
+
+class NotSettled(RuntimeError):
+    """Too many points still change their cluster."""
+
+
+@dataclass(frozen=True)
+class _Run:
+    """A run's ``centres``, those of the pass ``before``, and the summed squared distances to the latter."""
+
+    centres: Centres = ()
+    before: Centres = ()
+    cost: float = 0.0
+    settled: bool = False
 
 
 def ticker_profiles(bars: DataFrame, settings: SignalSettings = SignalSettings()) -> DataFrame:
@@ -39,87 +54,85 @@ def ticker_profiles(bars: DataFrame, settings: SignalSettings = SignalSettings()
 
 
 def with_cluster(profiles: DataFrame, features: Sequence[str] = PROFILE_FEATURES, count: int = 5) -> DataFrame:
-    """Add each row's k-means ``cluster`` over the standardized features."""
+    """Add each row's k-means ``cluster`` over the standardized features, or raise ``NotSettled``."""
     points = _standardized(materialize(profiles, "profiles"), features)
-    axes = [f"_{feature}" for feature in features]
-    cells = _grid_summary(points, axes)
-    if not len(cells):
+    runs = _seeded(points, count)
+    if not runs[0].centres:
         return project(points, *profiles.columns, cluster="0")
-    centres = _refined(points, axes, _best_start(cells[:, 1:], cells[:, 0], count), count)
-    return project(points, *profiles.columns, cluster=f"{_nearest(axes, centres)}.cluster")
+    for passes in range(1, MAX_PASSES + 1):
+        runs = sorted(_advanced(points, runs, count, len(features)), key=lambda run: run.cost)
+        if passes >= _PASSES_FOR_ALL_RUNS:
+            runs = runs[: (len(runs) + 1) // 2]
+        if all(run.settled for run in runs):
+            return project(points, *profiles.columns, cluster=f"{_nearest(_array(runs[0].centres))}.cluster")
+    raise NotSettled(f"the clusters have not settled after {MAX_PASSES} passes")
 
 
 def _standardized(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
     moments = profiles.selectExpr(
         *(f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in features)
     ).first()
-    scaled = {
-        f"_{name}": f"({name} - {literal(mean)}) / {literal(spread)}" if spread else "0D"
+    scaled = (
+        f"({name} - {literal(mean)}) / {literal(spread)}" if spread else "0D"
         for name, (mean, spread) in zip(features, moments)
-    }
-    return derive(profiles, **scaled)
-
-
-def _grid_summary(points: DataFrame, axes: Sequence[str]) -> np.ndarray:
-    """The weight and mean of the grid cells that matter most. Cells widen with their distance from the centre."""
-    corners = [f"floor(asinh({axis}) * {_GRID_STEPS} + 0.5) AS cell{axis}" for axis in axes]
-    means = {axis: f"round(avg({axis}), {_DECIMALS})" for axis in axes}
-    cells = aggregate(points, corners, weight="count(*)", **means)
-    ranked = derive(cells, rank=f"-weight * (1 + {' + '.join(f'{axis} * {axis}' for axis in axes)})")
-    return np.array(ranked.orderBy("rank", *axes).limit(_GRID_CELLS).select("weight", *axes).collect(), float)
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The centres of the best of several weighted k-means++ runs."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
-
-    def run(random: np.random.Generator) -> np.ndarray:
-        centres, pull = cells[:0], weights
-        while len(centres) < count and pull.any():
-            centres = np.vstack([centres, random.choice(cells, p=pull / pull.sum())])
-            pull = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            shares = (np.unique(nearest)[:, None] == nearest) * weights
-            centres, before = shares @ cells / shares.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, before):
-                break
-        return centres
-
-    runs = [run(np.random.default_rng(seed)) for seed in range(_RESTARTS)]
-    return np.unique(min(runs, key=lambda centres: weights @ distances(centres).min(axis=1)), axis=0)
-
-
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> str:
-    """The squared ``distance`` and number (``cluster``) of the nearest centre."""
-    options = []
-    for number, centre in enumerate(centres):
-        distance = " + ".join(f"power({axis} - {literal(at)}, 2)" for axis, at in zip(axes, centre))
-        options.append(f"struct({distance} AS distance, {number} AS cluster)")
-    return f"array_min(array({', '.join(options)}))"
-
-
-def _refined(points: DataFrame, axes: Sequence[str], centres: np.ndarray, count: int) -> np.ndarray:
-    """Lloyd's passes until hardly a point changes sides. A missing centre starts at the worst-served point."""
-    before = None
-    for _ in range(_MAX_PASSES):
-        moved = "true" if before is None else f"nearest.cluster <> {_nearest(axes, before)}.cluster"
-        clusters = aggregate(
-            derive(points, nearest=_nearest(axes, centres)),
-            ["nearest.cluster AS cluster"],
-            size="count(*)",
-            moved=f"count_if({moved})",
-            mean=struct_of(f"round(avg({axis}), {_DECIMALS})" for axis in axes),
-            farthest=f"max({struct_of(['nearest.distance', *axes])})",
-        ).collect()
-        means = [tuple(cluster.mean) for cluster in sorted(clusters)]
-        distance, *outlier = max(cluster.farthest for cluster in clusters)
-        if len(clusters) < count and distance**0.5 > 10 ** (1 - _DECIMALS):
-            before, centres = None, np.array([*means, outlier])
-        elif sum(cluster.moved for cluster in clusters) <= _SETTLED_SHARE * sum(cluster.size for cluster in clusters):
-            return before
-        else:
-            before, centres = centres if len(means) == len(centres) else None, np.array(means)
-    return centres
+    )
+    return derive(profiles, point=f"array({', '.join(scaled)})", lot=f"xxhash64({', '.join(profiles.columns)})")
+
+
+def _seeded(points: DataFrame, count: int) -> list[_Run]:
+    """Draw each run's centres one by one from all points, with chances in proportion to the squared distance."""
+    runs = [_Run()] * _RUNS
+    draw = f"(pmod(xxhash64(lot, run, size(centres)), {2**52}) + 0.5D) / {2**52}"
+    for _ in range(count):
+        distant = derive(_per_run(points, dict(enumerate(runs))), pull="coalesce(nearest.distance, 1D)")
+        drawn = aggregate(distant.where(f"pull > {_SAME_POINT}D"), ["run"], point=f"max_by(point, ln({draw}) / pull)")
+        for number, point in drawn.collect():
+            runs[number] = _Run(sorted([*runs[number].centres, point]))
+    return runs
+
+
+def _advanced(points: DataFrame, runs: list[_Run], count: int, axes: int) -> list[_Run]:
+    """One of Lloyd's passes for every run that has not settled."""
+    moving = {number: run for number, run in enumerate(runs) if not run.settled}
+    clusters = aggregate(
+        _per_run(points, moving),
+        ["run", "nearest.cluster AS cluster"],
+        size="count(*)",
+        moved=f"count_if(NOT nearest.cluster <=> {_nearest('before')}.cluster)",
+        cost="sum(nearest.distance)",
+        mean=f"array({', '.join(f'round(avg(point[{axis}]), {_DECIMALS})' for axis in range(axes))})",
+        farthest="max(struct(nearest.distance, point))",
+    ).collect()
+    return [
+        run if run.settled else _next(run, sorted(row for row in clusters if row.run == number), count)
+        for number, run in enumerate(runs)
+    ]
+
+
+def _next(run: _Run, clusters: list[Row], count: int) -> _Run:
+    """A run settles once hardly a point changes sides. A missing centre starts at the worst-served point."""
+    means, cost = [cluster.mean for cluster in clusters], float(f"{sum(cluster.cost for cluster in clusters):.8g}")
+    distance, outlier = max(cluster.farthest for cluster in clusters)
+    if len(clusters) < count and distance > _SAME_POINT:
+        return _Run([*means, outlier], cost=cost)
+    if sum(cluster.moved for cluster in clusters) <= _SETTLED_SHARE * sum(cluster.size for cluster in clusters):
+        return _Run(run.before, cost=cost, settled=True)
+    return _Run(means, run.centres if len(means) == len(run.centres) else (), cost)
+
+
+def _per_run(points: DataFrame, runs: Mapping[int, _Run]) -> DataFrame:
+    listed = (
+        f"struct({number} AS run, {_array(run.centres)} AS centres, {_array(run.before)} AS before)"
+        for number, run in runs.items()
+    )
+    return derive(points.selectExpr("point", "lot", f"inline(array({', '.join(listed)}))"), nearest=_nearest("centres"))
+
+
+def _array(centres: Centres) -> str:
+    return f"from_json('{list(centres)}', 'array<array<double>>')"
+
+
+def _nearest(centres: str) -> str:
+    """The squared ``distance`` and number (``cluster``) of the nearest centre; null without centres."""
+    distance = "aggregate(zip_with(point, centre, (x, at) -> (x - at) * (x - at)), 0D, (total, term) -> total + term)"
+    return f"array_min(transform({centres}, (centre, no) -> named_struct('distance', {distance}, 'cluster', no)))"

@@ -1,8 +1,8 @@
 """Tickers that move together, judged by the correlation of their return series.
 
 Pairs never become rows. Tickers are compared within a *pool* (a benchmark, or a cell of similar series), and a
-pool is cut into tiles of a fixed size. One task multiplies one tile of seekers with one tile of candidates and
-emits a few rows per ticker, so memory per task is constant and a huge pool spreads over the cluster. The
+pool is cut into blocks of a fixed size. One task multiplies two blocks, a *tile*, and emits a few rows per ticker of
+both, so each pair is computed once, memory per task is constant and a huge pool spreads over the cluster. The
 arithmetic of an exact search still grows with the square of a pool; ``approximate_peers`` keeps pools small.
 """
 
@@ -13,25 +13,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.functions.expressions import aggregate, derive, project
 from barloom.operators.components import connected_components
+from barloom.operators.direction_cells import meeting_chance, nearest_cells
 from barloom.operators.series import centred
 from barloom.operators.sizing import broadcast_if_small
 from barloom.sources.scratch import materialize
 
 TILE_SIZE = 2048
 _RANKED_DECIMALS = 9
-_MAX_CELLS = 4096
-_TRAINING_SERIES_PER_CELL = 32
+_CELLS_PER_ROOT = 4
+_FIRST_MEMBERSHIPS = 4
+_MEMBERSHIP_GROWTH = 6
+_RANDOM_POOL_SIZE_PER_PEER = 12
 
 
 class _Side(NamedTuple):
-    """A tile's seekers or candidates: their sorted names, and their series centred and scaled to length 1."""
+    """One block of a tile: its sorted names, and their series centred and scaled to length 1."""
 
     tickers: pa.Array
     directions: np.ndarray
@@ -41,27 +41,36 @@ def benchmark_peers(
     series: DataFrame, benchmark_map: DataFrame, count: int = 5, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Each mapped ticker's exact best peers among those with the same benchmark."""
-    members = _by_benchmark(series, benchmark_map)
-    best = _best_peers(members, members, count, tile_size)
+    best = _best_peers(_by_benchmark(series, benchmark_map), count, tile_size)
     return best.join(benchmark_map, "ticker").selectExpr("ticker", "peer", "benchmark", "position", "correlation")
 
 
-def approximate_peers(series: DataFrame, count: int = 5, cell_size: int = 512, probes: int = 16) -> DataFrame:
+def approximate_peers(series: DataFrame, count: int = 5, recall: float = 0.8) -> DataFrame:
     """Each ticker's nearly best peers in the whole universe, with their true correlations.
 
-    K-means sorts the series into cells, and each ticker searches only the ``probes`` nearest ones. A universe
-    that those cells would cover anyway is searched exactly.
+    Tickers are compared within cells of random directions, and within a small random pool that guarantees enough
+    peers. No true peer is weaker than the one found at its position, which bounds the share of true peers that the
+    cells can be expected to hold. Each ticker joins more cells until that bound reaches ``recall``.
     """
     tickers = series.count()
-    cells = min(math.ceil(tickers / cell_size), _MAX_CELLS)
-    if cells <= probes:
-        seekers = candidates = derive(series, pool="0")
-    else:
-        centres = _cell_centres(series, cells, tickers, min_members=count + 1)
-        placed = materialize(_with_nearest_cells(series, centres, probes), "cells")
-        seekers = placed.selectExpr("ticker", "series", "explode(cells) AS pool")
-        candidates = placed.selectExpr("ticker", "series", "cells[0] AS pool")
-    return _best_peers(seekers, candidates, count, TILE_SIZE).selectExpr("ticker", "position", "peer", "correlation")
+    cells = max(_FIRST_MEMBERSHIPS, math.ceil(_CELLS_PER_ROOT * math.sqrt(tickers)))
+    random_pool = f"{cells} + pmod(hash(ticker), {max(1, tickers // (_RANDOM_POOL_SIZE_PER_PEER * count))})"
+    memberships = _FIRST_MEMBERSHIPS
+    while True:
+        placed = materialize(series.withColumn("cells", nearest_cells("series", cells, memberships)), "cells")
+        members = project(placed, "ticker", "series", pool=f"explode(array_append(cells, bigint({random_pool})))")
+        found = materialize(_best_peers(members, count, TILE_SIZE), "peers")
+        strengths = aggregate(found, ["floor(correlation * 200) / 200"], peers="count(*)").collect()
+        tried = memberships
+        while memberships < tried * _MEMBERSHIP_GROWTH and _expected_recall(strengths, cells, memberships) < recall:
+            memberships += 1
+        if memberships == tried:
+            return found.select("ticker", "position", "peer", "correlation")
+
+
+def _expected_recall(strengths: list[tuple[float, int]], cells: int, memberships: int) -> float:
+    missed = sum(peers * (1 - meeting_chance(correlation, cells, memberships)) for correlation, peers in strengths)
+    return 1 - missed / max(1, sum(peers for _, peers in strengths))
 
 
 def comovement_groups(
@@ -81,7 +90,7 @@ def comovement_groups(
         return pa.table(found).filter(anchors >= 0)
 
     members = _by_benchmark(series, benchmark_map)
-    ties = _compare_tiles(members, members, link, "ticker string, anchor string, links bigint", tile_size)
+    ties = _compare_tiles(members, link, "ticker string, anchor string, links bigint", tile_size)
     ties = materialize(ties, "ties")
     anchors = connected_components(ties, "ticker", "anchor")
     clustered = derive(
@@ -108,48 +117,33 @@ def _unit_rows(rows: np.ndarray) -> np.ndarray:
 
 
 def _compare_tiles(
-    seekers: DataFrame,
-    candidates: DataFrame,
-    summarize: Callable[[_Side, _Side, np.ndarray], pa.Table],
-    schema: str,
-    tile_size: int,
+    members: DataFrame, summarize: Callable[[_Side, _Side, np.ndarray], pa.Table], schema: str, tile_size: int
 ) -> DataFrame:
-    """Apply ``summarize`` to each tile's two sides and their correlations, in which a ticker's own is -inf."""
+    """Apply ``summarize`` to each tile from both its sides, with correlations in which a ticker's own is -inf."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(list(batches)).sort_by("ticker")
-        halves = tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"]))
-        if all(map(len, halves)):
-            asking, offered = (
-                _Side(half["ticker"].combine_chunks(), _unit_rows(centred(half["series"]))) for half in halves
-            )
-            correlations = asking.directions @ offered.directions.T
-            own_column = pc.index_in(asking.tickers, offered.tickers).fill_null(-1).to_numpy()
-            correlations[own_column >= 0, own_column[own_column >= 0]] = -np.inf
-            yield from summarize(asking, offered, correlations).to_batches()
-
-    members = derive(seekers, seeks="true").unionByName(derive(candidates, seeks="false"))
-    grids = aggregate(
-        members,
-        ["pool"],
-        seeker_tiles=f"greatest(1, ceil(count_if(seeks) / {tile_size}))",
-        candidate_tiles=f"greatest(1, ceil(count_if(NOT seeks) / {tile_size}))",
-    )
+        blocks = [tile.filter(pc.equal(tile["block"], tile[end])) for end in ("low", "high")]
+        if not all(map(len, blocks)):
+            return
+        one, other = (_Side(block["ticker"].combine_chunks(), _unit_rows(centred(block["series"]))) for block in blocks)
+        correlations = one.directions @ other.directions.T
+        if tile["low"][0] == tile["high"][0]:
+            np.fill_diagonal(correlations, -np.inf)
+        else:
+            yield from summarize(other, one, np.ascontiguousarray(correlations.T)).to_batches()
+        yield from summarize(one, other, correlations).to_batches()
+
+    grids = aggregate(members, ["pool"], blocks=f"ceil(count(*) / {tile_size})")
     spread = members.join(broadcast_if_small(grids), "pool").selectExpr(
-        "*",
-        "pmod(xxhash64(ticker), if(seeks, seeker_tiles, candidate_tiles)) AS own",
-        "explode(sequence(0L, if(seeks, candidate_tiles, seeker_tiles) - 1)) AS other",
+        "*", "pmod(xxhash64(ticker), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other"
     )
-    tiles = project(
-        spread,
-        *("pool", "ticker", "series", "seeks"),
-        seeker_tile="if(seeks, own, other)",
-        candidate_tile="if(seeks, other, own)",
-    )
-    return tiles.groupBy("pool", "seeker_tile", "candidate_tile").applyInArrow(compare, schema)
+    ends = {"low": "least(block, other)", "high": "greatest(block, other)"}
+    tiles = project(spread, "pool", "ticker", "series", "block", **ends)
+    return tiles.groupBy("pool", *ends).applyInArrow(compare, schema)
 
 
-def _best_peers(seekers: DataFrame, candidates: DataFrame, count: int, tile_size: int) -> DataFrame:
+def _best_peers(members: DataFrame, count: int, tile_size: int) -> DataFrame:
     def best(asking: _Side, offered: _Side, correlations: np.ndarray) -> pa.Table:
         rows = np.arange(len(correlations))
         remaining = correlations.round(_RANKED_DECIMALS)
@@ -164,10 +158,12 @@ def _best_peers(seekers: DataFrame, candidates: DataFrame, count: int, tile_size
             remaining[rows, columns] = -np.inf
         return pa.concat_tables(picks)
 
-    found = _compare_tiles(seekers, candidates, best, "ticker string, peer string, correlation double", tile_size)
+    found = _compare_tiles(members, best, "ticker string, peer string, correlation double", tile_size)
     order = f"round(correlation, {_RANKED_DECIMALS}) DESC, peer"
-    ranked = derive(found, position=f"row_number() OVER (PARTITION BY ticker ORDER BY {order})")
-    return ranked.where(f"position <= {count}")
+    # A pair that meets in several pools has the same position each time.
+    ranked = derive(found, position=f"dense_rank() OVER (PARTITION BY ticker ORDER BY {order})")
+    leading = ranked.where(f"position <= {count}")
+    return aggregate(leading, ["ticker", "peer", "position"], correlation="max(correlation)")
 
 
 def _connected_rows(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,26 +177,3 @@ def _connected_rows(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             column_anchors[columns] = anchor
             rows = np.flatnonzero(linked[:, columns].any(axis=1) & (row_anchors < 0))
     return row_anchors, column_anchors
-
-
-def _cell_centres(series: DataFrame, cells: int, tickers: int, min_members: int) -> np.ndarray:
-    """At most ``cells`` centres, learned from a sample. Cells too small to supply enough peers are dropped."""
-    sample = series.sample(min(1.0, cells * _TRAINING_SERIES_PER_CELL / tickers), seed=0)
-    mean = "aggregate(series, 0D, (total, value) -> total + value) / size(series)"
-    deviations = F.expr(f"zip_with(series, array_repeat({mean}, size(series)), (value, mean) -> value - mean)")
-    k_means = KMeans(k=cells, distanceMeasure="cosine", maxIter=4, initMode="random", seed=0)
-    model = k_means.fit(sample.select(array_to_vector(deviations).alias("features")))
-    centres = np.array(model.clusterCenters())
-    sizes = np.array(model.summary.clusterSizes[: len(centres)])
-    return _unit_rows(centres[sizes >= min(min_members, sizes.max())])
-
-
-def _with_nearest_cells(series: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), TILE_SIZE):
-                chunk = batch.slice(start, TILE_SIZE)
-                nearest = np.argsort(-centred(chunk["series"]) @ centres.T, axis=1)[:, :probes]
-                yield chunk.append_column("cells", pa.array(nearest.tolist(), pa.list_(pa.int32())))
-
-    return series.mapInArrow(place, "ticker string, series array<double>, cells array<int>")

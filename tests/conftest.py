@@ -21,12 +21,19 @@ _JVM_OPTIONS = (
 )
 
 
+def _sample_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving shows up any expression that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
@@ -41,7 +48,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample tables, with the awkward rows added."""
-    source = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    source = _sample_root() / "sf0.001"
     awkward = awkward_rows()
     tables = {name: pq.read_table(source / f"{name}.parquet").to_pylist() + awkward[name] for name in TABLES}
     return write_inputs(tmp_path_factory.mktemp("sample"), **tables)
@@ -50,7 +57,13 @@ def sample_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def market_dir() -> str:
     """Sample tables with about a hundred tickers, enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_sample_root() / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_market_dir() -> str:
+    """Sample tables with about a thousand tickers."""
+    return str(_sample_root() / "sf0.1")
 
 
 @pytest.fixture

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from barloom.operators import peers
+from barloom.operators import clustering, peers
 from barloom.operators.anomalies import score_bars
 from barloom.operators.clustering import PROFILE_FEATURES, with_cluster
 from barloom.operators.factors import factor_exposures
@@ -54,14 +54,26 @@ def test_small_tiles_find_the_same_peers_and_clusters_as_one_large_tile(spark):
     assert [links for _, links in tuples(tiled, "ticker", "links")] == [*degrees, 0, 0]
 
 
-def test_searching_a_few_cells_finds_nearly_all_close_peers(spark):
-    matrix = _themed_returns(1500, 30, noise=1.0)
-    correlations = _correlations(matrix)
-    found = peers.approximate_peers(_series_frame(spark, matrix), cell_size=30, probes=6).toPandas()
-    rows, columns = (found[column].str[1:].astype(int) for column in ("ticker", "peer"))
-    assert found.groupby("ticker").peer.nunique().tolist() == [5] * 1500
+def _share_of_close_peers(found, tickers: list[str], matrix: np.ndarray) -> float:
+    found, correlations = found.toPandas(), _correlations(matrix)
+    numbers = {ticker: number for number, ticker in enumerate(tickers)}
+    rows, columns = found.ticker.map(numbers), found.peer.map(numbers)
+    assert found.groupby("ticker").peer.nunique().tolist() == [5] * len(tickers) and len(found) == 5 * len(tickers)
     assert np.allclose(found.correlation, correlations[rows, columns])
-    assert (found.correlation >= np.sort(correlations)[rows, -5] - 0.02).mean() > 0.95
+    return (found.correlation >= np.sort(correlations)[rows, -5] - 0.02).mean()
+
+
+@pytest.mark.parametrize(("themes", "least_share"), [(30, 0.95), (1500, 0.85)])
+def test_the_search_widens_until_it_finds_close_peers_even_among_unrelated_series(spark, themes, least_share):
+    matrix = _themed_returns(1500, themes, noise=1.0)
+    found = peers.approximate_peers(_series_frame(spark, matrix))
+    assert _share_of_close_peers(found, [f"T{number:04}" for number in range(1500)], matrix) > least_share
+
+
+def test_the_sample_market_gets_close_peers(spark, large_market_dir):
+    recent = _recent_series(large_market_dir)
+    found = analytics.approx_correlated_peers(spark, large_market_dir)
+    assert _share_of_close_peers(found, list(recent.index), recent.to_numpy()) > 0.9
 
 
 def test_a_small_universe_gets_its_exact_peers(spark, sample_dir):
@@ -70,6 +82,12 @@ def test_a_small_universe_gets_its_exact_peers(spark, sample_dir):
     assert np.allclose([row[2] for row in found], best.ravel())
 
 
+@pytest.mark.parametrize("tickers", [0, 1, 3])
+def test_with_too_few_tickers_all_others_are_peers(spark, tickers):
+    found = peers.approximate_peers(_series_frame(spark, _themed_returns(tickers, 3, noise=1.0)))
+    assert found.count() == tickers * (tickers - 1)
+
+
 def test_factors_are_the_leading_singular_vectors(spark, sample_dir):
     matrix = _recent_series(sample_dir).to_numpy().clip(-0.2, 0.2)
     matrix = matrix - matrix.mean(axis=1, keepdims=True)
@@ -134,6 +152,12 @@ def test_there_are_fewer_clusters_only_with_fewer_distinct_points(spark, momenta
     assert {cluster for cluster, in tuples(clustered, "cluster")} == set(range(clusters))
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(clustering.NotSettled):
+        with_cluster(_profiles(spark, np.random.default_rng(0).random((50, 3))))
+
+
 def test_sectors_are_recovered_from_held_out_labels(spark, market_dir):
     sectors = analytics.sector_inference_accuracy(spark, market_dir).toPandas()
     assert sectors.labelled.sum() >= 50 and np.average(sectors.accuracy, weights=sectors.labelled) > 0.7
