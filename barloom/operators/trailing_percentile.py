@@ -1,11 +1,11 @@
 """A value's percentile among the ticker's own recent values."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql import functions as F
+
+from barloom.functions.expressions import aggregate, project, struct_of
 
 _TIE_TOLERANCE = 1e-12
 
@@ -13,23 +13,29 @@ _TIE_TOLERANCE = 1e-12
 def with_trailing_percentile(series: DataFrame, column: str, size: int, name: str) -> DataFrame:
     """Add the share of the last ``size`` values that are at most the current one; null unless all exist.
 
-    ``series`` needs the ``bar_no`` of a ticker window, and with it that window's partitioning. A window
-    aggregate cannot compare with the current row, and building a list of ``size`` values per row costs ten
-    times as much as comparing shifted views while the rows stream through Arrow.
+    ``series`` needs the ``bar_no`` of a ticker window, from 1 without gaps. A window aggregate cannot compare with
+    the current row, and building a list of ``size`` values per row costs ten times as much as comparing shifted
+    views of a whole series. Only the values and their numbers go to Python, and filters on the ticker pass through.
     """
 
-    def add_percentile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = np.full(size - 1, np.nan)
-        for batch in batches:
-            values = np.concatenate([carried, batch[column].to_numpy(zero_copy_only=False)])
-            carried = values[1 - size :]
-            ceilings = values[size - 1 :] + _TIE_TOLERANCE
-            at_most = np.zeros(len(batch), np.int32)
-            for start in range(size):
-                at_most += values[start : start + len(batch)] <= ceilings
-            holes = np.concatenate([[0], np.isnan(values).cumsum()])
-            incomplete = (holes[size:] > holes[:-size]) | (batch["bar_no"].to_numpy() < size)
-            yield batch.append_column(name, pa.array(at_most / size, mask=incomplete))
-
-    schema = StructType([*series.schema, StructField(name, DoubleType())])
-    return series.sortWithinPartitions("ticker", "date").mapInArrow(add_percentile, schema)
+    @F.arrow_udf("array<double>")
+    def percentiles(numbers: pa.Array, values: pa.Array) -> pa.Array:
+        lengths, bar_numbers = numbers.value_lengths().to_numpy(), numbers.flatten().to_numpy()
+        offsets = np.concatenate([[0], lengths.cumsum()])
+        places = np.repeat(offsets[:-1], lengths) + bar_numbers - 1
+        ordered = np.full(size - 1 + len(places), np.nan)
+        ordered[size - 1 + places] = values.flatten().to_numpy(zero_copy_only=False)
+        ceilings = ordered[size - 1 :] + _TIE_TOLERANCE
+        at_most = np.zeros(len(places), np.int32)
+        for start in range(size):
+            at_most += ordered[start : start + len(places)] <= ceilings
+        holes = np.concatenate([[0], np.isnan(ordered).cumsum()])
+        incomplete = (holes[size:] > holes[:-size])[places] | (bar_numbers < size)
+        shares = pa.array(at_most[places] / size, mask=incomplete)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), shares)
+
+    carried = struct_of(other for other in series.columns if other != "ticker")
+    tickers = aggregate(series, ["ticker"], bars=f"collect_list({carried})")
+    ranked = tickers.withColumn("shares", percentiles("bars.bar_no", f"bars.{column}"))
+    bars = ranked.selectExpr("ticker", "shares", "posexplode(bars) AS (place, bar)")
+    return project(bars, "ticker", "bar.*", **{name: "shares[place]"})

@@ -9,6 +9,7 @@ from barloom.operators.marts import numeric_signals, pivot_signals, unpivot_sign
 from barloom.operators.point_in_time import signals_as_first_known
 from barloom.operators.signals import latest_ticker_signals, ticker_signals
 from barloom.operators.smoothing import smoothed_rsi
+from barloom.plans.signals import realized_volatility
 from barloom.settings import SignalSettings
 from tests.builders import bars_of, day, evening, frame, price, series, tuples
 from tests.comparison import assert_same_rows
@@ -132,6 +133,13 @@ def test_after_staging_all_own_signals_share_one_shuffle_by_ticker(spark):
     assert plan.count("Window [") == 4
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_filter_on_the_ticker_passes_the_volatility_percentile_and_reaches_the_scan(spark, sample_dir, conf):
+    conf("spark.sql.maxMetadataStringLength", "1000")
+    one_ticker = realized_volatility(spark, sample_dir).where("ticker = 'FLAT'")
+    assert "EqualTo(ticker,FLAT)" in one_ticker._jdf.queryExecution().executedPlan().toString()
+
+
 def test_first_known_signals_ignore_restatements_and_take_in_late_bars_once_known(spark):
     versions = [
         price("A", 0, 10.0),
