@@ -11,10 +11,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs import daily, digest, facts, housekeeping, ingest, migrate, seeds, transform
-from barloom.jobs.checks import CHECK_RESULTS, ChecksFailed
+from barloom.jobs import daily, digest, housekeeping, ingest, migrate, onboarding, repair, seeds, transform
+from barloom.jobs.checks import CHECK_RESULTS
+from barloom.jobs.current_bars import staged_market
+from barloom.jobs.retries import DataFault
 from barloom.operators.deliveries import freshness
-from barloom.operators.staging import stage_prices, stage_tickers
+from barloom.operators.staging import stage_tickers
 from barloom.plans.catalog import QUERIES
 from barloom.schemas import PROVIDER_RESPONSES, RAW_PRICES, RAW_TICKERS, TableSpec
 from barloom.session import build_session
@@ -71,7 +73,17 @@ def _migrate(run: _Run) -> bool:
 
 def _build(run: _Run) -> bool:
     """Bring the marts up to date and check them."""
-    transform.run_transform(run.warehouse, run.now(), run.settings, full_refresh=run.args.full_refresh)
+    refresh = {"full_refresh": run.args.full_refresh}
+    if run.args.table:
+        transform.rebuild_tables(run.warehouse, run.args.table, run.now(), run.settings, **refresh)
+    else:
+        transform.run_transform(run.warehouse, run.now(), run.settings, **refresh)
+    return True
+
+
+def _onboard(run: _Run) -> bool:
+    """Describe and load the newly tracked tickers, and carry their whole history into the marts."""
+    print(onboarding.run_onboarding(run.warehouse, run.inputs, run.now(), run.settings))
     return True
 
 
@@ -113,9 +125,10 @@ def _daily(run: _Run) -> bool:
 
 
 def _repair(run: _Run) -> bool:
-    """Repair what the merges of the price fact have missed."""
-    drift = facts.repair_price_drift(run.warehouse, stage_prices(run.warehouse.read_or_empty(RAW_PRICES)))
-    drift.groupBy("drift").count().show()
+    """Repair what the merges of the three daily facts have missed."""
+    market = staged_market(run.warehouse, run.settings)
+    repair.repair_price_drift(run.warehouse, market.bars()).groupBy("drift").count().show()
+    repair.repair_signal_drift(run.warehouse, market).groupBy("relation", "drift").count().show()
     return True
 
 
@@ -149,7 +162,7 @@ def _stream(run: _Run) -> bool:
         case "responses":
             query = responses.follow_responses(warehouse, landing(PROVIDER_RESPONSES), run.now, settings, **pace)
         case "latest-prices":
-            query = prices.follow_latest_prices(warehouse, landing(RAW_PRICES), **pace)
+            query = prices.follow_latest_prices(warehouse, landing(RAW_PRICES), settings, **pace)
         case "signal-board":
             query = prices.follow_signal_board(warehouse, landing(RAW_PRICES), settings, **pace)
         case "breadth":
@@ -160,7 +173,7 @@ def _stream(run: _Run) -> bool:
         case "load-monitor":
             query = prices.follow_load_faults(warehouse, landing(RAW_PRICES), settings, **pace)
         case _:
-            query = tickers.follow_ticker_history(warehouse, landing(RAW_TICKERS), **pace)
+            query = tickers.follow_ticker_history(warehouse, landing(RAW_TICKERS), settings, **pace)
     query.awaitTermination()
     return True
 
@@ -212,12 +225,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser
 
-    for handler in (_daily, _migrate, _check, _freshness, _archive, _repair, _superseded):
+    for handler in (_daily, _onboard, _migrate, _check, _freshness, _archive, _repair, _superseded):
         command(handler)
     mode = command(_ingest).add_mutually_exclusive_group(required=True)
     mode.add_argument("--daily", action="store_true", help="continue after each ticker's last stored date")
     mode.add_argument("--since", type=date.fromisoformat, help="read every ticker again from this date")
-    command(_build).add_argument("--full-refresh", action="store_true", help="rebuild the facts from all history")
+    build = command(_build)
+    build.add_argument("--full-refresh", action="store_true", help="rebuild the facts from all history")
+    build.add_argument("--table", action="append", choices=transform.MART_TABLES, help="only this one; may be repeated")
     one_digest = command(_digest)
     one_digest.add_argument("--date", type=date.fromisoformat, help="by default the latest date with signals")
     one_digest.add_argument("--narrative", type=Path, help="Markdown file to use as the narrative")
@@ -252,6 +267,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("barloom").setLevel(logging.INFO)
     try:
         return 0 if args.handler(_Run(build_session(args.master), args, settings)) else 1
-    except (ChecksFailed, daily.PartialLoad, digest.NoSignals) as verdict:
+    except (DataFault, ingest.PartialLoad) as verdict:
         log.error("%s", verdict)
         return 1

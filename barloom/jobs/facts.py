@@ -1,43 +1,19 @@
 """The daily facts: stored by month, and kept up to date by merging their last few days."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.expressions import derive, literal, one_of, project, struct_of
-from barloom.operators.bars import price_drift
+from barloom.functions.expressions import literal, project, struct_of
+from barloom.jobs.partitions import BY_MONTH, gathered, month_part
 from barloom.operators.market import Market, signal_names
 from barloom.operators.marts import return_fact_columns, unpivot_signals
-from barloom.operators.sizing import broadcast_if_small
 from barloom.schemas import BAR_KEY
 from barloom.settings import MartSettings, SignalSettings
 from barloom.sources.warehouse import Draft, Warehouse
 
-BY_MONTH = "year(date) * 100 + month(date)"
-PRICE_DRIFT = "fct_daily_prices_drift"
-
-
-def month_part(day: date) -> str:
-    return str(day.year * 100 + day.month)
-
-
-def months_of(rows: DataFrame) -> list[str]:
-    """The month parts that the rows fall into."""
-    return [str(row[0]) for row in rows.selectExpr(BY_MONTH).distinct().collect()]
-
-
-def from_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
-    """The rows of these month parts. The plain date bound lets a scan skip older files."""
-    year, month = divmod(min(map(int, months), default=101), 100)
-    return rows.where(f"date >= {literal(date(year, month, 1))} AND {one_of(BY_MONTH, map(int, months))}")
-
-
-def gathered_by_month(rows: DataFrame) -> DataFrame:
-    """Bring each month's rows together for well-sized files. A large month is shared among many tasks."""
-    return derive(rows, _month=BY_MONTH).hint("rebalance", "_month").drop("_month")
-
 
 @dataclass(frozen=True)
 class Fact:
@@ -75,7 +51,7 @@ class Fact:
             rows = rows.selectExpr(*BAR_KEY, *self.columns(settings))
         if since is None:
             # Signals were gathered by date for ranking, so only bars need another shuffle to fill their files.
-            return warehouse.draft_table(self.name, rows if self.columns else gathered_by_month(rows), BY_MONTH)
+            return warehouse.draft_table(self.name, rows if self.columns else gathered(rows, BY_MONTH), BY_MONTH)
         months = [month for month in warehouse.parts(self.name) if int(month) >= int(month_part(since))]
         stored = warehouse.read(self.name, months)
         recent = _upserted(stored.where(f"date >= {literal(since)}"), rows, self.key)
@@ -111,19 +87,3 @@ def update_fact(
     source = market.signals(fact.columns(market.settings), since) if fact.columns else market.bars()
     warehouse.publish(fact.draft(warehouse, source, since, market.settings))
     return warehouse.read(fact.name)
-
-
-def repair_price_drift(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
-    """Make the stored price fact equal to the current bars, and return what was wrong with it.
-
-    Only months with drift are rewritten. The findings are kept as a table of their own.
-    """
-    found = warehouse.draft_table(PRICE_DRIFT, price_drift(warehouse.read(DAILY_PRICES.name), bars))
-    drift = warehouse.preview(found)
-    months = months_of(drift)
-    sound = warehouse.read(DAILY_PRICES.name, months).join(
-        broadcast_if_small(drift.select(*BAR_KEY)), list(BAR_KEY), "left_anti"
-    )
-    repaired = sound.unionByName(drift.where("current IS NOT NULL").selectExpr(*BAR_KEY, "current.*"))
-    warehouse.publish(found, warehouse.draft_parts(DAILY_PRICES.name, months, gathered_by_month(repaired), BY_MONTH))
-    return project(drift, *BAR_KEY, "drift", mart_adj_close="stored.adj_close", current_adj_close="current.adj_close")

@@ -10,9 +10,9 @@ from barloom.sources.warehouse import Warehouse
 def consolidate(warehouse: Warehouse, table: str) -> int:
     """Rewrite the small parts that loads and batches have appended as one, and return how many they were.
 
-    The rows stay the same. Months are left alone, since merges find them by name.
+    The rows stay the same. Months and buckets are left alone, since jobs find them by name.
     """
-    appended = [part for part in warehouse.parts(table) if part != LINKED_PART and not part.isdigit()]
+    appended = [part for part, path in warehouse.parts(table).items() if part != LINKED_PART and "/part=" not in path]
     small = [part for part in appended if fits_one_task(warehouse.read(table, [part]))]
     if len(small) < 2:
         return 0

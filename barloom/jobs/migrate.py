@@ -1,6 +1,5 @@
 """The one-time copy of the old store into the raw tables."""
 
-import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,10 +12,10 @@ from barloom.functions.expressions import aggregate, derive, literal, project
 from barloom.jobs.audit import LoadAudit
 from barloom.jobs.concurrency import side_by_side
 from barloom.operators import legacy
+from barloom.operators.history import with_groups_like
 from barloom.schemas import LEGACY_PRICES, LEGACY_TICKERS, RAW_PRICES, RAW_TICKERS, TableSpec
 from barloom.settings import Settings
 from barloom.sources.inputs import Inputs
-from barloom.sources.literals import small_frame
 from barloom.sources.scratch import materialize, short_lived_scratch
 from barloom.sources.warehouse import Draft, Warehouse
 
@@ -54,12 +53,11 @@ def run_migration(
     if not inputs.has(LEGACY_PRICES):
         return MigrationReport("no_legacy")
     found = {"legacy_tables": [table.name for table in (LEGACY_PRICES, LEGACY_TICKERS) if inputs.has(table)]}
-    described = {"universe_size": 0, "metadata": json.dumps(found)}
-    scope = small_frame(warehouse.spark, "universe_size int, metadata string", [described])
     old_prices = legacy.as_raw_prices(inputs.read(LEGACY_PRICES))
     old_tickers = legacy.as_raw_tickers(inputs.read_or_empty(LEGACY_TICKERS), settings.load.source)
-    audit = LoadAudit(warehouse, "migration", now)
-    with short_lived_scratch(warehouse.spark), audit.running(scope):
+    old_tickers = with_groups_like(old_tickers, warehouse.read_or_empty(RAW_TICKERS))
+    audit = LoadAudit(warehouse, "migration", now, found)
+    with short_lived_scratch(warehouse.spark), audit.running():
         prices, tickers = side_by_side(
             warehouse.spark,
             partial(_copy, warehouse, RAW_PRICES, old_prices, legacy.PRICE_IDENTITY, audit.load_id),
@@ -70,15 +68,9 @@ def run_migration(
         all_counts = derive(prices.counts.unionByName(tickers.counts), status=literal(status))
         counts = warehouse.draft_table(MIGRATION_COUNTS, all_counts)
         copied = warehouse.preview(counts).selectExpr("coalesce(sum(copied_rows), 0)").first()[0]
-        entry = derive(
-            scope,
-            status=literal(status),
-            rows_appended=literal(copied),
-            rows_unchanged="0",
-            tickers_failed="0",
-            error_message=literal(f"{missing} legacy price rows are missing from raw_prices" if missing else None),
-        )
-        warehouse.publish(prices.raw, prices.quarantine, tickers.raw, tickers.quarantine, counts, audit.draft(entry))
+        message = f"{missing} legacy price rows are missing from raw_prices" if missing else None
+        entry = audit.draft(status, rows_appended=copied, rows_unchanged=0, tickers_failed=0, error_message=message)
+        warehouse.publish(prices.raw, prices.quarantine, tickers.raw, tickers.quarantine, counts, entry)
     report = MigrationReport(status, copied, missing)
     log.info("%s; the legacy tables are %s to retire", report, "safe" if report.safe_to_retire else "NOT safe")
     return report

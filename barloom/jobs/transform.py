@@ -1,60 +1,44 @@
 """The transform build: from the raw tables through staging and signals to checked marts."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from barloom.jobs.checks import ChecksFailed, run_checks
 from barloom.jobs.concurrency import side_by_side
-from barloom.jobs.facts import DAILY_PRICES, DAILY_SIGNALS, RETURNS, Fact
-from barloom.jobs.snapshot import DIMENSION, SNAPSHOT, draft_dimension
+from barloom.jobs.current_bars import STAGED, staged_market
+from barloom.jobs.facts import DAILY_PRICES, DAILY_SIGNALS, RETURNS
+from barloom.jobs.retries import with_retries
+from barloom.jobs.snapshot import DIMENSION, SNAPSHOT, draft_snapshot
 from barloom.operators.expectations import declared_checks
-from barloom.operators.history import first_snapshot
-from barloom.operators.layers import mart_signal_names, signal_groups, signal_relations
+from barloom.operators.layers import BREADTH, Layers, signal_groups
 from barloom.operators.market import Market
-from barloom.operators.marts import ticker_dimension
-from barloom.operators.quality import Check, Relations
-from barloom.operators.staging import stage_prices, stage_tickers
+from barloom.operators.marts import BREADTH_SIGNALS, market_breadth
+from barloom.operators.quality import Check
 from barloom.schemas import BENCHMARK_MAP, RAW_PRICES, RAW_TICKERS
-from barloom.settings import Settings, SignalSettings
+from barloom.settings import Settings
 from barloom.sources.scratch import materialize, short_lived_scratch
 from barloom.sources.warehouse import Draft, Warehouse
 
-BREADTH = "fct_market_breadth"
-
 # The checked relations that each table is made from.
 _MADE_FROM = {
+    SNAPSHOT: {"stg_tickers"},
+    DIMENSION: {"stg_tickers", SNAPSHOT, "sector_etf_map"},
     DAILY_PRICES.name: {"stg_prices"},
     RETURNS.name: {"stg_prices", "sector_etf_map", "returns_multi_horizon", "momentum_ranks", "relative_strength"},
     DAILY_SIGNALS.name: {"stg_prices", "sector_etf_map", *signal_groups()},
     BREADTH: {"stg_prices", "returns_multi_horizon", "moving_averages", "volume_stats"},
-    SNAPSHOT: {"stg_tickers"},
-    DIMENSION: {"stg_tickers", "sector_etf_map"},
 }
 MART_TABLES = tuple(_MADE_FROM)
 
 
-def derive_layers(
-    warehouse: Warehouse, now: datetime, settings: SignalSettings = SignalSettings()
-) -> dict[str, DataFrame]:
-    """Every relation of a full build by name. What several of them need is computed once, in scratch space."""
-    raw_prices, benchmark_map = warehouse.read_or_empty(RAW_PRICES), warehouse.read_or_empty(BENCHMARK_MAP)
-
-    def from_prices() -> dict[str, DataFrame]:
-        bars = materialize(stage_prices(raw_prices), "bars")
-        signals = Market(bars, benchmark_map, settings, staged=True).signals(mart_signal_names(settings))
-        views = signal_relations(materialize(signals, "signals"), settings)
-        return views | {RAW_PRICES.name: raw_prices, "stg_prices": bars, DAILY_PRICES.name: bars}
-
-    def from_tickers() -> dict[str, DataFrame]:
-        tickers = materialize(stage_tickers(warehouse.read_or_empty(RAW_TICKERS)), "tickers")
-        mapped = ticker_dimension(first_snapshot(tickers, now), benchmark_map, settings.default_benchmark)
-        return {BENCHMARK_MAP.name: benchmark_map, "stg_tickers": tickers, DIMENSION: materialize(mapped, "dimension")}
-
-    priced, described = side_by_side(warehouse.spark, from_prices, from_tickers)
-    return priced | described
+def warehouse_layers(warehouse: Warehouse, now: datetime, settings: Settings, *, staged: bool = False) -> Layers:
+    """A warehouse's relations: its stored marts, and the rest derived from the raw or the ``staged`` prices."""
+    raw = {table.name: warehouse.read_or_empty(table) for table in (RAW_PRICES, RAW_TICKERS, BENCHMARK_MAP)}
+    stored = {table: warehouse.read(table) for table in MART_TABLES if warehouse.has(table)}
+    if staged:
+        return Layers(staged_market(warehouse, settings), now, raw | stored)
+    return Layers(Market(raw[RAW_PRICES.name], raw[BENCHMARK_MAP.name], settings.signals), now, raw | stored)
 
 
 def run_transform(
@@ -62,50 +46,98 @@ def run_transform(
     now: datetime,
     settings: Settings = Settings(),
     *,
+    tables: Collection[str] = MART_TABLES,
     full_refresh: bool = False,
     checks: Sequence[Check] | None = None,
 ) -> list[Check]:
     """Merge the daily facts, take a snapshot, rebuild dimension and breadth; return the checks that failed.
 
-    All tables are written, then checked, then published together. In a strict run, a failed check holds back the
-    tables made from the failing relation and raises ``ChecksFailed``. A full refresh rebuilds the facts but keeps
-    the snapshot, whose history cannot be recomputed.
+    The tables are written, then checked, then published together. In a strict run, a failed check holds back its
+    own table and those made from its relation, and raises ``ChecksFailed``. A full refresh rebuilds the facts but
+    keeps the snapshot, whose history cannot be recomputed.
     """
     checks = declared_checks(now.date(), settings) if checks is None else checks
     with short_lived_scratch(warehouse.spark):
-        layers = derive_layers(warehouse, now, settings.signals)
-        drafts = _draft_marts(warehouse, layers, now, settings, full_refresh)
-        as_written = layers | {draft.table: warehouse.preview(draft) for draft in drafts}
-        failed = run_checks(warehouse, as_written, checks) if checks else []
+        layers = warehouse_layers(warehouse, now, settings, staged=bool(set(tables) - {SNAPSHOT, DIMENSION}))
+        upstream = [check for check in checks if check.relation not in tables]
+        from_prices, from_tickers = side_by_side(
+            warehouse.spark,
+            partial(_draft_from_prices, warehouse, layers, tables, upstream, settings, full_refresh),
+            partial(_draft_from_tickers, warehouse, layers, tables, now),
+        )
+        drafts = from_prices + from_tickers
+        layers.update({draft.table: warehouse.preview(draft) for draft in drafts})
+        failed = run_checks(warehouse, layers, checks, layers.in_full) if checks else []
 
     unsound = {check.relation for check in failed} if settings.run.strict else set()
-    held_back = [table for table, sources in _MADE_FROM.items() if sources & unsound]
+    held_back = [table for table in tables if table in unsound or _MADE_FROM[table] & unsound]
     warehouse.publish(*(draft for draft in drafts if draft.table not in held_back))
     if unsound:
         raise ChecksFailed(failed, held_back)
     return failed
 
 
-def _draft_marts(
-    warehouse: Warehouse, layers: Relations, now: datetime, settings: Settings, full_refresh: bool
-) -> list[Draft]:
-    def draft_fact(fact: Fact) -> Draft:
-        since = None if full_refresh else fact.merge_start(warehouse, settings.marts)
-        return fact.draft(warehouse, layers[RETURNS.name if fact.columns else "stg_prices"], since, settings.signals)
-
-    tickers, benchmark_map = layers["stg_tickers"], layers[BENCHMARK_MAP.name]
-    *from_prices, from_tickers = side_by_side(
-        warehouse.spark,
-        *(partial(draft_fact, fact) for fact in (DAILY_SIGNALS, RETURNS, DAILY_PRICES)),
-        lambda: warehouse.draft_table(BREADTH, layers[BREADTH]),
-        lambda: draft_dimension(warehouse, tickers, benchmark_map, now, settings.signals.default_benchmark),
-    )
-    return [*from_prices, *from_tickers]
+def rebuild_tables(
+    warehouse: Warehouse,
+    tables: Collection[str],
+    now: datetime,
+    settings: Settings = Settings(),
+    *,
+    full_refresh: bool = False,
+) -> list[Check]:
+    """Update the chosen tables one by one, each with its own checks and retries. The others stay as they are."""
+    if unknown := set(tables) - set(MART_TABLES):
+        raise ValueError(f"cannot build {', '.join(sorted(unknown))}; the tables are {', '.join(MART_TABLES)}")
+    failed = []
+    for table in sorted(set(tables), key=MART_TABLES.index):
+        own = [check for check in declared_checks(now.date(), settings) if check.relation == table]
+        build = partial(run_transform, warehouse, now, settings, tables=[table], full_refresh=full_refresh, checks=own)
+        failed += with_retries(table, build, settings.run)
+    return failed
 
 
 def check_warehouse(warehouse: Warehouse, now: datetime, settings: Settings = Settings()) -> list[Check]:
     """Run the declared checks without changing a checked table. Marts that are not stored yet are derived."""
-    stored = {table: warehouse.read(table) for table in MART_TABLES if warehouse.has(table)}
+    checks = declared_checks(now.date(), settings)
     with short_lived_scratch(warehouse.spark):
-        layers = derive_layers(warehouse, now, settings.signals)
-        return run_checks(warehouse, layers | stored, declared_checks(now.date(), settings))
+        layers = warehouse_layers(warehouse, now, settings, staged=bool(warehouse.progress(STAGED)))
+        layers.prepare(checks)
+        return run_checks(warehouse, layers, checks, layers.in_full)
+
+
+def _draft_from_prices(
+    warehouse: Warehouse,
+    layers: Layers,
+    tables: Collection[str],
+    checks: Sequence[Check],
+    settings: Settings,
+    full_refresh: bool,
+) -> list[Draft]:
+    """Whole histories are computed only of the signals that breadth, the checks or a full load read."""
+    facts = [fact for fact in (DAILY_SIGNALS, RETURNS, DAILY_PRICES) if fact.name in tables]
+    starts = {fact: None if full_refresh else fact.merge_start(warehouse, settings.marts) for fact in facts}
+    signals = {fact: fact.columns(settings.signals) for fact in facts if fact.columns}
+    merged = [fact for fact in signals if starts[fact]]
+
+    in_full = [name for fact, names in signals.items() if fact not in merged for name in names]
+    history = layers.prepare(checks, [*in_full, *(BREADTH_SIGNALS if BREADTH in tables else ())])
+    sources = {fact: history if fact.columns else layers["stg_prices"] for fact in facts}
+    if merged:
+        names = list(dict.fromkeys(name for fact in merged for name in signals[fact]))
+        last_days = layers.market.signals(names, min(starts[fact] for fact in merged))
+        sources |= dict.fromkeys(merged, materialize(last_days, "recent-signals"))
+
+    writes = [partial(fact.draft, warehouse, sources[fact], starts[fact], settings.signals) for fact in facts]
+    if BREADTH in tables:
+        writes.append(lambda: warehouse.draft_table(BREADTH, market_breadth(history)))
+    return side_by_side(warehouse.spark, *writes) if writes else []
+
+
+def _draft_from_tickers(warehouse: Warehouse, layers: Layers, tables: Collection[str], now: datetime) -> list[Draft]:
+    drafts = []
+    if SNAPSHOT in tables:
+        drafts.append(draft_snapshot(warehouse, layers["stg_tickers"], now))
+        layers[SNAPSHOT] = warehouse.preview(drafts[0])
+    if DIMENSION in tables:
+        drafts.append(warehouse.draft_table(DIMENSION, layers.derive(DIMENSION)))
+    return drafts

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.expressions import aggregate, derive, literal, project, struct_of
-from barloom.functions.rolling import earlier
+from barloom.functions.expressions import aggregate, derive, literal, project
+from barloom.functions.rolling import SERIES, WHOLE_SERIES, earlier
 from barloom.operators.signals import ticker_signals
-from barloom.schemas import BAR_KEY, BAR_VALUES, PROVENANCE
+from barloom.operators.staging import HAS_PRICES, newest_prices
+from barloom.schemas import BAR_KEY
 from barloom.settings import SignalSettings
 
 
@@ -52,17 +53,26 @@ def adjustment_breaks(bars: DataFrame, tolerance: float = 0.001) -> DataFrame:
     return steps.where(f"abs(observed_step - expected_step) > {literal(tolerance)}")
 
 
-def price_drift(mart: DataFrame, bars: DataFrame) -> DataFrame:
-    """The bars on which a stored price fact and the current bars disagree, with the kind of ``drift``.
+def readjusted_bars(raw_prices: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Every bar adjusted afresh for all later dividends and splits, beside the adjusted close that is stored.
 
-    The structs ``stored`` and ``current`` hold the two sides, null where a side lacks the bar.
+    An action counts even if its date has no prices, but not after the ticker's last bar.
     """
-    columns = struct_of([*BAR_VALUES, *PROVENANCE])
-    stored, current = project(mart, *BAR_KEY, stored=columns), project(bars, *BAR_KEY, current=columns)
-    same_values = " AND ".join(f"stored.{column} <=> current.{column}" for column in BAR_VALUES)
-    drift = f"""CASE
-        WHEN stored IS NULL THEN 'missing'
-        WHEN current IS NULL THEN 'vanished'
-        WHEN {same_values} THEN 'provenance'
-        ELSE 'stale' END"""
-    return derive(stored.join(current, list(BAR_KEY), "full").where("NOT (stored <=> current)"), drift=drift)
+    before = f"OVER ({SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    linked = derive(
+        newest_prices(raw_prices),
+        previous_close=f"last(if({HAS_PRICES} AND close > 0, close, NULL), true) {before}",
+        last_bar=f"max(if({HAS_PRICES}, date, NULL)) OVER ({WHOLE_SERIES})",
+    )
+    step = "(1 - coalesce(dividend, 0D) / previous_close) / if(split_ratio <> 0, split_ratio, 1D)"
+    stepped = derive(linked.where("date <= last_bar"), step=step)
+    after = "OVER (PARTITION BY ticker ORDER BY date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    factored = derive(stepped, factor=f"exp(coalesce(sum(if(step < double('inf'), ln(step), NULL)) {after}, 0D))")
+    return project(
+        factored.where(HAS_PRICES),
+        *BAR_KEY,
+        "factor",
+        **{f"adj_{price}": f"{price} * factor" for price in ("open", "high", "low", "close")},
+        stored_adj_close="adj_close",
+        is_stale=f"abs(adj_close - close * factor) > {literal(tolerance)} * abs(close * factor)",
+    )

@@ -29,7 +29,7 @@ def advance_snapshot(history: DataFrame, current: DataFrame, at: datetime) -> Da
     """
     now = literal(at)
     held = project(history.where("valid_to IS NULL"), "ticker", "valid_from", held=_ATTRIBUTES)
-    seen = project(_with_groups_like(current, history), "ticker", seen=_ATTRIBUTES)
+    seen = project(with_groups_like(current, history), "ticker", seen=_ATTRIBUTES)
     paired = derive(
         held.join(seen, "ticker", "full"),
         changed=f"seen IS NOT NULL AND NOT (held <=> seen) AND coalesce(valid_from <= {now}, true)",
@@ -44,9 +44,9 @@ def advance_snapshot(history: DataFrame, current: DataFrame, at: datetime) -> Da
     return history.where("valid_to IS NOT NULL").unionByName(latest)
 
 
-def _with_groups_like(current: DataFrame, history: DataFrame) -> DataFrame:
-    """Groups arrive as a list from the loader and as text from seeds; the history keeps the form it began with."""
-    wanted = dict(history.dtypes)["groups"]
+def with_groups_like(current: DataFrame, model: DataFrame) -> DataFrame:
+    """Groups arrive as a list from the loader and as text from seeds; a table keeps the form it began with."""
+    wanted = dict(model.dtypes)["groups"]
     if dict(current.dtypes)["groups"] == wanted:
         return current
     if wanted == "string":

@@ -1,10 +1,31 @@
-"""Every named relation between the bars and the signal marts, as a view of one frame of signals."""
+"""Every named relation between the raw tables and the marts, derived no further than its readers need."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from barloom.operators.market import RELATIVE_RETURNS, rank_names, return_names, signal_names
-from barloom.operators.marts import market_breadth, return_fact_columns, unpivot_signals
+from barloom.operators.history import first_snapshot
+from barloom.operators.market import RELATIVE_RETURNS, Market, rank_names, return_names, signal_names
+from barloom.operators.marts import (
+    BREADTH_SIGNALS,
+    market_breadth,
+    return_fact_columns,
+    ticker_dimension,
+    unpivot_signals,
+)
+from barloom.operators.quality import Check, Relations
+from barloom.operators.signals import last_value_needed
+from barloom.operators.staging import stage_tickers
+from barloom.schemas import BAR_KEY, PRICE_COLUMNS
 from barloom.settings import SignalSettings
+from barloom.sources.scratch import materialize
+
+BREADTH = "fct_market_breadth"
+
+_LONG_SIGNALS = "fct_daily_signals"
+_BAR_RELATIONS = ("stg_prices", "fct_daily_prices")
 
 
 def signal_groups(settings: SignalSettings = SignalSettings()) -> dict[str, list[str]]:
@@ -20,17 +41,78 @@ def signal_groups(settings: SignalSettings = SignalSettings()) -> dict[str, list
     }
 
 
-def mart_signal_names(settings: SignalSettings = SignalSettings()) -> list[str]:
-    """All signal columns that some mart stores."""
-    return list(dict.fromkeys([*return_fact_columns(settings), *signal_names(settings)]))
+class Layers(dict[str, DataFrame]):
+    """Relations by name. The ``given`` ones include the raw tables; any other is derived when first looked up."""
 
+    def __init__(self, market: Market, now: datetime, given: Relations):
+        super().__init__(given)
+        self.market = market
+        self._now = now
+        self._selections = signal_groups(market.settings) | {"fct_returns": return_fact_columns(market.settings)}
+        self._signals = self._selections | {_LONG_SIGNALS: signal_names(market.settings), BREADTH: BREADTH_SIGNALS}
 
-def signal_relations(signals: DataFrame, settings: SignalSettings = SignalSettings()) -> dict[str, DataFrame]:
-    """The intermediate relations and the signal marts, given a frame of ``mart_signal_names``.
+    def __missing__(self, relation: str) -> DataFrame:
+        return self.setdefault(relation, self.derive(relation))
 
-    The frame itself stands for each relation that only selects some of its columns.
-    """
-    return dict.fromkeys([*signal_groups(settings), "fct_returns"], signals) | {
-        "fct_daily_signals": unpivot_signals(signals, signal_names(settings)),
-        "fct_market_breadth": market_breadth(signals),
-    }
+    def derive(self, relation: str) -> DataFrame:
+        """The relation afresh from those before it, with exactly its own columns."""
+        if relation in _BAR_RELATIONS:
+            return self.market.prices if self.market.staged else self.market.bars()
+        if relation == "stg_tickers":
+            return stage_tickers(self["raw_tickers"])
+        if relation == "tickers_snapshot":
+            return first_snapshot(self["stg_tickers"], self._now)
+        if relation == "dim_tickers":
+            default = self.market.settings.default_benchmark
+            return ticker_dimension(self["tickers_snapshot"], self.market.benchmark_map, default)
+        return self._shaped(relation, self.market.signals(self._signals[relation]))
+
+    def prepare(self, checks: Sequence[Check], wanted: Sequence[str] = ()) -> DataFrame | None:
+        """Compute the columns that the checks read and the ``wanted`` signals together, and return the signals.
+
+        One frame of bars and one of signals then stand in for the checked relations that only select from them.
+        Each goes to scratch space if it has several readers.
+        """
+        derived = [check for check in checks if check.relation not in self]
+        on_bars = [check for check in derived if check.relation in _BAR_RELATIONS]
+        on_signals = [check for check in derived if check.relation in self._signals]
+        names = list(dict.fromkeys([*wanted, *(name for check in on_signals for name in self._read_by(check))]))
+        market = self._with_shared_bars(on_bars, names) if on_bars and not self.market.staged else self.market
+        if not (on_signals or wanted):
+            return None
+        signals = market.signals(names)
+        if wanted or len(on_signals) > 1:
+            signals = materialize(signals, "signals")
+        self.update({relation: self._shaped(relation, signals) for relation in {each.relation for each in on_signals}})
+        return signals
+
+    def in_full(self, relation: str) -> DataFrame:
+        """The relation with exactly its own columns, also where another frame stands in for it."""
+        frame, own = self[relation], list(PRICE_COLUMNS)
+        if relation not in _BAR_RELATIONS:
+            own = [*BAR_KEY, *self._selections[relation]] if relation in self._selections else frame.columns
+        if frame.columns == own:
+            return frame
+        return frame.select(own) if set(own) <= set(frame.columns) else self.derive(relation)
+
+    def _with_shared_bars(self, checks: Sequence[Check], signals: Sequence[str]) -> Market:
+        read = {*BAR_KEY, "adj_close", last_value_needed(signals)}
+        read.update(*(check.columns or PRICE_COLUMNS for check in checks))
+        columns = [column for column in PRICE_COLUMNS if column in read]
+        bars = materialize(self.market.bars(last_value_needed(columns)).select(columns), "bars")
+        self.update({check.relation: bars for check in checks})
+        market = replace(self.market, prices=bars, staged=True)
+        if len(columns) == len(PRICE_COLUMNS):
+            self.market = market
+        return market
+
+    def _read_by(self, check: Check) -> Sequence[str]:
+        signals = self._signals[check.relation]
+        if check.columns and check.relation in self._selections:
+            return [name for name in signals if name in check.columns]
+        return signals
+
+    def _shaped(self, relation: str, signals: DataFrame) -> DataFrame:
+        if relation == _LONG_SIGNALS:
+            return unpivot_signals(signals, self._signals[relation])
+        return market_breadth(signals) if relation == BREADTH else signals

@@ -1,4 +1,7 @@
-"""Reports from the loader's audit log."""
+"""Reports from the loader's audit log.
+
+A load lists its tickers and errors either in its own row, as older loads do, or in the ``outcomes`` table.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -16,14 +19,19 @@ _START_DELAY = "INTERVAL '1' SECOND"
 _SLOT_SECONDS = 60
 
 
-def _listed_tickers(load_log: DataFrame, *carried: str) -> DataFrame:
-    """One row per load and ticker in its metadata."""
+def _listed_tickers(load_log: DataFrame, outcomes: DataFrame, *carried: str) -> DataFrame:
+    """One row per load and ticker that it lists."""
+    tabled = load_log.join(outcomes.select("load_id", "ticker").distinct(), "load_id")
+    return _tickers_in_metadata(load_log, *carried).unionByName(tabled.selectExpr(*carried, "ticker"))
+
+
+def _tickers_in_metadata(load_log: DataFrame, *carried: str) -> DataFrame:
     # An outer explode keeps the optimizer from parsing the JSON again in an inferred filter.
     listed = load_log.selectExpr(*carried, f"explode_outer({_LISTED}) AS ticker")
     return listed.where("ticker IS NOT NULL")
 
 
-def summarize_loads(load_log: DataFrame) -> DataFrame:
+def summarize_loads(load_log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Outcomes, row counts, covered tickers and the longest duration per day and mode."""
     keys = ["load_date", "mode"]
     dated = derive(load_log, load_date="CAST(started_at AS DATE)")
@@ -35,7 +43,7 @@ def summarize_loads(load_log: DataFrame) -> DataFrame:
         **{name: f"coalesce(sum({name}), 0)" for name in _LOGGED_COUNTS},
         max_seconds=f"CAST(max({seconds_between('started_at', 'finished_at')}) AS DOUBLE)",
     )
-    covered = aggregate(_listed_tickers(dated, *keys), keys, tickers="count(DISTINCT ticker)")
+    covered = aggregate(_listed_tickers(dated, outcomes, *keys), keys, tickers="count(DISTINCT ticker)")
     return project(
         totals.join(covered, keys, "left"),
         *keys,
@@ -47,35 +55,36 @@ def summarize_loads(load_log: DataFrame) -> DataFrame:
     )
 
 
-def failing_tickers(load_log: DataFrame) -> DataFrame:
-    """How often and how lately each ticker failed, from the 'TICKER: error; ...' lists of partial loads.
+def failing_tickers(load_log: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How often and how lately each ticker failed in a partial load.
 
-    Error texts may hold the separators themselves, so a piece only counts if the load lists its ticker.
+    In a row's own 'TICKER: error; ...' list, error texts may hold the separators themselves, so a piece only
+    counts if the row's metadata lists its ticker.
     """
-    pieces = load_log.where("status = 'partial'").selectExpr(
-        "load_id", "started_at", "posexplode(split(error_message, '; ')) AS (place, piece)"
-    )
+    partial = load_log.where("status = 'partial'")
+    pieces = partial.selectExpr("load_id", "started_at", "posexplode(split(error_message, '; ')) AS (place, piece)")
     accused = derive(pieces.where("contains(piece, ': ')"), ticker="substring_index(piece, ': ', 1)")
-    listed_there = _listed_tickers(load_log.where("status = 'partial'"), "load_id")
+    in_messages = accused.join(_tickers_in_metadata(partial, "load_id"), ["load_id", "ticker"], "left_semi")
+    tabled = project(outcomes.where("error IS NOT NULL"), "load_id", "ticker", "error", place="0")
+    tabled = tabled.join(partial.select("load_id", "started_at"), "load_id")
     failures = aggregate(
-        accused.join(listed_there, ["load_id", "ticker"], "left_semi"),
+        union_all([derive(in_messages, error="substring(piece, length(ticker) + 3)"), tabled]),
         ["ticker"],
         failed_loads="count(DISTINCT load_id)",
         first_failed_at="min(started_at)",
         last_failed_at="max(started_at)",
-        last_error="max_by(substring(piece, length(ticker) + 3), struct(started_at, load_id, -place))",
+        last_error="max(struct(started_at, load_id, -place, error)).error",
     )
-    listings = aggregate(_listed_tickers(load_log), ["ticker"], listed_loads="count(*)")
+    listings = aggregate(_listed_tickers(load_log, outcomes), ["ticker"], listed_loads="count(*)")
     return failures.join(listings, "ticker").selectExpr(
         "ticker", "failed_loads", "listed_loads", "first_failed_at", "last_failed_at", "last_error"
     )
 
 
-def reconcile_loads(load_log: DataFrame, raw_prices: DataFrame) -> DataFrame:
+def reconcile_loads(load_log: DataFrame, outcomes: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """Compare each load's logged row count with the stored versions that can be traced to it."""
-    found = aggregate(
-        _traced_writes(load_log, raw_prices), ["load_id"], found="sum(written)", tickers="count(DISTINCT ticker)"
-    )
+    traced = _traced_writes(load_log, outcomes, raw_prices)
+    found = aggregate(traced, ["load_id"], found="sum(written)", tickers="count(DISTINCT ticker)")
     verdict = """CASE
         WHEN rows_appended IS NULL THEN 'unfinished'
         WHEN rows_appended = coalesce(found, 0) THEN 'match'
@@ -92,7 +101,7 @@ def reconcile_loads(load_log: DataFrame, raw_prices: DataFrame) -> DataFrame:
     )
 
 
-def _traced_writes(load_log: DataFrame, raw_prices: DataFrame) -> DataFrame:
+def _traced_writes(load_log: DataFrame, outcomes: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """Give the rows of each ticker and load time to the first load that lists the ticker and starts in time.
 
     Writes and starts are laid on one timeline per ticker and minute and swept backwards, so no write is ever
@@ -100,7 +109,7 @@ def _traced_writes(load_log: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """
     slots = ", ".join(time_slot(moment, _SLOT_SECONDS) for moment in (f"started_at - {_START_DELAY}", "started_at"))
     slotted = load_log.selectExpr("*", f"explode(sequence({slots})) AS slot")
-    starts = _listed_tickers(slotted, "load_id", "started_at AS moment", "slot")
+    starts = _listed_tickers(slotted, outcomes, "load_id", "started_at AS moment", "slot")
     writes = aggregate(raw_prices, ["ticker", "_loaded_at AS moment"], written="count(*)")
     timeline = union_all([starts, derive(writes, slot=time_slot("moment", _SLOT_SECONDS))])
     backwards = "PARTITION BY ticker, slot ORDER BY moment DESC, load_id DESC NULLS LAST ROWS UNBOUNDED PRECEDING"

@@ -1,12 +1,11 @@
 """Signals that compare tickers with each other, and the one entry point to all signals."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.functions.expressions import derive, literal, project
 from barloom.operators.ranking import with_cuts_below, with_standing
@@ -54,13 +53,14 @@ class Market:
     """Prices with all that is needed to compute any signal from them.
 
     The prices are raw versions, unless ``staged`` says that they are clean bars already. Only the benchmark and
-    the relative returns need the map.
+    the relative returns need the map. ``recent`` may offer fewer prices that suffice for the signals from a date on.
     """
 
     prices: DataFrame
     benchmark_map: DataFrame | None = None
     settings: SignalSettings = SignalSettings()
     staged: bool = False
+    recent: Callable[[date], DataFrame] | None = None
 
     def bars(self, up_to: str = BAR_VALUES[-1]) -> DataFrame:
         """The clean bars, with at least their values ``up_to`` the given one."""
@@ -77,6 +77,8 @@ class Market:
         Besides all that ``ticker_signals`` offers, these are momentum_rank_<n>d, benchmark and the two
         relative returns. With ``since`` only rows from that date on are computed, with unchanged values.
         """
+        if since and self.recent:
+            return replace(self, prices=self.recent(since), recent=None).signals(names, since)
         bars = self.bars(up_to=last_value_needed(names))
         own = self._own(bars_needed_since(bars, since, self.settings) if since else bars, names)
         return self._compared(own.where(f"date >= {literal(since)}") if since else own, names)
@@ -123,7 +125,7 @@ class Market:
             funds, is_small = measured(self.benchmark_returns(list(relatives.values())))
             # A join that shuffles comes first, so that ranking always leaves the rows gathered by date.
             if is_small:
-                frame = ranked(frame).join(F.broadcast(funds), ["date", "benchmark"], "left")
+                frame = ranked(frame).join(funds, ["date", "benchmark"], "left")
             else:
                 frame = ranked(frame.join(funds, ["date", "benchmark"], "left"))
         else:

@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.functions.expressions import aggregate, any_of, derive, literal, one_of, project, union_all
 from barloom.functions.rolling import earlier
@@ -20,12 +19,18 @@ CHECK_KEY = ("kind", "relation", "target")
 
 @dataclass(frozen=True)
 class Check:
-    """A named check. ``test`` is a condition that offending rows meet, or a function that finds them."""
+    """A named check. ``test`` is a condition that offending rows meet, or a function that finds them.
+
+    ``columns`` are those that the test reads, if it does not need all. Functions with the same ``search`` find the
+    same rows in the same frame.
+    """
 
     kind: str
     relation: str
     target: str
     test: str | Callable[[Relations], DataFrame]
+    columns: tuple[str, ...] = ()
+    search: tuple = ()
 
     def offenders(self, relations: Relations) -> DataFrame:
         if callable(self.test):
@@ -39,24 +44,30 @@ class Check:
 
 
 def not_null(relation: str, column: str) -> Check:
-    return Check("not_null", relation, column, f"{column} IS NULL")
+    return Check("not_null", relation, column, f"{column} IS NULL", (column,))
 
 
 def accepted_values(relation: str, column: str, values: Iterable[str]) -> Check:
-    return Check("accepted_values", relation, column, f"NOT {one_of(column, values)}")
+    return Check("accepted_values", relation, column, f"NOT {one_of(column, values)}", (column,))
 
 
 def accepted_range(relation: str, column: str, low: float, high: float | None = None) -> Check:
     too_high = "" if high is None else f" OR {column} > {literal(high)}"
-    return Check("accepted_range", relation, column, f"{column} < {literal(low)}{too_high}")
+    return Check("accepted_range", relation, column, f"{column} < {literal(low)}{too_high}", (column,))
 
 
 def unique(relation: str, *key: str, usual_endings: Sequence[str] = ()) -> Check:
-    return Check("unique", relation, ",".join(key), lambda found: repeated_keys(found[relation], key, usual_endings))
+    def find(relations: Relations) -> DataFrame:
+        return repeated_keys(relations[relation], key, usual_endings)
+
+    return Check("unique", relation, ",".join(key), find, key, ("unique", *key))
 
 
 def known_ticker(relation: str, column: str, dimension: str) -> Check:
-    return Check("relationships", relation, column, lambda found: orphans(found[relation], column, found[dimension]))
+    def find(relations: Relations) -> DataFrame:
+        return orphans(relations[relation], column, relations[dimension])
+
+    return Check("relationships", relation, column, find, (column,), ("orphans", column, dimension))
 
 
 def orphans(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
@@ -64,9 +75,9 @@ def orphans(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
     named = rows.where(f"{column} IS NOT NULL")
     known, is_small = measured(dimension.selectExpr(f"ticker AS {column}"))
     if is_small:
-        return named.join(F.broadcast(known), column, "left_anti")
+        return named.join(known, column, "left_anti").select(rows.columns)
     unknown = named.select(column).distinct().join(known, column, "left_anti")
-    return named.join(broadcast_if_small(unknown), column, "left_semi")
+    return named.join(broadcast_if_small(unknown), column, "left_semi").select(rows.columns)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], usual_endings: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +120,7 @@ def find_offenders(relations: Relations, checks: Iterable[Check]) -> DataFrame:
     """
     passes = defaultdict(list)
     for check in checks:
-        search = (check.kind, check.target) if callable(check.test) else None
+        search = (check.search or check.test) if callable(check.test) else None
         passes[id(relations[check.relation]), search].append(check)
     return union_all(_one_pass(relations, shared) for shared in passes.values())
 

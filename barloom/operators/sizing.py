@@ -9,8 +9,9 @@ from barloom.sources.scratch import materialize
 
 ROWS_PER_TASK = 2_000_000
 BYTES_PER_TASK = 128 * 2**20
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 _LEAST_BYTES_PER_TASK = 128 * 2**10
+_FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -50,18 +51,24 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     If it is too large after all it joins by shuffle, and as a plain scan it lets adaptive execution split the
     other side's hot keys.
     """
-    side, is_small = measured(side)
-    return F.broadcast(side) if is_small else side
+    return measured(side)[0]
 
 
 def prefiltered(frame: DataFrame, wanted: DataFrame, condition: str) -> DataFrame:
     """Drop the rows that match none of ``wanted`` if that takes no shuffle, and otherwise keep them all."""
     wanted, is_small = measured(wanted)
-    return frame.join(F.broadcast(wanted), F.expr(condition), "left_semi") if is_small else frame
+    return frame.join(wanted, F.expr(condition), "left_semi") if is_small else frame
 
 
 def measured(side: DataFrame) -> tuple[DataFrame, bool]:
-    """A frame and whether it may be broadcast. Unless the estimate settles that, it is written out to see."""
+    """The side of a join with a hint to broadcast or to shuffle it, and whether it is the former.
+
+    Rows and their widths decide, since a few megabytes of Parquet can hold any number of rows. A side that is costly
+    to compute is written out first.
+    """
     if estimated_bytes(side) > BROADCAST_BYTES:
         side = materialize(side, "join-side")
-    return side, estimated_bytes(side) <= BROADCAST_BYTES
+    lengths = [f"nvl(octet_length(string({name})), 0)" for name, kind in side.dtypes if kind not in _FIXED_WIDTH]
+    width = " + ".join([f"{8 * (len(side.columns) + 2)}L", *lengths])
+    is_small = side.selectExpr(f"coalesce(sum({width}), 0)").collect()[0][0] <= BROADCAST_BYTES
+    return side.hint("broadcast" if is_small else "shuffle_merge"), is_small

@@ -55,7 +55,11 @@ def stage_prices(raw_prices: DataFrame, up_to: str = BAR_VALUES[-1]) -> DataFram
     Cleaning follows the choice of version: a newest version without prices withdraws the bar instead of
     letting an older one return.
     """
-    priced = newest_prices(raw_prices, up_to).where(HAS_PRICES)
+    return clean_bars(newest_prices(raw_prices, up_to))
+
+
+def clean_bars(newest_versions: DataFrame) -> DataFrame:
+    priced = newest_versions.where(HAS_PRICES)
     return priced.selectExpr(*(f"{_CLEANED.get(column, column)} AS {column}" for column in priced.columns))
 
 

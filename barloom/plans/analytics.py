@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import clustering, factors, peers, runs, sector_model, sectors
 from barloom.operators.bars import monthly_bars
+from barloom.operators.baskets import basket_levels
 from barloom.operators.marts import BREADTH_SIGNALS
 from barloom.operators.series import recent_return_series
-from barloom.operators.universe import tracked_tickers
+from barloom.operators.universe import group_members, tracked_tickers
 from barloom.plans.context import read, read_bars, read_market, read_tickers
 from barloom.schemas import BENCHMARK_MAP, UNIVERSE_GROUPS
 from barloom.settings import Settings
@@ -29,6 +30,12 @@ def sector_rotation(spark: SparkSession, data_dir: str, settings: Settings = Set
     return sectors.monthly_sector_ranks(market.signals(["return_21d"]), read_tickers(spark, data_dir), market.slices)
 
 
+def group_performance(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Every configured group as an equal-weighted basket over time, against its own peak and the whole market."""
+    members = group_members(read(spark, data_dir, UNIVERSE_GROUPS), settings.load.local_overlay)
+    return basket_levels(read_bars(spark, data_dir, up_to="adj_close"), members, settings.signals.default_benchmark)
+
+
 def trend_spells(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each ticker's uptrends and downtrends between crosses, with their length and return."""
     names = ["adj_close", "ma_fast", "ma_slow", "bar_no", "bar_count"]

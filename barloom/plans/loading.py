@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom import schemas
-from barloom.jobs import ingest, migrate, seeds
+from barloom.jobs import audit, ingest, migrate, seeds
 from barloom.operators import legacy, loading, provider, summaries, universe
 from barloom.plans.context import BACKFILL_SINCE, NOW, read, trial_warehouse
 from barloom.settings import Settings
@@ -70,7 +70,7 @@ def load_summary(
     """Run the daily load, and return its status and its counts of tickers and rows as one row."""
     warehouse = trial_warehouse(spark, data_dir)
     ingest.run_ingest(warehouse, Inputs(spark, data_dir), now, settings, daily=True)
-    return ingest.summarize_outcomes(warehouse.read(ingest.LOAD_OUTCOMES))
+    return audit.summarize_outcomes(warehouse.read(schemas.LOAD_OUTCOMES.name))
 
 
 def ingest_backfill(

@@ -7,32 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.expressions import aggregate, project, union_all
 from barloom.jobs.checks import CHECK_OFFENDERS, CHECK_RESULTS, run_checks
-from barloom.jobs.transform import check_warehouse, derive_layers
+from barloom.jobs.transform import check_warehouse, warehouse_layers
 from barloom.operators import anomalies, quality
 from barloom.operators.bars import adjustment_breaks
 from barloom.operators.deliveries import HAS_NEGATIVE_VALUE, NON_NEGATIVE_COLUMNS
 from barloom.operators.expectations import RAW_PRICE_CHECKS, declared_checks
+from barloom.operators.layers import Layers
 from barloom.plans.context import NOW, read, read_bars, trial_warehouse
 from barloom.schemas import BAR_KEY, RAW_PRICES
 from barloom.settings import Settings
+from barloom.sources.warehouse import Warehouse
 
 
 def _checks(kind: str, settings: Settings) -> list[quality.Check]:
     return [check for check in (*RAW_PRICE_CHECKS, *declared_checks(NOW.date(), settings)) if check.kind == kind]
 
 
+def _layers(warehouse: Warehouse, kind: str, settings: Settings) -> Layers:
+    """The relations with just the columns that the checks of one kind read."""
+    layers = warehouse_layers(warehouse, NOW, settings)
+    layers.prepare(_checks(kind, settings))
+    return layers
+
+
 def _report(spark: SparkSession, data_dir: str, settings: Settings, kind: str, figures: Sequence[str]) -> DataFrame:
     """Run the checks of one kind, storing their offending rows, and report on each."""
     warehouse, checks = trial_warehouse(spark, data_dir), _checks(kind, settings)
-    layers = derive_layers(warehouse, NOW, settings.signals)
-    run_checks(warehouse, layers, checks)
+    layers = _layers(warehouse, kind, settings)
+    run_checks(warehouse, layers, checks, layers.in_full)
     sized = warehouse.read(CHECK_RESULTS).join(quality.relation_sizes(layers, checks), "relation")
     return sized.selectExpr("relation", "target", "rows_checked", *figures)
 
 
 def _offending_values(spark: SparkSession, data_dir: str, settings: Settings, kind: str, name: str) -> DataFrame:
     """The values that the checks of one kind object to, with their row counts."""
-    layers = derive_layers(trial_warehouse(spark, data_dir), NOW, settings.signals)
+    layers = _layers(trial_warehouse(spark, data_dir), kind, settings)
     values = union_all(
         check.offenders(layers).selectExpr(*check.labels, f"{check.target} AS {name}")
         for check in _checks(kind, settings)
@@ -80,7 +89,7 @@ def dq_relationships(spark: SparkSession, data_dir: str, settings: Settings = Se
 
 def dq_accepted_range(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Volumes, signals and breadth shares outside their possible ranges."""
-    layers = derive_layers(trial_warehouse(spark, data_dir), NOW, settings.signals)
+    layers = _layers(trial_warehouse(spark, data_dir), "accepted_range", settings)
     offenders = union_all(
         project(check.offenders(layers), "*", *check.labels, value=f"double({check.target})")
         for check in _checks("accepted_range", settings)

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.expressions import union_all
 from barloom.operators import deliveries, load_log, versions
 from barloom.plans.context import NOW, read, trial_warehouse
-from barloom.schemas import BAR_KEY, LOAD_LOG, RAW_PRICES, RAW_TICKERS
+from barloom.schemas import BAR_KEY, LOAD_LOG, LOAD_OUTCOMES, RAW_PRICES, RAW_TICKERS
 from barloom.settings import Settings
 from barloom.sources.inputs import Inputs
 
 
+def _audit_trail(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    inputs = Inputs(spark, data_dir)
+    return inputs.read(LOAD_LOG), inputs.read_or_empty(LOAD_OUTCOMES)
+
+
 def raw_layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each source delivered per month. Fails if a raw table departs from its declared schema."""
     inputs = Inputs(spark, data_dir)
@@ -39,17 +44,17 @@ def source_freshness(
 
 def load_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's outcomes, row counts and durations per day and mode."""
-    return load_log.summarize_loads(read(spark, data_dir, LOAD_LOG))
+    return load_log.summarize_loads(*_audit_trail(spark, data_dir))
 
 
 def load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that have failed to load: how often, when, and with which error last."""
-    return load_log.failing_tickers(read(spark, data_dir, LOAD_LOG))
+    return load_log.failing_tickers(*_audit_trail(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's logged row count beside the stored versions that trace back to it."""
-    return load_log.reconcile_loads(read(spark, data_dir, LOAD_LOG), read(spark, data_dir, RAW_PRICES))
+    return load_log.reconcile_loads(*_audit_trail(spark, data_dir), read(spark, data_dir, RAW_PRICES))
 
 
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:

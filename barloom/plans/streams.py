@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.plans.context import NOW, read, read_tickers, trial_warehouse
-from barloom.schemas import PROVIDER_RESPONSES, RAW_PRICES, RAW_TICKERS, TableSpec
+from barloom.schemas import LOAD_OUTCOMES, PROVIDER_RESPONSES, RAW_PRICES, RAW_TICKERS, TableSpec
 from barloom.settings import Settings
 from barloom.streaming import prices, responses, tickers
 from barloom.streaming.landing import replay
@@ -21,7 +21,7 @@ def stream_ingest(
     """Load the provider's responses batch by batch, and return each one's verdict and row counts."""
     warehouse, landing = trial_warehouse(spark, data_dir), _replayed(spark, data_dir, PROVIDER_RESPONSES)
     responses.follow_responses(warehouse, landing, lambda: now, settings).awaitTermination()
-    return warehouse.read(responses.RESPONSE_OUTCOMES).drop("error", "load_id")
+    return warehouse.read(LOAD_OUTCOMES.name).select("ticker", "verdict", "rows_new", "rows_restated", "rows_unchanged")
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

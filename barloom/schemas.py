@@ -68,6 +68,21 @@ LOAD_LOG = TableSpec(
     },
     required=("load_id", "mode", "started_at", "status"),
 )
+LOAD_OUTCOMES = TableSpec(
+    "load_outcomes",
+    {
+        "load_id": "string",
+        "ticker": "string",
+        "start_date": "date",
+        "outcome": "string",
+        "verdict": "string",
+        "error": "string",
+        "rows_new": "bigint",
+        "rows_restated": "bigint",
+        "rows_unchanged": "bigint",
+    },
+    required=("load_id", "ticker", "outcome"),
+)
 
 PROVIDER_RESPONSES = TableSpec(
     "provider_responses",

@@ -18,6 +18,8 @@ _UNLESS_CONFIGURED = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
     # Unpivoted rows go straight to their months' files instead of being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # A table's few dozen parts are listed faster than a job to list them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

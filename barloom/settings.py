@@ -30,12 +30,13 @@ class RemoteSettings:
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """``client`` names a ``module:function`` that fetches bars; without one, responses are read from a table."""
+    """``client`` and ``describer`` each name a ``module:function`` that asks the provider; else a table answers."""
 
     source: str = "main_feed"
     default_start: date = date(2020, 1, 1)
     local_overlay: bool = True
     client: str = ""
+    describer: str = ""
     calls: RemoteSettings = RemoteSettings()
 
 
@@ -81,7 +82,10 @@ class SignalSettings:
 
 @dataclass(frozen=True)
 class MartSettings:
+    """``ticker_buckets`` cuts each month of the staged and streamed tables further, when they are first written."""
+
     lookback_days: int = 7
+    ticker_buckets: int = 4
 
 
 @dataclass(frozen=True)

@@ -39,6 +39,12 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._glob(pattern))
 
+    def signature(self) -> str:
+        """A text that changes when files are added, removed or replaced here."""
+        root = self._path_class(self.uri)
+        content, changed = self._fs.getContentSummary(root), self._fs.getFileStatus(root).getModificationTime()
+        return f"{self.uri} {content.getFileCount()} {content.getLength()} {changed}"
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.expressions import derive, literal
+from barloom.functions.expressions import literal
 from barloom.schemas import INPUT_TABLES, SchemaError, TableSpec
 from barloom.sources.literals import small_frame
 from barloom.sources.warehouse import Draft, Warehouse
@@ -38,11 +38,12 @@ class Inputs:
         ]
         if faults:
             raise SchemaError(f"{table.name}: {'; '.join(faults)}")
-        guards = {
-            column: f"coalesce({column}, raise_error({literal(f'{table.name}.{column} holds a null')}))"
+        # As a filter, the guard runs on every row, whichever columns the reader goes on to use.
+        guards = (
+            f"if({column} IS NULL, raise_error({literal(f'{table.name}.{column} holds a null')}), true)"
             for column in table.required
-        }
-        return derive(self.read(table), **guards)
+        )
+        return self.read(table).where(" AND ".join(guards) or "true")
 
     def link_into(self, warehouse: Warehouse) -> None:
         """Let a warehouse start from these tables, except where it has rows of its own. Nothing is copied."""

@@ -66,8 +66,8 @@ class Warehouse:
         """The table's Parquet folders by part name; none if the table does not exist."""
         return dict(self._current()["tables"].get(table, {}).get("parts", {}))
 
-    def progress(self, name: str) -> int | None:
-        """The position that a stream stored with its last publication."""
+    def progress(self, name: str) -> int | dict | None:
+        """How far a stream or job had come with its last publication."""
         return self._current()["progress"].get(name)
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
@@ -100,7 +100,7 @@ class Warehouse:
         base, kept = self._parts_beside(table, rows, replaced)
         return Draft(table, _ddl(rows), kept | self._write_parts(table, rows, part_by), base)
 
-    def publish(self, *drafts: Draft, progress: Mapping[str, int] | None = None) -> None:
+    def publish(self, *drafts: Draft, progress: Mapping[str, int | dict] | None = None) -> None:
         """Make the drafts the current tables, all together."""
         while True:
             with self._lock, suppress(FileExistsError):

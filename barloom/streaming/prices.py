@@ -1,22 +1,25 @@
 """Tables that follow the stream of raw price versions.
 
-Each batch recomputes only the tickers that it touches, with the same operators as the batch jobs, so late,
-restated and withdrawn bars give exactly the batch results.
+Each batch recomputes only the tickers that it touches, from the first date that it touches, with the same
+operators as the batch jobs. Late, restated and withdrawn bars therefore give exactly the batch results.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.functions.expressions import aggregate, project, struct_of
-from barloom.jobs.facts import BY_MONTH, from_months, gathered_by_month, months_of
+from barloom.functions.expressions import aggregate, derive, literal, project, struct_of
+from barloom.jobs.current_bars import CurrentBars, buckets_of
+from barloom.jobs.partitions import gathered, month_of, parts_of
 from barloom.operators.deliveries import daily_faults
 from barloom.operators.marts import BREADTH_SIGNALS, BREADTH_TALLIES, breadth_shares, breadth_tallies
 from barloom.operators.signals import latest_ticker_signals, ticker_signals
-from barloom.operators.staging import newest_prices, stage_prices
 from barloom.schemas import BAR_KEY
 from barloom.settings import Settings
+from barloom.sources.scratch import materialize
 from barloom.sources.warehouse import Draft, Warehouse
-from barloom.streaming.runner import start_stream, state_partitions
+from barloom.streaming.runner import start_stream, state_partitions, stored_rows
 from barloom.streaming.versions import remember
 
 LATEST_PRICES = "latest_prices"
@@ -33,21 +36,15 @@ _ALERT_FIGURES = ("volume", "avg_volume_prior", "volume_ratio")
 _ALERT_DETAILS = (*_ALERT_FIGURES, "name", "sector")
 
 
-def _series(versions: DataFrame) -> DataFrame:
-    """Clean bars from remembered versions. These are few per bar, so one shuffle serves staging and windows."""
-    return stage_prices(versions.repartition("ticker"), up_to="volume")
-
-
-def follow_latest_prices(warehouse: Warehouse, versions: DataFrame, *, every: str | None = None) -> StreamingQuery:
-    """Keep the table of current clean bars. Only the months that a batch touches are rewritten."""
+def follow_latest_prices(
+    warehouse: Warehouse, versions: DataFrame, settings: Settings = Settings(), *, every: str | None = None
+) -> StreamingQuery:
+    """Keep the table of current clean bars."""
 
-    def handle(batch: DataFrame, batch_id: int) -> list[Draft]:
-        arrival = remember(warehouse, LATEST_PRICES, batch, batch_id, newest_prices, gathered_by_month)
-        months = months_of(arrival.rows)
-        bars = stage_prices(from_months(arrival.after, months))
-        if warehouse.has(LATEST_PRICES):
-            bars = bars.unionByName(warehouse.read(LATEST_PRICES, months).join(arrival.tickers, "ticker", "left_anti"))
-        return [arrival.memory, warehouse.draft_parts(LATEST_PRICES, months, gathered_by_month(bars), BY_MONTH)]
+    def handle(batch: DataFrame, _: int) -> list[Draft]:
+        arrival = remember(warehouse, LATEST_PRICES, batch, settings.marts)
+        bars = arrival.after.bars(arrival.parts)
+        return [*arrival.memory, warehouse.draft_parts(LATEST_PRICES, arrival.parts, bars, arrival.after.part())]
 
     return start_stream(warehouse, LATEST_PRICES, versions, handle, every=every)
 
@@ -55,13 +52,21 @@ def follow_latest_prices(warehouse: Warehouse, versions: DataFrame, *, every: st
 def follow_signal_board(
     warehouse: Warehouse, versions: DataFrame, settings: Settings = Settings(), *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per ticker with the signals of its latest bar."""
-    columns = ["adj_close", "bar_count", "return_21d", f"return_{max(settings.signals.horizons)}d", *_BOARD_SIGNALS]
-
-    def handle(batch: DataFrame, batch_id: int) -> list[Draft]:
-        arrival = remember(warehouse, SIGNAL_BOARD, batch, batch_id, newest_prices)
-        board = latest_ticker_signals(_series(arrival.after), columns, settings.signals)
-        return [arrival.memory, arrival.draft_for_tickers(SIGNAL_BOARD, board)]
+    """Keep one row per ticker with the signals of its latest bar, from the months of its last bars."""
+    signals = ["return_21d", f"return_{max(settings.signals.horizons)}d", *_BOARD_SIGNALS]
+
+    def handle(batch: DataFrame, _: int) -> list[Draft]:
+        arrival = remember(warehouse, SIGNAL_BOARD, batch, settings.marts)
+        memory, buckets = arrival.after, buckets_of(arrival.parts)
+        from_the_end = derive(arrival.months, since=f"nvl2(since, {literal(date.max)}, NULL)")
+        tails = memory.bars_within(memory.reach(from_the_end, settings.signals.warmup_bars + 1))
+        lengths = aggregate(arrival.months.where("since IS NOT NULL"), ["ticker"], all_bars="sum(bars)")
+        names = ["adj_close", "all_bars", *signals]
+        fresh = latest_ticker_signals(tails.join(lengths, "ticker"), names, settings.signals)
+        fresh = fresh.withColumnRenamed("all_bars", "bar_count")
+        others = stored_rows(warehouse, SIGNAL_BOARD, buckets, fresh).join(arrival.tickers, "ticker", "left_anti")
+        board = gathered(fresh.unionByName(others), memory.bucket)
+        return [*arrival.memory, warehouse.draft_parts(SIGNAL_BOARD, buckets, board, memory.bucket)]
 
     return start_stream(warehouse, SIGNAL_BOARD, versions, handle, every=every)
 
@@ -69,13 +74,17 @@ def follow_signal_board(
 def follow_market_breadth(
     warehouse: Warehouse, versions: DataFrame, settings: Settings = Settings(), *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep daily breadth: take the touched tickers' old counts out of each date and put their new ones in."""
+    """Keep daily breadth: take the touched bars' old counts out of each date and put their new ones in."""
 
-    def tallies_of(remembered: DataFrame) -> DataFrame:
-        return breadth_tallies(ticker_signals(_series(remembered), BREADTH_SIGNALS, settings.signals))
+    def handle(batch: DataFrame, _: int) -> list[Draft]:
+        arrival = remember(warehouse, LIVE_BREADTH, batch, settings.marts)
+        reach = arrival.after.reach(arrival.months, settings.signals.warmup_bars)
+
+        def tallies_of(memory: CurrentBars) -> DataFrame:
+            bars = memory.bars_within(reach).join(arrival.tickers, "ticker")
+            signals = ticker_signals(bars, [*BREADTH_SIGNALS, "since"], settings.signals)
+            return breadth_tallies(signals.where("date >= since"))
 
-    def handle(batch: DataFrame, batch_id: int) -> list[Draft]:
-        arrival = remember(warehouse, LIVE_BREADTH, batch, batch_id, newest_prices)
         changes = tallies_of(arrival.after)
         if warehouse.has(_BREADTH_TALLIES):
             withdrawn = project(tallies_of(arrival.before), "date", **{name: f"-{name}" for name in BREADTH_TALLIES})
@@ -83,7 +92,7 @@ def follow_market_breadth(
         totals = aggregate(changes, ["date"], **{name: f"sum({name})" for name in BREADTH_TALLIES})
         tallies = warehouse.draft_table(_BREADTH_TALLIES, totals.where("tickers_observed > 0"))
         breadth = warehouse.draft_table(LIVE_BREADTH, breadth_shares(warehouse.preview(tallies)))
-        return [arrival.memory, tallies, breadth]
+        return [*arrival.memory, tallies, breadth]
 
     return start_stream(warehouse, LIVE_BREADTH, versions, handle, every=every)
 
@@ -100,14 +109,23 @@ def follow_volume_alerts(
     labels = tickers.select("ticker", "name", "sector")
 
     def handle(batch: DataFrame, batch_id: int) -> list[Draft]:
-        arrival = remember(warehouse, VOLUME_ALERTS, batch, batch_id, newest_prices)
-        volumes = ticker_signals(_series(arrival.after), [*_ALERT_FIGURES, "volume_spike"], settings.signals)
-        spikes = volumes.where("volume_spike").join(labels, "ticker", "left").selectExpr(*BAR_KEY, *_ALERT_DETAILS)
-        standing = arrival.draft_for_tickers(VOLUME_ALERTS, spikes)
-        now = warehouse.preview(standing)
-        before = warehouse.read(VOLUME_ALERTS) if warehouse.has(VOLUME_ALERTS) else now.limit(0)
-        events = _alert_events(*(side.join(arrival.tickers, "ticker", "left_semi") for side in (before, now)), batch_id)
-        return [arrival.memory, standing, warehouse.draft_part(VOLUME_ALERT_LOG, f"batch-{batch_id}", events)]
+        arrival = remember(warehouse, VOLUME_ALERTS, batch, settings.marts)
+        memory = arrival.after
+        bars = memory.bars_within(memory.reach(arrival.months, settings.signals.volume_window))
+        names = [*_ALERT_FIGURES, "volume_spike", "since"]
+        volumes = ticker_signals(bars.join(arrival.tickers, "ticker"), names, settings.signals)
+        spikes = volumes.where("volume_spike AND date >= since").join(labels, "ticker", "left")
+        now = materialize(spikes.selectExpr(*BAR_KEY, *_ALERT_DETAILS), "spikes")
+
+        parts = parts_of(arrival.months.where(f"month >= {month_of('since')}"), memory.part("month"))
+        stored = stored_rows(warehouse, VOLUME_ALERTS, parts, now).join(arrival.tickers, "ticker", "left")
+        standing = now.unionByName(stored.where("since IS NULL OR date < since").drop("since"))
+        events = _alert_events(stored.where("date >= since"), now, batch_id)
+        return [
+            *arrival.memory,
+            warehouse.draft_parts(VOLUME_ALERTS, parts, gathered(standing, memory.part()), memory.part()),
+            warehouse.draft_part(VOLUME_ALERT_LOG, f"batch-{batch_id}", events),
+        ]
 
     return start_stream(warehouse, VOLUME_ALERTS, versions, handle, every=every)
 

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.functions.expressions import literal, project
-from barloom.jobs.audit import LoadAudit, load_result
+from barloom.functions.expressions import derive, literal, project
+from barloom.jobs.audit import LoadAudit, load_metadata
 from barloom.operators.loading import FAILURE, as_price_versions, with_novelty, with_row_counts
 from barloom.operators.provider import normalize_bars, validate_responses
 from barloom.schemas import RAW_PRICES
@@ -16,8 +16,6 @@ from barloom.sources.scratch import materialize
 from barloom.sources.warehouse import Draft, Warehouse
 from barloom.streaming.runner import start_stream
 
-RESPONSE_OUTCOMES = "response_outcomes"
-
 
 def follow_responses(
     warehouse: Warehouse,
@@ -29,26 +27,24 @@ def follow_responses(
 ) -> StreamingQuery:
     """Append each response's new and restated bars up to today to the raw prices, tracked or not.
 
-    ``clock`` gives each batch its load time. Every response gets an outcome, failed ones too, and every batch
-    an audit entry.
+    ``clock`` gives each batch its load time. Every response gets a row in ``load_outcomes``, failed ones too,
+    and every batch one in ``load_log``.
     """
     source = settings.load.source
 
     def handle(batch: DataFrame, _: int) -> list[Draft]:
         now = clock()
-        audit = LoadAudit(warehouse, "stream", now)
+        audit = LoadAudit(warehouse, "stream", now, load_metadata(now.date(), None))
         # A ticker may answer twice in one batch. Written down once, the numbers tell its responses apart.
         numbered = project(validate_responses(batch), "*", response_no="monotonically_increasing_id()")
         validated = materialize(numbered, "responses")
         due = normalize_bars(validated, ["response_no"]).where(f"date <= {literal(now.date())}")
         bars = materialize(with_novelty(due, warehouse.read_or_empty(RAW_PRICES), source), "judged-bars")
-        verdicts = project(validated, "response_no", "ticker", "verdict", error=FAILURE, load_id=literal(audit.load_id))
-        counted = with_row_counts(verdicts, bars, "response_no").drop("response_no")
-        outcomes = warehouse.draft_part(RESPONSE_OUTCOMES, audit.load_id, counted)
-        return [
-            warehouse.draft_part(RAW_PRICES.name, audit.load_id, as_price_versions(bars, source, now)),
-            outcomes,
-            audit.draft(load_result(warehouse.preview(outcomes, [audit.load_id]), now.date(), None)),
-        ]
-
-    return start_stream(warehouse, RESPONSE_OUTCOMES, responses, handle, every=every)
+        verdicts = project(validated, "response_no", "ticker", "verdict", error=FAILURE)
+        verdicts = derive(verdicts, outcome="if(error IS NULL, 'processed', 'failed')")
+        outcomes = audit.draft_outcomes(with_row_counts(verdicts, bars, "response_no"))
+        prices = warehouse.draft_part(RAW_PRICES.name, audit.load_id, as_price_versions(bars, source, now))
+        entry, _ = audit.draft_result(outcomes)
+        return [prices, outcomes, entry]
+
+    return start_stream(warehouse, "responses", responses, handle, every=every)

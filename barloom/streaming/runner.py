@@ -1,6 +1,6 @@
 """Feeding a stream's batches to a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,11 @@ def start_stream(
     return writer.option("checkpointLocation", warehouse.folder / f"streams/{name}").start()
 
 
+def stored_rows(warehouse: Warehouse, table: str, parts: Iterable[str] | None, model: DataFrame) -> DataFrame:
+    """Some parts of a stream's table; before its first batch, no rows in the columns of ``model``."""
+    return warehouse.read(table, parts) if warehouse.has(table) else model.limit(0)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Give the streams that start in this block so many state stores, instead of one per shuffle partition."""

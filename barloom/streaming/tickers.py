@@ -3,25 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.jobs.partitions import gathered, parts_of, ticker_bucket
 from barloom.operators.history import full_history
+from barloom.operators.sizing import broadcast_if_small
 from barloom.operators.staging import TICKER_VERSION_ORDER, newest
+from barloom.settings import Settings
+from barloom.sources.scratch import materialize
 from barloom.sources.warehouse import Draft, Warehouse
-from barloom.streaming.runner import start_stream
-from barloom.streaming.versions import remember
+from barloom.streaming.runner import start_stream, stored_rows
 
 TICKER_HISTORY = "ticker_history"
 
+_MEMORY = "ticker_history_versions"
+
 
 def _one_per_load_time(versions: DataFrame) -> DataFrame:
     load_time, *ties = TICKER_VERSION_ORDER
     return newest(versions, ["ticker", load_time], ties)
 
 
-def follow_ticker_history(warehouse: Warehouse, versions: DataFrame, *, every: str | None = None) -> StreamingQuery:
-    """Keep a period for every change, including those that snapshots miss. A late version may split a period."""
-
-    def handle(batch: DataFrame, batch_id: int) -> list[Draft]:
-        arrival = remember(warehouse, TICKER_HISTORY, batch, batch_id, _one_per_load_time)
-        return [arrival.memory, arrival.draft_for_tickers(TICKER_HISTORY, full_history(arrival.after))]
+def follow_ticker_history(
+    warehouse: Warehouse, versions: DataFrame, settings: Settings = Settings(), *, every: str | None = None
+) -> StreamingQuery:
+    """Keep a period for every change, including those that snapshots miss. A late version may split a period.
+
+    A batch recomputes its own tickers and rewrites their buckets.
+    """
+
+    def handle(batch: DataFrame, _: int) -> list[Draft]:
+        arrived = materialize(_one_per_load_time(batch), "arrived")
+        bucket = ticker_bucket(warehouse.parts(_MEMORY), settings.marts)
+        touched, tickers = parts_of(arrived, bucket), broadcast_if_small(arrived.select("ticker").distinct())
+        remembered = _one_per_load_time(arrived.unionByName(stored_rows(warehouse, _MEMORY, touched, arrived)))
+        memory = warehouse.draft_parts(_MEMORY, touched, gathered(remembered, bucket), bucket)
+        fresh = full_history(warehouse.preview(memory, touched).join(tickers, "ticker", "left_semi"))
+        others = stored_rows(warehouse, TICKER_HISTORY, touched, fresh).join(tickers, "ticker", "left_anti")
+        periods = gathered(fresh.unionByName(others), bucket)
+        return [memory, warehouse.draft_parts(TICKER_HISTORY, touched, periods, bucket)]
 
     return start_stream(warehouse, TICKER_HISTORY, versions, handle, every=every)

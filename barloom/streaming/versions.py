@@ -1,63 +1,50 @@
-"""A stream's memory of the versions that it has seen.
+"""A price stream's memory of the newest version of every bar.
 
-No version is ever too late, so nothing can be forgotten by watermark, and the memory is as large as the data.
-It is therefore a table rather than operator state. Each batch appends its own newest versions, and every so
-often the parts are merged, which keeps both the write per batch and the versions per key small.
+No version is ever too late, so nothing can be forgotten by watermark, and the memory is as large as the data. It
+is therefore a table rather than operator state, and a batch reads and rewrites only the parts that it touches.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from barloom.functions.expressions import aggregate
+from barloom.jobs.current_bars import CurrentBars
+from barloom.jobs.partitions import parts_of
 from barloom.operators.sizing import broadcast_if_small
+from barloom.operators.staging import newest_prices
+from barloom.settings import MartSettings
+from barloom.sources.scratch import materialize
 from barloom.sources.warehouse import Draft, Warehouse
 
-MAX_PARTS = 32
-
 
 @dataclass(frozen=True)
 class Arrival:
-    """A batch that has been added to a stream's memory.
-
-    ``before`` and ``after`` hold all remembered versions of the batch's ``tickers``, without and with the batch.
-    """
+    """A batch's newest ``rows``, the ``parts`` that they fall into, and the memory ``before`` and ``after`` them."""
 
-    warehouse: Warehouse
-    memory: Draft
     rows: DataFrame
-    tickers: DataFrame
-    before: DataFrame
-    after: DataFrame
-
-    def draft_for_tickers(self, table: str, fresh: DataFrame) -> Draft:
-        """Write a table in which the fresh rows take the place of all rows of the batch's tickers."""
-        if self.warehouse.has(table):
-            fresh = fresh.unionByName(self.warehouse.read(table).join(self.tickers, "ticker", "left_anti"))
-        return self.warehouse.draft_table(table, fresh)
-
-
-def remember(
-    warehouse: Warehouse,
-    stream: str,
-    batch: DataFrame,
-    batch_id: int,
-    newest: Callable[[DataFrame], DataFrame],
-    arranged: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Arrival:
-    """Add a batch to a stream's memory.
-
-    ``newest`` drops the versions that can never matter again, and ``arranged`` lays out the merged parts' files.
-    """
-    table, part = f"{stream}_versions", f"batch-{batch_id}"
-    appended = warehouse.draft_part(table, part, newest(batch))
-    rows = warehouse.preview(appended, [part])
-    tickers = broadcast_if_small(rows.select("ticker").distinct())
-
-    def of_tickers(parts: set[str]) -> DataFrame:
-        return warehouse.preview(appended, parts).join(tickers, "ticker", "left_semi")
-
-    parts, memory = set(appended.parts), appended
-    if len(parts) > MAX_PARTS:
-        memory = warehouse.draft_table(table, arranged(newest(warehouse.preview(appended))))
-    return Arrival(warehouse, memory, rows, tickers, of_tickers(parts - {part}), of_tickers(parts))
+    parts: list[str]
+    before: CurrentBars
+    after: CurrentBars
+
+    @property
+    def memory(self) -> list[Draft]:
+        return [self.after.versions, self.after.counts]
+
+    @cached_property
+    def tickers(self) -> DataFrame:
+        """Each ticker of the batch and the first date that it touches, as ``since``. No earlier signal changes."""
+        return broadcast_if_small(aggregate(self.rows, ["ticker"], since="min(date)"))
+
+    @cached_property
+    def months(self) -> DataFrame:
+        """The monthly bar counts of the touched buckets, with ``since`` where the ticker is among the batch's."""
+        return self.after.monthly_counts(self.parts).join(self.tickers, "ticker", "left")
+
+
+def remember(warehouse: Warehouse, stream: str, batch: DataFrame, settings: MartSettings) -> Arrival:
+    before = CurrentBars.published(warehouse, stream, settings)
+    rows = materialize(newest_prices(batch), "arrived")
+    parts = parts_of(rows, before.part())
+    return Arrival(rows, parts, before, before.absorb(rows, parts))

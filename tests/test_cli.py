@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from barloom.cli import main
-from barloom.jobs import daily
+from barloom.jobs import daily, retries
 from barloom.jobs.checks import ChecksFailed
 from barloom.settings import RunSettings
 from barloom.sources.warehouse import Warehouse
@@ -30,7 +30,10 @@ def _command(root: Path, *words: str, now=evening(24)) -> int:
     return main(["--config", str(root / "settings.toml"), "--now", now.isoformat(), *words])
 
 
-@pytest.mark.parametrize("words", [["ingest"], ["ingest", "--daily", "--since", "2024-01-01"], ["query", "none"], []])
+@pytest.mark.parametrize(
+    "words",
+    [["ingest"], ["ingest", "--daily", "--since", "2024-01-01"], ["query", "none"], ["build", "--table", "none"], []],
+)
 def test_wrong_calls_exit_with_2(tmp_path, words):
     with pytest.raises(SystemExit) as stop:
         _command(tmp_path, *words)
@@ -93,9 +96,9 @@ def test_a_stage_is_retried_twice_unless_the_data_is_at_fault(monkeypatch, caplo
         raise error
 
     delays = []
-    monkeypatch.setattr(daily.time, "sleep", delays.append)
+    monkeypatch.setattr(retries.time, "sleep", delays.append)
     with pytest.raises(type(error)):
-        daily.with_retries("transform", stage, RunSettings())
+        retries.with_retries("transform", stage, RunSettings())
     logged = [record.getMessage() for record in caplog.records if record.levelno == logging.ERROR]
     assert len(logged) == attempts and all("transform" in line and repr(error) in line for line in logged)
     assert [delay for delay in delays if delay > 60] == [120, 240][: attempts - 1]
@@ -113,6 +116,16 @@ def test_an_offline_build_from_seeds_can_be_repaired_and_archived(spark, tmp_pat
     assert "tables/check_results/" in capsys.readouterr().out
 
 
+def test_a_load_continues_from_seeds(spark, tmp_path):
+    write_inputs(tmp_path / "inputs", raw_prices=[price("A", 0)], raw_tickers=[described("A")], **HEALTHY)
+    seeds = str(tmp_path / "seeds")
+    for words in (["export-seeds", seeds], ["load-seeds", seeds], ["ingest", "--daily"], ["build", "--table=dim_tickers"]):
+        assert _command(tmp_path, *words) == 0
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert tuples(warehouse.read("raw_tickers"), "ticker", "groups") == [("A", "core"), ("MKTWIDE", "core")]
+    assert warehouse.read("dim_tickers").count() == 2 and not warehouse.has("fct_returns")
+
+
 def test_a_stream_catches_up_with_its_landing_folder(spark, tmp_path):
     write_inputs(tmp_path / "landing", raw_prices=[price("A", 0)])
     assert _command(tmp_path, "stream", "latest-prices", str(tmp_path / "landing")) == 0

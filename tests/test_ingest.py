@@ -6,12 +6,13 @@ import pandas as pd
 import pytest
 from pyspark import cloudpickle
 
-from barloom.jobs import audit, ingest
+from barloom.jobs import audit, onboarding
 from barloom.jobs.ingest import run_ingest, ticker_outcomes
 from barloom.jobs.migrate import run_migration
-from barloom.operators.load_log import failing_tickers, reconcile_loads
+from barloom.jobs.onboarding import onboarded_tickers, run_onboarding
+from barloom.operators.load_log import failing_tickers, reconcile_loads, summarize_loads
 from barloom.operators.universe import resolve_universe
-from barloom.settings import LoadSettings, RemoteSettings, Settings
+from barloom.settings import LoadSettings, RemoteSettings, RunSettings, Settings
 from barloom.sources.inputs import Inputs
 from tests.builders import FIELDS, day, described, evening, frame, group, price, response, tuples, write_inputs
 
@@ -58,8 +59,7 @@ def test_a_daily_load_continues_each_ticker_audits_itself_and_is_harmless_to_rep
     (entry,) = warehouse.read("load_log").collect()
     assert (entry.mode, entry.status, entry.rows_appended) == ("daily", "partial", 3)
     assert entry.error_message == "BROKEN: timed out"
-    tracked = ["BROKEN", "DONE", "NEW", "OLD", "SILENT"]
-    assert json.loads(entry.metadata) == {"since": None, "today": "2024-01-04", "tickers": tracked}
+    assert json.loads(entry.metadata) == {"since": None, "today": "2024-01-04", "tickers_in": "load_outcomes"}
 
     assert run_ingest(warehouse, inputs, NOW, daily=True).rows_appended == 0
     assert warehouse.read("raw_prices").count() == 6
@@ -84,21 +84,28 @@ def test_a_crashed_load_stores_nothing_and_the_next_completes_it(warehouse, inpu
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(ingest, "summarize_outcomes", crash)
+        patch.setattr(audit, "summarize_outcomes", crash)
         run_ingest(warehouse, inputs, NOW, daily=True)
-    assert warehouse.tables() == ["load_log"]
+    assert warehouse.tables() == ["load_log", "load_outcomes"]
+    assert tuples(warehouse.read("load_outcomes"), "outcome") == [("pending",)] * 5
     assert tuples(warehouse.read("load_log"), "status", "error_message", "rows_appended") == [("error", "disk full", 0)]
     assert run_ingest(warehouse, inputs, NOW, daily=True).rows_appended == warehouse.read("raw_prices").count() == 5
 
 
-def test_a_huge_load_is_logged_in_several_rows_that_the_audit_reports_understand(warehouse, inputs, monkeypatch):
-    monkeypatch.setattr(audit, "TICKERS_PER_AUDIT_ROW", 1)
-    run_ingest(warehouse, inputs, NOW, daily=True)
-    log = warehouse.read("load_log")
-    sizes = dict(tuples(log, "load_id", "universe_size"))
-    assert len(sizes) > 1 and sum(sizes.values()) == 5
-    assert tuples(failing_tickers(log), "ticker", "last_error") == [("BROKEN", "timed out")]
-    assert set(tuples(reconcile_loads(log, warehouse.read("raw_prices")), "verdict")) == {("match",)}
+def test_a_load_is_one_audit_row_and_its_outcomes_keep_every_ticker_and_error(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(audit, "FAILURES_IN_MESSAGE", 2)
+    answers = [response(ticker, {}, error_message=f"no; {ticker}: gone") for ticker in "ABCD"] + [response("E", {3: 1.0})]
+    folder = write_inputs(tmp_path, universe_groups=[group("core", list("ABCDE"))], provider_responses=answers)
+    run_ingest(warehouse, Inputs(spark, folder), NOW, daily=True)
+    log, outcomes = warehouse.read("load_log"), warehouse.read("load_outcomes")
+    assert tuples(log, "status", "universe_size", "tickers_failed", "rows_appended", "error_message") == [
+        ("partial", 5, 4, 1, "A: no; A: gone; B: no; B: gone; and 2 more in load_outcomes")
+    ]
+    failures = tuples(failing_tickers(log, outcomes), "ticker", "failed_loads", "listed_loads", "last_error")
+    assert failures == [(ticker, 1, 1, f"no; {ticker}: gone") for ticker in "ABCD"]
+    assert tuples(summarize_loads(log, outcomes), "loads", "partial", "distinct_tickers") == [(1, 1, 5)]
+    reconciled = reconcile_loads(log, outcomes, warehouse.read("raw_prices"))
+    assert tuples(reconciled, "rows_found", "verdict") == [(1, "match")]
 
 
 def made_up_client(ticker: str, first: date, last: date) -> pd.DataFrame:
@@ -124,6 +131,36 @@ def test_a_client_is_asked_for_the_planned_dates_and_retried(warehouse, inputs,
     assert tuples(warehouse.read("load_log"), "error_message") == [("BROKEN: no answer on attempt 3",)]
 
 
+def test_a_new_ticker_is_described_once_and_a_stopped_onboarding_completes_the_marts(
+    warehouse, inputs, tmp_path, request, monkeypatch
+):
+    requests = tmp_path / "requests"
+
+    # Stands in for a provider; its answers are made up for the test.
+    def describer(ticker: str) -> dict:
+        with requests.open("a") as file:
+            file.write(f"{ticker}\n")
+        return {"NEW": {"short_name": "Newco", "sector": "Toys", "quote_type": "EQUITY", "employees": 3}}[ticker]
+
+    monkeypatch.setattr(request.module, "describer", describer, raising=False)
+    settings = Settings(load=LoadSettings(describer=f"{__name__}:describer"), run=RunSettings(strict=False))
+    inputs.link_into(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(onboarding, "run_transform", None)
+        run_onboarding(warehouse, inputs, NOW, settings)
+    again = run_onboarding(warehouse, inputs, NOW, settings)
+
+    assert sorted(requests.read_text().split()) == ["NEW", "SILENT"]
+    still_new = tuples(onboarded_tickers(warehouse, again), "ticker", "outcome", "description_requests", "price_rows")
+    assert still_new == [("BROKEN", "failed", 0, 0), ("DONE", "skipped", 0, 1)]
+    assert tuples(warehouse.read("dim_tickers"), "ticker", "name", "sector", "asset_type") == [
+        ("NEW", "Newco", "Toys", "stock"),
+        ("OLD", "OLD Inc", "Tools", "stock"),
+        ("SILENT", None, None, "unknown"),
+    ]
+    assert warehouse.read("raw_prices").count() == warehouse.read("fct_daily_prices").count() == 4
+
+
 def test_the_local_layer_replaces_whole_groups_and_can_be_switched_off(spark):
     groups = frame(spark, "universe_groups", [group("held", ["A", "B"]), group("held", ["B", "C"], "local")])
     benchmarks = frame(spark, "universe_benchmarks", [{"ticker": "B", "layer": "local", "benchmark": "FUND"}])

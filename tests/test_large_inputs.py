@@ -13,6 +13,7 @@ from barloom.operators.ranking import exact_medians, top_tickers, with_standing
 from barloom.operators.versions import compact_versions
 from barloom.plans.catalog import QUERIES, plain_sql
 from barloom.sources.literals import small_frame
+from barloom.sources.scratch import materialize
 from tests.builders import evening, frame, price, tuples
 from tests.comparison import assert_same_rows, run_sql
 
@@ -98,6 +99,14 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, monkeypatch):
     many = spark.range(50_000).selectExpr("xxhash64(id) AS id")
     assert is_hinted(many.where("id % 1000 = 0"))
     assert not is_hinted(many)
+    assert not is_hinted(spark.range(3).selectExpr("repeat('x', 10000) AS wide"))
+
+
+def test_a_side_that_is_small_only_on_disk_is_not_broadcast(spark):
+    side = materialize(spark.range(3_000_000).selectExpr("'T' || id DIV 100000 AS ticker"), "repetitive")
+    assert sizing.estimated_bytes(side) < 2**20
+    joined = spark.range(10**9).selectExpr("string(id) AS ticker").join(sizing.broadcast_if_small(side), "ticker")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -1,19 +1,46 @@
+import json
+import logging
+
 import pytest
 
 from barloom.functions.expressions import aggregate
+from barloom.jobs import current_bars, transform
 from barloom.jobs.checks import CHECK_OFFENDERS, CHECK_RESULTS, ChecksFailed
-from barloom.jobs.facts import DAILY_PRICES, repair_price_drift, update_fact
-from barloom.jobs.transform import run_transform
+from barloom.jobs.current_bars import staged_market
+from barloom.jobs.facts import DAILY_PRICES, DAILY_SIGNALS, RETURNS, update_fact
+from barloom.jobs.repair import repair_price_drift, repair_signal_drift
+from barloom.jobs.transform import rebuild_tables, run_transform
 from barloom.operators.history import advance_snapshot, first_snapshot
 from barloom.operators.market import Market
-from barloom.operators.quality import CHECK_KEY, repeated_keys
+from barloom.operators.quality import CHECK_KEY, find_offenders, known_ticker, repeated_keys
 from barloom.plans.catalog import plain_sql
-from barloom.plans.quality import dq_offending_rows
+from barloom.plans.quality import dq_accepted_range, dq_offending_rows
+from barloom.settings import RunSettings, Settings, SignalSettings
 from barloom.sources.inputs import Inputs
 from barloom.sources.literals import small_frame
 from tests.builders import bars_of, day, described, evening, frame, price, series, tuples, write_inputs
 from tests.comparison import assert_same_rows, run_sql
 
+CHECKED_SIGNALS = {"momentum_rank_21d", "rsi", "realized_vol", "vol_percentile", "volume_ratio"}
+BREADTH_SIGNALS = {"above_slow_ma", "return_21d", "volume_spike"}
+
+
+@pytest.fixture
+def whole_histories(monkeypatch) -> set[str]:
+    """Gathers the names of the signals that are computed from a market's first day on."""
+    names, depth, compute = set(), [], Market.signals
+
+    def watched(market: Market, wanted, since=None):
+        if not depth and since is None:
+            names.update(wanted)
+        depth.append(None)
+        signals = compute(market, wanted, since)
+        depth.pop()
+        return signals
+
+    monkeypatch.setattr(Market, "signals", watched)
+    return names
+
 
 def test_a_merge_heals_seven_days_and_a_repair_heals_the_rest(spark, warehouse):
     def update(versions: list[dict], **options) -> dict:
@@ -87,7 +114,108 @@ def test_a_failed_check_holds_back_only_the_tables_made_from_its_relation(spark,
     assert tuples(warehouse.read(CHECK_OFFENDERS), "get_json_object(offender, '$.volume')") == [("-5",)] * 2
 
 
-def test_the_offending_rows_add_up_to_the_suites_violations(spark, sample_dir):
-    counted = aggregate(dq_offending_rows(spark, sample_dir), CHECK_KEY, violations="count(offender)")
+def test_a_mart_that_fails_its_own_check_stays_as_it_was_and_a_merge_spares_most_history(
+    spark, warehouse, tmp_path, whole_histories
+):
+    sound = write_inputs(tmp_path, raw_prices=series("MKTWIDE", range(1, 9)), raw_tickers=[described("MKTWIDE")])
+    Inputs(spark, sound).link_into(warehouse)
+    run_transform(warehouse, evening(8), checks=())
+    whole_histories.clear()
+    negative = frame(spark, "raw_prices", [price("MKTWIDE", 8, close=-9.0)])
+    warehouse.publish(warehouse.draft_part("raw_prices", "load", negative))
+    with pytest.raises(ChecksFailed) as verdict:
+        run_transform(warehouse, evening(9))
+    assert verdict.value.held_back == ["fct_daily_prices"]
+    assert (warehouse.read("fct_daily_prices").count(), warehouse.read("fct_returns").count()) == (8, 9)
+    assert whole_histories == {"benchmark", *CHECKED_SIGNALS, *BREADTH_SIGNALS}
+
+
+def test_a_query_on_one_kind_of_check_computes_only_what_that_kind_reads(spark, tmp_path, whole_histories):
+    dq_accepted_range(spark, write_inputs(tmp_path, raw_prices=[price("A", 0)]))
+    assert whole_histories == CHECKED_SIGNALS | BREADTH_SIGNALS
+
+
+def test_the_offending_rows_add_up_to_the_suites_violations_and_have_their_relations_columns(spark, sample_dir):
+    offenders = dq_offending_rows(spark, sample_dir)
+    counted = aggregate(offenders, CHECK_KEY, violations="count(offender)")
     failing = f"SELECT * EXCLUDE (status) FROM ({plain_sql('data_quality_suite')}) WHERE violations > 0"
     assert_same_rows(counted, run_sql(failing, sample_dir))
+    for relation in ("stg_prices", "volume_stats", "fct_returns", "fct_daily_signals"):
+        stored = json.loads(offenders.where(f"relation = '{relation}'").first().offender)
+        assert list(stored) == run_sql(f"{plain_sql(relation)} LIMIT 0", sample_dir).column_names
+
+
+def test_checks_of_one_column_against_different_dimensions_have_their_own_results(spark):
+    def tickers(*names: str):
+        return small_frame(spark, "ticker string", [{"ticker": name} for name in names])
+
+    relations = dict.fromkeys(("one", "other"), tickers("A", "B")) | {"only_a": tickers("A"), "only_b": tickers("B")}
+    checks = [known_ticker("one", "ticker", "only_a"), known_ticker("other", "ticker", "only_b")]
+    found = tuples(find_offenders(relations, checks), "relation", "offender")
+    assert found == [("one", '{"ticker":"B"}'), ("other", '{"ticker":"A"}')]
+
+
+def test_only_new_loads_are_staged_and_a_merge_reads_only_the_months_of_its_warm_up(spark, warehouse, monkeypatch):
+    def load(part: str, rows: list[dict], replaced=()) -> Market:
+        warehouse.publish(warehouse.draft_part("raw_prices", part, frame(spark, "raw_prices", rows), replaced))
+        return staged_market(warehouse, settings)
+
+    settings = Settings(signals=SignalSettings((5, 21, 63), slow_ma=60, volatility_percentile_window=30))
+    dense = [price(ticker, n, 10.0 + n * step % 11) for step, ticker in enumerate("ABCDEFGH", 1) for n in range(330)]
+    halted = [price("HALTED", n, 5.0 + n % 3) for n in (*range(70, 140), 328)]
+    load("history", dense + halted + series("MKTWIDE", range(1, 331)))
+    before, staged, newest = warehouse.parts("staged_versions"), [], current_bars.newest_prices
+    monkeypatch.setattr(current_bars, "newest_prices", lambda rows: staged.extend(rows.inputFiles()) or newest(rows))
+
+    market = load("evening", [price("A", 330), price("A", 320, None, _loaded_at=evening(330))])
+    assert len(warehouse.parts("staged_versions").items() - before.items()) == 1
+    assert staged and not any(warehouse.parts("raw_prices")["history"].removeprefix("file:") in file for file in staged)
+    recent = market.recent(day(325))
+    assert not any("part=202402" in file or "raw_prices" in file for file in recent.inputFiles())
+    names = ["return_63d", "vol_percentile", "momentum_rank_21d", "relative_return_63d"]
+    from_raw = Market(warehouse.read("raw_prices"), market.benchmark_map, settings.signals).signals(names)
+    assert tuples(market.signals(names, day(325))) == tuples(from_raw.where(f"date >= '{day(325)}'"))
+    assert tuples(load("seeds", [price("Z", 0)], ["history", "evening"]).bars(), "ticker") == [("Z",)]
+
+
+def test_repaired_signal_facts_equal_a_rebuild_and_a_restatement_reaches_later_dates_and_other_tickers(spark, warehouse):
+    def market(rows: list[dict]) -> Market:
+        return Market(frame(spark, "raw_prices", rows), frame(spark, "sector_etf_map", []))
+
+    other = series("B", [10, 10, 10, 10, 10, 15])
+    for fact in (RETURNS, DAILY_SIGNALS):
+        update_fact(warehouse, fact, market(series("A", [10, 10, 10, 10, 10, 20, 20]) + other))
+    restated = market(series("A", [20, 10, 10, 10, 10, 20 + 1e-12]) + other + [price("LATE", 0)])
+    assert tuples(repair_signal_drift(warehouse, restated), "relation", "date", "ticker", "signal_name", "drift") == [
+        ("fct_daily_signals", day(5), "A", "momentum_rank_5d", "stale"),
+        ("fct_daily_signals", day(5), "A", "return_5d", "stale"),
+        ("fct_daily_signals", day(5), "B", "momentum_rank_5d", "stale"),
+        ("fct_daily_signals", day(6), "A", "momentum_rank_5d", "vanished"),
+        ("fct_daily_signals", day(6), "A", "return_5d", "vanished"),
+        ("fct_returns", day(0), "LATE", "*", "missing"),
+        ("fct_returns", day(1), "A", "*", "stale"),
+        ("fct_returns", day(5), "A", "*", "stale"),
+        ("fct_returns", day(5), "B", "*", "stale"),
+        ("fct_returns", day(6), "A", "*", "vanished"),
+    ]
+    assert repair_signal_drift(warehouse, restated).isEmpty()
+
+
+def test_a_failing_table_is_retried_without_redoing_a_finished_one(spark, warehouse, tmp_path, monkeypatch, caplog):
+    def flaky(*arguments, tables, **options):
+        attempts.extend(tables)
+        if attempts.count("dim_tickers") in (1, 2):
+            raise OSError("node lost")
+        return run_transform(*arguments, tables=tables, **options)
+
+    attempts, settings = [], Settings(run=RunSettings(retry_delay_seconds=0.0))
+    monkeypatch.setattr(transform, "run_transform", flaky)
+    Inputs(spark, write_inputs(tmp_path, raw_tickers=[described("UNMAPPED")])).link_into(warehouse)
+    with pytest.raises(ChecksFailed, match="relationships on dim_tickers"):
+        rebuild_tables(warehouse, ["dim_tickers", "tickers_snapshot"], evening(1), settings)
+    assert attempts == ["tickers_snapshot", *["dim_tickers"] * 3]
+    assert all("dim_tickers" in record.getMessage() for record in caplog.records if record.levelno == logging.ERROR)
+    assert set(warehouse.tables()) & set(transform.MART_TABLES) == {"tickers_snapshot"}
+    assert tuples(warehouse.read(CHECK_RESULTS), "relation") == [("dim_tickers",)] * 5
+    with pytest.raises(ValueError, match="stg_prices"):
+        rebuild_tables(warehouse, ["stg_prices"], evening(1))

@@ -10,7 +10,8 @@ from barloom.jobs.checks import ChecksFailed
 from barloom.jobs.concurrency import side_by_side
 from barloom.jobs.housekeeping import consolidate
 from barloom.jobs.seeds import export_seeds, load_seeds
-from barloom.schemas import BENCHMARK_MAP, RAW_PRICES, SchemaError
+from barloom.plans.raw_layer import raw_layer_scan
+from barloom.schemas import BENCHMARK_MAP, LOAD_LOG, RAW_PRICES, RAW_TICKERS, SchemaError
 from barloom.sources.documents import write_dated_markdown
 from barloom.sources.files import Folder
 from barloom.sources.inputs import Inputs
@@ -18,7 +19,7 @@ from barloom.sources.literals import small_frame
 from barloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from barloom.sources.seeds import read_seed
 from barloom.sources.warehouse import Warehouse, WriteConflict
-from tests.builders import day, described, frame, price, tuples, write_inputs
+from tests.builders import day, described, evening, frame, price, tuples, write_inputs
 
 
 def test_a_draft_is_invisible_until_it_is_published(spark, warehouse):
@@ -86,9 +87,7 @@ def test_a_part_with_other_columns_is_refused(spark, warehouse):
 
 
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
-    folder = scratch_folder(spark, "test")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert configured.removeprefix("file:") in folder
+    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
 
 
 def test_short_lived_scratch_removes_only_what_its_block_made(spark):
@@ -119,6 +118,18 @@ def test_a_strict_read_refuses_a_table_that_departs_from_its_declaration(spark,
         Inputs(spark, str(tmp_path)).read_strictly(BENCHMARK_MAP).collect()
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [(table.name, column) for table in (RAW_PRICES, RAW_TICKERS, LOAD_LOG) for column in table.required],
+)
+def test_the_scan_of_the_raw_layer_refuses_a_null_in_any_required_column(spark, tmp_path, table, column):
+    unfinished = {"load_id": "1", "mode": "daily", "started_at": evening(0), "status": "running"}
+    tables = {"raw_prices": [price("A", 0, None)], "raw_tickers": [described("A", name=None)], "load_log": [unfinished]}
+    tables[table][0][column] = None
+    with pytest.raises(Exception, match=f"{table}.{column} holds a null"):
+        raw_layer_scan(spark, write_inputs(tmp_path, **tables)).collect()
+
+
 def test_seeds_survive_the_trip_through_csv(spark, warehouse, tmp_path):
     names = [' a, "b"\r\nc\rd\ne\\ ', '"', "#x", "null", "\\N", "\t", "📈" * 3000, "﻿mark"]
     prices = [price("A", 0, 0.1 + 0.2, volume=2**62, low=None, _loaded_at=datetime(2024, 3, 10, 2, 30, 0, 1))] * 2

@@ -1,12 +1,14 @@
 """Streams that are stopped between and within batches, and fed versions in the wrong order."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barloom.settings import Settings, SignalSettings
 from barloom.sources.warehouse import Warehouse
-from barloom.streaming import prices, responses, tickers, versions
+from barloom.streaming import prices, responses, tickers
 from barloom.streaming.landing import read_landing
 from tests.builders import TABLES, day, described, evening, frame, price, response, series, tuples, write_table
 
@@ -47,8 +49,7 @@ def deliver_with_crash(deliver, monkeypatch):
     return run
 
 
-def test_a_withdrawn_bar_stays_away_when_older_versions_arrive_later(warehouse, deliver, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_PARTS", 1)
+def test_a_withdrawn_bar_stays_away_when_older_versions_arrive_later(warehouse, deliver):
     deliver(prices.follow_latest_prices, "raw_prices", [price("A", 0), price("A", 40), price("B", 40)])
     deliver(prices.follow_latest_prices, "raw_prices", [price("A", 0, None, _loaded_at=evening(9))])
     stragglers = [price("A", 0, 7.0, _loaded_at=evening(5)), price("A", 40, 8.0, _loaded_at=evening(41))]
@@ -57,6 +58,42 @@ def test_a_withdrawn_bar_stays_away_when_older_versions_arrive_later(warehouse,
     assert latest == [(day(40), "A", 8), (day(40), "B", 10)]
 
 
+@pytest.mark.parametrize(
+    ("follow", "table"),
+    [
+        (prices.follow_latest_prices, prices.LATEST_PRICES),
+        (prices.follow_signal_board, prices.SIGNAL_BOARD),
+        (prices.follow_market_breadth, prices.LIVE_BREADTH),
+        (prices.follow_volume_alerts, prices.VOLUME_ALERTS),
+    ],
+)
+def test_one_bar_after_a_long_history_touches_one_part_and_gives_the_result_of_a_single_batch(
+    spark, warehouse, deliver, tmp_path, follow, table
+):
+    short = Settings(signals=SignalSettings((5, 21, 63), slow_ma=60, volatility_percentile_window=30))
+    labels = [frame(spark, "raw_tickers", [])] * (table == prices.VOLUME_ALERTS)
+    history = [
+        price(ticker, number, 10.0 + number * step % 7, volume=1000 + 9000 * (number % 25 == 0))
+        for step, ticker in enumerate("ABCDEF", 1)
+        for number in range(200)
+    ]
+    deliver(follow, "raw_prices", history, *labels, short)
+    before = {name: warehouse.parts(name) for name in warehouse.tables()}
+    assert len(before[f"{table}_versions"]) == 7 * len(before[f"{table}_bar_counts"]) > 7
+    for part, path in before[f"{table}_versions"].items():
+        if part < "202403":
+            # Deliberately corrupted, to show that the next batch does not read so far back.
+            for file in Path(path.removeprefix("file:")).glob("part-*"):
+                file.write_text("garbage")
+
+    deliver(follow, "raw_prices", [price("A", 190, 30.0, volume=50_000, _loaded_at=evening(300))], *labels, short)
+    assert all(len(warehouse.parts(name).items() - parts.items()) == 1 for name, parts in before.items())
+    at_once = Warehouse(spark, str(tmp_path / "at-once"))
+    landed = read_landing(spark, str(tmp_path / "landing"), TABLES["raw_prices"])
+    follow(at_once, landed, *labels, short).awaitTermination()
+    assert tuples(warehouse.read(table)) == tuples(at_once.read(table))
+
+
 def test_a_ticker_that_loses_all_its_bars_leaves_the_board(warehouse, deliver):
     deliver(prices.follow_signal_board, "raw_prices", [price("A", 0), *series("B", [1, 2])])
     deliver(prices.follow_signal_board, "raw_prices", [price("A", 0, None, _loaded_at=evening(1))])
