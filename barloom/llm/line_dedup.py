@@ -1,17 +1,22 @@
 """Removing boilerplate: the lines that recur on too large a share of one site's pages.
 
-Only line hashes are counted and shuffled. A text moves at most once, to meet the numbers of the lines it loses.
+Only line hashes are counted and shuffled. While the boilerplate of all sites is a short list, it travels to the
+texts. Beyond that each text moves once, to meet the numbers of the lines that it loses.
 """
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.expressions import aggregate, derive, literal, project
+from barloom.functions.expressions import aggregate, derive, literal, one_of, project
 from barloom.llm.frames import unwrap, wrap
 from barloom.sources.scratch import materialize
 
+MAX_LISTED_LINES = 20_000
+
 _PAGE = ["id_hash", "content_hash"]
 _LINES = r"split(original.text, '\n')"
 _PADDING = literal(" \t\r\v\f")
+_TRIMMED = f"transform({_LINES}, line -> btrim(line, {_PADDING}))"
+_LINE_HASHES = f"transform({_TRIMMED}, line -> if(line = '', NULL, xxhash64(site, line)))"
 
 
 def remove_boilerplate(
@@ -33,22 +38,24 @@ def remove_boilerplate(
     that the count replaces one of its name.
     """
     pages = wrap(docs, id_hash="xxhash64(doc_id)", content_hash=f"xxhash64({site}, text)", site=f"xxhash64({site})")
-    trimmed = f"transform({_LINES}, line -> btrim(line, {_PADDING}))"
-    hashes = f"transform({trimmed}, line -> if(line = '', NULL, xxhash64(line)))"
-    hashed = materialize(project(pages, *_PAGE, "site", lines=hashes), "line-hashes")
-
-    numbered = hashed.selectExpr(*_PAGE, "site", "posexplode(lines) AS (line_no, line)")
-    condemned = numbered.join(_boilerplate(hashed, ratio, min_pages), ["site", "line"], "left_semi")
-    losses = materialize(aggregate(condemned, _PAGE, lost="collect_set(line_no)"), "lost-lines")
+    hashed = materialize(project(pages, *_PAGE, "site", lines=_LINE_HASHES), "line-hashes")
+    boilerplate = _boilerplate(hashed, ratio, min_pages)
+    if boilerplate.count() <= MAX_LISTED_LINES:
+        listed = one_of("line", (row.line for row in boilerplate.collect()))
+        marked = derive(pages, lost=f"array_compact(transform({_LINE_HASHES}, (line, no) -> if({listed}, no, NULL)))")
+    else:
+        numbered = hashed.selectExpr(*_PAGE, "site", "posexplode(lines) AS (no, line)")
+        condemned = numbered.join(boilerplate, ["site", "line"], "left_semi")
+        marked = pages.join(materialize(aggregate(condemned, _PAGE, lost="collect_set(no)"), "losses"), _PAGE, "left")
 
-    survivors = "transform(array_except(sequence(0, size(lines) - 1), lost), line_no -> lines[line_no])"
+    survivors = "transform(array_except(sequence(0, size(lines) - 1), lost), no -> lines[no])"
     rebuilt = rf"transform(array({_LINES}), lines -> array_join({survivors}, '\n'))[0]"
     count = {count_as: "coalesce(array_size(lost), 0)"} if count_as else {}
-    return unwrap(pages.join(losses, _PAGE, "left"), text=f"if(lost IS NULL, original.text, {rebuilt})", **count)
+    return unwrap(marked, text=f"if(array_size(lost) > 0, {rebuilt}, original.text)", **count)
 
 
 def _boilerplate(hashed: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """The ``site`` and ``line`` hashes to remove.
+    """The ``site`` and ``line`` hashes to remove. A line's hash includes its site.
 
     Both lookup tables are stored before they are joined. As plain scans they are broadcast if they turn out
     small, and otherwise let adaptive execution split a hot site or line.

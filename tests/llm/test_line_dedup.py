@@ -1,12 +1,20 @@
-from barloom.llm import queries
+import pytest
+
+from barloom.llm import line_dedup, queries
 from barloom.llm.line_dedup import remove_boilerplate
 from tests.builders import tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, corpus, with_clashes
 
 
-def test_the_query_agrees_with_its_plain_sql_without_any_broadcast(spark, market_dir, conf):
-    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.fixture(autouse=True, params=["listed", "joined"])
+def either_route(request, monkeypatch, conf) -> None:
+    if request.param == "joined":
+        monkeypatch.setattr(line_dedup, "MAX_LISTED_LINES", -1)
+        conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def test_the_query_agrees_with_its_plain_sql(spark, market_dir):
     expected = run_sql(queries.plain_sql("line_dedup"), market_dir)
     assert any(expected["lines_removed"].to_pylist())
     assert_same_rows(queries.line_dedup(spark, market_dir), expected)
