@@ -3,13 +3,16 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _IDS = pa.large_list(pa.uint32())
 _REMEMBERED_WORDS = 2**20
-_TEXTS_AT_ONCE = 1024
+_TEXTS_AT_ONCE = 256
+_WORDS_AT_ONCE = 512
+_MARKER = "~"
 _PROBE = " It's  one,\ttwo\n\nThree 42\r\n¿Qué?\v\u0301x\f(end) "
 
 
@@ -34,12 +37,35 @@ class TokenEncoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.LargeListArray:
         words = pc.ascii_split_whitespace(texts)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(numbered.dictionary[known:])])
-        self._words, self._word_ids = numbered.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
-        spelled = word_ids.take(numbered.indices[known:])
-        return pa.LargeListArray.from_arrays(spelled.offsets.take(words.offsets), spelled.flatten())
+        numbered = words.flatten().dictionary_encode()
+        distinct = self._recall_or_encode(numbered.dictionary)
+        bounds, numbers = distinct.offsets.to_numpy(), numbered.indices.to_numpy()
+        sizes = np.diff(bounds)[numbers]
+        offsets = np.concatenate([[0], sizes.cumsum()])
+        places = np.repeat(bounds[numbers] - offsets[:-1], sizes)
+        places += np.arange(len(places))
+        return pa.LargeListArray.from_arrays(offsets[words.offsets.to_numpy()], distinct.values.to_numpy()[places])
+
+    def _recall_or_encode(self, distinct_words: pa.Array) -> pa.LargeListArray:
+        found = pc.index_in(self._words, distinct_words).fill_null(-1).to_numpy()
+        places = np.full(len(distinct_words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new_words = distinct_words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        runs = (new_words[start : start + _WORDS_AT_ONCE] for start in range(0, len(new_words), _WORDS_AT_ONCE))
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_together, runs)])
+        self._words = pa.concat_arrays([self._words, new_words])[:_REMEMBERED_WORDS]
+        self._word_ids = word_ids[:_REMEMBERED_WORDS]
+        return word_ids.take(places)
+
+    def _encode_together(self, words: pa.Array) -> pa.LargeListArray:
+        """Words cost less as one text, with a marker after each, unless they yield the marker's id themselves."""
+        text = f" {_MARKER} ".join([*words.to_numpy(zero_copy_only=False), ""])
+        encodings = self._tokenizer.encode_batch_fast([_MARKER, text], add_special_tokens=False)
+        marker, ids = (np.array(encoding.ids, np.uint32) for encoding in encodings)
+        if len(marker) != 1 or len(ends := np.flatnonzero(ids == marker)) != len(words):
+            return self._encode_each(words)
+        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != marker])
 
     def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
         if self._tokenizer is None:
