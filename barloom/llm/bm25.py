@@ -8,11 +8,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from barloom.llm.batches import in_parts
+
 # Document frequencies are counted in this many hashed cells, which bounds the table that every task receives.
 FREQUENCY_CELLS = 2**18
 
 _TERM_BITS = 36
-_ROW_BITS = 63 - _TERM_BITS
+_ENTRY_BITS = 63 - _TERM_BITS
 _K1, _B = 1.2, 0.75
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # Odd multipliers with well-mixed bits, those of SplitMix64.
@@ -68,21 +70,22 @@ class Terms:
 
 class InvertedIndex:
     def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
-        words = Terms.of(texts)
-        rows, terms, counts = words.counted()
-        relative_lengths = words.lengths * (corpus.documents / max(corpus.words, 1))
-        weights = corpus.idf(terms) * counts * (_K1 + 1) / (counts + (_K1 * (1 - _B + _B * relative_lengths))[rows])
-
-        by_term = np.sort(terms << _ROW_BITS | np.arange(len(terms)))
-        entries = by_term & (2**_ROW_BITS - 1)
-        self._posting_rows, self._posting_weights = rows[entries], weights[entries]
-        self._list_starts = np.flatnonzero(np.diff(by_term >> _ROW_BITS, prepend=-1))
-        self._list_sizes = np.diff(self._list_starts, append=len(terms))
-
-        self._lists = np.empty(len(terms), np.int64)
-        self._lists[entries] = np.repeat(np.arange(len(self._list_sizes)), self._list_sizes)
-        self._query_weights = np.where(self._list_sizes[self._lists] > 1, weights, 0)
-        self._bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+        sizes, keys, weights = map(np.concatenate, zip(*(_weighted(part, corpus) for part in in_parts(texts).chunks)))
+        self._bounds = np.concatenate([[0], sizes.cumsum()])
+
+        keys <<= _ENTRY_BITS
+        keys |= np.arange(len(keys), dtype=np.int32)
+        keys.sort()
+        entries = keys.astype(np.int32) & (2**_ENTRY_BITS - 1)
+        keys >>= _ENTRY_BITS
+        self._posting_rows = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[entries]
+        self._posting_weights = weights[entries]
+        self._list_starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        self._list_sizes = np.diff(self._list_starts, append=len(keys))
+
+        self._lists = np.empty(len(keys), np.int32)
+        self._lists[entries] = np.repeat(np.arange(len(self._list_sizes), dtype=np.int32), self._list_sizes)
+        self._query_weights = weights * (self._list_sizes > 1)[self._lists]
 
     def scores(self, row: int, query_terms: int) -> np.ndarray:
         """Every text's BM25 score for a query of one text's weightiest terms among those that others have too."""
@@ -94,3 +97,12 @@ class InvertedIndex:
         postings = np.repeat(self._list_starts[lists] - sizes.cumsum() + sizes, sizes)
         postings += np.arange(len(postings))
         return np.bincount(self._posting_rows[postings], self._posting_weights[postings], len(self._bounds) - 1)
+
+
+def _weighted(texts: pa.Array, corpus: CorpusStatistics) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many distinct terms each text has, those terms, and their BM25 weights."""
+    words = Terms.of(texts)
+    rows, terms, counts = words.counted()
+    relative_lengths = words.lengths * (corpus.documents / max(corpus.words, 1))
+    weights = corpus.idf(terms) * counts * (_K1 + 1) / (counts + (_K1 * (1 - _B + _B * relative_lengths))[rows])
+    return np.bincount(rows, minlength=len(texts)), terms, weights.astype(np.float32)

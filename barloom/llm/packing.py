@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.expressions import aggregate, derive, project
+from barloom.llm.batches import in_parts
 from barloom.llm.bm25 import FREQUENCY_CELLS, CorpusStatistics, InvertedIndex, Terms
 from barloom.llm.frames import share
 from barloom.llm.tokens import TokenEncoder
@@ -30,7 +31,7 @@ _ROW_BYTES = 64
 _TOPICS_PER_SHARD = 8
 _SEQUENCE_BITS = 32
 _FREQUENCY, _TOPIC_BYTES, _DOCUMENTS, _WORDS = range(4)
-# Outweighs any score, so that a document's next copy waits until all others of its round are packed.
+# Outweighs any score, so that all first copies are packed before any second one.
 _LATER_COPY = 1e6
 
 
@@ -87,8 +88,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     frequencies = np.zeros(FREQUENCY_CELLS, np.int64)
     documents = words = 0
     for batch in batches:
-        topics = [np.empty(0, np.int64)]
-        for terms in _terms_in_parts(batch["text"]):
+        topics = []
+        for terms in map(Terms.of, in_parts(batch["text"]).chunks):
             frequencies += np.bincount(terms.counted()[1] % FREQUENCY_CELLS, minlength=FREQUENCY_CELLS)
             words += len(terms.terms)
             topics.append(terms.min_hashes())
@@ -99,12 +100,6 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield amounts(_WORDS, [0], [words])
 
 
-def _terms_in_parts(texts: pa.Array) -> Iterator[Terms]:
-    """About a megabyte of text at a time, which keeps the working arrays small."""
-    step = max(1, len(texts) * 2**20 // max(texts.nbytes, 1))
-    return (Terms.of(texts[start : start + step]) for start in range(0, len(texts), step))
-
-
 def _statistics(tallies: DataFrame, totals: dict[int, int]) -> CorpusStatistics:
     cells = tallies.where(f"kind = {_FREQUENCY}").select("key", "amount").toArrow()
     frequencies = np.zeros(FREQUENCY_CELLS, np.int64)
@@ -117,7 +112,7 @@ def _routed(rows: DataFrame, tallies: DataFrame, total_bytes: int, shard_bytes:
 
     @F.arrow_udf("bigint")
     def min_hash(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array([terms.min_hashes() for terms in _terms_in_parts(texts)], pa.int64()).combine_chunks()
+        return pa.array(np.concatenate([Terms.of(part).min_hashes() for part in in_parts(texts).chunks]))
 
     salts = f"ceil(amount * {_TOPICS_PER_SHARD} / {shard_bytes})"
     crowded = project(tallies.where(f"kind = {_TOPIC_BYTES}"), topic="key", salts=salts).where("salts > 1")
@@ -132,8 +127,10 @@ def _pieces(shard: pa.Table, encoder: TokenEncoder, corpus: CorpusStatistics, se
     id_numbers = doc_ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
     copies = np.arange(len(shard)) - np.searchsorted(id_numbers, id_numbers)
     tokens = encoder.encode(texts)
-    lengths = tokens.value_lengths().to_numpy() + 1
-    order = _retrieval_order(InvertedIndex(texts, corpus), lengths.tolist(), copies, settings)
+    # Arrow would keep the encoder's working memory to itself while numpy builds the index.
+    pa.default_memory_pool().release_unused()
+    lengths = tokens.value_lengths().to_numpy().astype(np.int64) + 1
+    order = _fill_order(InvertedIndex(texts, corpus), lengths.tolist(), copies, settings)
 
     ordered = tokens.take(order)
     stream = np.insert(ordered.flatten().to_numpy(), ordered.offsets[1:], settings.end_id).astype("<u4", copy=False)
@@ -156,7 +153,7 @@ def _pieces(shard: pa.Table, encoder: TokenEncoder, corpus: CorpusStatistics, se
     )
 
 
-def _retrieval_order(index: InvertedIndex, lengths: list[int], copies: np.ndarray, settings: PackSettings) -> np.ndarray:
+def _fill_order(index: InvertedIndex, lengths: list[int], copies: np.ndarray, settings: PackSettings) -> np.ndarray:
     """The documents in the order in which they fill the windows."""
     handicaps = _LATER_COPY * copies
     order: list[int] = []

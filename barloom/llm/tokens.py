@@ -8,8 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_IDS = pa.large_list(pa.uint32())
-_REMEMBERED_WORDS = 2**20
+from barloom.llm.batches import in_parts
+
+_IDS = pa.list_(pa.uint32())
+_REMEMBERED_BYTES = 32 * 2**20
 _TEXTS_AT_ONCE = 256
 _WORDS_AT_ONCE = 512
 _MARKER = "~"
@@ -26,48 +28,51 @@ class TokenEncoder:
     def __init__(self, path: str | os.PathLike):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._tokenizer: Tokenizer | None = None
-        self._words = pa.array([], pa.large_string())
+        self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], _IDS)
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null counts as empty."""
-        texts = texts.fill_null("").cast(pa.large_string())
+        texts = texts.fill_null("").cast(pa.string())
         whole, *word_by_word = self._encode_each(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
-        return self._encode_by_word(texts) if whole == sum(word_by_word, []) else self._encode_each(texts)
+        return self._encode_by_word(in_parts(texts)) if whole == sum(word_by_word, []) else self._encode_each(texts)
 
-    def _encode_by_word(self, texts: pa.Array) -> pa.LargeListArray:
+    def _encode_by_word(self, texts: pa.ChunkedArray) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts)
-        numbered = words.flatten().dictionary_encode()
+        numbered = pc.list_flatten(words).dictionary_encode().combine_chunks()
         distinct = self._recall_or_encode(numbered.dictionary)
-        bounds, numbers = distinct.offsets.to_numpy(), numbered.indices.to_numpy()
-        sizes = np.diff(bounds)[numbers]
-        offsets = np.concatenate([[0], sizes.cumsum()])
-        places = np.repeat(bounds[numbers] - offsets[:-1], sizes)
-        places += np.arange(len(places))
-        return pa.LargeListArray.from_arrays(offsets[words.offsets.to_numpy()], distinct.values.to_numpy()[places])
+        bounds, ids = distinct.offsets.to_numpy(), distinct.values.to_numpy()
+        word_counts = [len(part.flatten()) for part in words.chunks]
+        parts = [pa.array([], _IDS)]
+        for part, numbers in zip(words.chunks, np.split(numbered.indices.to_numpy(), np.cumsum(word_counts))):
+            sizes = bounds[numbers + 1] - bounds[numbers]
+            offsets = np.concatenate([[0], sizes.cumsum()])
+            places = np.repeat(bounds[numbers] - offsets[:-1], sizes) + np.arange(offsets[-1])
+            parts.append(pa.ListArray.from_arrays(offsets[part.offsets.to_numpy()], ids[places]))
+        return pa.concat_arrays(parts)
 
-    def _recall_or_encode(self, distinct_words: pa.Array) -> pa.LargeListArray:
-        found = pc.index_in(self._words, distinct_words).fill_null(-1).to_numpy()
-        places = np.full(len(distinct_words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new_words = distinct_words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        runs = (new_words[start : start + _WORDS_AT_ONCE] for start in range(0, len(new_words), _WORDS_AT_ONCE))
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_together, runs)])
-        self._words = pa.concat_arrays([self._words, new_words])[:_REMEMBERED_WORDS]
-        self._word_ids = word_ids[:_REMEMBERED_WORDS]
-        return word_ids.take(places)
+    def _recall_or_encode(self, distinct_words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._words, distinct_words)
+        recalled = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct_words)), recalled)
+        new_words = distinct_words.take(new)
+        runs = (new_words[start : start + _WORDS_AT_ONCE] for start in range(0, len(new), _WORDS_AT_ONCE))
+        word_ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), *map(self._encode_together, runs)])
+        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._word_ids = pa.concat_arrays([self._word_ids, word_ids[len(recalled) :]])
+        return word_ids.take(np.concatenate([recalled, new]).argsort())
 
-    def _encode_together(self, words: pa.Array) -> pa.LargeListArray:
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
         """Words cost less as one text, with a marker after each, unless they yield the marker's id themselves."""
         text = f" {_MARKER} ".join([*words.to_numpy(zero_copy_only=False), ""])
         encodings = self._tokenizer.encode_batch_fast([_MARKER, text], add_special_tokens=False)
         marker, ids = (np.array(encoding.ids, np.uint32) for encoding in encodings)
         if len(marker) != 1 or len(ends := np.flatnonzero(ids == marker)) != len(words):
             return self._encode_each(words)
-        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != marker])
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != marker])
 
-    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         if self._tokenizer is None:
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

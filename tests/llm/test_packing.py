@@ -36,10 +36,10 @@ def _sequence_lengths(pieces: list) -> list[int]:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_in_batches_equals_encoding_each_whole_text(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 50)
     path = Path(tokenizer_file()).with_name(name)
     encoder = TokenEncoder(path)
-    for texts in (ODD_TEXTS, ["it 's <|endoftext|> ΟΔΟΣ ́a\x1cb\x85c", *ODD_TEXTS[::-1]], []):
+    for texts in (ODD_TEXTS, ["it 's ~ a~ <|endoftext|> ΟΔΟΣ ́a\x1cb\x85c", *ODD_TEXTS[::-1]], []):
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == _token_ids(texts, path)
 
 
