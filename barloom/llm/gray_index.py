@@ -67,12 +67,14 @@ def _near_pages(pages: DataFrame, max_distance: int) -> DataFrame:
     """Descend from the root to each ``page`` and every ``other``, not before it, that may hold a near fingerprint."""
     last_page = pages.selectExpr("max(page)").first()[0] or 1
     differences = "bit_count((one.pattern ^ other.pattern) & one.mask & other.mask)"
-    pairs = pages.sparkSession.range(1).selectExpr("struct(0 AS node) AS one", "struct(0 AS node) AS other")
+    pairs = None
     for shift in reversed(range(0, last_page.bit_length(), _FAN_OUT_BITS)):
         shared = {"pattern": "bit_and(all_bits)", "mask": "~(bit_and(all_bits) ^ bit_or(any_bits))"}
         nodes = aggregate(pages, [f"shiftright(page, {shift}) AS node"], **shared)
         parent = f"shiftright(node, {_FAN_OUT_BITS}) AS parent"
         families = aggregate(nodes, [parent], children="collect_list(struct(node, pattern, mask))")
+        if pairs is None:
+            pairs = project(families, one="struct(parent AS node)", other="struct(parent AS node)")
         for side in ("one", "other"):
             opened = derive(pairs, parent=f"{side}.node").join(families, "parent")
             pairs = derive(opened, **{side: "explode(children)"}).select("one", "other")

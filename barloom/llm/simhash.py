@@ -16,6 +16,7 @@ from barloom.functions.expressions import aggregate, project
 from barloom.llm.frames import unwrap, wrap
 from barloom.llm.gray_index import spanning_links
 from barloom.operators.components import connected_components
+from barloom.operators.sizing import broadcast_if_small
 from barloom.sources.scratch import materialize
 
 _HASH_SEED = 42
@@ -62,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """The unchanged rows of each component's least ``doc_id``. Rows without an id stay."""
     groups = near_duplicates(docs, shingle_words, max_distance)
     surplus = materialize(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return unwrap(wrap(docs, doc_id="doc_id").join(surplus, "doc_id", "left_anti"))
+    return unwrap(wrap(docs, doc_id="doc_id").join(broadcast_if_small(surplus), "doc_id", "left_anti"))
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> bytes:
