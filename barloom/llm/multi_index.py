@@ -1,8 +1,8 @@
 """Learned 64-bit codes, and exact Hamming range search over one shard of them by multi-index hashing.
 
-The codes are signs after a learned rotation (Gong and Lazebnik, CVPR 2011). Each of a code's eight bytes has a hash
-table. Two codes within a radius r agree in some byte up to r // 8 bits, so probing that far in every table finds
-them all (Norouzi, Punjani and Fleet, CVPR 2012).
+The codes are signs after a learned rotation (Gong and Lazebnik, CVPR 2011). Each of a code's m substrings has a hash
+table. Two codes within a radius r agree in some substring up to r // m bits, so probing that far in every table
+finds them all (Norouzi, Punjani and Fleet, CVPR 2012).
 """
 
 from dataclasses import dataclass
@@ -10,12 +10,8 @@ from dataclasses import dataclass
 import numpy as np
 
 BITS = 64
-TABLES = 8
 
 _ROTATION_STEPS = 30
-_FLIPS = np.argsort(np.bitwise_count(np.arange(256)), kind="stable").astype(np.uint8)
-# Entry n counts the byte values with fewer than n bits set, which come first in _FLIPS.
-_FLIPS_BELOW = np.searchsorted(np.bitwise_count(_FLIPS), np.arange(10))
 
 
 @dataclass(frozen=True)
@@ -46,33 +42,40 @@ class BinaryCoder:
 
 
 class MultiIndex:
+    """Substrings have 16 bits if there are enough codes to fill that many buckets, and otherwise 8."""
+
     def __init__(self, codes: np.ndarray):
-        substrings = _substrings(codes).T
-        self._rows = np.argsort(substrings, axis=1, kind="stable")
+        self._substring = np.dtype(np.uint16 if len(codes) >= 2**16 else np.uint8)
+        values = np.arange(256**self._substring.itemsize, dtype=self._substring)
+        self._flips = values[np.argsort(np.bitwise_count(values), kind="stable")]
+        # Entry n counts the flips of fewer than n bits, which come first.
+        self._flips_below = np.searchsorted(np.bitwise_count(self._flips), np.arange(BITS))
+
+        tables = self._substrings(codes).T
+        self._rows = np.argsort(tables, axis=1, kind="stable")
         self._codes = codes[self._rows]
-        self._sizes = np.array([np.bincount(values, minlength=256) for values in substrings])
+        self._sizes = np.array([np.bincount(keys, minlength=len(values)) for keys in tables])
         self._starts = self._sizes.cumsum(axis=1) - self._sizes
 
     def within(self, queries: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query number, row and distance of every code within a query's radius, each once."""
-        found = [self._probe(table, queries, radii) for table in range(TABLES)]
+        found = [self._probe(table, queries, radii) for table in range(len(self._rows))]
         return tuple(map(np.concatenate, zip(*found)))
 
     def _probe(self, table: int, queries: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The matches whose first closest byte is this table's. Earlier bytes differ more, which saves probes."""
-        asker, flip = _runs(np.zeros(len(queries), np.int64), _FLIPS_BELOW[(radii - table) // TABLES + 1])
-        buckets = _substrings(queries)[asker, table] ^ _FLIPS[flip]
+        """The matches whose first closest substring is this table's. Earlier ones differ more, which saves probes."""
+        asker, flip = _runs(np.zeros(len(queries), np.int64), self._flips_below[(radii - table) // len(self._rows) + 1])
+        buckets = self._substrings(queries)[asker, table] ^ self._flips[flip]
         probe, entry = _runs(self._starts[table, buckets], self._sizes[table, buckets])
         asker = asker[probe]
         differences = queries[asker] ^ self._codes[table, entry]
         distances = np.bitwise_count(differences)
         near = np.flatnonzero(distances <= radii[asker])
-        own = near[np.bitwise_count(_substrings(differences[near])).argmin(axis=1) == table]
+        own = near[np.bitwise_count(self._substrings(differences[near])).argmin(axis=1) == table]
         return asker[own], self._rows[table, entry[own]], distances[own]
 
-
-def _substrings(codes: np.ndarray) -> np.ndarray:
-    return codes.view(np.uint8).reshape(-1, TABLES)
+    def _substrings(self, codes: np.ndarray) -> np.ndarray:
+        return codes.view(self._substring).reshape(-1, codes.itemsize // self._substring.itemsize)
 
 
 def _runs(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

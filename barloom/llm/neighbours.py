@@ -12,13 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import aggregate, derive, project
-from barloom.llm.multi_index import BITS, TABLES, BinaryCoder, MultiIndex
+from barloom.llm.multi_index import BITS, BinaryCoder, MultiIndex
 from barloom.sources.literals import small_frame
 from barloom.sources.scratch import materialize
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _CANDIDATES_AT_ONCE = 2**20
 _VALUES_AT_ONCE = 2**18
+_RADIUS_STEP = 8
+# Up to so many query blocks are made just to keep the cores busy, since each needs its own copy of the shards.
+_SPARE_BLOCKS = 4
 
 
 def nearest_neighbours(
@@ -27,15 +30,14 @@ def nearest_neighbours(
     k: int = 5,
     confidence: float = 0.95,
     sample_rows: int = 8192,
-    shard_rows: int = 16384,
-    query_block_rows: int = 65536,
+    tile_values: int = 2**23,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors: ``query_id``, ``rank`` from 1, ``vec_id``, and the cosine as ``score``.
 
     Both frames have a ``vec_id`` and an ``embedding``; other columns are ignored. The codes are learned from at most
     ``sample_rows`` vectors, and all vectors are indexed. A true neighbour is found with about the given
-    ``confidence`` or more; at 1 the search is exact. A task holds about ``shard_rows`` vectors and
-    ``query_block_rows`` queries, and larger values mean less shuffle.
+    ``confidence`` or more; at 1 the search is exact. A shard and a block of queries each hold up to about
+    ``tile_values`` vector components; every block meets every shard, so a larger value means less shuffle.
 
     A query never finds its own id. Ties go to the smaller id, and with fewer than ``k`` candidates all are
     returned. Rows take no part if the id or vector is null, or the vector is zero, has a null or non-finite
@@ -51,8 +53,8 @@ def nearest_neighbours(
 
     sample = derive(vectors, lot="xxhash64(vec_id, 'sample')").orderBy("lot").limit(sample_rows).toArrow()
     coder = BinaryCoder.fit(_units(_matrix(sample)))
-    shards = math.ceil(commonest.rows / shard_rows)
-    blocks = max(1, math.ceil(queries.count() / query_block_rows))
+    shards = math.ceil(commonest.rows * commonest.dimensions / tile_values)
+    blocks = math.ceil(max(queries.count() * commonest.dimensions / tile_values, _SPARE_BLOCKS / shards))
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -88,15 +90,16 @@ class _ShardIndex:
         self._coder = coder
         self._ids = shard["vec_id"].to_numpy()
         self._vectors = _matrix(shard)
-        self._norms = np.linalg.norm(self._vectors, axis=1)
-        self._index = MultiIndex(coder.encode(_units(self._vectors)))
+        parts = np.array_split(self._vectors, math.ceil(self._vectors.size / _VALUES_AT_ONCE))
+        self._norms = np.concatenate([np.linalg.norm(part, axis=1) for part in parts])
+        self._index = MultiIndex(np.concatenate([coder.encode(_units(part)) for part in parts]))
 
     def search(self, queries: pa.Table, k: int, confidence: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query ids, vector ids and cosines of each query's best ``k`` in this shard."""
         query_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries)
         units = _units(vectors)
         codes = self._coder.encode(units)
-        searched, radii = np.full(len(codes), -1), np.full(len(codes), TABLES - 1)
+        searched, radii = np.full(len(codes), -1), np.full(len(codes), _RADIUS_STEP - 1)
         to_beat = np.full(len(codes), -np.inf)
         best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         while len(open_queries := np.flatnonzero(radii > searched)):
@@ -109,7 +112,7 @@ class _ShardIndex:
             *best, places = _top(*map(np.concatenate, zip(best, (asker[good], self._ids[rows[good]], scores[good]))), k)
             to_beat[best[0][places == k - 1]] = best[2][places == k - 1]
             needed = _binomial_quantile(self._coder.flip_chance(units, to_beat), confidence)
-            searched, radii = radii, np.clip(needed, radii, radii + TABLES)
+            searched, radii = radii, np.clip(needed, radii, radii + _RADIUS_STEP)
         return query_ids[best[0]], best[1], best[2]
 
     def _cosines(self, queries: np.ndarray, asker: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -143,7 +146,8 @@ def _binomial_quantile(chances: np.ndarray, confidence: float) -> np.ndarray:
 def _matrix(rows: pa.Table) -> np.ndarray:
     """The vectors in double precision, scaled by powers of two: cosines stay exact and squares cannot overflow."""
     values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+    _, exponents = np.frexp(np.maximum(values.max(axis=1), -values.min(axis=1)))
+    return np.ldexp(values, -exponents[:, None], out=values)
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:

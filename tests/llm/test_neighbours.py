@@ -26,13 +26,15 @@ def _recall_against_brute_force(found, matrix: np.ndarray, every: int) -> float:
     return np.mean([vec_id in best[ask] for ask, _, vec_id, _ in rows])
 
 
-def test_probing_retrieves_exactly_the_codes_within_each_radius():
+@pytest.mark.parametrize("size", [3000, 70_000])
+def test_probing_retrieves_exactly_the_codes_within_each_radius(size):
     random = np.random.default_rng(0)
-    flips = np.packbits(random.random((3000, 64)) < random.random((3000, 1)), axis=1).view(np.uint64).ravel()
+    flips = np.packbits(random.random((size, 64)) < random.random((size, 1)), axis=1).view(np.uint64).ravel()
     codes, asked, radii = flips ^ np.uint64(12345), flips[:65] >> np.uint64(58), np.arange(65)
     distances = np.bitwise_count(asked[:, None] ^ codes)
-    found = sorted(zip(*MultiIndex(codes).within(asked, radii)))
-    assert found == [(ask, row, distances[ask, row]) for ask, row in np.argwhere(distances <= radii[:, None])]
+    asker, rows, found = MultiIndex(codes).within(asked, radii)
+    assert np.array_equal(np.sort(asker * size + rows), np.flatnonzero(distances <= radii[:, None]))
+    assert np.array_equal(found, distances[asker, rows])
 
 
 def test_recall_on_the_sample_embeddings(spark, market_dir):
@@ -43,10 +45,11 @@ def test_recall_on_the_sample_embeddings(spark, market_dir):
 @pytest.mark.parametrize(("dimensions", "offset"), [(8, 0), (64, 3), (300, 0)])
 def test_recall_over_several_shards_and_blocks_with_a_third_of_the_vectors_equal(spark, dimensions, offset):
     random = np.random.default_rng(dimensions)
-    matrix = offset + random.normal(size=(20, dimensions))[np.arange(1500) % 20] + random.normal(size=(1500, dimensions))
+    themes = offset + random.normal(size=(20, dimensions))
+    matrix = themes[np.arange(1500) % 20] + random.normal(size=(1500, dimensions))
     matrix[1000:] = matrix[0]
     vectors = _vectors(spark, enumerate(matrix.tolist()))
-    found = nearest_neighbours(vectors.where("vec_id % 7 = 0"), vectors, shard_rows=600, query_block_rows=150)
+    found = nearest_neighbours(vectors.where("vec_id % 7 = 0"), vectors, tile_values=600 * dimensions)
     assert _recall_against_brute_force(found, matrix, 7) >= 0.9
 
 
