@@ -10,11 +10,11 @@ CUES = ("licen", "under", "copyright", "reserved", "permission", "redistribution
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies",
-    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
-    "bsd-endorsement": "endorse or promote products derived from this software without specific prior written permission",
+    "bsd-endorsement": "endorse or promote products derived from this software without specific prior",
     "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial",
     "unlicense-grant": "this is free and unencumbered software released into the public domain",
     "apache-copy": "you may obtain a copy of the license at",

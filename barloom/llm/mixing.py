@@ -23,6 +23,7 @@ MAX_SOURCES = 100_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _ROW = ["id_hash", "content_hash"]
+_REPEAT = "row_number() OVER (PARTITION BY id_hash, content_hash ORDER BY origin)"
 _STRETCHES_PER_PARTITION = 4
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _STRIDE = 2**61 - 1
@@ -55,16 +56,15 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and its ``shards``."""
-        copies = aggregate(self.placements, _ROW, shards="sort_array(collect_list(shard))")
-        distinct = aggregate(self.sizes, _ROW, doc_id="min(doc_id)", size="min(size)", origin="min(origin)")
-        used = derive(distinct.join(copies, _ROW, "left"), shards="coalesce(shards, array())")
-        used = derive(used.join(self.targets, "origin"), taken="size * size(shards)")
+        copies = aggregate(self.placements, _ROW, copies="collect_list(struct(repeat, shard))")
+        own = "sort_array(filter(copies, copy -> copy.repeat = repeat).shard)"
+        used = derive(derive(self.sizes, repeat=_REPEAT).join(copies, _ROW, "left"), shards=f"coalesce({own}, array())")
+        used = derive(used.join(self.targets.drop("source"), "origin"), taken="size * size(shards)")
         return used.select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
     def documents(self, labelled: bool = True) -> DataFrame:
         """One input row per copy, shuffled shard by shard; if ``labelled``, with its ``epoch`` and ``shard``."""
-        distinct = derive(self.rows, repeat=f"row_number() OVER (PARTITION BY {', '.join(_ROW)} ORDER BY origin)")
-        copies = distinct.where("repeat = 1").join(self.placements, _ROW)
+        copies = derive(self.rows, repeat=_REPEAT).where("repeat = 1").join(self.placements, _ROW)
         shuffled = copies.repartition("shard").sortWithinPartitions("shard", "turn")
         return unwrap(shuffled, epoch="epoch", shard="shard") if labelled else unwrap(shuffled)
 
@@ -80,9 +80,9 @@ def mix_sources(
     and the copies of its documents differ by one at most.
 
     Words are runs of anything but ASCII white space. Null and empty texts have none and are never taken. Null is a
-    source of its own and comes last. Rows equal in id, source and text each count towards their source, and are
-    reported as one document with the copies of all. Other columns pass through, except that ``epoch`` and
-    ``shard`` are replaced. An empty corpus gives an empty mix.
+    source of its own and comes last. Rows equal in id, source and text are each a document, and stand in for
+    one another. Other columns pass through, except that ``epoch`` and ``shard`` are replaced. An empty corpus gives
+    an empty mix.
     """
     source = f"cast({settings.source} AS string)"
     rows = wrap(
@@ -104,7 +104,8 @@ def mix_sources(
     blocks = _drawn_blocks(runs, settings).hint("shuffle_merge")
     placed = _copies(sizes, targets, settings).join(blocks, ["origin", "block"])
     turn = f"xxhash64({settings.seed}, epoch, {', '.join(_ROW)})"
-    return Mix(rows, sizes, targets, materialize(project(placed, *_ROW, "epoch", "shard", turn=turn), "mix-plan"))
+    placements = materialize(project(placed, *_ROW, "repeat", "epoch", "shard", turn=turn), "mix-plan")
+    return Mix(rows, sizes, targets, placements)
 
 
 def _source_sizes(sizes: DataFrame) -> DataFrame:
@@ -141,7 +142,8 @@ def _targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
 
 def _drawn_blocks(runs: DataFrame, settings: MixSettings) -> DataFrame:
     """The ``shard`` of every ``block``: draws map to blocks through an affine permutation per source."""
-    draws = derive(runs, draw="explode(sequence(first_draw, first_draw + blocks - 1))")
+    spread = runs.repartition(shuffle_partitions(runs), "shard", "origin")
+    draws = derive(spread, draw="explode(sequence(first_draw, first_draw + blocks - 1))")
     shift = f"pmod(xxhash64({settings.seed}, origin), quota)"
     block = f"cast((cast(draw AS decimal(18)) * ({_STRIDE} % quota) + {shift}) % quota AS bigint)"
     return project(draws, "origin", "shard", block=block)
@@ -160,8 +162,13 @@ def _copies(sizes: DataFrame, targets: DataFrame, settings: MixSettings) -> Data
     stretches = derive(stretches, words_before=total_before("words", "PARTITION BY origin ORDER BY stretch"))
     stretches = stretches.join(targets.select("origin", "source_size", "target", "quota"), "origin")
 
-    in_stretch = total_before("size", f"PARTITION BY origin, stretch ORDER BY lot, {', '.join(_ROW)}")
-    streams = derive(docs.join(stretches, ["origin", "stretch"]), middle=f"words_before + {in_stretch} + size / 2")
+    in_stretch = f"PARTITION BY origin, stretch ORDER BY lot, {', '.join(_ROW)}"
+    streams = derive(
+        docs.join(stretches, ["origin", "stretch"]),
+        middle=f"words_before + {total_before('size', in_stretch)} + size / 2",
+        repeat=f"1 + row_number() OVER ({in_stretch}) - rank() OVER ({in_stretch})",
+    )
     copies = derive(streams, epoch=f"explode(sequence(0, {settings.max_epochs - 1}))")
     taken = derive(copies, middle="middle + epoch * source_size").where("middle < target")
-    return project(taken, *_ROW, "origin", "epoch", block=f"least(floor(middle / {settings.block_words}), quota - 1)")
+    block = f"least(floor(middle / {settings.block_words}), quota - 1)"
+    return project(taken, *_ROW, "repeat", "origin", "epoch", block=block)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import aggregate, derive, project
 from barloom.llm.frames import uniform
 
-_LEVELS_PER_STAGE = 10
+_LEVELS_PER_STAGE = 5
 # A draw lies further than this many square roots of its size from its mean with a chance below 1e-21 (Hoeffding).
 _REACH = 5
 

@@ -83,7 +83,7 @@ def test_named_weights_odd_texts_repeated_rows_and_clashing_columns(spark):
     worded = [number for number, text in enumerate(ODD_TEXTS) if (text or "").strip()]
     mixed = mix.documents(labelled=False)
     assert [doc_id for doc_id, in tuples(mixed, "doc_id")] == sorted(worded * 2) + [50] * 4
-    assert tuples(mix.usage().where("doc_id >= 50"), "doc_id", "taken") == [(50, 8), (51, 0), (52, 0)]
+    assert tuples(mix.usage().where("doc_id >= 50"), "doc_id", "taken") == [(50, 4), (50, 4), (51, 0), (52, 0)]
     assert mixed.dtypes == docs.dtypes and not runs_python(mixed)
     assert_clashes_survive(mixed)
 
