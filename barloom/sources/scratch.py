@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,9 +17,9 @@ def _checkpoint_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every node can reach")
-        # A local master is a single process, so any folder is shared.
+        # A local master runs on one machine, so any folder is shared.
         root = f"file:{tempfile.gettempdir()}"
     return Folder(spark, root)
 

@@ -119,8 +119,9 @@ def test_an_offline_build_from_seeds_can_be_repaired_and_archived(spark, tmp_pat
 def test_a_load_continues_from_seeds(spark, tmp_path):
     write_inputs(tmp_path / "inputs", raw_prices=[price("A", 0)], raw_tickers=[described("A")], **HEALTHY)
     seeds = str(tmp_path / "seeds")
-    for words in (["export-seeds", seeds], ["load-seeds", seeds], ["ingest", "--daily"], ["build", "--table=dim_tickers"]):
+    for words in (["export-seeds", seeds], ["load-seeds", seeds], ["ingest", "--daily"]):
         assert _command(tmp_path, *words) == 0
+    assert _command(tmp_path, "build", "--table", "dim_tickers") == 0
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert tuples(warehouse.read("raw_tickers"), "ticker", "groups") == [("A", "core"), ("MKTWIDE", "core")]
     assert warehouse.read("dim_tickers").count() == 2 and not warehouse.has("fct_returns")

@@ -94,7 +94,8 @@ def test_a_crashed_load_stores_nothing_and_the_next_completes_it(warehouse, inpu
 
 def test_a_load_is_one_audit_row_and_its_outcomes_keep_every_ticker_and_error(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(audit, "FAILURES_IN_MESSAGE", 2)
-    answers = [response(ticker, {}, error_message=f"no; {ticker}: gone") for ticker in "ABCD"] + [response("E", {3: 1.0})]
+    answers = [response(ticker, {}, error_message=f"no; {ticker}: gone") for ticker in "ABCD"]
+    answers.append(response("E", {3: 1.0}))
     folder = write_inputs(tmp_path, universe_groups=[group("core", list("ABCDE"))], provider_responses=answers)
     run_ingest(warehouse, Inputs(spark, folder), NOW, daily=True)
     log, outcomes = warehouse.read("load_log"), warehouse.read("load_outcomes")

@@ -178,7 +178,7 @@ def test_only_new_loads_are_staged_and_a_merge_reads_only_the_months_of_its_warm
     assert tuples(load("seeds", [price("Z", 0)], ["history", "evening"]).bars(), "ticker") == [("Z",)]
 
 
-def test_repaired_signal_facts_equal_a_rebuild_and_a_restatement_reaches_later_dates_and_other_tickers(spark, warehouse):
+def test_a_signal_repair_follows_a_restatement_to_later_dates_and_other_tickers(spark, warehouse):
     def market(rows: list[dict]) -> Market:
         return Market(frame(spark, "raw_prices", rows), frame(spark, "sector_etf_map", []))
 
