@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.expressions import aggregate, derive, project
+from barloom.functions.expressions import aggregate, project
 from barloom.llm.batches import in_parts
 from barloom.llm.bm25 import FREQUENCY_CELLS, CorpusStatistics, InvertedIndex, Terms
-from barloom.llm.frames import share
+from barloom.llm.frames import share, shuffle_partitions
 from barloom.llm.tokens import TokenEncoder
 from barloom.operators.sizing import broadcast_if_small
 from barloom.sources.scratch import materialize
@@ -29,6 +29,7 @@ _PIECES = (
 )
 _ROW_BYTES = 64
 _TOPICS_PER_SHARD = 8
+_SHARDS_PER_TASK = 16
 _SEQUENCE_BITS = 32
 _FREQUENCY, _TOPIC_BYTES, _DOCUMENTS, _WORDS = range(4)
 # Outweighs any score, so that all first copies are packed before any second one.
@@ -108,7 +109,7 @@ def _statistics(tallies: DataFrame, totals: dict[int, int]) -> CorpusStatistics:
 
 
 def _routed(rows: DataFrame, tallies: DataFrame, total_bytes: int, shard_bytes: int) -> DataFrame:
-    """Add the ``shard``. A min-hash that would crowd one, such as that of many copies, is salted by its size."""
+    """Rows by ``shard``, dealt evenly to tasks. A min-hash that would crowd a shard is salted by its size."""
 
     @F.arrow_udf("bigint")
     def min_hash(texts: pa.Array) -> pa.Array:
@@ -117,8 +118,10 @@ def _routed(rows: DataFrame, tallies: DataFrame, total_bytes: int, shard_bytes:
     salts = f"ceil(amount * {_TOPICS_PER_SHARD} / {shard_bytes})"
     crowded = project(tallies.where(f"kind = {_TOPIC_BYTES}"), topic="key", salts=salts).where("salts > 1")
     topics = rows.withColumn("topic", min_hash("text")).join(broadcast_if_small(crowded), "topic", "left")
-    shard = f"pmod(xxhash64(topic, pmod(xxhash64(doc_id), salts)), {math.ceil(total_bytes / shard_bytes)})"
-    return derive(topics, shard=shard).select("shard", "doc_id", "text")
+    shards = math.ceil(total_bytes / shard_bytes)
+    shard = f"int(pmod(xxhash64(topic, pmod(xxhash64(doc_id), salts)), {shards}))"
+    tasks = max(min(shards, shuffle_partitions(rows)), shards // _SHARDS_PER_TASK)
+    return project(topics, "doc_id", "text", shard=shard).repartitionById(tasks, "shard")
 
 
 def _pieces(shard: pa.Table, encoder: TokenEncoder, corpus: CorpusStatistics, settings: PackSettings) -> pa.Table:
