@@ -22,6 +22,7 @@ from barloom.sources.scratch import materialize
 _FAN_OUT_BITS = 4
 _PAGES_PER_TASK = 64
 _PAIRS_AT_ONCE = 2**16
+_VISITORS_AT_ONCE = 2**16
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, page_size: int = 16384) -> DataFrame:
@@ -34,16 +35,13 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, page_size: int =
     pairs = materialize(_near_pages(pages, max_distance), "near-pages")
     within_reach = f"member -> bit_count((member.fingerprint ^ other.pattern) & other.mask) <= {max_distance}"
     members = pages.select("page", "members")
-    visits = project(pairs.join(members, "page"), page="other.node", visitors=f"filter(members, {within_reach})")
-    meetings = visits.join(members, "page").select("visitors", "members")
+    visits = derive(pairs.join(members, "page"), visitors=f"filter(members, {within_reach})")
+    meetings = project(visits, "visitors", home="page", page="other.node").join(members, "page")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.empty((2, 0), np.int64)]
-            for visitors, residents in zip(batch["visitors"], batch["members"]):
-                if len(visitors):
-                    found.append(_forest(_near_nodes(visitors.values, residents.values, max_distance)))
-            yield pa.record_batch(list(_forest(np.hstack(found))), ["node", "anchor"])
+            found = [_forest(_near_nodes(*meeting, max_distance)) for meeting in _by_page(batch)]
+            yield pa.record_batch(list(_forest(np.hstack([np.empty((2, 0), np.int64), *found]))), ["node", "anchor"])
 
     return meetings.mapInArrow(search, "node bigint, anchor bigint")
 
@@ -82,6 +80,16 @@ def _near_pages(pages: DataFrame, max_distance: int) -> DataFrame:
     return project(pairs, "other", page="one.node")
 
 
+def _by_page(meetings: pa.RecordBatch) -> Iterator[tuple[pa.StructArray, pa.StructArray]]:
+    """Runs of visitors in Gray order, each with the residents of the page that they have come to."""
+    pages = meetings["page"].to_numpy()
+    order = np.lexsort((meetings["home"].to_numpy(), pages))
+    for rows in np.split(order, np.flatnonzero(np.diff(pages[order])) + 1):
+        visitors = meetings["visitors"].take(rows).flatten()
+        for start in range(0, len(visitors), _VISITORS_AT_ONCE):
+            yield visitors[start : start + _VISITORS_AT_ONCE], meetings["members"][rows[0]].values
+
+
 class _Nodes(NamedTuple):
     """A binary hierarchy. An inner node's children are ``first_child`` and the next; a leaf's mask is full."""
 
