@@ -26,6 +26,8 @@ BREADTH = "fct_market_breadth"
 
 _LONG_SIGNALS = "fct_daily_signals"
 _BAR_RELATIONS = ("stg_prices", "fct_daily_prices")
+# Relations whose columns all arise on the way to any one of them.
+_ALL_OR_NOTHING = ("volume_stats",)
 
 
 def signal_groups(settings: SignalSettings = SignalSettings()) -> dict[str, list[str]]:
@@ -86,6 +88,11 @@ class Layers(dict[str, DataFrame]):
         self.update({relation: self._shaped(relation, signals) for relation in {each.relation for each in on_signals}})
         return signals
 
+    def prepare_dimension(self, checks: Sequence[Check]) -> None:
+        """Write a dimension that is not stored to scratch space, if several checks look tickers up in it."""
+        if "dim_tickers" not in self and sum(check.kind == "relationships" for check in checks) > 1:
+            self["dim_tickers"] = materialize(self.derive("dim_tickers"), "dimension")
+
     def in_full(self, relation: str) -> DataFrame:
         """The relation with exactly its own columns, also where another frame stands in for it."""
         frame, own = self[relation], list(PRICE_COLUMNS)
@@ -109,7 +116,8 @@ class Layers(dict[str, DataFrame]):
     def _read_by(self, check: Check) -> Sequence[str]:
         signals = self._signals[check.relation]
         if check.columns and check.relation in self._selections:
-            return [name for name in signals if name in check.columns]
+            read = [name for name in signals if name in check.columns]
+            return signals if read and check.relation in _ALL_OR_NOTHING else read
         return signals
 
     def _shaped(self, relation: str, signals: DataFrame) -> DataFrame:

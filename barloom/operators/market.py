@@ -7,10 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.expressions import derive, literal, project
+from barloom.functions.expressions import derive, literal, one_of, project
 from barloom.operators.ranking import with_cuts_below, with_standing
 from barloom.operators.signals import bars_needed_for_last, bars_needed_since, last_value_needed, ticker_signals
-from barloom.operators.sizing import broadcast_if_small, measured, slices_per_date, spread_if_small
+from barloom.operators.sizing import broadcast_if_small, fixed_row_bytes, measured, slices_per_date, spread_if_small
 from barloom.operators.staging import stage_prices
 from barloom.schemas import BAR_KEY, BAR_VALUES
 from barloom.settings import DEFAULT_BENCHMARK, SignalSettings
@@ -18,6 +18,8 @@ from barloom.sources.scratch import materialize
 
 RELATIVE_RETURNS = ("relative_return_21d", "relative_return_63d")
 
+_LISTED_BENCHMARKS = 1000
+
 
 def return_names(settings: SignalSettings = SignalSettings()) -> list[str]:
     return [f"return_{bars}d" for bars in settings.horizons]
@@ -100,11 +102,27 @@ class Market:
 
         The few benchmarks are staged apart, so that the other tickers need no shuffle to meet them.
         """
-        fallback = self.prices.sparkSession.sql(f"VALUES ({literal(self.settings.default_benchmark)})")
-        benchmarks = self.benchmark_map.selectExpr("benchmark AS ticker").union(fallback).distinct()
-        funds = replace(self, prices=self.prices.join(broadcast_if_small(benchmarks), "ticker", "left_semi"))
         renamed = {f"benchmark_{name}": name for name in returns}
-        return project(funds.signals(returns), "date", benchmark="ticker", **renamed)
+        return project(self._funds[0].signals(returns), "date", benchmark="ticker", **renamed)
+
+    @cached_property
+    def _funds(self) -> tuple["Market", list[str] | None]:
+        """The market of the benchmarks alone, and their names if these are few enough to filter the scan by."""
+        mapped = self.benchmark_map.selectExpr("benchmark AS ticker")
+        fallback = self.prices.sparkSession.sql(f"VALUES ({literal(self.settings.default_benchmark)})")
+        benchmarks = mapped.union(fallback).dropna().distinct()
+        names = [row.ticker for row in benchmarks.take(_LISTED_BENCHMARKS + 1)]
+        if len(names) <= _LISTED_BENCHMARKS:
+            return replace(self, prices=self.prices.where(one_of("ticker", names))), names
+        return replace(self, prices=self.prices.join(broadcast_if_small(benchmarks), "ticker", "left_semi")), None
+
+    def _sized_benchmark_returns(self, returns: Sequence[str]) -> tuple[DataFrame, bool]:
+        """A benchmark has at most one row per day, which may settle the size without computing the returns."""
+        side, (funds, names) = self.benchmark_returns(returns), self._funds
+        if not names:
+            return measured(side)
+        days = funds.prices.selectExpr("coalesce(datediff(max(date), min(date)) + 1, 0)").collect()[0][0]
+        return measured(side, at_most=days * sum(fixed_row_bytes(side) + len(name.encode()) for name in names))
 
     def _own(self, bars: DataFrame, names: Sequence[str]) -> DataFrame:
         """What the named signals need from each ticker alone, gathered while the rows lie by ticker."""
@@ -122,7 +140,7 @@ class Market:
             return with_standing(rows, ["date"], list(ranks.values()), self.slices) if ranks else rows
 
         if relatives:
-            funds, is_small = measured(self.benchmark_returns(list(relatives.values())))
+            funds, is_small = self._sized_benchmark_returns(list(relatives.values()))
             # A join that shuffles comes first, so that ranking always leaves the rows gathered by date.
             if is_small:
                 frame = ranked(frame).join(funds, ["date", "benchmark"], "left")

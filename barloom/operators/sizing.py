@@ -60,15 +60,22 @@ def prefiltered(frame: DataFrame, wanted: DataFrame, condition: str) -> DataFram
     return frame.join(wanted, F.expr(condition), "left_semi") if is_small else frame
 
 
-def measured(side: DataFrame) -> tuple[DataFrame, bool]:
+def fixed_row_bytes(side: DataFrame) -> int:
+    """What a row takes in a join's hash table, besides its texts and nested values."""
+    return 8 * (len(side.columns) + 2)
+
+
+def measured(side: DataFrame, at_most: float = math.inf) -> tuple[DataFrame, bool]:
     """The side of a join with a hint to broadcast or to shuffle it, and whether it is the former.
 
-    Rows and their widths decide, since a few megabytes of Parquet can hold any number of rows. A side that is costly
-    to compute is written out first.
+    Rows and their widths decide, since a few megabytes of Parquet can hold any number of rows. They are summed up
+    unless the caller knows ``at_most`` how many bytes they make. A side that is costly to compute is written out first.
     """
-    if estimated_bytes(side) > BROADCAST_BYTES:
-        side = materialize(side, "join-side")
-    lengths = [f"nvl(octet_length(string({name})), 0)" for name, kind in side.dtypes if kind not in _FIXED_WIDTH]
-    width = " + ".join([f"{8 * (len(side.columns) + 2)}L", *lengths])
-    is_small = side.selectExpr(f"coalesce(sum({width}), 0)").collect()[0][0] <= BROADCAST_BYTES
+    if at_most > BROADCAST_BYTES:
+        if estimated_bytes(side) > BROADCAST_BYTES:
+            side = materialize(side, "join-side")
+        lengths = [f"nvl(octet_length(string({name})), 0)" for name, kind in side.dtypes if kind not in _FIXED_WIDTH]
+        width = " + ".join([f"{fixed_row_bytes(side)}L", *lengths])
+        at_most = side.selectExpr(f"coalesce(sum({width}), 0)").collect()[0][0]
+    is_small = at_most <= BROADCAST_BYTES
     return side.hint("broadcast" if is_small else "shuffle_merge"), is_small

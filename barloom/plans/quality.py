@@ -25,8 +25,9 @@ def _checks(kind: str, settings: Settings) -> list[quality.Check]:
 
 def _layers(warehouse: Warehouse, kind: str, settings: Settings) -> Layers:
     """The relations with just the columns that the checks of one kind read."""
-    layers = warehouse_layers(warehouse, NOW, settings)
-    layers.prepare(_checks(kind, settings))
+    layers, checks = warehouse_layers(warehouse, NOW, settings), _checks(kind, settings)
+    layers.prepare(checks)
+    layers.prepare_dimension(checks)
     return layers
 
 

@@ -13,7 +13,6 @@ from barloom.functions.expressions import aggregate
 from barloom.jobs.current_bars import CurrentBars
 from barloom.jobs.partitions import parts_of
 from barloom.operators.sizing import broadcast_if_small
-from barloom.operators.staging import newest_prices
 from barloom.settings import MartSettings
 from barloom.sources.scratch import materialize
 from barloom.sources.warehouse import Draft, Warehouse
@@ -21,9 +20,9 @@ from barloom.sources.warehouse import Draft, Warehouse
 
 @dataclass(frozen=True)
 class Arrival:
-    """A batch's newest ``rows``, the ``parts`` that they fall into, and the memory ``before`` and ``after`` them."""
+    """A batch's ``first_dates`` per ticker and part, its ``parts``, and the memory ``before`` and ``after`` it."""
 
-    rows: DataFrame
+    first_dates: DataFrame
     parts: list[str]
     before: CurrentBars
     after: CurrentBars
@@ -35,7 +34,7 @@ class Arrival:
     @cached_property
     def tickers(self) -> DataFrame:
         """Each ticker of the batch and the first date that it touches, as ``since``. No earlier signal changes."""
-        return broadcast_if_small(aggregate(self.rows, ["ticker"], since="min(date)"))
+        return broadcast_if_small(aggregate(self.first_dates, ["ticker"], since="min(date)"))
 
     @cached_property
     def months(self) -> DataFrame:
@@ -45,6 +44,6 @@ class Arrival:
 
 def remember(warehouse: Warehouse, stream: str, batch: DataFrame, settings: MartSettings) -> Arrival:
     before = CurrentBars.published(warehouse, stream, settings)
-    rows = materialize(newest_prices(batch), "arrived")
-    parts = parts_of(rows, before.part())
-    return Arrival(rows, parts, before, before.absorb(rows, parts))
+    first_dates = materialize(aggregate(batch, ["ticker", f"{before.part()} AS part"], date="min(date)"), "arrived")
+    parts = parts_of(first_dates, "part")
+    return Arrival(first_dates, parts, before, before.absorb(batch, parts))

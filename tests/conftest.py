@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from barloom.operators import sizing
+from barloom.operators import market, sizing
 from barloom.session import build_session
 from barloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_rows
@@ -91,4 +91,5 @@ def as_if_huge(monkeypatch: pytest.MonkeyPatch, conf: Callable[[str, str], None]
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 4)
     monkeypatch.setattr(sizing, "BYTES_PER_TASK", -1)
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(market, "_LISTED_BENCHMARKS", 0)
     conf("spark.sql.autoBroadcastJoinThreshold", "-1")

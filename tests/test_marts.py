@@ -21,7 +21,8 @@ from barloom.sources.literals import small_frame
 from tests.builders import bars_of, day, described, evening, frame, price, series, tuples, write_inputs
 from tests.comparison import assert_same_rows, run_sql
 
-CHECKED_SIGNALS = {"momentum_rank_21d", "rsi", "realized_vol", "vol_percentile", "volume_ratio"}
+VOLUME_STATS = {"volume", "avg_volume_prior", "volume_ratio"}
+CHECKED_SIGNALS = {"momentum_rank_21d", "rsi", "realized_vol", "vol_percentile", *VOLUME_STATS}
 BREADTH_SIGNALS = {"above_slow_ma", "return_21d", "volume_spike"}
 
 
