@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import aggregate, project
-from barloom.operators.sizing import broadcast_if_small
+from barloom.operators.sizing import hashed_bytes, measured
 from barloom.sources.scratch import materialize
 
 
@@ -23,7 +23,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def _lowest_anchors(links: DataFrame, key: str) -> DataFrame:
-    return broadcast_if_small(aggregate(links, ["node"], lowest="min(anchor)").withColumnRenamed("node", key))
+    """These are some of the links, so a scan of those may settle their size."""
+    lowest = aggregate(links, [f"node AS {key}"], lowest="min(anchor)")
+    return measured(lowest, at_most=hashed_bytes(links))[0]
 
 
 def _skip_to_anchors_anchor(links: DataFrame) -> DataFrame:

@@ -65,6 +65,13 @@ def fixed_row_bytes(side: DataFrame) -> int:
     return 8 * (len(side.columns) + 2)
 
 
+def hashed_bytes(side: DataFrame) -> int:
+    """What all rows take in a join's hash table. This costs a job."""
+    lengths = [f"nvl(octet_length(string({name})), 0)" for name, kind in side.dtypes if kind not in _FIXED_WIDTH]
+    width = " + ".join([f"{fixed_row_bytes(side)}L", *lengths])
+    return side.selectExpr(f"coalesce(sum({width}), 0)").collect()[0][0]
+
+
 def measured(side: DataFrame, at_most: float = math.inf) -> tuple[DataFrame, bool]:
     """The side of a join with a hint to broadcast or to shuffle it, and whether it is the former.
 
@@ -74,8 +81,6 @@ def measured(side: DataFrame, at_most: float = math.inf) -> tuple[DataFrame, boo
     if at_most > BROADCAST_BYTES:
         if estimated_bytes(side) > BROADCAST_BYTES:
             side = materialize(side, "join-side")
-        lengths = [f"nvl(octet_length(string({name})), 0)" for name, kind in side.dtypes if kind not in _FIXED_WIDTH]
-        width = " + ".join([f"{fixed_row_bytes(side)}L", *lengths])
-        at_most = side.selectExpr(f"coalesce(sum({width}), 0)").collect()[0][0]
+        at_most = hashed_bytes(side)
     is_small = at_most <= BROADCAST_BYTES
     return side.hint("broadcast" if is_small else "shuffle_merge"), is_small
