@@ -64,18 +64,19 @@ def _pages(fingerprints: DataFrame, page_size: int) -> DataFrame:
 def _near_pages(pages: DataFrame, max_distance: int) -> DataFrame:
     """Descend from the root to each ``page`` and every ``other``, not before it, that may hold a near fingerprint."""
     last_page = pages.selectExpr("max(page)").first()[0] or 1
+    top = (last_page.bit_length() - 1) // _FAN_OUT_BITS
+    shared = {"pattern": "bit_and(all_bits)", "mask": "~(bit_and(all_bits) ^ bit_or(any_bits))"}
+    levels = derive(pages, level=f"explode(sequence(0, {top}))")
+    nodes = aggregate(levels, ["level", f"shiftright(page, level * {_FAN_OUT_BITS}) AS node"], **shared)
+    nodes = project(nodes, "level", parent=f"shiftright(node, {_FAN_OUT_BITS})", child="struct(node, pattern, mask)")
+    nodes = materialize(nodes, "gray-nodes")
+
     differences = "bit_count((one.pattern ^ other.pattern) & one.mask & other.mask)"
-    pairs = None
-    for shift in reversed(range(0, last_page.bit_length(), _FAN_OUT_BITS)):
-        shared = {"pattern": "bit_and(all_bits)", "mask": "~(bit_and(all_bits) ^ bit_or(any_bits))"}
-        nodes = aggregate(pages, [f"shiftright(page, {shift}) AS node"], **shared)
-        parent = f"shiftright(node, {_FAN_OUT_BITS}) AS parent"
-        families = aggregate(nodes, [parent], children="collect_list(struct(node, pattern, mask))")
-        if pairs is None:
-            pairs = project(families, one="struct(parent AS node)", other="struct(parent AS node)")
-        for side in ("one", "other"):
-            opened = derive(pairs, parent=f"{side}.node").join(families, "parent")
-            pairs = derive(opened, **{side: "explode(children)"}).select("one", "other")
+    pairs = project(nodes.where(f"level = {top}"), one="child", other="struct(parent AS node)")
+    for level in range(top, -1, -1):
+        for side in ("other",) if level == top else ("one", "other"):
+            opened = derive(pairs, parent=f"{side}.node").join(nodes.where(f"level = {level}"), "parent")
+            pairs = derive(opened, **{side: "child"}).select("one", "other")
         pairs = pairs.where(f"one.node <= other.node AND {differences} <= {max_distance}")
     return project(pairs, "other", page="one.node")
 
