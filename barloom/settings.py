@@ -85,7 +85,7 @@ class MartSettings:
     """``ticker_buckets`` cuts each month of the staged and streamed tables further, when they are first written."""
 
     lookback_days: int = 7
-    ticker_buckets: int = 4
+    ticker_buckets: int = 2
 
 
 @dataclass(frozen=True)
