@@ -150,4 +150,8 @@ def _index_name(number: int) -> str:
 
 
 def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+    return ", ".join(f"{_identifier(name)} {kind}" for name, kind in rows.dtypes)
+
+
+def _identifier(name: str) -> str:
+    return name if name.isascii() and name.isidentifier() else f"`{name.replace('`', '``')}`"
