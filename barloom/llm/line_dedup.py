@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import aggregate, derive, literal, one_of, project
 from barloom.llm.frames import unwrap, wrap
+from barloom.llm.hot_keys import HotKeys
 from barloom.sources.scratch import materialize
 
 MAX_LISTED_LINES = 20_000
@@ -45,7 +46,8 @@ def remove_boilerplate(
         marked = derive(pages, lost=f"array_compact(transform({_LINE_HASHES}, (line, no) -> if({listed}, no, NULL)))")
     else:
         numbered = hashed.selectExpr(*_PAGE, "site", "posexplode(lines) AS (no, line)")
-        condemned = numbered.join(boilerplate, ["site", "line"], "left_semi")
+        hot_lines = HotKeys(boilerplate, ["site", "line"], "pages")
+        condemned = hot_lines.join(numbered, boilerplate, "id_hash, no", "left_semi")
         marked = pages.join(materialize(aggregate(condemned, _PAGE, lost="collect_set(no)"), "losses"), _PAGE, "left")
 
     survivors = "transform(array_except(sequence(0, size(lines) - 1), lost), no -> lines[no])"
@@ -55,13 +57,10 @@ def remove_boilerplate(
 
 
 def _boilerplate(hashed: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """The ``site`` and ``line`` hashes to remove. A line's hash includes its site.
-
-    Both lookup tables are stored before they are joined. As plain scans they are broadcast if they turn out
-    small, and otherwise let adaptive execution split a hot site or line.
-    """
+    """The ``site`` and ``line`` hashes to remove, with their ``pages``. A line's hash includes its site."""
     site_sizes = materialize(aggregate(hashed, ["site"], site_pages="count(*)"), "site-sizes")
     sightings = derive(hashed, line="explode(array_distinct(array_compact(lines)))")
     frequent = aggregate(sightings, ["site", "line"], pages="count(*)").where(f"pages >= {min_pages}")
-    shared = frequent.join(site_sizes, "site").where(f"pages / site_pages > {literal(float(ratio))}")
-    return materialize(shared.select("site", "line"), "boilerplate")
+    sized = HotKeys(site_sizes, ["site"], "site_pages").join(frequent, site_sizes, "line")
+    shared = sized.where(f"pages / site_pages > {literal(float(ratio))}")
+    return materialize(shared.select("site", "line", "pages"), "boilerplate")

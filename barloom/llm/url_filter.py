@@ -11,6 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.expressions import aggregate, derive, literal, project, union_all
+from barloom.llm.hot_keys import HotKeys
 from barloom.sources.literals import small_frame
 from barloom.sources.scratch import materialize
 
@@ -49,13 +50,17 @@ def filter_urls(
     mentioned = f"array_distinct(regexp_extract_all(html, {_LINKED_HOST}, 1))"
     linked = f"transform({mentioned}, name -> {_ascii_lower('name')})"
     parsed = materialize(project(pages, "page_id", host=url_host("url"), path=path, linked=linked), "page-links")
-    ruled = materialize(_with_rules(parsed.drop("linked"), rules), "ruled-pages")
+    hosts = materialize(aggregate(parsed, ["host"], pages="count(*)"), "hosts")
+    hot_hosts = HotKeys(hosts, ["host"], "pages")
+    candidates = hot_hosts.join(parsed, _rules_by_host(hosts, rules), "page_id", "left")
+    decided = derive(candidates, best="array_max(filter(rules, candidate -> startswith(path, candidate.prefix)))")
+    ruled = materialize(decided.select("page_id", "host", "path", "best.rule", "best.verdict"), "ruled-pages")
 
     links = project(parsed, "host", target="explode(linked)").where("host NOT IN ('', target)").distinct()
     shares = {name: f"avg(if(verdict <=> '{verdict}', 1D, 0D))" for name, verdict in _SEEDED_BY.items()}
     scores = host_scores(links, aggregate(ruled.where("host <> ''"), ["host"], **shares), damping, tolerance)
 
-    judged = ruled.join(scores, "host", "left").fillna(0.0, list(_SEEDED_BY))
+    judged = hot_hosts.join(ruled, scores, "page_id", "left").fillna(0.0, list(_SEEDED_BY))
     suspect = f"distrust > greatest({literal(float(max_distrust))}, trust)"
     judged = derive(judged, verdict=f"coalesce(verdict, if({suspect}, 'block', 'allow'))")
     return judged.select("page_id", "host", "path", "rule", "verdict", *_SEEDED_BY)
@@ -66,20 +71,21 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
 
     The seeds' weight spreads in waves that lose ``1 - damping`` at each step, until less than ``tolerance`` of it
     is left. Normalizing the sum of the waves equals returning to the seeds from hosts without links. Each wave
-    is stored, and joins as a plain scan so that adaptive execution can split a host with very many links.
+    is stored, and the links of a host that has very many are shared among tasks.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
     links, seeds = materialize(links, "host-links"), materialize(seeds, "host-seeds")
     steps = links.selectExpr("stack(2, 'trust', host, target, 'distrust', target, host) AS (kind, host, target)")
     degrees = materialize(aggregate(steps, ["kind", "host"], degree="count(*)"), "host-degrees")
-    steps = materialize(steps.join(degrees, ["kind", "host"]), "host-steps")
+    hubs = HotKeys(degrees, ["kind", "host"], "degree")
+    steps = materialize(hubs.join(steps, degrees, "target"), "host-steps")
 
     waves = [seeds.unpivot("host", list(_SEEDED_BY), "kind", "mass").where("mass > 0")]
     seeded = moving = totals = _mass_by_kind(waves[0])
     while any(mass > tolerance * seeded[kind] for kind, mass in moving.items()):
         passed_on = f"sum(mass / degree) * {literal(float(damping))}"
-        wave = aggregate(steps.join(waves[-1], ["kind", "host"]), ["kind", "target AS host"], mass=passed_on)
+        wave = aggregate(hubs.join(steps, waves[-1], "target"), ["kind", "target AS host"], mass=passed_on)
         waves.append(materialize(wave, "wave"))
         moving = _mass_by_kind(waves[-1])
         totals = {kind: total + moving.get(kind, 0.0) for kind, total in totals.items()}
@@ -91,17 +97,16 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
     return derive(ranks, **{kind: f"{kind} * {host_count}" for kind in _SEEDED_BY})
 
 
-def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the deciding ``rule`` and its ``verdict``. Rules are looked up per host, so their list may be huge."""
+def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rules`` that fit each ``host`` or a domain above it. They are found by a join, so there may be many."""
     rules = derive(rules.select("verdict", "rule"), domain=_ascii_lower("substring_index(rule, '/', 1)"))
     ranked = "struct(length(rule) AS precedence, verdict, rule, substring(rule, length(domain) + 1) AS prefix)"
     rules = materialize(project(rules, "domain", ranked=ranked), "url-rules")
     parents = "transform(sequence(1, size(split(host, '[.]'))), labels -> substring_index(host, '.', -labels))"
-    domains = derive(urls.select("host").where("host <> ''").distinct(), domain=f"explode({parents})")
-    by_host = materialize(aggregate(domains.join(rules, "domain"), ["host"], rules="collect_set(ranked)"), "host-rules")
-    best = "array_max(filter(rules, candidate -> startswith(path, candidate.prefix)))"
-    decided = derive(urls.join(by_host, "host", "left"), best=best)
-    return project(decided, *urls.columns, rule="best.rule", verdict="best.verdict")
+    domains = derive(hosts.where("host <> ''"), domain=f"explode({parents})")
+    sizes = materialize(aggregate(domains, ["domain"], hosts="count(*)"), "domain-sizes")
+    fitting = HotKeys(sizes, ["domain"], "hosts").join(domains, rules, "host")
+    return materialize(aggregate(fitting, ["host"], rules="collect_set(ranked)"), "host-rules")
 
 
 def _mass_by_kind(wave: DataFrame) -> dict[str, float]:
