@@ -15,6 +15,7 @@ from xxhash import xxh64_intdigest
 from barloom.functions.expressions import aggregate, project
 from barloom.llm.frames import unwrap, wrap
 from barloom.llm.gray_index import spanning_links
+from barloom.llm.hot_keys import HotKeys
 from barloom.operators.components import connected_components
 from barloom.operators.sizing import broadcast_if_small
 from barloom.sources.scratch import materialize
@@ -51,19 +52,32 @@ def near_duplicates(
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     prints = materialize(prints, "fingerprints")
-    nodes = materialize(aggregate(prints.dropna(), ["fingerprint"], node="cast(min(doc_id) AS bigint)"), "nodes")
+    distinct = aggregate(prints, ["fingerprint"], node="cast(min(doc_id) AS bigint)", copies="count(*)")
+    distinct = materialize(distinct, "nodes")
+    nodes = distinct.drop("copies").dropna()
     anchors = connected_components(spanning_links(nodes, max_distance, page_size), "node", "anchor")
     components = project(nodes.join(anchors, "node", "left"), "fingerprint", component_id="coalesce(anchor, node)")
-    # Stored, the components join as a plain scan, which lets adaptive execution split a hot fingerprint.
-    members = prints.join(materialize(components, "components"), "fingerprint", "left")
+    hot_prints = HotKeys(distinct, ["fingerprint"], "copies")
+    members = hot_prints.join(prints, materialize(components, "components"), "doc_id", "left")
     return members.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The unchanged rows of each component's least ``doc_id``. Rows without an id stay."""
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    surplus = materialize(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return unwrap(wrap(docs, doc_id="doc_id").join(broadcast_if_small(surplus), "doc_id", "left_anti"))
+    """The unchanged row of each component's least ``doc_id``.
+
+    Of rows that repeat this id and its text one stays, the same in every run. Rows without an id all stay.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
+    ids = aggregate(groups, ["doc_id"], surplus="bool_or(doc_id <> component_id)", repeated="count(*) > 1")
+    affected = materialize(ids.where("surplus OR repeated"), "near-copies")
+    rows = wrap(docs, doc_id="doc_id")
+    kept = rows.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti").select("original")
+    repeated = affected.where("NOT surplus").select("doc_id")
+    if repeated.isEmpty():
+        return unwrap(kept)
+    repeats = rows.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+    chosen = aggregate(repeats, ["doc_id", "original.text"], original="min_by(original, xxhash64(to_json(original)))")
+    return unwrap(kept.union(chosen.select("original")))
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> bytes:

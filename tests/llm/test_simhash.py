@@ -69,6 +69,16 @@ def test_odd_texts_copies_and_near_copies(spark):
     assert_clashes_survive(kept)
 
 
+def test_one_of_several_repeated_rows_stays(spark):
+    texts = ["first", "first", "first", "second", "second", "third", "no id", "no id"]
+    docs = corpus(spark, texts, doc_id=[1, 1, 2, 3, 3, 4, None, None], source=[*"aabcdeff"])
+    docs = with_clashes(docs).selectExpr("*", "map('source', source) AS tags")
+    kept, again = drop_near_duplicates(docs), drop_near_duplicates(docs.repartition(3))
+    assert kept.dtypes == docs.dtypes
+    assert tuples(kept, "doc_id", "text") == [(None, "no id")] * 2 + [(1, "first"), (3, "second"), (4, "third")]
+    assert tuples(kept, "doc_id", "source") == tuples(again, "doc_id", "source")
+
+
 def test_rows_without_an_id_and_an_empty_corpus(spark):
     groups = near_duplicates(corpus(spark, ["same", "same", "other"], doc_id=[None, 4, None]))
     assert tuples(groups, "doc_id", "component_id") == [(None, None), (None, 4), (4, 4)]
