@@ -10,6 +10,7 @@ from barloom.functions.expressions import aggregate, derive, project
 from barloom.llm.frames import uniform
 
 _LEVELS_PER_STAGE = 5
+_SOURCES_PER_GROUP = 64
 # A draw lies further than this many square roots of its size from its mean with a chance below 1e-21 (Hoeffding).
 _REACH = 5
 
@@ -31,15 +32,14 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 
 def _children(nodes: DataFrame, seed: int) -> DataFrame:
-    nodes = derive(nodes, urn="aggregate(counts, 0L, (total, n) -> total + n)", half="cast(shards DIV 2 AS int)")
-    noise = f"{seed}, shard, shards, size(rest.drawn)"
-    one_source = _hypergeometric("marked", "(rest.urn - marked)", "rest.draws", noise)
-    drawn = f"""aggregate(
-        counts,
-        named_struct('drawn', cast(array() AS array<bigint>), 'urn', urn, 'draws', urn * half DIV shards),
-        (rest, marked) -> transform(array({one_source}), taken -> named_struct(
-            'drawn', concat(rest.drawn, array(taken)), 'urn', rest.urn - marked, 'draws', rest.draws - taken))[0]
-    ).drawn"""
+    """Draws go first to groups of sources and then to their members, as a draw's cost grows with its width squared."""
+    nodes = derive(nodes, half="cast(shards DIV 2 AS int)")
+    noise = f"{seed}, shard, shards"
+    members = f"slice(counts, group_no * {_SOURCES_PER_GROUP} + 1, {_SOURCES_PER_GROUP})"
+    groups = f"transform(sequence(0, int(size(counts) DIV {_SOURCES_PER_GROUP})), group_no -> {_total(members)})"
+    by_group = _multivariate(groups, f"{_total('counts')} * half DIV shards", f"{noise}, -1")
+    by_member = _multivariate(members, "group_draws", f"{noise}, group_no")
+    drawn = f"flatten(transform({by_group}, (group_draws, group_no) -> {by_member}))"
     halves = """inline(array(
         named_struct('shard', shard, 'shards', half, 'counts', drawn, 'starts', starts),
         named_struct(
@@ -50,6 +50,21 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
     return derive(nodes, drawn=drawn).selectExpr(halves).where("shards > 0")
 
 
+def _total(counts: str) -> str:
+    return f"aggregate({counts}, 0L, (total, n) -> total + n)"
+
+
+def _multivariate(counts: str, draws: str, noise: str) -> str:
+    """How many balls of each kind are among the draws, settled one kind after the other."""
+    one_kind = _hypergeometric("marked", "(rest.urn - marked)", "rest.draws", f"{noise}, size(rest.drawn)")
+    return f"""aggregate(
+        {counts},
+        named_struct('drawn', cast(array() AS array<bigint>), 'urn', {_total(counts)}, 'draws', {draws}),
+        (rest, marked) -> transform(array({one_kind}), taken -> named_struct(
+            'drawn', concat(rest.drawn, array(taken)), 'urn', rest.urn - marked, 'draws', rest.draws - taken))[0]
+    ).drawn"""
+
+
 def _hypergeometric(marked: str, others: str, draws: str, noise: str) -> str:
     """How many marked balls are among the draws: the outcome with the highest log weight plus Gumbel noise."""
     mean = f"{marked} / greatest({marked} + {others}, 1) * {draws}"

@@ -33,7 +33,10 @@ def _split(spark, quotas: list[int], shards: int):
     return split_quotas(small_frame(spark, "source_no int, quota bigint", rows), shards).toPandas()
 
 
-@pytest.mark.parametrize(("quotas", "shards"), [([5, 0, 1, 94], 7), ([2, 1], 5), ([3], 1), ([10**9, 3 * 10**9], 3)])
+@pytest.mark.parametrize(
+    ("quotas", "shards"),
+    [([5, 0, 1, 94], 7), ([2, 1], 5), ([3], 1), ([10**9, 3 * 10**9], 3), ([3, 0] * 64, 5), ([1, 7, 2] * 100, 6)],
+)
 def test_the_tree_deals_every_quota_out_exactly_into_equal_shards(spark, quotas, shards):
     runs = _split(spark, quotas, shards).sort_values("first_draw")
     totals = runs.groupby("shard").blocks.sum().reindex(range(shards), fill_value=0)
@@ -50,6 +53,13 @@ def test_a_shards_share_of_a_source_varies_like_a_hypergeometric_draw(spark):
     assert np.allclose(np.cov(counts.T), 50 * (np.diag(shares) - np.outer(shares, shares)), rtol=0.1, atol=0.3)
 
 
+def test_sources_far_apart_in_a_long_list_vary_like_one_hypergeometric_draw(spark):
+    quotas = [30_000, *[0] * 63, 60_000, 10_000]
+    counts = _split(spark, quotas, 2000).pivot(index="shard", columns="source_no", values="blocks").fillna(0)
+    shares = np.array([0.3, 0.6, 0.1])
+    assert np.allclose(np.cov(counts.T), 50 * (np.diag(shares) - np.outer(shares, shares)), rtol=0.1, atol=0.3)
+
+
 def test_capped_sources_pass_their_excess_on_and_every_source_nears_its_target(spark, conf):
     chance = random.Random(0)
     sources = ["Z"] * 300 + ["a"] * 4 + ["b"] * 60 + ["é"] * 200 + [None] * 90
