@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.expressions import aggregate, project
+from barloom.functions.expressions import aggregate, derive, project, union_all
 from barloom.llm.batches import in_parts
 from barloom.llm.bm25 import FREQUENCY_CELLS, CorpusStatistics, InvertedIndex, Terms
 from barloom.llm.frames import share, shuffle_partitions
@@ -27,7 +28,9 @@ _PIECES = (
     "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,"
     " ids binary"
 )
-_ROW_BYTES = 64
+_ROW_BYTES = "(octet_length(text) + 64L)"
+# So many rows with one id may travel to one shard together.
+_ROWS_PER_ID = 8
 _TOPICS_PER_SHARD = 8
 _SHARDS_PER_TASK = 16
 _SEQUENCE_BITS = 32
@@ -54,11 +57,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: PackSettings
     in exactly one piece, and the same corpus gives the same sequences.
 
     Null and empty texts are just the end id. Long texts run on through consecutive sequences. Equal scores go to
-    the smaller ``doc_id``. Rows that repeat an id are each packed, numbered by ``copy`` from 0, and kept
-    apart. Other columns are ignored, and an empty corpus gives no rows.
+    the smaller ``doc_id``. Rows equal in id and text are each packed, numbered by ``copy`` from 0, and kept
+    apart; null is an id like any other. Other columns are ignored, and an empty corpus gives no rows.
     """
-    rows = project(docs, "text", doc_id="cast(doc_id AS bigint)")
-    sized = project(rows, "text", size=f"coalesce(octet_length(text), 0) + {_ROW_BYTES}L")
+    rows = project(docs, text="coalesce(text, '')", doc_id="cast(doc_id AS bigint)")
+    sized = project(rows, "text", size=_ROW_BYTES)
     tallies = sized.mapInArrow(_tally, "kind tinyint, key bigint, amount bigint")
     tallies = materialize(aggregate(tallies, ["kind", "key"], amount="sum(amount)"), "corpus-counts")
     totals = dict(aggregate(tallies, ["kind"], amount="sum(amount)").collect())
@@ -68,7 +71,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: PackSettings
     def pack_shard(shard: pa.Table) -> pa.Table:
         return _pieces(shard, encoder.value, corpus.value, settings)
 
-    routed = _routed(rows, tallies, totals.get(_TOPIC_BYTES, 1), settings.shard_bytes)
+    runs = _runs(rows, settings.shard_bytes // _TOPICS_PER_SHARD)
+    routed = _routed(runs, tallies, totals.get(_TOPIC_BYTES, 1), settings.shard_bytes)
     return routed.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
@@ -108,8 +112,27 @@ def _statistics(tallies: DataFrame, totals: dict[int, int]) -> CorpusStatistics:
     return CorpusStatistics(totals.get(_DOCUMENTS, 0), totals.get(_WORDS, 0), frequencies)
 
 
-def _routed(rows: DataFrame, tallies: DataFrame, total_bytes: int, shard_bytes: int) -> DataFrame:
-    """Rows by ``shard``, dealt evenly to tasks. A min-hash that would crowd a shard is salted by its size."""
+def _runs(rows: DataFrame, run_bytes: int) -> DataFrame:
+    """Rows that each stand for a number of ``copies``, from ``first_copy`` on.
+
+    Most stand for themselves. The id cannot spread rows that have a common one, so those are counted instead of
+    moved, and cut into runs of about ``run_bytes`` that ``scatter`` sends to different shards.
+    """
+    single = derive(rows, first_copy="0L", copies="1L", scatter="bigint(NULL)")
+    ids = aggregate(rows, ["doc_id AS common_id"], rows="count(*)")
+    common = materialize(ids.where(f"rows > {_ROWS_PER_ID}").select("common_id"), "common-ids")
+    if common.isEmpty():
+        return single
+    common, same_id = broadcast_if_small(common), F.expr("doc_id <=> common_id")
+    counted = aggregate(rows.join(common, same_id, "left_semi"), ["doc_id", "text"], rows="count(*)")
+    per_run = f"greatest(1L, {run_bytes} DIV {_ROW_BYTES})"
+    runs = derive(counted, first_copy=f"explode(sequence(0L, rows - 1, {per_run}))")
+    runs = derive(runs, copies=f"least({per_run}, rows - first_copy)", scatter="xxhash64(text, first_copy)")
+    return union_all([single.join(common, same_id, "left_anti"), runs.drop("rows")])
+
+
+def _routed(runs: DataFrame, tallies: DataFrame, total_bytes: int, shard_bytes: int) -> DataFrame:
+    """Runs by ``shard``, dealt evenly to tasks. A min-hash that would crowd a shard is salted by its size."""
 
     @F.arrow_udf("bigint")
     def min_hash(texts: pa.Array) -> pa.Array:
@@ -117,18 +140,26 @@ def _routed(rows: DataFrame, tallies: DataFrame, total_bytes: int, shard_bytes:
 
     salts = f"ceil(amount * {_TOPICS_PER_SHARD} / {shard_bytes})"
     crowded = project(tallies.where(f"kind = {_TOPIC_BYTES}"), topic="key", salts=salts).where("salts > 1")
-    topics = rows.withColumn("topic", min_hash("text")).join(broadcast_if_small(crowded), "topic", "left")
+    topics = runs.withColumn("topic", min_hash("text")).join(broadcast_if_small(crowded), "topic", "left")
     shards = math.ceil(total_bytes / shard_bytes)
-    shard = f"int(pmod(xxhash64(topic, pmod(xxhash64(doc_id), salts)), {shards}))"
-    tasks = max(min(shards, shuffle_partitions(rows)), shards // _SHARDS_PER_TASK)
-    return project(topics, "doc_id", "text", shard=shard).repartitionById(tasks, "shard")
+    shard = f"int(pmod(xxhash64(topic, pmod(xxhash64(doc_id, scatter), salts)), {shards}))"
+    tasks = max(min(shards, shuffle_partitions(runs)), shards // _SHARDS_PER_TASK)
+    return project(topics, "doc_id", "text", "first_copy", "copies", shard=shard).repartitionById(tasks, "shard")
+
+
+def _documents(runs: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The id, text and copy number of every document that a shard's runs stand for, sorted by these."""
+    order = pc.sort_indices(runs, [(name, "ascending") for name in ("doc_id", "text", "first_copy")]).to_numpy()
+    rows = runs.take(np.repeat(order, runs["copies"].to_numpy()[order]))
+    doc_ids, texts, first_copies = (rows[name].combine_chunks() for name in ("doc_id", "text", "first_copy"))
+    keys = (doc_ids.dictionary_encode(null_encoding="encode").indices, texts, first_copies)
+    changes = np.any([pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys], axis=0)
+    groups = np.append(0, changes.cumsum())
+    return doc_ids, texts, first_copies.to_numpy() + np.arange(len(rows)) - np.searchsorted(groups, groups)
 
 
 def _pieces(shard: pa.Table, encoder: TokenEncoder, corpus: CorpusStatistics, settings: PackSettings) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts, doc_ids = shard["text"].combine_chunks(), shard["doc_id"].combine_chunks()
-    id_numbers = doc_ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
-    copies = np.arange(len(shard)) - np.searchsorted(id_numbers, id_numbers)
+    doc_ids, texts, copies = _documents(shard)
     tokens = encoder.encode(texts)
     # Arrow would keep the encoder's working memory to itself while numpy builds the index.
     pa.default_memory_pool().release_unused()

@@ -83,6 +83,21 @@ def test_pieces_put_together_again_give_every_copy_of_every_document(spark):
     assert tuples(pack_documents(docs.repartition(3), tokenizer_file(), settings)) == sorted(map(tuple, pieces))
 
 
+def test_rows_that_share_one_id_or_have_none_are_spread_over_shards_and_all_packed(spark):
+    chance = random.Random(3)
+    texts = [*(prose(chance, 8) for _ in range(1000)), *["one row again and again"] * 1000]
+    texts += ["no id" + "!" * (number % 40) for number in range(1000)]
+    doc_ids = [*range(1000), *[1000] * 1000, *[None] * 1000]
+    settings = PackSettings(window=64, shard_bytes=10_000)
+    pieces = pack_documents(corpus(spark, texts, doc_id=doc_ids), tokenizer_file(), settings).collect()
+
+    heads = [piece for piece in pieces if piece.start == 0]
+    copies = [(doc_id, copy) for (doc_id, _), rows in Counter(zip(doc_ids, texts)).items() for copy in range(rows)]
+    assert Counter((piece.doc_id, piece.copy) for piece in heads) == Counter(copies)
+    assert sum(_sequence_lengths(pieces)) == sum(len(ids) + 1 for ids in _token_ids(texts, tokenizer_file()))
+    assert max(Counter(piece.sequence_id >> 32 for piece in heads).values()) < 400
+
+
 def test_a_sequence_holds_documents_on_one_subject_and_no_document_twice(spark):
     chance = random.Random(2)
     subjects = [" ".join(f"{letter}{vowel}" for vowel in "aeiou") for letter in "bdfgklmp"]
