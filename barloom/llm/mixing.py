@@ -12,18 +12,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.expressions import aggregate, derive, literal, project
+from barloom.functions.expressions import aggregate, derive, literal, project, union_all
 from barloom.llm.frames import shuffle_partitions, total_before, unwrap, wrap
+from barloom.llm.hot_keys import HotKeys
 from barloom.llm.splitting_tree import split_quotas
 from barloom.sources.literals import small_frame
 from barloom.sources.scratch import materialize
 
-# Targets are worked out in one task, and every node of the splitting tree holds a number per source.
+# Targets are worked out in one task and broadcast, and every node of the splitting tree holds a number per source.
 MAX_SOURCES = 100_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _ROW = ["id_hash", "content_hash"]
-_REPEAT = "row_number() OVER (PARTITION BY id_hash, content_hash ORDER BY origin)"
+_DOCUMENT = [*_ROW, "repeat"]
+_REPEATS_PER_RUN = 2**12
 _STRETCHES_PER_PARTITION = 4
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _STRIDE = 2**61 - 1
@@ -47,7 +49,7 @@ class MixSettings:
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: the ``targets`` per source, and the ``placements`` of every copy that it takes."""
+    """A planned mix: the ``sizes`` of distinct rows, the ``targets`` per source, and the ``placements`` of copies."""
 
     rows: DataFrame
     sizes: DataFrame
@@ -56,15 +58,16 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and its ``shards``."""
-        copies = aggregate(self.placements, _ROW, copies="collect_list(struct(repeat, shard))")
-        own = "sort_array(filter(copies, copy -> copy.repeat = repeat).shard)"
-        used = derive(derive(self.sizes, repeat=_REPEAT).join(copies, _ROW, "left"), shards=f"coalesce({own}, array())")
-        used = derive(used.join(self.targets.drop("source"), "origin"), taken="size * size(shards)")
+        copies = aggregate(self.placements, _DOCUMENT, shards="sort_array(collect_list(shard))")
+        used = derive(_each_repeat(self.sizes).join(copies, _DOCUMENT, "left"), shards="coalesce(shards, array())")
+        used = derive(_with_targets(used, self.targets), taken="size * size(shards)")
         return used.select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
     def documents(self, labelled: bool = True) -> DataFrame:
         """One input row per copy, shuffled shard by shard; if ``labelled``, with its ``epoch`` and ``shard``."""
-        copies = derive(self.rows, repeat=_REPEAT).where("repeat = 1").join(self.placements, _ROW)
+        among_equals = f"row_number() OVER (PARTITION BY {', '.join(_ROW)} ORDER BY origin)"
+        distinct = derive(self.rows, place=among_equals).where("place = 1")
+        copies = HotKeys(self.sizes, _ROW, "repeats").join(self.placements, distinct, "turn")
         shuffled = copies.repartition("shard").sortWithinPartitions("shard", "turn")
         return unwrap(shuffled, epoch="epoch", shard="shard") if labelled else unwrap(shuffled)
 
@@ -93,7 +96,8 @@ def mix_sources(
         source=source,
     )
     words = f"cast(coalesce(regexp_count(original.text, {literal(_WORD)}), 0) AS bigint)"
-    sizes = materialize(project(rows, *_ROW, "origin", "source", doc_id="original.doc_id", size=words), "mix-sizes")
+    sizes = project(rows, *_ROW, "origin", "source", doc_id="original.doc_id", size=words)
+    sizes = materialize(aggregate(sizes, sizes.columns, repeats="count(*)"), "mix-sizes")
     targets = materialize(_targets(_weighted(_source_sizes(sizes), weights), settings), "mix-targets")
 
     mixed_words = targets.selectExpr("sum(target)").first()[0] or 0
@@ -103,13 +107,25 @@ def mix_sources(
     # The optimizer would take the blocks to be as few as their runs, and broadcast them.
     blocks = _drawn_blocks(runs, settings).hint("shuffle_merge")
     placed = _copies(sizes, targets, settings).join(blocks, ["origin", "block"])
-    turn = f"xxhash64({settings.seed}, epoch, {', '.join(_ROW)})"
-    placements = materialize(project(placed, *_ROW, "repeat", "epoch", "shard", turn=turn), "mix-plan")
+    turn = f"xxhash64({settings.seed}, epoch, {', '.join(_DOCUMENT)})"
+    placements = materialize(project(placed, *_DOCUMENT, "epoch", "shard", turn=turn), "mix-plan")
     return Mix(rows, sizes, targets, placements)
 
 
+def _each_repeat(sizes: DataFrame) -> DataFrame:
+    """One row per document, with equal ones numbered by ``repeat``. Many tasks unfold a row that has very many."""
+    further = f"explode(sequence({_REPEATS_PER_RUN}L, repeats - 1, {_REPEATS_PER_RUN}))"
+    later_runs = derive(sizes.where(f"repeats > {_REPEATS_PER_RUN}"), run=further).repartition(*_ROW, "run")
+    runs = union_all([derive(sizes, run="0L"), later_runs])
+    return derive(runs, repeat=f"explode(sequence(run, least(run + {_REPEATS_PER_RUN}, repeats) - 1))")
+
+
+def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    return rows.join(targets.select("origin", "source_size", "target", "quota").hint("broadcast"), "origin")
+
+
 def _source_sizes(sizes: DataFrame) -> DataFrame:
-    sources = materialize(aggregate(sizes, ["origin", "source"], source_size="sum(size)"), "mix-sources")
+    sources = materialize(aggregate(sizes, ["origin", "source"], source_size="sum(size * repeats)"), "mix-sources")
     if sources.count() > MAX_SOURCES:
         raise ValueError(f"a mix has at most {MAX_SOURCES} sources; group them with a coarser expression")
     return sources
@@ -156,18 +172,14 @@ def _copies(sizes: DataFrame, targets: DataFrame, settings: MixSettings) -> Data
     large source. Their number does not affect the result.
     """
     stretch_bits = (shuffle_partitions(sizes) * _STRETCHES_PER_PARTITION).bit_length()
-    docs = derive(sizes.where("size > 0"), lot=f"xxhash64({settings.seed}, {', '.join(_ROW)})")
-    docs = project(docs, *_ROW, "origin", "size", "lot", stretch=f"shiftright(lot, {64 - stretch_bits})")
+    docs = derive(_each_repeat(sizes.where("size > 0")), lot=f"xxhash64({settings.seed}, {', '.join(_DOCUMENT)})")
+    docs = project(docs, *_DOCUMENT, "origin", "size", "lot", stretch=f"shiftright(lot, {64 - stretch_bits})")
     stretches = aggregate(docs, ["origin", "stretch"], words="sum(size)")
     stretches = derive(stretches, words_before=total_before("words", "PARTITION BY origin ORDER BY stretch"))
-    stretches = stretches.join(targets.select("origin", "source_size", "target", "quota"), "origin")
 
-    in_stretch = f"PARTITION BY origin, stretch ORDER BY lot, {', '.join(_ROW)}"
-    streams = derive(
-        docs.join(stretches, ["origin", "stretch"]),
-        middle=f"words_before + {total_before('size', in_stretch)} + size / 2",
-        repeat=f"1 + row_number() OVER ({in_stretch}) - rank() OVER ({in_stretch})",
-    )
+    in_stretch = f"PARTITION BY origin, stretch ORDER BY lot, {', '.join(_DOCUMENT)}"
+    streams = docs.join(_with_targets(stretches, targets), ["origin", "stretch"])
+    streams = derive(streams, middle=f"words_before + {total_before('size', in_stretch)} + size / 2")
     copies = derive(streams, epoch=f"explode(sequence(0, {settings.max_epochs - 1}))")
     taken = derive(copies, middle="middle + epoch * source_size").where("middle < target")
     block = f"least(floor(middle / {settings.block_words}), quota - 1)"

@@ -98,6 +98,20 @@ def test_named_weights_odd_texts_repeated_rows_and_clashing_columns(spark):
     assert_clashes_survive(mixed)
 
 
+def test_a_row_that_makes_up_a_third_of_the_corpus_is_mixed_like_so_many_documents(spark, monkeypatch):
+    doc_ids = [*range(400), *[400] * 200]
+    texts, sources = [f"text {doc_id}" for doc_id in doc_ids], ["ab"[doc_id % 2] for doc_id in doc_ids]
+    docs = corpus(spark, texts, doc_id=doc_ids, source=sources)
+    in_one_run = sorted(mix_sources(docs, (1, 2), SMALL).usage().collect())
+    monkeypatch.setattr(mixing, "_REPEATS_PER_RUN", 7)
+    mix = mix_sources(docs, (1, 2), SMALL)
+    usage = sorted(mix.usage().collect())
+    assert usage == in_one_run and [row.doc_id for row in usage] == doc_ids
+    assert sum(row.taken for row in usage if row.source == "a") == 400
+    assert 70 < sum(row.taken > 0 for row in usage if row.doc_id == 400) < 130
+    assert tuples(mix.documents(), "doc_id", "shard") == sorted((r.doc_id, s) for r in usage for s in r.shards)
+
+
 def test_the_sample_mix_is_as_large_as_the_corpus(spark, market_dir):
     usage = queries.source_mix(spark, market_dir).toPandas()
     assert len(usage) == pq.read_metadata(f"{market_dir}/documents.parquet").num_rows
