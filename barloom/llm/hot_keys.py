@@ -1,7 +1,8 @@
 """Lookups in which one key, such as a host or a fingerprint, may hold a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -30,9 +31,29 @@ class HotKeys:
         """
         if not self._salts:
             return rows.join(table, self._keys, how)
-        dealt = self._salted(rows, f"pmod(xxhash64({scatter}), nvl(_salts, 1))")
-        copied = self._salted(table, "explode(sequence(0L, nvl(_salts, 1) - 1))")
-        return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        return self._dealt(rows, scatter).join(self._copied(table), [*self._keys, "_salt"], how).drop("_salt")
+
+    @contextmanager
+    def repeated_join(self, rows: DataFrame, scatter: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function that inner-joins the same stored ``rows`` with one table after another.
+
+        The rows are shuffled and sorted once and then cached, so each join moves only its table. What a lost
+        executor held is rebuilt from the stored rows.
+        """
+        keys = [*self._keys, "_salt"]
+        placed = self._dealt(rows, scatter).repartition(shuffle_partitions(rows), *keys).sortWithinPartitions(*keys)
+        try:
+            # The optimizer learns how a cache is partitioned only once it is filled.
+            placed.persist().count()
+            yield lambda table: placed.join(self._copied(table).hint("shuffle_merge"), keys).drop("_salt")
+        finally:
+            placed.unpersist()
+
+    def _dealt(self, rows: DataFrame, scatter: str) -> DataFrame:
+        return self._salted(rows, f"pmod(xxhash64({scatter}), nvl(_salts, 1))")
+
+    def _copied(self, table: DataFrame) -> DataFrame:
+        return self._salted(table, "explode(sequence(0L, nvl(_salts, 1) - 1))")
 
     def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
         listed = [{"_key": key, "_salts": salts} for key, salts in self._salts.items()]

@@ -71,7 +71,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
 
     The seeds' weight spreads in waves that lose ``1 - damping`` at each step, until less than ``tolerance`` of it
     is left. Normalizing the sum of the waves equals returning to the seeds from hosts without links. Each wave
-    is stored, and the links of a host that has very many are shared among tasks.
+    is stored. The links stay in place while the waves move, and those of a host with very many are shared among tasks.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
@@ -83,12 +83,13 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
 
     waves = [seeds.unpivot("host", list(_SEEDED_BY), "kind", "mass").where("mass > 0")]
     seeded = moving = totals = _mass_by_kind(waves[0])
-    while any(mass > tolerance * seeded[kind] for kind, mass in moving.items()):
-        passed_on = f"sum(mass / degree) * {literal(float(damping))}"
-        wave = aggregate(hubs.join(steps, waves[-1], "target"), ["kind", "target AS host"], mass=passed_on)
-        waves.append(materialize(wave, "wave"))
-        moving = _mass_by_kind(waves[-1])
-        totals = {kind: total + moving.get(kind, 0.0) for kind, total in totals.items()}
+    passed_on = f"sum(mass / degree) * {literal(float(damping))}"
+    with hubs.repeated_join(steps, "target") as along_links:
+        while any(mass > tolerance * seeded[kind] for kind, mass in moving.items()):
+            wave = aggregate(along_links(waves[-1]), ["kind", "target AS host"], mass=passed_on)
+            waves.append(materialize(wave, "wave"))
+            moving = _mass_by_kind(waves[-1])
+            totals = {kind: total + moving.get(kind, 0.0) for kind, total in totals.items()}
 
     hosts = [seeds.select("host"), degrees.select("host")]
     shares = {kind: f"sum(if(kind = '{kind}', mass, 0D)) / {literal(totals.get(kind, 1.0))}" for kind in _SEEDED_BY}

@@ -35,5 +35,16 @@ def test_a_hot_key_is_shared_among_tasks_without_adaptive_execution(rows, table,
     assert sum(loads) == 6000 and max(loads) < 750
 
 
+@pytest.mark.parametrize("kept", ["true", "key > 0"])
+def test_repeated_joins_neither_shuffle_nor_sort_the_rows_again(rows, table, kept):
+    rows = rows.where(kept)
+    with _hot_keys(rows).repeated_join(rows, "id") as join:
+        for each in (table, table.where("key < 100")):
+            assert tuples(join(each)) == tuples(rows.join(each, "key"))
+        plan = join(table)._jdf.queryExecution().executedPlan().toString()
+    above_the_rows, cached, _ = plan.partition("InMemoryTableScan")
+    assert cached and "Exchange" not in above_the_rows and "Sort " not in above_the_rows
+
+
 def test_no_rows_have_no_hot_keys(rows, table):
     assert _hot_keys(rows.limit(0)).join(rows.limit(0), table, "id").collect() == []
