@@ -46,5 +46,15 @@ def test_repeated_joins_neither_shuffle_nor_sort_the_rows_again(rows, table, kep
     assert cached and "Exchange" not in above_the_rows and "Sort " not in above_the_rows
 
 
+def test_repeated_joins_survive_the_loss_of_their_cache_and_leave_none_behind(spark, rows, table):
+    context = spark.sparkContext._jsc
+    others = set(context.getPersistentRDDs())
+    with _hot_keys(rows).repeated_join(rows, "id") as join:
+        (cache,) = set(context.getPersistentRDDs()) - others
+        context.env().blockManager().master().removeRdd(cache, True)
+        assert tuples(join(table)) == tuples(rows.join(table, "key"))
+    assert cache not in set(context.getPersistentRDDs())
+
+
 def test_no_rows_have_no_hot_keys(rows, table):
     assert _hot_keys(rows.limit(0)).join(rows.limit(0), table, "id").collect() == []
