@@ -85,14 +85,11 @@ class InvertedIndex:
 
         self._lists = np.empty(len(keys), np.int32)
         self._lists[entries] = np.repeat(np.arange(len(self._list_sizes), dtype=np.int32), self._list_sizes)
-        self._query_weights = weights * (self._list_sizes > 1)[self._lists]
 
-    def scores(self, row: int, query_terms: int) -> np.ndarray:
-        """Every text's BM25 score for a query of one text's weightiest terms among those that others have too."""
+    def scores(self, row: int) -> np.ndarray:
+        """Every text's BM25 score for a query of all the terms of one text."""
         own = slice(self._bounds[row], self._bounds[row + 1])
         lists = self._lists[own]
-        if len(lists) > query_terms:
-            lists = lists[self._query_weights[own].argpartition(-query_terms)[-query_terms:]]
         sizes = self._list_sizes[lists]
         postings = np.repeat(self._list_starts[lists] - sizes.cumsum() + sizes, sizes)
         postings += np.arange(len(postings))

@@ -41,12 +41,11 @@ _LATER_COPY = 1e6
 
 @dataclass(frozen=True)
 class PackSettings:
-    """``shard_bytes`` of text share an index and a task; a seed asks with its ``query_terms`` weightiest terms."""
+    """``shard_bytes`` of text share an index and a task."""
 
     window: int = 2048
     end_id: int = 1
     shard_bytes: int = 8 * 2**20
-    query_terms: int = 32
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, settings: PackSettings = PackSettings()) -> DataFrame:
@@ -193,7 +192,7 @@ def _fill_order(index: InvertedIndex, lengths: list[int], copies: np.ndarray, se
     order: list[int] = []
     filled = 0
     while len(order) < len(lengths):
-        scores = (index.scores(order[-1], settings.query_terms) if order else 0) - handicaps
+        scores = (index.scores(order[-1]) if order else 0) - handicaps
         # An empty window first takes a single document, as its seed.
         goal = filled + (-filled % settings.window or 1)
         while filled < goal and len(order) < len(lengths):

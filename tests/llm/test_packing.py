@@ -34,6 +34,22 @@ def _sequence_lengths(pieces: list) -> list[int]:
     return list(filled.values())
 
 
+def _long_texts(count: int) -> list[str]:
+    chance, words = random.Random(4), [f"w{number}" for number in range(3000)]
+    weights = [1 / (rank + 10) for rank in range(len(words))]
+    return [" ".join(chance.choices(words, weights, k=chance.randint(80, 300))) for _ in range(count)]
+
+
+def _formula_scores(texts: list[str]) -> np.ndarray:
+    """The BM25 score of every text (column) for all the words of every text (row)."""
+    bags = [Counter(text.split()) for text in texts]
+    words = sorted(set().union(*bags))
+    counts = np.array([[bag[word] for word in words] for bag in bags])
+    containing, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    idf = np.log(1 + (len(bags) - containing + 0.5) / (containing + 0.5))
+    return (counts > 0) @ (idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_in_batches_equals_encoding_each_whole_text(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 50)
@@ -59,7 +75,14 @@ def test_the_index_scores_like_the_bm25_formula():
     index = InvertedIndex(shouted[:20], CorpusStatistics(len(bags), round(average * len(bags)), frequencies))
     for row in range(20):
         expected = [sum(weight(word, bag) for word in bags[row]) for bag in bags[:20]]
-        assert np.allclose(index.scores(row, query_terms=100), expected)
+        assert np.allclose(index.scores(row), expected)
+
+
+def test_a_long_seed_ranks_its_neighbours_by_all_of_its_words(spark):
+    texts = _long_texts(60)
+    first = to_sequences(pack_documents(corpus(spark, texts), tokenizer_file())).orderBy("sequence_id").first()
+    ranked = [0, *1 + np.argsort(-_formula_scores(texts)[0, 1:])]
+    assert len(first.doc_ids) > 2 and first.doc_ids == ranked[: len(first.doc_ids)]
 
 
 def test_pieces_put_together_again_give_every_copy_of_every_document(spark):
