@@ -3,6 +3,7 @@
 A term is the hash of a word: a run of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,11 @@ FREQUENCY_CELLS = 2**18
 _TERM_BITS = 36
 _ENTRY_BITS = 63 - _TERM_BITS
 _K1, _B = 1.2, 0.75
+# Sums of multiples of this are exact in any order, so equal texts get equal scores in whichever shard they lie.
+_WEIGHT_UNIT = 2.0**-32
+_CELLS_AT_ONCE = 2**21
+# A matrix product handles about so many cells in the time that it takes to add one posting by itself.
+_CELLS_PER_POSTING = 150
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # Odd multipliers with well-mixed bits, those of SplitMix64.
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -55,12 +61,6 @@ class Terms:
         text_ends = len(margin) + np.cumsum([len(text) + 1 for text in encoded])
         return cls((mixed >> (64 - _TERM_BITS)).view(np.int64), np.diff(np.searchsorted(starts, text_ends), prepend=0))
 
-    def min_hashes(self) -> np.ndarray:
-        """Each text's least term, or 0. Two texts agree on it as often as their vocabularies overlap."""
-        least, worded = np.zeros(len(self.lengths), np.int64), self.lengths > 0
-        least[worded] = np.minimum.reduceat(self.terms, (self.lengths.cumsum() - self.lengths)[worded])
-        return least
-
     def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, term and count of each text's distinct terms, text by text."""
         rows = np.repeat(np.arange(len(self.lengths)) << _TERM_BITS, self.lengths)
@@ -68,38 +68,105 @@ class Terms:
         return pairs >> _TERM_BITS, pairs & (2**_TERM_BITS - 1), counts
 
 
+@dataclass(frozen=True)
 class InvertedIndex:
-    def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
-        sizes, keys, weights = map(np.concatenate, zip(*(_weighted(part, corpus) for part in in_parts(texts).chunks)))
-        self._bounds = np.concatenate([[0], sizes.cumsum()])
-
-        keys <<= _ENTRY_BITS
-        keys |= np.arange(len(keys), dtype=np.int32)
-        keys.sort()
-        entries = keys.astype(np.int32) & (2**_ENTRY_BITS - 1)
+    """For each of the sorted ``terms``, a list of ``sizes`` postings: the ``rows`` of its texts, with ``weights``.
+
+    ``lengths`` are the words of each text. The weights are plain counts until the index is ``weighted``.
+    """
+
+    terms: np.ndarray
+    sizes: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "InvertedIndex":
+        parts = []
+        for words in map(Terms.of, in_parts(texts).chunks):
+            rows, terms, counts = words.counted()
+            parts.append((np.bincount(rows, minlength=len(words.lengths)), terms, counts, words.lengths))
+        return cls._sorted(*map(np.concatenate, zip(*parts)))
+
+    @classmethod
+    def invert(cls, queries: list[np.ndarray]) -> "InvertedIndex":
+        """The index of some queries, each given by its distinct terms."""
+        sizes = np.array([len(query) for query in queries])
+        return cls._sorted(sizes, np.concatenate(queries), np.ones(sizes.sum(), np.uint8), sizes)
+
+    @classmethod
+    def _sorted(cls, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> "InvertedIndex":
+        keys = np.sort(terms << _ENTRY_BITS | np.arange(len(terms)))
+        entries = keys & (2**_ENTRY_BITS - 1)
         keys >>= _ENTRY_BITS
-        self._posting_rows = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[entries]
-        self._posting_weights = weights[entries]
-        self._list_starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        self._list_sizes = np.diff(self._list_starts, append=len(keys))
-
-        self._lists = np.empty(len(keys), np.int32)
-        self._lists[entries] = np.repeat(np.arange(len(self._list_sizes), dtype=np.int32), self._list_sizes)
-
-    def scores(self, row: int) -> np.ndarray:
-        """Every text's BM25 score for a query of all the terms of one text."""
-        own = slice(self._bounds[row], self._bounds[row + 1])
-        lists = self._lists[own]
-        sizes = self._list_sizes[lists]
-        postings = np.repeat(self._list_starts[lists] - sizes.cumsum() + sizes, sizes)
-        postings += np.arange(len(postings))
-        return np.bincount(self._posting_rows[postings], self._posting_weights[postings], len(self._bounds) - 1)
-
-
-def _weighted(texts: pa.Array, corpus: CorpusStatistics) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many distinct terms each text has, those terms, and their BM25 weights."""
-    words = Terms.of(texts)
-    rows, terms, counts = words.counted()
-    relative_lengths = words.lengths * (corpus.documents / max(corpus.words, 1))
-    weights = corpus.idf(terms) * counts * (_K1 + 1) / (counts + (_K1 * (1 - _B + _B * relative_lengths))[rows])
-    return np.bincount(rows, minlength=len(texts)), terms, weights.astype(np.float32)
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        rows = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)[entries]
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))[entries]
+        return cls(keys[starts], np.diff(starts, append=len(keys)).astype(np.int32), rows, counts, lengths)
+
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        return self.terms, self.sizes, self.rows, self.weights, self.lengths
+
+    def weighted(self, corpus: CorpusStatistics) -> "InvertedIndex":
+        """The same postings with their BM25 weights."""
+        relative_lengths = self.lengths * (corpus.documents / max(corpus.words, 1))
+        saturated = self.weights * (_K1 + 1) / (self.weights + (_K1 * (1 - _B + _B * relative_lengths))[self.rows])
+        weights = np.rint(np.repeat(corpus.idf(self.terms), self.sizes) * saturated / _WEIGHT_UNIT) * _WEIGHT_UNIT
+        return InvertedIndex(self.terms, self.sizes, self.rows, weights.astype(np.float32), self.lengths)
+
+    def terms_of(self, rows: np.ndarray) -> list[np.ndarray]:
+        """The distinct terms of each of the ascending ``rows``."""
+        wanted = np.zeros(len(self.lengths), bool)
+        wanted[rows] = True
+        postings = np.flatnonzero(wanted.take(self.rows))
+        terms, owners = self.terms[np.searchsorted(self.sizes.cumsum(), postings, side="right")], self.rows[postings]
+        order = owners.argsort(kind="stable")
+        return np.split(terms[order], np.searchsorted(owners[order], rows[1:]))
+
+    def scores(self, queries: "InvertedIndex", rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of ``rows``, each with a matrix of their scores (columns) for all the terms of every query.
+
+        Terms that many queries and texts share are summed by a matrix product, and the others posting by posting.
+        """
+        places = np.searchsorted(self.terms, queries.terms)
+        shared = np.flatnonzero(np.append(self.terms, -1)[places] == queries.terms)
+        asks, sizes = queries.sizes[shared].astype(np.int64), self.sizes[places[shared]]
+        ask_starts, starts = queries.sizes.cumsum()[shared] - asks, self.sizes.cumsum()[places[shared]] - sizes
+        height = len(queries.lengths)
+        dense = (asks > 1) & (asks * sizes * _CELLS_PER_POSTING > height * len(self.lengths))
+        slots = dense.cumsum() - 1
+        asked = np.zeros((height, dense.sum()))
+        asked[queries.rows[_ranges(ask_starts[dense], asks[dense])], np.repeat(slots[dense], asks[dense])] = 1
+
+        askers = queries.rows[_ranges(ask_starts[~dense], asks[~dense])]
+        wanted = np.repeat(np.flatnonzero(~dense), asks[~dense])[askers.argsort(kind="stable")]
+        wanted = np.split(wanted, np.bincount(askers, minlength=height).cumsum()[:-1])
+
+        postings = _ranges(starts, sizes)
+        places = np.full(len(self.lengths), -1, np.int32)
+        places[rows] = np.arange(len(rows))
+        places, all_weights = places.take(self.rows[postings]), self.weights[postings]
+        all_lists = np.repeat(np.arange(len(shared), dtype=np.int32), sizes)
+        step = max(1, _CELLS_AT_ONCE // max(asked.shape))
+        for start in range(0, len(rows), step):
+            some = rows[start : start + step]
+            inside = np.flatnonzero((start <= places) & (places < start + step))
+            lists, columns, weights = all_lists[inside], places[inside] - start, all_weights[inside]
+            common = np.flatnonzero(dense.take(lists))
+            held = np.zeros((asked.shape[1], len(some)))
+            held[slots[lists[common]], columns[common]] = weights[common]
+            scores = asked @ held
+            sizes = np.bincount(lists, minlength=len(shared))
+            starts = sizes.cumsum() - sizes
+            for sums, own in zip(scores, wanted):
+                postings = _ranges(starts[own], sizes[own])
+                sums += np.bincount(columns.take(postings), weights.take(postings), len(some))
+            yield some, scores
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes`` consecutive numbers from each start on."""
+    numbers = np.repeat(starts - sizes.cumsum() + sizes, sizes)
+    numbers += np.arange(len(numbers))
+    return numbers

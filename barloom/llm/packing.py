@@ -1,42 +1,46 @@
 """Packing related documents into training sequences by lexical retrieval (after Staniszewski et al., AAAI 2025).
 
-A first pass counts the corpus. Documents then go to the shards of a BM25 index by a min-hash of their vocabulary,
-so that similar ones tend to meet. In each shard a seed document retrieves unused neighbours, which fill its
-window in the order of their scores. The one that overflows is cut, and its rest seeds the next window, so only the
-last sequence of a shard needs padding. The texts cross the network once.
+Documents are dealt to the shards of a BM25 index and tokenized there. A seed document retrieves unused neighbours
+from all shards, which fill its window in the order of their scores. The one that overflows is cut, and its rest seeds
+the next window, so only the last sequence of such a chain needs padding. The search is exact, and its work grows
+with seeds times documents.
 """
 
+import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.expressions import aggregate, derive, project, union_all
-from barloom.llm.batches import in_parts
-from barloom.llm.bm25 import FREQUENCY_CELLS, CorpusStatistics, InvertedIndex, Terms
+from barloom.llm.bm25 import FREQUENCY_CELLS, CorpusStatistics, InvertedIndex
 from barloom.llm.frames import share, shuffle_partitions
+from barloom.llm.retrieval import asking, fill_windows
 from barloom.llm.tokens import TokenEncoder
 from barloom.operators.sizing import broadcast_if_small
 from barloom.sources.scratch import materialize
 
-_PIECES = (
-    "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,"
-    " ids binary"
+_INDEXED = (
+    "shard int, row bigint, doc_id bigint, copy bigint, words bigint, doc_tokens bigint, ids binary, arrays binary,"
+    " vocabulary array<struct<term bigint, texts int>>"
 )
 _ROW_BYTES = "(octet_length(text) + 64L)"
 # So many rows with one id may travel to one shard together.
 _ROWS_PER_ID = 8
-_TOPICS_PER_SHARD = 8
+_RUNS_PER_SHARD = 8
 _SHARDS_PER_TASK = 16
 _SEQUENCE_BITS = 32
-_FREQUENCY, _TOPIC_BYTES, _DOCUMENTS, _WORDS = range(4)
-# Outweighs any score, so that all first copies are packed before any second one.
-_LATER_COPY = 1e6
+# More chains need fewer steps, but each ends in a padded window.
+_WINDOWS_PER_CHAIN = 64
+_CHAINS_AT_ONCE = 2048
+_PLACES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -53,26 +57,33 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: PackSettings
 
     A document is its token ids followed by ``end_id``, ``doc_tokens`` in all. A piece holds ``length`` of them from
     ``start`` on, as little-endian 32-bit ``ids``, and lies at ``offset`` in the sequence ``sequence_id``. Every id lies
-    in exactly one piece, and the same corpus gives the same sequences.
+    in exactly one piece, and the same corpus gives the same sequences. The upper 32 bits of a
+    ``sequence_id`` number its chain.
 
     Null and empty texts are just the end id. Long texts run on through consecutive sequences. Equal scores go to
     the smaller ``doc_id``. Rows equal in id and text are each packed, numbered by ``copy`` from 0, and kept
     apart; null is an id like any other. Other columns are ignored, and an empty corpus gives no rows.
     """
     rows = project(docs, text="coalesce(text, '')", doc_id="cast(doc_id AS bigint)")
-    sized = project(rows, "text", size=_ROW_BYTES)
-    tallies = sized.mapInArrow(_tally, "kind tinyint, key bigint, amount bigint")
-    tallies = materialize(aggregate(tallies, ["kind", "key"], amount="sum(amount)"), "corpus-counts")
-    totals = dict(aggregate(tallies, ["kind"], amount="sum(amount)").collect())
-    corpus = share(docs, _statistics(tallies, totals))
+    shards = math.ceil((rows.selectExpr(f"sum({_ROW_BYTES})").first()[0] or 1) / settings.shard_bytes)
     encoder = share(docs, TokenEncoder(tokenizer_file))
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        return _pieces(shard, encoder.value, corpus.value, settings)
+    def index_shard(shard: pa.Table) -> pa.Table:
+        return _indexed(shard, encoder.value, settings.end_id)
 
-    runs = _runs(rows, settings.shard_bytes // _TOPICS_PER_SHARD)
-    routed = _routed(runs, tallies, totals.get(_TOPIC_BYTES, 1), settings.shard_bytes)
-    return routed.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    routed = _routed(_runs(rows, settings.shard_bytes // _RUNS_PER_SHARD), shards)
+    indexed = materialize(routed.groupBy("shard").applyInArrow(index_shard, _INDEXED), "indexed-documents")
+    counts = np.zeros((shards, 3), np.int64)
+    totals = aggregate(indexed, ["shard"], rows="count(*)", words="sum(words)", tokens="sum(doc_tokens)")
+    for shard, *amounts in totals.collect():
+        counts[shard] = amounts
+    documents, words, tokens = counts.sum(axis=0).tolist()
+    firsts = counts[:, 0].cumsum() - counts[:, 0]
+
+    chains = min(max(shards, tokens // (settings.window * _WINDOWS_PER_CHAIN)), _CHAINS_AT_ONCE) if shards > 1 else 1
+    with asking(_weighted_shards(indexed, firsts, documents, words), shards) as ask:
+        places = _stored(docs.sparkSession, fill_windows(ask, documents, chains, settings.window), firsts)
+    return _pieces(indexed.join(broadcast_if_small(places), ["shard", "row"]), settings.window)
 
 
 def to_sequences(pieces: DataFrame, window: int = PackSettings.window, pad_id: int = 0) -> DataFrame:
@@ -83,34 +94,6 @@ def to_sequences(pieces: DataFrame, window: int = PackSettings.window, pad_id: i
     return project(ordered, "sequence_id", ids=padded, doc_ids="parts.doc_id", lengths="parts.length")
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's share of the document frequencies, of the bytes per min-hash, and of the totals."""
-
-    def amounts(kind: int, keys: np.ndarray | list[int], values: np.ndarray | list[int]) -> pa.RecordBatch:
-        return pa.record_batch({"kind": np.full(len(keys), kind, np.int8), "key": keys, "amount": values})
-
-    frequencies = np.zeros(FREQUENCY_CELLS, np.int64)
-    documents = words = 0
-    for batch in batches:
-        topics = []
-        for terms in map(Terms.of, in_parts(batch["text"]).chunks):
-            frequencies += np.bincount(terms.counted()[1] % FREQUENCY_CELLS, minlength=FREQUENCY_CELLS)
-            words += len(terms.terms)
-            topics.append(terms.min_hashes())
-        documents += len(batch)
-        yield amounts(_TOPIC_BYTES, np.concatenate(topics), batch["size"].to_numpy())
-    yield amounts(_FREQUENCY, np.flatnonzero(frequencies), frequencies[frequencies > 0])
-    yield amounts(_DOCUMENTS, [0], [documents])
-    yield amounts(_WORDS, [0], [words])
-
-
-def _statistics(tallies: DataFrame, totals: dict[int, int]) -> CorpusStatistics:
-    cells = tallies.where(f"kind = {_FREQUENCY}").select("key", "amount").toArrow()
-    frequencies = np.zeros(FREQUENCY_CELLS, np.int64)
-    frequencies[cells["key"].to_numpy()] = cells["amount"].to_numpy()
-    return CorpusStatistics(totals.get(_DOCUMENTS, 0), totals.get(_WORDS, 0), frequencies)
-
-
 def _runs(rows: DataFrame, run_bytes: int) -> DataFrame:
     """Rows that each stand for a number of ``copies``, from ``first_copy`` on.
 
@@ -130,20 +113,11 @@ def _runs(rows: DataFrame, run_bytes: int) -> DataFrame:
     return union_all([single.join(common, same_id, "left_anti"), runs.drop("rows")])
 
 
-def _routed(runs: DataFrame, tallies: DataFrame, total_bytes: int, shard_bytes: int) -> DataFrame:
-    """Runs by ``shard``, dealt evenly to tasks. A min-hash that would crowd a shard is salted by its size."""
-
-    @F.arrow_udf("bigint")
-    def min_hash(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([Terms.of(part).min_hashes() for part in in_parts(texts).chunks]))
-
-    salts = f"ceil(amount * {_TOPICS_PER_SHARD} / {shard_bytes})"
-    crowded = project(tallies.where(f"kind = {_TOPIC_BYTES}"), topic="key", salts=salts).where("salts > 1")
-    topics = runs.withColumn("topic", min_hash("text")).join(broadcast_if_small(crowded), "topic", "left")
-    shards = math.ceil(total_bytes / shard_bytes)
-    shard = f"int(pmod(xxhash64(topic, pmod(xxhash64(doc_id, scatter), salts)), {shards}))"
+def _routed(runs: DataFrame, shards: int) -> DataFrame:
+    """Runs by ``shard``, dealt evenly to tasks."""
+    shard = f"int(pmod(xxhash64(doc_id, scatter), {shards}))"
     tasks = max(min(shards, shuffle_partitions(runs)), shards // _SHARDS_PER_TASK)
-    return project(topics, "doc_id", "text", "first_copy", "copies", shard=shard).repartitionById(tasks, "shard")
+    return project(runs, "doc_id", "text", "first_copy", "copies", shard=shard).repartitionById(tasks, "shard")
 
 
 def _documents(runs: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray]:
@@ -157,47 +131,73 @@ def _documents(runs: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray]:
     return doc_ids, texts, first_copies.to_numpy() + np.arange(len(rows)) - np.searchsorted(groups, groups)
 
 
-def _pieces(shard: pa.Table, encoder: TokenEncoder, corpus: CorpusStatistics, settings: PackSettings) -> pa.Table:
+def _indexed(shard: pa.Table, encoder: TokenEncoder, end_id: int) -> pa.Table:
+    """A row per document with its token ids. The first also holds the shard's index and its vocabulary."""
     doc_ids, texts, copies = _documents(shard)
     tokens = encoder.encode(texts)
     # Arrow would keep the encoder's working memory to itself while numpy builds the index.
     pa.default_memory_pool().release_unused()
     lengths = tokens.value_lengths().to_numpy().astype(np.int64) + 1
-    order = _fill_order(InvertedIndex(texts, corpus), lengths.tolist(), copies, settings)
-
-    ordered = tokens.take(order)
-    stream = np.insert(ordered.flatten().to_numpy(), ordered.offsets[1:], settings.end_id).astype("<u4", copy=False)
-    doc_starts = lengths[order].cumsum() - lengths[order]
-    cuts = np.union1d(doc_starts, np.arange(0, len(stream), settings.window))
-    places = np.searchsorted(doc_starts, cuts, side="right") - 1
-    bounds = np.append(cuts, len(stream))
-    ids = pa.Array.from_buffers(pa.large_binary(), len(cuts), [None, pa.py_buffer(4 * bounds), pa.py_buffer(stream)])
+    stream = np.insert(tokens.flatten().to_numpy(), (lengths - 1).cumsum(), end_id).astype("<u4", copy=False)
+    bounds = 4 * np.append(0, lengths.cumsum())
+    ids = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(stream)])
+
+    index, arrays = InvertedIndex.of(texts), io.BytesIO()
+    np.savez(arrays, *index.arrays(), doc_ids.fill_null(2**63 - 1).to_numpy(), copies, lengths)
+    vocabulary = pa.StructArray.from_arrays([index.terms, index.sizes], ["term", "texts"])
     return pa.table(
         {
-            "doc_id": doc_ids.take(order[places]),
-            "copy": copies[order[places]],
-            "start": cuts - doc_starts[places],
-            "length": np.diff(bounds),
-            "doc_tokens": lengths[order[places]],
-            "sequence_id": (shard["shard"][0].as_py() << _SEQUENCE_BITS) + cuts // settings.window,
-            "offset": cuts % settings.window,
+            "shard": pa.repeat(shard["shard"][0], len(texts)),
+            "row": np.arange(len(texts)),
+            "doc_id": doc_ids,
+            "copy": copies,
+            "words": index.lengths,
+            "doc_tokens": lengths,
             "ids": ids.cast(pa.binary()),
+            "arrays": pa.array([arrays.getvalue(), *[None] * (len(texts) - 1)], pa.binary()),
+            "vocabulary": pa.ListArray.from_arrays([0, *[len(vocabulary)] * len(texts)], vocabulary),
         }
     )
 
 
-def _fill_order(index: InvertedIndex, lengths: list[int], copies: np.ndarray, settings: PackSettings) -> np.ndarray:
-    """The documents in the order in which they fill the windows."""
-    handicaps = _LATER_COPY * copies
-    order: list[int] = []
-    filled = 0
-    while len(order) < len(lengths):
-        scores = (index.scores(order[-1]) if order else 0) - handicaps
-        # An empty window first takes a single document, as its seed.
-        goal = filled + (-filled % settings.window or 1)
-        while filled < goal and len(order) < len(lengths):
-            best = int(scores.argmax())
-            scores[best], handicaps[best] = -np.inf, np.inf
-            order.append(best)
-            filled += lengths[best]
-    return np.array(order)
+def _weighted_shards(indexed: DataFrame, firsts: np.ndarray, documents: int, words: int) -> RDD:
+    """The shards as the search takes them, weighted by the statistics of the whole corpus."""
+    heads = indexed.where("row = 0")
+    terms = heads.selectExpr("shard", "inline(vocabulary)")
+    cells = aggregate(terms, [f"term % {FREQUENCY_CELLS} AS cell"], texts="sum(texts)").toArrow()
+    frequencies = np.zeros(FREQUENCY_CELLS, np.int64)
+    frequencies[cells["cell"].to_numpy()] = cells["texts"].to_numpy()
+
+    def weighted(head: tuple) -> tuple:
+        shard, arrays = head
+        *index, doc_ids, copies, tokens = np.load(io.BytesIO(arrays)).values()
+        index = InvertedIndex(*index).weighted(CorpusStatistics(documents, words, frequencies))
+        return int(firsts[shard]), index.arrays(), doc_ids, copies, tokens
+
+    return heads.select("shard", "arrays").rdd.map(weighted)
+
+
+def _stored(spark: SparkSession, places: Iterator[tuple[int, int, int]], firsts: np.ndarray) -> DataFrame:
+    """Each document's ``chain`` and ``position`` by ``shard`` and ``row``, written out as they are decided."""
+    schema = "shard bigint, row bigint, chain bigint, position bigint"
+    parts = []
+    while len(some := np.fromiter(islice(places, _PLACES_AT_ONCE), np.dtype((np.int64, 3)))):
+        numbers, chains, positions = some.T
+        shards = np.searchsorted(firsts, numbers, side="right") - 1
+        part = pa.table({"shard": shards, "row": numbers - firsts[shards], "chain": chains, "position": positions})
+        parts.append(materialize(spark.createDataFrame(part, schema), "places"))
+    return union_all(parts or [spark.createDataFrame([], schema)])
+
+
+def _pieces(placed: DataFrame, window: int) -> DataFrame:
+    """Cut the documents where the windows of their chain end."""
+    cut = derive(placed, nth=f"explode(sequence(position DIV {window}, (position + doc_tokens - 1) DIV {window}))")
+    cut = derive(cut, start=f"greatest(nth * {window} - position, 0L)")
+    cut = derive(cut, length=f"least((nth + 1) * {window} - position, doc_tokens) - start")
+    return project(
+        cut,
+        *("doc_id", "copy", "start", "length", "doc_tokens"),
+        sequence_id=f"shiftleft(chain, {_SEQUENCE_BITS}) + nth",
+        offset=f"(position + start) % {window}",
+        ids="substring(ids, int(4 * start + 1), int(4 * length))",
+    )

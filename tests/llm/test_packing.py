@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from barloom.llm import queries, tokens
+from barloom.llm import queries, retrieval, tokens
 from barloom.llm.bm25 import FREQUENCY_CELLS, CorpusStatistics, InvertedIndex, Terms
 from barloom.llm.packing import PackSettings, pack_documents, to_sequences
 from barloom.llm.recipe import tokenizer_file
@@ -72,10 +72,11 @@ def test_the_index_scores_like_the_bm25_formula():
 
     shouted = pa.array([text.replace("ba", "BA").replace(" ", ", ") if n % 2 else text for n, text in enumerate(texts)])
     frequencies = np.bincount(Terms.of(shouted).counted()[1] % FREQUENCY_CELLS, minlength=FREQUENCY_CELLS)
-    index = InvertedIndex(shouted[:20], CorpusStatistics(len(bags), round(average * len(bags)), frequencies))
+    index = InvertedIndex.of(shouted[:20]).weighted(CorpusStatistics(len(bags), round(average * len(bags)), frequencies))
+    [(_, scores)] = index.scores(InvertedIndex.invert(index.terms_of(np.arange(20))), np.arange(20))
     for row in range(20):
         expected = [sum(weight(word, bag) for word in bags[row]) for bag in bags[:20]]
-        assert np.allclose(index.scores(row), expected)
+        assert np.allclose(scores[row], expected)
 
 
 def test_a_long_seed_ranks_its_neighbours_by_all_of_its_words(spark):
@@ -85,6 +86,33 @@ def test_a_long_seed_ranks_its_neighbours_by_all_of_its_words(spark):
     assert len(first.doc_ids) > 2 and first.doc_ids == ranked[: len(first.doc_ids)]
 
 
+@pytest.mark.parametrize("page", [None, 2])
+def test_every_seed_takes_the_best_unused_documents_of_all_shards(spark, monkeypatch, page):
+    if page:
+        monkeypatch.setattr(retrieval, "_LEAST_PAGE", page)
+        monkeypatch.setattr(retrieval, "_LARGEST_PAGE", page)
+    texts = _long_texts(40)
+    pieces = pack_documents(corpus(spark, texts), tokenizer_file(), PackSettings(shard_bytes=10_000))
+    found = defaultdict(list)
+    for sequence_id, _, doc_id in tuples(pieces.where("start = 0"), "sequence_id", "offset", "doc_id"):
+        found[sequence_id >> 32].append(doc_id)
+
+    scores, lengths = _formula_scores(texts), np.array([len(ids) + 1 for ids in _token_ids(texts, tokenizer_file())])
+    chains = {chain: [chain] for chain in range(len(found))}
+    seeds, unused = list(chains), set(range(len(chains), len(texts)))
+    while unused:
+        offers = [sorted(unused, key=lambda doc_id: -scores[seed, doc_id])[:page] for seed in seeds]
+        for chain, members in chains.items():
+            room = -lengths[members].sum() % 2048 or 1
+            while room > 0 and unused.intersection(offers[chain]):
+                members.append(max(unused, key=lambda doc_id: scores[seeds[chain], doc_id]))
+                unused.remove(members[-1])
+                room -= lengths[members[-1]]
+            if room <= 0:
+                seeds[chain] = members[-1]
+    assert len(found) > 2 and found == chains
+
+
 def test_pieces_put_together_again_give_every_copy_of_every_document(spark):
     chance = random.Random(1)
     texts = [*ODD_TEXTS, *(prose(chance, chance.randint(1, 90)) for _ in range(200)), *["the same text"] * 100]
