@@ -11,9 +11,6 @@ import pyarrow as pa
 
 from barloom.llm.batches import in_parts
 
-# Document frequencies are counted in this many hashed cells, which bounds the table that every task receives.
-FREQUENCY_CELLS = 2**18
-
 _TERM_BITS = 36
 _ENTRY_BITS = 63 - _TERM_BITS
 _K1, _B = 1.2, 0.75
@@ -29,13 +26,14 @@ _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB],
 
 @dataclass(frozen=True)
 class CorpusStatistics:
+    """``frequencies`` says for each term of one shard, in their order, how many documents of the corpus have it."""
+
     documents: int
     words: int
     frequencies: np.ndarray
 
-    def idf(self, terms: np.ndarray) -> np.ndarray:
-        containing = np.minimum(self.frequencies[terms % FREQUENCY_CELLS], self.documents)
-        return np.log1p((self.documents - containing + 0.5) / (containing + 0.5))
+    def idf(self) -> np.ndarray:
+        return np.log1p((self.documents - self.frequencies + 0.5) / (self.frequencies + 0.5))
 
 
 @dataclass(frozen=True)
@@ -112,7 +110,7 @@ class InvertedIndex:
         """The same postings with their BM25 weights."""
         relative_lengths = self.lengths * (corpus.documents / max(corpus.words, 1))
         saturated = self.weights * (_K1 + 1) / (self.weights + (_K1 * (1 - _B + _B * relative_lengths))[self.rows])
-        weights = np.rint(np.repeat(corpus.idf(self.terms), self.sizes) * saturated / _WEIGHT_UNIT) * _WEIGHT_UNIT
+        weights = np.rint(np.repeat(corpus.idf(), self.sizes) * saturated / _WEIGHT_UNIT) * _WEIGHT_UNIT
         return InvertedIndex(self.terms, self.sizes, self.rows, weights.astype(np.float32), self.lengths)
 
     def terms_of(self, rows: np.ndarray) -> list[np.ndarray]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.expressions import aggregate, derive, project, union_all
-from barloom.llm.bm25 import FREQUENCY_CELLS, CorpusStatistics, InvertedIndex
+from barloom.llm.bm25 import CorpusStatistics, InvertedIndex
 from barloom.llm.frames import share, shuffle_partitions
 from barloom.llm.retrieval import asking, fill_windows
 from barloom.llm.tokens import TokenEncoder
@@ -162,19 +162,22 @@ def _indexed(shard: pa.Table, encoder: TokenEncoder, end_id: int) -> pa.Table:
 
 def _weighted_shards(indexed: DataFrame, firsts: np.ndarray, documents: int, words: int) -> RDD:
     """The shards as the search takes them, weighted by the statistics of the whole corpus."""
+    tasks = min(len(firsts), indexed.sparkSession.sparkContext.defaultParallelism)
     heads = indexed.where("row = 0")
     terms = heads.selectExpr("shard", "inline(vocabulary)")
-    cells = aggregate(terms, [f"term % {FREQUENCY_CELLS} AS cell"], texts="sum(texts)").toArrow()
-    frequencies = np.zeros(FREQUENCY_CELLS, np.int64)
-    frequencies[cells["cell"].to_numpy()] = cells["texts"].to_numpy()
+    # A term has at most one row per shard, so even the commonest word is no hot key.
+    counted = derive(terms, frequency="sum(texts) OVER (PARTITION BY term)").repartitionById(tasks, "shard")
+    listed = aggregate(counted, ["shard"], terms="collect_list(struct(term, frequency))")
+    frequencies = project(listed, "shard", frequencies="sort_array(terms).frequency")
 
     def weighted(head: tuple) -> tuple:
-        shard, arrays = head
+        shard, arrays, containing = head
         *index, doc_ids, copies, tokens = np.load(io.BytesIO(arrays)).values()
-        index = InvertedIndex(*index).weighted(CorpusStatistics(documents, words, frequencies))
+        index = InvertedIndex(*index).weighted(CorpusStatistics(documents, words, np.array(containing or [])))
         return int(firsts[shard]), index.arrays(), doc_ids, copies, tokens
 
-    return heads.select("shard", "arrays").rdd.map(weighted)
+    postings = heads.select("shard", "arrays").repartitionById(tasks, "shard")
+    return postings.join(frequencies.hint("shuffle_merge"), "shard", "left").rdd.map(weighted)
 
 
 def _stored(spark: SparkSession, places: Iterator[tuple[int, int, int]], firsts: np.ndarray) -> DataFrame:

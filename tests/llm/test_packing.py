@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from barloom.llm import queries, retrieval, tokens
-from barloom.llm.bm25 import FREQUENCY_CELLS, CorpusStatistics, InvertedIndex, Terms
+from barloom.llm.bm25 import CorpusStatistics, InvertedIndex, Terms
 from barloom.llm.packing import PackSettings, pack_documents, to_sequences
 from barloom.llm.recipe import tokenizer_file
 from barloom.llm.tokens import TokenEncoder
@@ -71,8 +71,10 @@ def test_the_index_scores_like_the_bm25_formula():
         return idf * bag[word] * 2.2 / (bag[word] + 1.2 * (0.25 + 0.75 * bag.total() / average))
 
     shouted = pa.array([text.replace("ba", "BA").replace(" ", ", ") if n % 2 else text for n, text in enumerate(texts)])
-    frequencies = np.bincount(Terms.of(shouted).counted()[1] % FREQUENCY_CELLS, minlength=FREQUENCY_CELLS)
-    index = InvertedIndex.of(shouted[:20]).weighted(CorpusStatistics(len(bags), round(average * len(bags)), frequencies))
+    terms, frequencies = np.unique(Terms.of(shouted).counted()[1], return_counts=True)
+    index = InvertedIndex.of(shouted[:20])
+    frequencies = frequencies[np.isin(terms, index.terms)]
+    index = index.weighted(CorpusStatistics(len(bags), round(average * len(bags)), frequencies))
     [(_, scores)] = index.scores(InvertedIndex.invert(index.terms_of(np.arange(20))), np.arange(20))
     for row in range(20):
         expected = [sum(weight(word, bag) for word in bags[row]) for bag in bags[:20]]
@@ -113,6 +115,15 @@ def test_every_seed_takes_the_best_unused_documents_of_all_shards(spark, monkeyp
     assert len(found) > 2 and found == chains
 
 
+def test_a_rare_word_stays_rare_beside_a_common_one_with_a_similar_hash(spark):
+    words = np.array([f"w{number}" for number in range(3000)])
+    endings = Terms.of(pa.array(words)).terms % 2**18
+    rare, common = words[endings == np.bincount(endings).argmax()][:2]
+    texts = [f"{rare} middling", "middling one", "middling two", f"{rare} three", *[f"{common} four"] * 20]
+    sequence = to_sequences(pack_documents(corpus(spark, texts), tokenizer_file())).first()
+    assert sequence.doc_ids[:4] == [0, 3, 1, 2]
+
+
 def test_pieces_put_together_again_give_every_copy_of_every_document(spark):
     chance = random.Random(1)
     texts = [*ODD_TEXTS, *(prose(chance, chance.randint(1, 90)) for _ in range(200)), *["the same text"] * 100]
