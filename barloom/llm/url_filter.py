@@ -69,9 +69,10 @@ def filter_urls(
 def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``trust`` and ``distrust`` of every host, from distinct links (``host``, ``target``) and seed weights.
 
-    The seeds' weight spreads in waves that lose ``1 - damping`` at each step, until less than ``tolerance`` of it
-    is left. Normalizing the sum of the waves equals returning to the seeds from hosts without links. Each wave
-    is stored. The links stay in place while the waves move, and those of a host with very many are shared among tasks.
+    The seeds' weight spreads in waves that lose ``1 - damping`` at each step, until all later waves together could
+    not move any host's score by more than ``tolerance``; the average host scores 1. Normalizing the sum of the waves
+    equals returning to the seeds from hosts without links. Each wave is stored. The links stay in place while the
+    waves move, and those of a host with very many are shared among tasks.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
@@ -80,21 +81,23 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
     degrees = materialize(aggregate(steps, ["kind", "host"], degree="count(*)"), "host-degrees")
     hubs = HotKeys(degrees, ["kind", "host"], "degree")
     steps = materialize(hubs.join(steps, degrees, "target"), "host-steps")
+    hosts = [seeds.select("host"), degrees.select("host")]
+    host_count = union_all(hosts).distinct().count()
 
     waves = [seeds.unpivot("host", list(_SEEDED_BY), "kind", "mass").where("mass > 0")]
-    seeded = moving = totals = _mass_by_kind(waves[0])
+    moving = totals = _mass_by_kind(waves[0])
+    # All that a wave has yet to pass on may reach a single host.
+    reach = host_count * damping / (1 - damping)
     passed_on = f"sum(mass / degree) * {literal(float(damping))}"
     with hubs.repeated_join(steps, "target") as along_links:
-        while any(mass > tolerance * seeded[kind] for kind, mass in moving.items()):
+        while any(mass * reach > tolerance * totals[kind] for kind, mass in moving.items()):
             wave = aggregate(along_links(waves[-1]), ["kind", "target AS host"], mass=passed_on)
             waves.append(materialize(wave, "wave"))
             moving = _mass_by_kind(waves[-1])
             totals = {kind: total + moving.get(kind, 0.0) for kind, total in totals.items()}
 
-    hosts = [seeds.select("host"), degrees.select("host")]
     shares = {kind: f"sum(if(kind = '{kind}', mass, 0D)) / {literal(totals.get(kind, 1.0))}" for kind in _SEEDED_BY}
     ranks = materialize(aggregate(union_all(waves + hosts), ["host"], **shares), "host-ranks")
-    host_count = ranks.count()
     return derive(ranks, **{kind: f"{kind} * {host_count}" for kind in _SEEDED_BY})
 
 

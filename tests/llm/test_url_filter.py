@@ -63,6 +63,16 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert {row.host for row in judged if row.trust > 0} == {"good.test", "friend.test"}
 
 
+def test_distrust_runs_along_a_chain_beside_thousands_of_unlinked_seeds(spark):
+    # The sites are made up for the test.
+    url = "concat('http://h', id, if(id < 2000, '.spam.test/', '.test/')) AS url"
+    html = "CASE id WHEN 9998 THEN '<a href=//h0.spam.test>' WHEN 9999 THEN '<a href=//h9998.test>' END AS html"
+    pages = spark.range(10_000).selectExpr("id AS page_id", url, html)
+    last = filter_urls(pages, rule_table(spark, [("block", "spam.test/")])).where("page_id = 9999").first()
+    assert last.verdict == "block"
+    assert last.distrust == pytest.approx(10_000 * 0.85**2 / (2000 + 0.85 + 0.85**2), abs=1e-3)
+
+
 def test_scores_equal_dense_personalized_page_rank_on_a_graph_with_a_hub_and_cycles(spark):
     chance, hosts, damping = random.Random(0), 40, 0.3
     edges = {tuple(chance.sample(range(30), 2)) for _ in range(50)} | {(0, other) for other in range(1, 35)}
