@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD
 from tokenizers import Tokenizer
 
-from barloom.llm import queries, retrieval, tokens
+from barloom.llm import packing, queries, retrieval, tokens
 from barloom.llm.bm25 import CorpusStatistics, InvertedIndex, Terms
 from barloom.llm.packing import PackSettings, pack_documents, to_sequences
 from barloom.llm.recipe import tokenizer_file
@@ -115,6 +116,25 @@ def test_every_seed_takes_the_best_unused_documents_of_all_shards(spark, monkeyp
     assert len(found) > 2 and found == chains
 
 
+def test_the_submitting_machine_gets_few_candidates_at_once_and_the_sequences_stay_the_same(spark, monkeypatch):
+    docs, settings = corpus(spark, _long_texts(40)), PackSettings(shard_bytes=10_000)
+    all_at_once = tuples(pack_documents(docs, tokenizer_file(), settings))
+    collect, fetched = RDD.collect, []
+
+    def counting(rdd: RDD) -> list:
+        answers = collect(rdd)
+        values = [answer[1] if isinstance(answer, tuple) else answer for answer in answers]
+        fetched.append(sum(len(value.get("score", ())) for value in values if isinstance(value, dict)))
+        return answers
+
+    monkeypatch.setattr(RDD, "collect", counting)
+    monkeypatch.setattr(retrieval, "_CANDIDATES_AT_ONCE", 128)
+    monkeypatch.setattr(retrieval, "_SEEDS_PER_MERGE", 1)
+    monkeypatch.setattr(packing, "_PLACES_AT_ONCE", 16)
+    assert tuples(pack_documents(docs, tokenizer_file(), settings)) == all_at_once
+    assert 0 < max(fetched) <= 128
+
+
 def test_a_rare_word_stays_rare_beside_a_common_one_with_a_similar_hash(spark):
     words = np.array([f"w{number}" for number in range(3000)])
     endings = Terms.of(pa.array(words)).terms % 2**18
