@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark import RDD
 from tokenizers import Tokenizer
 
 from barloom.llm import packing, queries, retrieval, tokens
@@ -119,22 +118,36 @@ def test_every_seed_takes_the_best_unused_documents_of_all_shards(spark, monkeyp
 def test_the_submitting_machine_gets_few_candidates_at_once_and_the_sequences_stay_the_same(spark, monkeypatch):
     docs, settings = corpus(spark, _long_texts(40)), PackSettings(shard_bytes=10_000)
     all_at_once = tuples(pack_documents(docs, tokenizer_file(), settings))
-    collect, fetched = RDD.collect, []
+    to_arrow, fetched = type(docs).toArrow, []
 
-    def counting(rdd: RDD) -> list:
-        answers = collect(rdd)
-        values = [answer[1] if isinstance(answer, tuple) else answer for answer in answers]
-        fetched.append(sum(len(value.get("score", ())) for value in values if isinstance(value, dict)))
-        return answers
+    def counting(rows) -> pa.Table:
+        fetched.append(len(table := to_arrow(rows)))
+        return table
 
-    monkeypatch.setattr(RDD, "collect", counting)
+    monkeypatch.setattr(type(docs), "toArrow", counting)
     monkeypatch.setattr(retrieval, "_CANDIDATES_AT_ONCE", 128)
-    monkeypatch.setattr(retrieval, "_SEEDS_PER_MERGE", 1)
     monkeypatch.setattr(packing, "_PLACES_AT_ONCE", 16)
     assert tuples(pack_documents(docs, tokenizer_file(), settings)) == all_at_once
     assert 0 < max(fetched) <= 128
 
 
+def test_a_task_weighs_and_searches_only_a_few_shards_however_many_there_are(spark, monkeypatch):
+    loads = []
+
+    def watching(shards, *others):
+        assert "collect_list" not in shards._jdf.queryExecution().optimizedPlan().toString()
+        loads.extend(Counter(tuples(shards, "spark_partition_id()")).values())
+        return retrieval.asking(shards, *others)
+
+    monkeypatch.setattr(packing, "asking", watching)
+    monkeypatch.setattr(packing, "_SHARDS_PER_TASK", 2)
+    cores = spark.sparkContext.defaultParallelism
+    texts = [f"word{number % 7} and word{number}" for number in range(30 * cores)]
+    pieces = pack_documents(corpus(spark, texts), tokenizer_file(), PackSettings(shard_bytes=850))
+    assert pieces.where("start = 0").count() == len(texts)
+    assert sum(loads) > 2 * cores and max(loads) <= 2
+
+
 def test_a_rare_word_stays_rare_beside_a_common_one_with_a_similar_hash(spark):
     words = np.array([f"w{number}" for number in range(3000)])
     endings = Terms.of(pa.array(words)).terms % 2**18
