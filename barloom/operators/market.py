@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import derive, literal, one_of, project
 from barloom.operators.ranking import with_cuts_below, with_standing
 from barloom.operators.signals import bars_needed_for_last, bars_needed_since, last_value_needed, ticker_signals
-from barloom.operators.sizing import broadcast_if_small, fixed_row_bytes, measured, slices_per_date, spread_if_small
-from barloom.operators.staging import stage_prices
+from barloom.operators.sizing import (
+    broadcast_if_small,
+    fixed_row_bytes,
+    is_large,
+    measured,
+    slices_per_date,
+    sorting_tasks,
+    spread_if_small,
+)
+from barloom.operators.staging import Census, stage_prices
 from barloom.schemas import BAR_KEY, BAR_VALUES
 from barloom.settings import DEFAULT_BENCHMARK, SignalSettings
 from barloom.sources.scratch import materialize
@@ -56,6 +64,7 @@ class Market:
 
     The prices are raw versions, unless ``staged`` says that they are clean bars already. Only the benchmark and
     the relative returns need the map. ``recent`` may offer fewer prices that suffice for the signals from a date on.
+    ``few_tickers`` spares the count of rows by which a large market's tasks are sized.
     """
 
     prices: DataFrame
@@ -63,6 +72,7 @@ class Market:
     settings: SignalSettings = SignalSettings()
     staged: bool = False
     recent: Callable[[date], DataFrame] | None = None
+    few_tickers: bool = False
 
     def bars(self, up_to: str = BAR_VALUES[-1]) -> DataFrame:
         """The clean bars, with at least their values ``up_to`` the given one."""
@@ -81,9 +91,10 @@ class Market:
         """
         if since and self.recent:
             return replace(self, prices=self.recent(since), recent=None).signals(names, since)
-        bars = self.bars(up_to=last_value_needed(names))
+        tasks = sorting_tasks(self.prices, self._census.rows, len(names)) if self._census else None
+        bars = self._bars_by_ticker(last_value_needed(names), tasks)
         own = self._own(bars_needed_since(bars, since, self.settings) if since else bars, names)
-        return self._compared(own.where(f"date >= {literal(since)}") if since else own, names)
+        return self._compared(own.where(f"date >= {literal(since)}") if since else own, names, tasks)
 
     def latest_signals(self, names: Sequence[str]) -> DataFrame:
         """The rows of ``signals`` on the last date that has any signal, computed from each ticker's last bars.
@@ -105,6 +116,16 @@ class Market:
         renamed = {f"benchmark_{name}": name for name in returns}
         return project(self._funds[0].signals(returns), "date", benchmark="ticker", **renamed)
 
+    @cached_property
+    def _census(self) -> Census | None:
+        return Census.of(self.prices) if not self.few_tickers and is_large(self.prices) else None
+
+    def _bars_by_ticker(self, up_to: str, tasks: int | None) -> DataFrame:
+        """Signals make narrow rows wide, so a large market goes to tasks that are sized for the wide ones."""
+        if not tasks:
+            return self.bars(up_to)
+        return self.prices.repartition(tasks, "ticker") if self.staged else self._census.bars_by_ticker(up_to, tasks)
+
     @cached_property
     def _funds(self) -> tuple["Market", list[str] | None]:
         """The market of the benchmarks alone, and their names if these are few enough to filter the scan by."""
@@ -113,7 +134,7 @@ class Market:
         benchmarks = mapped.union(fallback).dropna().distinct()
         names = [row.ticker for row in benchmarks.take(_LISTED_BENCHMARKS + 1)]
         if len(names) <= _LISTED_BENCHMARKS:
-            return replace(self, prices=self.prices.where(one_of("ticker", names))), names
+            return replace(self, prices=self.prices.where(one_of("ticker", names)), few_tickers=True), names
         return replace(self, prices=self.prices.join(broadcast_if_small(benchmarks), "ticker", "left_semi")), None
 
     def _sized_benchmark_returns(self, returns: Sequence[str]) -> tuple[DataFrame, bool]:
@@ -132,11 +153,15 @@ class Market:
             inputs.append("benchmark")
         return ticker_signals(bars, inputs, self.settings)
 
-    def _compared(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    def _compared(self, frame: DataFrame, names: Sequence[str], tasks: int | None = None) -> DataFrame:
         ranks = {name: _own_input(name) for name in names if name in rank_names(self.settings)}
         relatives = {name: _own_input(name) for name in names if name in RELATIVE_RETURNS}
 
         def ranked(rows: DataFrame) -> DataFrame:
+            if ranks and tasks and self.slices == 1:
+                # Dates are few and large: dealt in turn, they do not pile up in a task as hashed ones would.
+                dealt = derive(rows, _day="unix_date(date)").repartitionById(tasks, "_day")
+                return with_standing(dealt, ["_day"], list(ranks.values()))
             return with_standing(rows, ["date"], list(ranks.values()), self.slices) if ranks else rows
 
         if relatives:

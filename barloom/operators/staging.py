@@ -50,10 +50,14 @@ def values_up_to(last: str) -> tuple[str, ...]:
 
 def newest_prices(raw_prices: DataFrame, up_to: str = BAR_VALUES[-1]) -> DataFrame:
     """The newest version of each bar across sources, uncleaned."""
+    if _LOT in raw_prices.columns:
+        return _newest_bars(raw_prices, up_to, _LOT)
+    return _newest_bars(spread_if_small(raw_prices), up_to)
+
+
+def _newest_bars(versions: DataFrame, up_to: str, *dealt_by: str) -> DataFrame:
     values = values_up_to(up_to)
-    lots = [_LOT] if _LOT in raw_prices.columns else []
-    versions = without_nan(raw_prices if lots else spread_if_small(raw_prices))
-    chosen = newest(versions, [*lots, "ticker", "date"], [*LOAD_ORDER, *values])
+    chosen = newest(without_nan(versions), ["ticker", "date", *dealt_by], [*LOAD_ORDER, *values])
     return chosen.selectExpr(*BAR_KEY, *values, *PROVENANCE)
 
 
@@ -79,6 +83,10 @@ class Census:
         )
         return cls(versions, *totals.collect()[0])
 
+    def bars_by_ticker(self, up_to: str, tasks: int) -> DataFrame:
+        """The rows of ``stage_prices``, with each ticker's in one of so many tasks."""
+        return clean_bars(_newest_bars(self._thinned(up_to).repartition(tasks, "ticker"), up_to))
+
     def by_part(self, part: str) -> DataFrame:
         """The versions for ``newest_prices``, in lots that each lie within one month's ``part`` and fit a task."""
         columns = len(self.versions.columns)
