@@ -6,12 +6,14 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.expressions import aggregate, any_of, derive, literal, one_of, project, union_all
 from barloom.functions.rolling import earlier
 from barloom.operators.sizing import broadcast_if_small, measured
 from barloom.operators.staging import without_nan
 from barloom.sources.literals import small_frame
+from barloom.sources.scratch import materialize
 
 Relations = Mapping[str, DataFrame]
 CHECK_KEY = ("kind", "relation", "target")
@@ -83,19 +85,19 @@ def orphans(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: Sequence[str], usual_endings: Sequence[str] = ()) -> DataFrame:
     """The keys that several rows hold, with the number of their ``copies``.
 
-    If the key's last column mostly takes a few ``usual_endings``, those are counted side by side in one row, which
-    shrinks the shuffle by that factor. Other values are counted as usual.
+    If the key's last column mostly takes a few ``usual_endings``, the rows that agree in the other columns are first
+    summed up in a count and one bit per ending, which shrinks the shuffle by that factor. Keys are then counted only
+    in the groups that have more rows than bits.
     """
-    if not usual_endings:
-        return aggregate(rows, key, copies="count(*)").where("copies > 1")
-    *stem, ending = key
-    usual = f"array({', '.join(map(literal, usual_endings))})"
-    placed = derive(rows, _place=f"coalesce(array_position({usual}, {ending}), 0)")
-    counters = ", ".join(f"count_if(_place = {place})" for place in range(len(usual_endings) + 1))
-    counted = aggregate(placed, [*stem, f"if(_place = 0, {ending}, NULL) AS _other"], counts=f"array({counters})")
-    repeated = counted.where("array_max(counts) > 1").selectExpr("*", "posexplode(counts) AS (_place, copies)")
-    named = {ending: f"coalesce(get({usual}, _place - 1), _other)", "copies": "copies"}
-    return project(repeated.where("copies > 1"), *stem, **named)
+    if usual_endings and len(key) > 1:
+        *stem, ending = key
+        places = " ".join(f"WHEN {literal(usual)} THEN {place}" for place, usual in enumerate(usual_endings, 1))
+        bit = f"shiftleft(1L, CASE {ending} {places} ELSE 0 END)"
+        groups = aggregate(rows, stem, _crowded=f"count(*) > bit_count(bit_or({bit}))").where("_crowded")
+        crowded = materialize(project(groups, **{f"_crowded_{column}": column for column in stem}), "crowded-keys")
+        among_them = F.expr(" AND ".join(f"{column} <=> _crowded_{column}" for column in stem))
+        rows = rows.limit(0) if crowded.isEmpty() else rows.join(broadcast_if_small(crowded), among_them, "left_semi")
+    return aggregate(rows, key, copies="count(*)").where("copies > 1")
 
 
 def future_dated(relations: Relations, names: Iterable[str], today: date) -> DataFrame:
