@@ -31,11 +31,15 @@ def buckets_of(parts: Collection[str]) -> set[str]:
 
 @dataclass(frozen=True)
 class Reach:
-    """The parts that are ``mostly`` needed, those needed ``partly``, and the ticker ``months`` wanted from these."""
+    """The parts that are ``mostly`` needed, those needed ``partly``, and the ticker ``months`` wanted from these.
+
+    The needed months hold so many ``bars``.
+    """
 
     mostly: list[str]
     partly: list[str]
     months: DataFrame
+    bars: int
 
 
 @dataclass(frozen=True)
@@ -74,6 +78,9 @@ class CurrentBars:
         """The ``bars`` per ``ticker`` and ``month``, in all buckets or in those of the given parts."""
         return self.warehouse.preview(self.counts, None if near is None else buckets_of(near))
 
+    def bar_count(self) -> int:
+        return self.monthly_counts().selectExpr("coalesce(sum(bars), 0)").collect()[0][0]
+
     def reach(self, months: DataFrame, warmup_bars: int) -> Reach:
         """Where to find the bars from each ticker's ``since`` on, and the warm-up before them.
 
@@ -83,10 +90,11 @@ class CurrentBars:
         nearer = f"sum({earlier}) OVER (PARTITION BY ticker ORDER BY month DESC) - {earlier}"
         marked = derive(months, needed=f"since IS NOT NULL AND {nearer} < {warmup_bars}", part=self.part("month"))
         marked = materialize(marked, "needed-months")
-        shares = aggregate(marked, ["part"], share="avg(int(needed))").collect()
-        partly = [part for part, share in shares if 0 < share < 0.5]
+        parts = aggregate(marked, ["part"], share="avg(int(needed))", bars="sum(if(needed, bars, 0))").collect()
+        partly = [part for part, share, _ in parts if 0 < share < 0.5]
+        mostly = [part for part, share, _ in parts if share >= 0.5]
         wanted = marked.where(f"needed AND {one_of('part', partly)}").selectExpr("ticker AS wanted", "month")
-        return Reach([part for part, share in shares if share >= 0.5], partly, wanted)
+        return Reach(mostly, partly, wanted, sum(part.bars for part in parts))
 
     def bars_within(self, reach: Reach) -> DataFrame:
         """At least the bars within reach. A few tickers with long gaps do not drag all old bars into a shuffle."""

@@ -45,6 +45,13 @@ def sorting_tasks(frame: DataFrame, rows: int, columns: int) -> int:
     return cores * max(1, math.ceil(rows / sorted_rows_per_task(columns) / cores))
 
 
+def by_ticker(frame: DataFrame, rows: int, columns: int) -> DataFrame:
+    """Deal about so many rows out by ticker, unless they are too few to be worth sizing tasks for."""
+    if rows < sorted_rows_per_task(columns) / 16:
+        return frame
+    return frame.repartition(sorting_tasks(frame, rows, columns), "ticker")
+
+
 def spread_if_small(frame: DataFrame) -> DataFrame:
     """Deal a small frame out to the cores by ticker, and leave a larger one as it is.
 

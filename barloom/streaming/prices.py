@@ -15,6 +15,7 @@ from barloom.jobs.partitions import gathered, month_of, parts_of
 from barloom.operators.deliveries import daily_faults
 from barloom.operators.marts import BREADTH_SIGNALS, BREADTH_TALLIES, breadth_shares, breadth_tallies
 from barloom.operators.signals import latest_ticker_signals, ticker_signals
+from barloom.operators.sizing import by_ticker
 from barloom.schemas import BAR_KEY
 from barloom.settings import Settings
 from barloom.sources.scratch import materialize
@@ -74,21 +75,29 @@ def follow_signal_board(
 def follow_market_breadth(
     warehouse: Warehouse, versions: DataFrame, settings: Settings = Settings(), *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep daily breadth: take the touched bars' old counts out of each date and put their new ones in."""
+    """Keep daily breadth: take the touched bars' old counts out of each date and put their new ones in.
+
+    If a batch touches most of the bars, counting all of them once is less work than counting those twice.
+    """
 
     def handle(batch: DataFrame, _: int) -> list[Draft]:
         arrival = remember(warehouse, LIVE_BREADTH, batch, settings.marts)
         reach = arrival.after.reach(arrival.months, settings.signals.warmup_bars)
 
         def tallies_of(memory: CurrentBars) -> DataFrame:
-            bars = memory.bars_within(reach).join(arrival.tickers, "ticker")
-            signals = ticker_signals(bars, [*BREADTH_SIGNALS, "since"], settings.signals)
-            return breadth_tallies(signals.where("date >= since"))
-
-        changes = tallies_of(arrival.after)
-        if warehouse.has(_BREADTH_TALLIES):
-            withdrawn = project(tallies_of(arrival.before), "date", **{name: f"-{name}" for name in BREADTH_TALLIES})
-            changes = changes.unionByName(withdrawn).unionByName(warehouse.read(_BREADTH_TALLIES))
+            names = [*BREADTH_SIGNALS, "since"]
+            bars = by_ticker(memory.bars_within(reach).join(arrival.tickers, "ticker"), reach.bars, len(names))
+            return breadth_tallies(ticker_signals(bars, names, settings.signals).where("date >= since"))
+
+        if 2 * reach.bars > (all_bars := arrival.after.bar_count()):
+            bars = by_ticker(arrival.after.bars(), all_bars, len(BREADTH_SIGNALS))
+            changes = breadth_tallies(ticker_signals(bars, BREADTH_SIGNALS, settings.signals))
+        else:
+            changes = tallies_of(arrival.after)
+            if warehouse.has(_BREADTH_TALLIES):
+                negated = {name: f"-{name}" for name in BREADTH_TALLIES}
+                withdrawn = project(tallies_of(arrival.before), "date", **negated)
+                changes = changes.unionByName(withdrawn).unionByName(warehouse.read(_BREADTH_TALLIES))
         totals = aggregate(changes, ["date"], **{name: f"sum({name})" for name in BREADTH_TALLIES})
         tallies = warehouse.draft_table(_BREADTH_TALLIES, totals.where("tickers_observed > 0"))
         breadth = warehouse.draft_table(LIVE_BREADTH, breadth_shares(warehouse.preview(tallies)))
