@@ -120,9 +120,10 @@ def follow_volume_alerts(
     def handle(batch: DataFrame, batch_id: int) -> list[Draft]:
         arrival = remember(warehouse, VOLUME_ALERTS, batch, settings.marts)
         memory = arrival.after
-        bars = memory.bars_within(memory.reach(arrival.months, settings.signals.volume_window))
+        reach = memory.reach(arrival.months, settings.signals.volume_window)
         names = [*_ALERT_FIGURES, "volume_spike", "since"]
-        volumes = ticker_signals(bars.join(arrival.tickers, "ticker"), names, settings.signals)
+        bars = by_ticker(memory.bars_within(reach).join(arrival.tickers, "ticker"), reach.bars, len(names))
+        volumes = ticker_signals(bars, names, settings.signals)
         spikes = volumes.where("volume_spike AND date >= since").join(labels, "ticker", "left")
         now = materialize(spikes.selectExpr(*BAR_KEY, *_ALERT_DETAILS), "spikes")
 
