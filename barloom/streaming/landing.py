@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.expressions import project
 from barloom.schemas import TableSpec
-from barloom.sources.files import Folder
+from barloom.sources.files import COMPRESSION, Folder
 from barloom.sources.scratch import scratch_folder
 
 
@@ -20,7 +20,8 @@ def replay(rows: DataFrame, table: TableSpec, batches: int = 3) -> DataFrame:
     """All rows of a stored table as a stream of about so many batches, in no particular order."""
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    project(rows, "*", lot=f"pmod(xxhash64(*), {batches})").write.partitionBy("lot").parquet(folder / "landing")
+    dealt = project(rows, "*", lot=f"pmod(xxhash64(*), {batches})")
+    dealt.write.partitionBy("lot").parquet(folder / "landing", compression=COMPRESSION)
     files = folder.count("landing/lot=*/part-*")
     if not files:
         # An empty table still makes one batch, so that the stream creates its tables.
