@@ -1,5 +1,7 @@
 """A value's percentile among the ticker's own recent values."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from barloom.functions.expressions import aggregate, project, struct_of
 
 _TIE_TOLERANCE = 1e-12
+# A batch holds thousands of whole series. The working arrays cover only about so many of their values.
+_VALUES_AT_ONCE = 2**15
 
 
 def with_trailing_percentile(series: DataFrame, column: str, size: int, name: str) -> DataFrame:
@@ -20,22 +24,29 @@ def with_trailing_percentile(series: DataFrame, column: str, size: int, name: st
 
     @F.arrow_udf("array<double>")
     def percentiles(numbers: pa.Array, values: pa.Array) -> pa.Array:
-        lengths, bar_numbers = numbers.value_lengths().to_numpy(), numbers.flatten().to_numpy()
-        offsets = np.concatenate([[0], lengths.cumsum()])
-        places = np.repeat(offsets[:-1], lengths) + bar_numbers - 1
-        ordered = np.full(size - 1 + len(places), np.nan)
-        ordered[size - 1 + places] = values.flatten().to_numpy(zero_copy_only=False)
-        ceilings = ordered[size - 1 :] + _TIE_TOLERANCE
-        at_most = np.zeros(len(places), np.int32)
-        for start in range(size):
-            at_most += ordered[start : start + len(places)] <= ceilings
-        holes = np.concatenate([[0], np.isnan(ordered).cumsum()])
-        incomplete = (holes[size:] > holes[:-size])[places] | (bar_numbers < size)
-        shares = pa.array(at_most[places] / size, mask=incomplete)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), shares)
+        ends = numbers.value_lengths().to_numpy().cumsum()
+        bounds = [0, *np.flatnonzero(np.diff(ends // _VALUES_AT_ONCE)) + 1, len(numbers)]
+        parts = [slice(start, end) for start, end in pairwise(bounds)]
+        return pa.concat_arrays([_percentiles(numbers[part], values[part], size) for part in parts])
 
     carried = struct_of(other for other in series.columns if other != "ticker")
     tickers = aggregate(series, ["ticker"], bars=f"collect_list({carried})")
     ranked = tickers.withColumn("shares", percentiles("bars.bar_no", f"bars.{column}"))
     bars = ranked.selectExpr("ticker", "shares", "posexplode(bars) AS (place, bar)")
     return project(bars, "ticker", "bar.*", **{name: "shares[place]"})
+
+
+def _percentiles(numbers: pa.ListArray, values: pa.ListArray, size: int) -> pa.ListArray:
+    lengths, bar_numbers = numbers.value_lengths().to_numpy(), numbers.flatten().to_numpy()
+    offsets = np.concatenate([[0], lengths.cumsum()])
+    places = np.repeat(offsets[:-1], lengths) + bar_numbers - 1
+    ordered = np.full(size - 1 + len(places), np.nan)
+    ordered[size - 1 + places] = values.flatten().to_numpy(zero_copy_only=False)
+    ceilings = ordered[size - 1 :] + _TIE_TOLERANCE
+    at_most = np.zeros(len(places), np.int32)
+    for start in range(size):
+        at_most += ordered[start : start + len(places)] <= ceilings
+    holes = np.concatenate([[0], np.isnan(ordered).cumsum()])
+    incomplete = (holes[size:] > holes[:-size])[places] | (bar_numbers < size)
+    shares = pa.array(at_most[places] / size, mask=incomplete)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), shares)
