@@ -12,6 +12,7 @@ from barloom.operators.market import Market, signal_names
 from barloom.operators.marts import return_fact_columns, unpivot_signals
 from barloom.schemas import BAR_KEY
 from barloom.settings import MartSettings, SignalSettings
+from barloom.sources.scratch import materialize
 from barloom.sources.warehouse import Draft, Warehouse
 
 
@@ -57,7 +58,7 @@ class Fact:
         """Write the fact from a frame with one row per bar: in full, or merged from ``since`` on.
 
         A merge replaces and adds rows by key and deletes none. Only the months from ``since`` on are rewritten.
-        ``by_month`` says that the source is read from files that each hold a single month.
+        It reads the source twice. ``by_month`` says that the source's files each hold a single month.
         """
         rows = self.rows(source.where(f"date >= {literal(since)}") if since else source, settings)
         if since is None:
@@ -65,9 +66,10 @@ class Fact:
             in_place = self.columns or by_month
             return warehouse.draft_table(self.name, rows if in_place else gathered(rows, BY_MONTH), BY_MONTH)
         months = [month for month in warehouse.parts(self.name) if int(month) >= int(month_part(since))]
-        stored = warehouse.read(self.name, months)
-        recent = _upserted(stored.where(f"date >= {literal(since)}"), rows, self.key)
-        merged = stored.where(f"date < {literal(since)}").unionByName(recent)
+        stored, last = warehouse.read(self.name, months), literal(self.last_date(warehouse) or since)
+        # Rows after the last stored date replace nothing, so they stay out of the join's shuffle.
+        overlap = _upserted(stored.where(f"date >= {literal(since)}"), rows.where(f"date <= {last}"), self.key)
+        merged = stored.where(f"date < {literal(since)}").unionByName(overlap).unionByName(rows.where(f"date > {last}"))
         return warehouse.draft_parts(self.name, months, merged, BY_MONTH)
 
 
@@ -97,5 +99,7 @@ def update_fact(
     """
     since = None if full_refresh else fact.merge_start(warehouse, settings)
     source = market.signals(fact.columns(market.settings), since) if fact.columns else market.bars()
+    if since and fact.columns:
+        source = materialize(source, "recent-signals")
     warehouse.publish(fact.draft(warehouse, source, since, market.settings))
     return warehouse.read(fact.name)
