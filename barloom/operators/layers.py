@@ -115,7 +115,8 @@ class Layers(dict[str, DataFrame]):
 
     def _read_by(self, check: Check) -> Sequence[str]:
         signals = self._signals[check.relation]
-        if check.columns and check.relation in self._selections:
+        # Unknown tickers are common, and their rows are reported whole: one missing column would mean ranking again.
+        if check.columns and check.relation in self._selections and check.kind != "relationships":
             read = [name for name in signals if name in check.columns]
             return signals if read and check.relation in _ALL_OR_NOTHING else read
         return signals
