@@ -2,10 +2,14 @@
 
 import pytest
 
-from barloom.jobs.checks import CHECK_OFFENDERS
-from barloom.jobs.transform import check_warehouse
+from barloom.jobs.checks import CHECK_OFFENDERS, run_checks
+from barloom.jobs.transform import check_warehouse, warehouse_layers
+from barloom.operators import layers, quality
 from barloom.operators.market import Market
+from barloom.operators.screening import screened
 from barloom.plans.context import NOW, trial_warehouse
+from barloom.settings import Settings
+from barloom.sources.scratch import materialize
 from tests.builders import described, price, series, tuples, write_inputs
 
 
@@ -19,6 +23,24 @@ def faulty_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("faulty"), raw_prices=prices, raw_tickers=tickers)
 
 
+@pytest.fixture
+def stored(monkeypatch) -> dict:
+    """What the layers write to scratch space, by label."""
+    frames = {}
+
+    def recording(rows, label):
+        written = materialize(rows, label)
+        frames[label] = written.localCheckpoint()
+        return written
+
+    monkeypatch.setattr(layers, "materialize", recording)
+    return frames
+
+
+def _bars_with_values(signals, name: str) -> dict[str, int]:
+    return dict(tuples(signals.where(f"{name} <> signum({name})").groupBy("ticker").count()))
+
+
 def test_the_rows_of_an_unknown_ticker_are_reported_whole_without_ranking_again(spark, faulty_dir, monkeypatch):
     asked, compute = [], Market.signals
 
@@ -31,3 +53,33 @@ def test_the_rows_of_an_unknown_ticker_are_reported_whole_without_ranking_again(
     found = tuples(warehouse.read(CHECK_OFFENDERS, ["fct_returns"]), "double(get_json_object(offender, '$.return_1d'))")
     assert len(found) == 30 and (25 / 20 - 1,) in found
     assert asked.count("momentum_rank_5d") == 1
+
+
+def test_the_suite_stores_the_values_of_offending_bars_only(spark, faulty_dir, stored):
+    check_warehouse(trial_warehouse(spark, faulty_dir), NOW)
+    assert stored["signals"].count() == 91
+    assert _bars_with_values(stored["signals"], "zscore") == {"A": 1, "STRAY": 11}
+
+
+@pytest.mark.parametrize(
+    "check",
+    [
+        quality.accepted_range("rsi_zscore", "rsi", 45, 52),
+        quality.accepted_range("fct_daily_signals", "value", -1, 50),
+        quality.accepted_values("fct_daily_signals", "signal_name", ["return_5d", "momentum_rank_5d", "rsi"]),
+        quality.known_ticker("fct_daily_signals", "ticker", "dim_tickers"),
+        quality.unique("fct_daily_signals", "value"),
+    ],
+)
+def test_prepared_checks_find_the_same_offenders_as_on_the_whole_relation(spark, faulty_dir, check):
+    warehouse, checks = trial_warehouse(spark, faulty_dir), [check, quality.not_null("fct_daily_signals", "value")]
+    prepared = warehouse_layers(warehouse, NOW, Settings())
+    expected = tuples(quality.find_offenders(warehouse_layers(warehouse, NOW, Settings()), [check]), "offender")
+    prepared.prepare(checks, dimension=prepared.prepare_dimension(checks))
+    assert run_checks(warehouse, prepared, checks, prepared.in_full) == [check]
+    assert tuples(warehouse.read(CHECK_OFFENDERS), "offender") == expected
+
+
+def test_a_bar_keeps_its_values_if_it_has_a_nan_or_its_signs_would_offend(spark):
+    rows = spark.sql("VALUES (1, 2.5D, 7D), (2, -2.5D, 7D), (3, 2.5D, double('NaN')), (4, NULL, 7D) AS bars(id, x, y)")
+    assert tuples(screened(rows, ["x"], ["x = -1"]), "id", "x") == [(1, 1.0), (2, -2.5), (3, 2.5), (4, None)]
