@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import aggregate, derive, literal, one_of
 from barloom.jobs.partitions import BY_MONTH, gathered, month_of, parts_of, ticker_bucket
 from barloom.operators.market import Market
-from barloom.operators.sizing import is_large, prefiltered
+from barloom.operators.sizing import estimated_bytes, is_large, measured, prefiltered
 from barloom.operators.staging import HAS_PRICES, Census, clean_bars, newest_prices
 from barloom.schemas import BENCHMARK_MAP, RAW_PRICES
 from barloom.settings import MartSettings, Settings, SignalSettings
@@ -24,6 +24,9 @@ from barloom.sources.warehouse import Draft, Warehouse
 
 STAGED = "staged"
 
+# Parts with more files than this, which are also smaller than that, are put together afresh.
+_FILES_PER_PART, _SMALL_FILE_BYTES = 4, 2**20
+
 
 def buckets_of(parts: Collection[str]) -> set[str]:
     return {part.rpartition("-")[2] for part in parts}
@@ -64,8 +67,8 @@ class CurrentBars:
         """Draft the state after more raw versions. Only the parts that they have ``touched`` are read and written."""
         if touched is None:
             touched = parts_of(arrived, self.part()) if self.versions.parts else ()
-        rivals = self.warehouse.preview(self.versions, touched)
-        return self._rewritten(touched, arrived.unionByName(rivals))
+        rivals, settled = _rivals_and_settled(self.warehouse.preview(self.versions, touched), len(touched), arrived)
+        return self._rewritten(touched, arrived.unionByName(rivals), settled)
 
     def restaged(self, raw_prices: DataFrame) -> "CurrentBars":
         """Draft the state that holds these raw versions and no earlier ones."""
@@ -116,9 +119,12 @@ class CurrentBars:
             return newest_prices(Census.of(raw_prices).by_part(self.part()))
         return gathered(newest_prices(raw_prices), self.part())
 
-    def _rewritten(self, replaced: Collection[str], raw_prices: DataFrame) -> "CurrentBars":
-        warehouse = self.warehouse
-        versions = warehouse.draft_parts(self.versions.table, replaced, self._newest_by_part(raw_prices), self.part())
+    def _rewritten(
+        self, replaced: Collection[str], raw_prices: DataFrame, settled: DataFrame | None = None
+    ) -> "CurrentBars":
+        warehouse, newest = self.warehouse, self._newest_by_part(raw_prices)
+        rows = newest if settled is None else newest.unionByName(settled)
+        versions = warehouse.draft_parts(self.versions.table, replaced, rows, self.part())
         changed = {part for part, _ in versions.parts.items() ^ self.versions.parts.items()}
         buckets = buckets_of(changed)
         recounted = aggregate(
@@ -130,6 +136,24 @@ class CurrentBars:
         return replace(self, versions=versions, counts=counts)
 
 
+def _rivals_and_settled(stored: DataFrame, parts: int, arrived: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The stored versions that the arrived ones may replace, and those that can be copied without a shuffle.
+
+    A few restated histories touch every part, but no bar from before its own ticker's first arrival. Copying leaves
+    a part in more files, so all versions count as rivals once these are scattered.
+    """
+    if not parts or not is_large(stored):
+        return stored, None
+    if len(stored.inputFiles()) > max(_FILES_PER_PART * parts, estimated_bytes(stored) / _SMALL_FILE_BYTES):
+        return stored, None
+    starts, is_small = measured(aggregate(arrived, ["ticker"], _since="min(date)"))
+    if not is_small:
+        return stored, None
+    marked = stored.join(starts, "ticker", "left")
+    contested = "(ticker IS NULL OR date IS NULL OR date >= _since) IS TRUE"
+    return marked.where(contested).select(stored.columns), marked.where(f"NOT ({contested})").select(stored.columns)
+
+
 def staged_market(warehouse: Warehouse, settings: Settings = Settings()) -> Market:
     """The market of a warehouse's raw prices, after staging the loads that are new since the last call.
 
