@@ -76,7 +76,13 @@ class Market:
 
     def bars(self, up_to: str = BAR_VALUES[-1]) -> DataFrame:
         """The clean bars, with at least their values ``up_to`` the given one."""
-        return spread_if_small(self.prices) if self.staged else stage_prices(self.prices, up_to)
+        if self.staged:
+            return spread_if_small(self.prices)
+        if not self._census:
+            return stage_prices(self.prices, up_to)
+        # Choosing a version sorts, and a split of compressed versions has more rows than a task sorts in memory.
+        tasks = sorting_tasks(self.prices, self._census.rows, len(self.prices.columns))
+        return self._census.bars_by_ticker(up_to, tasks)
 
     @cached_property
     def slices(self) -> int:
