@@ -8,6 +8,7 @@ from barloom.operators import layers, quality
 from barloom.operators.market import Market
 from barloom.operators.screening import screened
 from barloom.plans.context import NOW, trial_warehouse
+from barloom.plans.quality import dq_relationships
 from barloom.settings import Settings
 from barloom.sources.scratch import materialize
 from tests.builders import described, price, series, tuples, write_inputs
@@ -83,3 +84,11 @@ def test_prepared_checks_find_the_same_offenders_as_on_the_whole_relation(spark,
 def test_a_bar_keeps_its_values_if_it_has_a_nan_or_its_signs_would_offend(spark):
     rows = spark.sql("VALUES (1, 2.5D, 7D), (2, -2.5D, 7D), (3, 2.5D, double('NaN')), (4, NULL, 7D) AS bars(id, x, y)")
     assert tuples(screened(rows, ["x"], ["x = -1"]), "id", "x") == [(1, 1.0), (2, -2.5), (3, 2.5), (4, None)]
+
+
+def test_the_search_for_unknown_tickers_stores_no_values_of_known_ones(spark, faulty_dir, stored):
+    found = tuples(dq_relationships(spark, faulty_dir), "relation", "missing_ticker", "row_count")
+    long = warehouse_layers(trial_warehouse(spark, faulty_dir), NOW, Settings())["fct_daily_signals"]
+    counts = {"fct_daily_prices": 30, "fct_daily_signals": long.where("ticker = 'STRAY'").count(), "fct_returns": 30}
+    assert found == [(relation, "STRAY", count) for relation, count in counts.items()]
+    assert _bars_with_values(stored["signals"], "zscore") == {"STRAY": 11}
