@@ -92,9 +92,11 @@ class Layers(dict[str, DataFrame]):
         if not (on_signals or wanted):
             return None
         screen, unwanted = self._screen(market, on_signals, dimension), set(names) - set(wanted)
-        signals = market.signals(names)
+        # Only returns take part in comparing tickers. The other signals are screened before that shuffle.
+        compared = set(self._selections["fct_returns"])
+        signals = replace(market, lighten=lambda own: screen(own, unwanted - compared)).signals(names)
         if wanted or len(on_signals) > 1:
-            signals = materialize(screen(signals, unwanted), "signals")
+            signals = materialize(screen(signals, unwanted & compared), "signals")
         self.update({relation: self._shaped(relation, signals) for relation in {each.relation for each in on_signals}})
         return signals
 

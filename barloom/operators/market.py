@@ -65,6 +65,7 @@ class Market:
     The prices are raw versions, unless ``staged`` says that they are clean bars already. Only the benchmark and
     the relative returns need the map. ``recent`` may offer fewer prices that suffice for the signals from a date on.
     ``few_tickers`` spares the count of rows by which a large market's tasks are sized.
+    ``lighten`` is applied to the tickers' own signals before they are shuffled by date; it must keep the returns.
     """
 
     prices: DataFrame
@@ -73,6 +74,7 @@ class Market:
     staged: bool = False
     recent: Callable[[date], DataFrame] | None = None
     few_tickers: bool = False
+    lighten: Callable[[DataFrame], DataFrame] | None = None
 
     def bars(self, up_to: str = BAR_VALUES[-1]) -> DataFrame:
         """The clean bars, with at least their values ``up_to`` the given one."""
@@ -100,7 +102,8 @@ class Market:
         tasks = sorting_tasks(self.prices, self._census.rows, len(names)) if self._census else None
         bars = self._bars_by_ticker(last_value_needed(names), tasks)
         own = self._own(bars_needed_since(bars, since, self.settings) if since else bars, names)
-        return self._compared(own.where(f"date >= {literal(since)}") if since else own, names, tasks)
+        own = own.where(f"date >= {literal(since)}") if since else own
+        return self._compared(self.lighten(own) if self.lighten else own, names, tasks)
 
     def latest_signals(self, names: Sequence[str]) -> DataFrame:
         """The rows of ``signals`` on the last date that has any signal, computed from each ticker's last bars.

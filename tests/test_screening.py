@@ -8,7 +8,7 @@ from barloom.operators import layers, quality
 from barloom.operators.market import Market
 from barloom.operators.screening import screened
 from barloom.plans.context import NOW, trial_warehouse
-from barloom.plans.quality import dq_relationships
+from barloom.plans.quality import dq_accepted_values, dq_relationships
 from barloom.settings import Settings
 from barloom.sources.scratch import materialize
 from tests.builders import described, price, series, tuples, write_inputs
@@ -92,3 +92,17 @@ def test_the_search_for_unknown_tickers_stores_no_values_of_known_ones(spark, fa
     counts = {"fct_daily_prices": 30, "fct_daily_signals": long.where("ticker = 'STRAY'").count(), "fct_returns": 30}
     assert found == [(relation, "STRAY", count) for relation, count in counts.items()]
     assert _bars_with_values(stored["signals"], "zscore") == {"STRAY": 11}
+
+
+def test_only_the_returns_of_sound_bars_travel_to_be_ranked(spark, faulty_dir, monkeypatch):
+    travelling, compare = [], Market._compared
+
+    def recording(market, own, *others):
+        travelling.append(own)
+        return compare(market, own, *others)
+
+    monkeypatch.setattr(Market, "_compared", recording)
+    assert dq_accepted_values(spark, faulty_dir).isEmpty()
+    own = materialize(travelling[0], "own")
+    assert own.where("zscore IS NOT NULL").count() == 34 and not _bars_with_values(own, "zscore")
+    assert _bars_with_values(own, "return_5d").keys() == {"A", "MKTWIDE", "STRAY"}
