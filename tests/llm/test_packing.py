@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from barloom.llm import packing, queries, retrieval, tokens
+from barloom.llm import bm25, packing, queries, retrieval, tokens
 from barloom.llm.bm25 import CorpusStatistics, InvertedIndex, Terms
 from barloom.llm.packing import PackSettings, pack_documents, to_sequences
 from barloom.llm.recipe import tokenizer_file
@@ -50,6 +50,16 @@ def _formula_scores(texts: list[str]) -> np.ndarray:
     return (counts > 0) @ (idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
 
 
+def _local_shards(texts: list[str], size: int, copies: np.ndarray | int = 0) -> list[retrieval.Shard]:
+    whole, shards = InvertedIndex.of(pa.array(texts)), []
+    for first in range(0, len(texts), size):
+        index = InvertedIndex.of(pa.array(texts[first : first + size]))
+        statistics = CorpusStatistics(len(texts), whole.lengths.sum(), whole.sizes[np.isin(whole.terms, index.terms)])
+        doc_ids = first + np.arange(size)
+        shards.append(retrieval.Shard(first, index, statistics, doc_ids, np.full(size, copies), index.lengths))
+    return shards
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_in_batches_equals_encoding_each_whole_text(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 50)
@@ -148,6 +158,62 @@ def test_a_task_weighs_and_searches_only_a_few_shards_however_many_there_are(spa
     assert sum(loads) > 2 * cores and max(loads) <= 2
 
 
+def test_tasks_send_only_their_part_of_a_page_and_the_sequences_stay_the_same(spark, monkeypatch, conf):
+    docs, settings = corpus(spark, _long_texts(300)), PackSettings(window=2**14, shard_bytes=64_000)
+    search, sent, merging = retrieval._search, spark.sparkContext.accumulator(0), []
+
+    def counting(shards, message):
+        for batch in search(shards, message):
+            sent.add(len(batch))
+            yield batch
+
+    def packed() -> tuple[list, int]:
+        before = sent.value
+        return tuples(pack_documents(docs, tokenizer_file(), settings)), sent.value - before
+
+    def watching(rows) -> pa.Table:
+        table = to_arrow(rows)
+        merging.append(rows._jdf.queryExecution().toRdd().getNumPartitions())
+        return table
+
+    to_arrow = type(docs).toArrow
+    monkeypatch.setattr(retrieval, "_search", counting)
+    pieces, few = packed()
+    monkeypatch.setattr(retrieval, "_depths", lambda pages, share: pages, raising=False)
+    monkeypatch.setattr(retrieval, "_CANDIDATES_AT_ONCE", 1000)
+    monkeypatch.setattr(type(docs), "toArrow", watching)
+    conf("spark.sql.shuffle.partitions", "50")
+    conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    from_whole_pages, many = packed()
+    assert pieces == from_whole_pages and few < many and max(merging) <= 5
+
+
+def test_a_seed_asks_again_if_one_task_holds_more_than_its_part_of_the_page():
+    texts = [*(f"near near word{number}" for number in range(50)), *(f"far word{number}" for number in range(150))]
+    shards = _local_shards(texts, 50)
+
+    def ask(answer, message, *_) -> pa.Table:
+        return pa.Table.from_batches([batch for shard in shards for batch in answer([shard], message)])
+
+    asked = [Terms.of(pa.array([word])).terms for word in ("near", "far")]
+    pages = retrieval._pages(retrieval.Searchers(ask, 1 / 4), asked, np.array([64, 2]), np.packbits([True] * 200))
+    assert [numbers.tolist() for numbers, _ in pages] == [list(range(64)), [50, 51]]
+
+
+@pytest.mark.parametrize(("pooled", "scored"), [(1, [10, 5, 5, 5]), (10**6, [40])])
+def test_thin_shards_are_scored_together_and_later_copies_only_within_reach(monkeypatch, pooled, scored):
+    texts, widths, score = _long_texts(80), [], InvertedIndex.scores
+    shards = _local_shards(texts, 20, copies=np.arange(20) // 10)
+    monkeypatch.setattr(retrieval, "_POOLED_POSTINGS", pooled)
+    monkeypatch.setattr(bm25, "_SCORES_AT_ONCE", 30)
+    monkeypatch.setattr(InvertedIndex, "scores", lambda *given: widths.append(len(given[2])) or score(*given))
+    asked, pages = InvertedIndex.invert(shards[0].index.terms_of(np.arange(20))), np.full(20, 3)
+    [found] = retrieval._search(shards, (asked.arrays(), pages, pages, np.packbits(np.arange(80) % 2)))
+    first_copies = np.array([number for number in range(1, 80, 2) if number % 20 < 10])
+    best = first_copies[np.argsort(-_formula_scores(texts)[:20, first_copies])[:, :3]]
+    assert found["number"].to_pylist() == best.ravel().tolist() and widths == scored
+
+
 def test_a_rare_word_stays_rare_beside_a_common_one_with_a_similar_hash(spark):
     words = np.array([f"w{number}" for number in range(3000)])
     endings = Terms.of(pa.array(words)).terms % 2**18
