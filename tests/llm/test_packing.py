@@ -188,6 +188,53 @@ def test_tasks_send_only_their_part_of_a_page_and_the_sequences_stay_the_same(sp
     assert pieces == from_whole_pages and few < many and max(merging) <= 5
 
 
+def test_placed_documents_leave_the_cached_index_and_the_sequences_stay_the_same(spark, monkeypatch):
+    docs, settings = corpus(spark, _long_texts(48)), PackSettings(window=512, shard_bytes=12_000)
+    search, offers, read, totals = retrieval._search, retrieval._offers, spark.sparkContext.accumulator(0), []
+
+    def counting(shards, message):
+        return search((read.add(len(shard.doc_ids)) or shard for shard in shards), message)
+
+    monkeypatch.setattr(retrieval, "_search", counting)
+    monkeypatch.setattr(retrieval, "_offers", lambda *given: totals.append(read.value) or offers(*given))
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    pieces = tuples(pack_documents(docs, tokenizer_file(), settings))
+    assert np.diff(totals)[0] == 48 and np.diff(totals)[-1] < 32
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+    def keeping_all(searchers, *others):
+        return retrieval.fill_windows(retrieval.Searchers(searchers.ask, searchers.share), *others)
+
+    monkeypatch.setattr(packing, "fill_windows", keeping_all)
+    assert tuples(pack_documents(docs, tokenizer_file(), settings)) == pieces
+
+
+def test_a_task_gets_its_shards_joined_and_in_small_batches(spark, monkeypatch):
+    shards, restored = _local_shards(_long_texts(80), 20), retrieval._restored
+    monkeypatch.setattr(retrieval, "_JOINED_POSTINGS", 1.5 * max(len(shard.index.rows) for shard in shards))
+    monkeypatch.setattr(retrieval, "_BATCH_BYTES", 1000)
+    monkeypatch.setattr(retrieval, "_restored", lambda batches: (list(restored([batch])) for batch in batches))
+
+    def listing(batches, _):
+        return (pa.record_batch({"documents": [[len(shard.doc_ids) for shard in batch]]}) for batch in batches)
+
+    usual = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with retrieval.asking(spark.range(4, numPartitions=1), 4, 1, lambda number: shards[number]) as searchers:
+        assert searchers.ask(listing, None, "documents array<bigint>", 0)["documents"].to_pylist() == [[40], [40]]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == usual
+
+
+@pytest.mark.parametrize("kept", [[], [0, 1], [1, 25, 26, 79], range(80)])
+def test_shards_that_are_thinned_out_and_joined_give_the_same_answers(kept):
+    shards = _local_shards(["", "?", *_long_texts(77), "w1 " * 300], 20)
+    flags, pages = np.packbits(np.isin(np.arange(80), kept)), np.full(20, 5)
+    joined = retrieval.Shard.joined([shard.extract(np.flatnonzero(shard.among(flags))) for shard in shards[::-1]])
+    message = (InvertedIndex.invert(shards[0].index.terms_of(np.arange(20))).arrays(), pages, pages, flags)
+    stored = retrieval.Shard.from_bytes(joined.to_bytes())
+    assert sorted(stored.numbers) == list(kept)
+    assert list(retrieval._search([stored], message)) == list(retrieval._search(shards, message))
+
+
 def test_a_seed_asks_again_if_one_task_holds_more_than_its_part_of_the_page():
     texts = [*(f"near near word{number}" for number in range(50)), *(f"far word{number}" for number in range(150))]
     shards = _local_shards(texts, 50)
